@@ -144,11 +144,11 @@ def squad_fixtures(spark: SparkSession, source: str) -> DataFrame:
 
     A player without coming matches keeps one row, with a ``fixture_rank`` of 0.
     """
-    squad_clubs = F.collect_list("team_name").over(Window.partitionBy("league_id"))
-    members = optimal_squad(spark, source).withColumn("squad_clubs", squad_clubs)
+    squad = F.collect_list(F.struct("id", "team_name")).over(Window.partitionBy("league_id"))
+    members = optimal_squad(spark, source).withColumn("squad", squad)
     coming = with_next_fixtures(members, named_fixtures(spark, source), how="left").fillna(0, ["fixture_rank"])
-    mates_faced = F.size(F.filter("squad_clubs", lambda club: club == F.col("opponent")))
-    return coming.select(*PLAYER_FIXTURE.names, "team_name", "position", mates_faced.alias("mates_faced"))
+    faced = F.filter("squad", lambda mate: (mate["team_name"] == F.col("opponent")) & (mate["id"] != F.col("id")))
+    return coming.select(*PLAYER_FIXTURE.names, "team_name", "position", F.size(faced).alias("mates_faced"))
 
 
 def _available(spark: SparkSession, source: str) -> DataFrame:
