@@ -15,13 +15,30 @@ from touchline.schemas import NUMERIC_TEXTS
 HUGE = 2**62
 HOT, ORDINARY, NOT_BEGUN, COACHES_ONLY, FOUR_CLUBS, FAR = 1, 3, 4, 5, -6, HUGE
 
-_LEAGUE_SIZES = {HOT: (260, 12), ORDINARY: (90, 6), NOT_BEGUN: (50, 6), COACHES_ONLY: (4, 2), FOUR_CLUBS: (60, 4), FAR: (70, 7)}
+_LEAGUE_SIZES = {
+    HOT: (260, 12),
+    ORDINARY: (90, 6),
+    NOT_BEGUN: (50, 6),
+    COACHES_ONLY: (4, 2),
+    FOUR_CLUBS: (60, 4),
+    FAR: (70, 7),
+}
 _CLUB_NAMES = ["Rovers", "Rovers", "rovers", "Rovers ", "St  Mary's", "ÉTOILE Söder", "Athletic", "Town", "", None]
 _JUNK_NUMBERS = [None, "", " ", "n/a", "4,5", "NaN", "1e3", "+1", ".5", "5.", "\t2", "2\n", "٣"]
 _ODD_NUMBERS = [None, "", " 20.0 ", "20.1", "-0.0", "0", "-1.5", "007.50", "0.0000004", "0.0000005"]
 _JUNK_KICKOFFS = ["TBC", "2025-02-30T15:00:00Z", "2025-01-04T24:00:00Z", "2025-01-04t15:00:00z", "2025-1-4T15:00:00Z"]
 _NEWS = [""] * 12 + [None, " ", "   ", "Knock", 'Said "soon"\nand left']
-_COUNTS = ("goals_scored", "assists", "clean_sheets", "goals_conceded", "yellow_cards", "red_cards", "saves", "bonus", "starts")
+_COUNTS = (
+    "goals_scored",
+    "assists",
+    "clean_sheets",
+    "goals_conceded",
+    "yellow_cards",
+    "red_cards",
+    "saves",
+    "bonus",
+    "starts",
+)
 # These reach from before the models' cutoffs to an hour that Los Angeles skips on 9 March 2025.
 _FETCH_HOURS = [-700, -500, -336, -168.5, -24, 0, 2, 26, 167.999999, 168, 300, 1490.5, 1500]
 
@@ -34,8 +51,13 @@ def write_awkward_source(folder: Path, seed: int = 7) -> str:
         clubs = [first + club for club in range(club_count)]
         teams += [_team(chance, club) | {"league_id": league} for club in clubs]
         clubs += [clubs[0]] * 6 + [999, 1001] if league == HOT else []
-        players += [_player(chance, first + index, clubs, _JUNK_NUMBERS) | _quirks(league) for index in range(player_count)]
-        fixtures += [_match(chance, first + index, clubs, _JUNK_KICKOFFS) | {"league_id": league} for index in range(9 * len(clubs))]
+        players += [
+            _player(chance, first + index, clubs, _JUNK_NUMBERS) | _quirks(league) for index in range(player_count)
+        ]
+        fixtures += [
+            _match(chance, first + index, clubs, _JUNK_KICKOFFS) | {"league_id": league}
+            for index in range(9 * len(clubs))
+        ]
     return write_source(
         folder,
         element_types=[*POSITIONS, {"id": 6, "singular_name": "Forward"}],
@@ -139,8 +161,27 @@ def _fixture_list(chance: random.Random, is_sound: bool) -> str:
 
 def _documents(chance: random.Random, build) -> list[dict]:
     sound = build(chance, True)
-    damaged = [None, "", " ", "null", "7", '"Back soon"', "<html></html>", "{}", "[]", sound[:-1], sound[: len(sound) // 2]]
-    damaged += [sound + "x", sound + sound, f"{sound},{sound}", sound + "]", f'{{"data":{sound}}}', sound.replace('"', "'")]
+    damaged = [
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        '"Back soon"',
+        "<html></html>",
+        "{}",
+        "[]",
+        sound[:-1],
+        sound[: len(sound) // 2],
+    ]
+    damaged += [
+        sound + "x",
+        sound + sound,
+        f"{sound},{sound}",
+        sound + "]",
+        f'{{"data":{sound}}}',
+        sound.replace('"', "'"),
+    ]
     damaged += ['{"elements":[{"id":1}],"teams":[{"id":1}],"element_types":[]}', '{"elements":{"id":1},"teams":""}']
     bodies = damaged + [build(chance, False) for _ in range(6)] + [f" {build(chance, True)}\n" for _ in range(30)]
     chance.shuffle(bodies)

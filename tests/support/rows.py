@@ -53,7 +53,9 @@ def pulled(row: dict, fetched: float, landed: float | None = None) -> dict:
     return {**row, "fetched_at": at(fetched), "landed_at": at(fetched if landed is None else landed)}
 
 
-def document(doc_id: int, body: str | None, fetched: float = 0, landed: float | None = None, league_id: int = 1) -> dict:
+def document(
+    doc_id: int, body: str | None, fetched: float = 0, landed: float | None = None, league_id: int = 1
+) -> dict:
     return pulled({"doc_id": doc_id, "league_id": league_id, "body": body}, fetched, landed)
 
 

@@ -34,7 +34,9 @@ def validate_documents(spark: SparkSession, source: str, target: str | None = No
     return report.select("feed", "doc_id", "league_id", "fetched_at", "copies", "status", "records", "is_current")
 
 
-def ingest_players(spark: SparkSession, source: str, target: str | None = None, dates: Sequence[date] | None = None) -> DataFrame:
+def ingest_players(
+    spark: SparkSession, source: str, target: str | None = None, dates: Sequence[date] | None = None
+) -> DataFrame:
     """Unpack the players of every valid snapshot, unchanged and in source order, into ``player_archive``.
 
     The archive has one folder per fetch date. A run replaces the dates that it finds documents
@@ -44,7 +46,9 @@ def ingest_players(spark: SparkSession, source: str, target: str | None = None,
     return _archived(players, output_folder(spark, target) / "player_archive", dates)
 
 
-def ingest_fixtures(spark: SparkSession, source: str, target: str | None = None, dates: Sequence[date] | None = None) -> DataFrame:
+def ingest_fixtures(
+    spark: SparkSession, source: str, target: str | None = None, dates: Sequence[date] | None = None
+) -> DataFrame:
     """Unpack the matches of every valid fixture document, in source order, into ``match_archive``.
 
     Kickoffs become times. Dates are replaced as in :func:`ingest_players`.

@@ -20,7 +20,16 @@ from touchline.operators.tables_sql import (
 from touchline.plans.history_sql import CAREER
 from touchline.plans.players_sql import LEAGUE_PERCENTILES
 from touchline.rules import SEASON_METRICS, SQUAD_METRICS
-from touchline.schemas import CLEAN_PLAYER, ELEMENT, ELEMENT_TYPE, MATCH, METRIC_SQUAD, PULLED_FIGURES, SQUAD_MEMBER, TEAM
+from touchline.schemas import (
+    CLEAN_PLAYER,
+    ELEMENT,
+    ELEMENT_TYPE,
+    MATCH,
+    METRIC_SQUAD,
+    PULLED_FIGURES,
+    SQUAD_MEMBER,
+    TEAM,
+)
 
 _CLUBS = unpacked(CURRENT_SNAPSHOTS, "$.teams", TEAM)
 _POSITIONS = unpacked(CURRENT_SNAPSHOTS, "$.element_types", ELEMENT_TYPE)

@@ -24,7 +24,9 @@ class WeeklySummaries:
 
     def store(self, pulls: DataFrame) -> None:
         """Replace the summaries from pulls that have a ``position``. Repeated rows make no difference."""
-        weeks = pulls.where(F.col("position").isNotNull()).groupBy(week_start(F.col("fetched_at")).alias("week_start"), "position")
+        weeks = pulls.where(F.col("position").isNotNull()).groupBy(
+            week_start(F.col("fetched_at")).alias("week_start"), "position"
+        )
         self.table.replace(
             weeks.agg(
                 F.max("fetched_at").alias("last_fetched_at"),

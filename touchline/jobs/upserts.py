@@ -42,7 +42,9 @@ class CurrentPlayers(IncrementalJob):
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
         pull = F.struct(*(name for name in rows.columns if name not in ("id", "first_seen")))
-        merged = rows.groupBy("id").agg(F.min("first_seen").alias("first_seen"), F.max_by(pull, "fetched_at").alias("newest"))
+        merged = rows.groupBy("id").agg(
+            F.min("first_seen").alias("first_seen"), F.max_by(pull, "fetched_at").alias("newest")
+        )
         return merged.select("id", "first_seen", "newest.*")
 
 
@@ -96,7 +98,7 @@ class PriceHistory(IncrementalJob):
 
 
 def player_upsert(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the player pulls into a table of each player's newest state. A late, older row only lowers ``first_seen``."""
+    """Merge the pulls into a table of each player's newest state. A late, older row only lowers ``first_seen``."""
     return CurrentPlayers(spark, source, target).load(batches)
 
 

@@ -1,29 +1,35 @@
 """k-means (Lloyd, IEEE Transactions on Information Theory 28, 1982) as one aggregation per step.
 
-Unlike MLlib's, this one starts from a given grouping, which it can only improve, and needs no random seed.
+Unlike MLlib's, this one starts from a given grouping, which it can only improve, and needs no
+random seed. Most steps are taken on a coarse grid of the points, so few passes over them remain.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import add_up
+from touchline.functions.numbers import clamp
 
 Centres = dict[int, list[float]]
 
 # The groups are settled once at most this fraction of the points is nearer to another group's mean.
 _UNSETTLED = 0.01
 _MOST_STEPS = 200
+# The grid has at most this many cells, and reaches so many deviations to either side of the mean.
+_GRID_CELLS = 2**16
+_GRID_REACH = 3.0
 
 
 def refine_groups(points: DataFrame, axes: Sequence[str], start: Column, count: int) -> DataFrame:
     """Add ``group``, from 0 to ``count - 1``, and ``distance``, from each point to the mean of its group.
 
-    ``start`` is a first grouping that keeps equal points together. Every group gets points, provided
-    that as many different points exist. ``points`` are read once per step, so they should be stored.
+    The ``axes`` should be standardised, and ``start`` is a first grouping that keeps equal points
+    together. Every group gets points, provided that as many different points exist. ``points``
+    are read once per step, so they should be stored.
     """
-    group = start
+    group = _nearest_centre(axes, _centres_from_grid(points, axes, start))
     centres, _ = _step(points, axes, group, group)
     for _ in range(_MOST_STEPS):
         seeded = _with_empty_groups_seeded(points, axes, centres, count)
@@ -36,6 +42,24 @@ def refine_groups(points: DataFrame, axes: Sequence[str], start: Column, count:
     raise ArithmeticError(f"the groups did not settle in {_MOST_STEPS} steps")
 
 
+def _centres_from_grid(points: DataFrame, axes: Sequence[str], start: Column) -> Centres:
+    """The centres that k-means finds if the points of one grid cell and starting group must stay together."""
+    sides = int(_GRID_CELLS ** (1 / len(axes)))
+    cell = (clamp(F.floor((F.col(axis) / _GRID_REACH + 1) * sides / 2), 0, sides - 1) for axis in axes)
+    summary = points.groupBy(start.alias("start"), *cell).agg(F.count("*").alias("size"), *map(F.avg, axes))
+    cells = np.array(
+        summary.select("start", "size", *summary.columns[-len(axes) :]).collect()
+    ).reshape(-1, len(axes) + 2)
+    groups, sizes, means = cells[:, 0], cells[:, 1], cells[:, 2:]
+    centres = []
+    for _ in range(_MOST_STEPS if len(cells) else 0):
+        centres = [np.average(means, axis=0, weights=sizes * (groups == group)) for group in np.unique(groups)]
+        before, groups = groups, np.linalg.norm(means[:, None] - centres, axis=2).argmin(axis=1)
+        if np.array_equal(before, groups):
+            break
+    return {group: centre.tolist() for group, centre in enumerate(centres)}
+
+
 def _step(points: DataFrame, axes: Sequence[str], old: Column, new: Column) -> tuple[Centres, float]:
     """The means of the ``new`` groups, and the fraction of points whose ``old`` group was another."""
     # Equal points have exactly their own position as their mean, which averaging would miss by a hair.
@@ -66,9 +90,8 @@ def _nearest_centre(axes: Sequence[str], centres: Centres) -> Column:
 def _squared_distances(axes: Sequence[str], centres: Centres) -> Column:
     """An array with the squared distance to each group's centre; null for an empty group."""
 
-    def to_centre(group: int) -> Column:
-        if group not in centres:
-            return F.lit(None).cast("double")
-        return add_up((F.col(axis) - value) ** 2 for axis, value in zip(axes, centres[group]))
+    def to_centre(group: int) -> str:
+        squares = (f"pow(`{axis}` - {value!r}D, 2)" for axis, value in zip(axes, centres.get(group, ())))
+        return " + ".join(squares) or "double(NULL)"
 
-    return F.array(*map(to_centre, range(max(centres, default=0) + 1)))
+    return F.expr(f"array({', '.join(map(to_centre, range(max(centres, default=0) + 1)))})")

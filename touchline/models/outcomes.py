@@ -53,7 +53,8 @@ def outcome_chances(fixtures: DataFrame, cutoff: date) -> DataFrame:
         weights[name] = F.coalesce(f"{name}_count", F.lit(0)) + _TREND_WEIGHT * clamp(trend, _LEAST_CHANCE, 1.0)
     by_edge = training.groupBy("edge").agg(*(F.sum(happened[name]).alias(f"{name}_count") for name in OUTCOMES))
     chances = ((weights[name] / add_up(weights.values())).alias(f"p_{name}") for name in OUTCOMES)
-    return join_lookup(matches.where(~is_training), by_edge, ["edge"], "left").select(*fixtures.columns, "outcome", *chances)
+    later = join_lookup(matches.where(~is_training), by_edge, ["edge"], "left")
+    return later.select(*fixtures.columns, "outcome", *chances)
 
 
 def match_outcome_model(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

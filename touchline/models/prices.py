@@ -13,7 +13,7 @@ PRICED_OUTPUT = ("total_points", "goals_scored", "assists")
 
 
 def with_fair_cost(players: DataFrame) -> DataFrame:
-    """The regular, priced players with ``fair_cost``: their position's least-squares price for their output per 90 minutes."""
+    """The regular, priced players with ``fair_cost``: their position's least-squares price for their output."""
     regulars = players.where(is_regular() & (F.col("now_cost") > 0) & all_known("position", *PRICED_OUTPUT))
     features = [per_90(F.col(name)) for name in PRICED_OUTPUT]
     positions = moments_by(regulars, F.col("position"), features, F.col("now_cost"))
@@ -26,4 +26,6 @@ def fair_price_model(spark: SparkSession, source: str) -> DataFrame:
 
     A player who costs less than ``fair_cost`` is a bargain.
     """
-    return with_fair_cost(positioned_players(spark, source)).select("league_id", "id", "position", "now_cost", "fair_cost")
+    return with_fair_cost(positioned_players(spark, source)).select(
+        "league_id", "id", "position", "now_cost", "fair_cost"
+    )

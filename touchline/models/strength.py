@@ -78,7 +78,9 @@ def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
         opponents = clubs.select("league_id", F.col("team").alias("opponent_id"), "direction")
         pulls = join_lookup(pairings, opponents, ["league_id", "opponent_id"])
         pulls = pulls.groupBy(*_CLUB).agg(F.sum(F.col("meetings") * direction).alias("pull"))
-        clubs = materialize(clubs.join(pulls, list(_CLUB)).withColumn("effect", weight * direction - F.col("pull")).drop("pull"))
+        clubs = materialize(
+            clubs.join(pulls, list(_CLUB)).withColumn("effect", weight * direction - F.col("pull")).drop("pull")
+        )
         worst, curvature, progress, residual_overlap, effect_overlap = clubs.agg(
             F.max(F.abs(residual)),
             F.sum(direction * effect),
@@ -91,6 +93,8 @@ def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
         stride = progress / curvature
         # The overlap of the next residual follows from these sums, which saves a second pass per step.
         overlap = residual_overlap - stride * effect_overlap
-        clubs = clubs.withColumns({"rating": F.col("rating") + stride * direction, "residual": residual - stride * effect})
+        clubs = clubs.withColumns(
+            {"rating": F.col("rating") + stride * direction, "residual": residual - stride * effect}
+        )
         clubs = clubs.withColumn("direction", residual / weight - overlap / curvature * direction)
     raise ArithmeticError("the ratings of the large leagues do not converge")

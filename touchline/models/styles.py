@@ -20,7 +20,7 @@ ARCHETYPE_FEATURES = (*STYLE, "saves")
 
 
 def similar_players(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
-    """For each regular player, the five of the same league and position who are nearest in influence, creativity and threat."""
+    """Each regular player's five nearest in influence, creativity and threat, within the league and position."""
     peers = ["league_id", "position"]
     profiles = _profiles(positioned_players(spark, source).where(all_known("position")), STYLE)
     neighbours = nearest_neighbours(profiles, peers, STYLE, count)
@@ -48,7 +48,10 @@ def _standardised(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Each axis with mean 0 and deviation 1, or 0 throughout if it is constant."""
     spreads = points.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     return points.withColumns(
-        {axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in zip(axes, spreads)}
+        {
+            axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+            for axis, (mean, deviation) in zip(axes, spreads)
+        }
     )
 
 

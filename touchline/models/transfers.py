@@ -43,7 +43,9 @@ def forecast_transfer_plan(spark: SparkSession, source: str, weeks: int = 5) ->
     plan = plan_transfers(materialize(forecasts), weeks).join(calendar, ["league_id", "week"])
     named = with_club(plan.join(players.select("id", "name", "team"), "id"), tables.teams)
     points = from_score(F.col("score")).alias("forecast_points")
-    return named.select("league_id", "gameweek", "id", "name", "team_name", "position", "now_cost", points, "move", "replaces_id")
+    return named.select(
+        "league_id", "gameweek", "id", "name", "team_name", "position", "now_cost", points, "move", "replaces_id"
+    )
 
 
 def match_points_model(player_pulls: DataFrame, fixtures: DataFrame) -> LinearModel:
@@ -69,14 +71,17 @@ def coming_gameweeks(fixtures: DataFrame, weeks: int) -> DataFrame:
     return first_rows(unplayed.drop("played"), ["league_id"], ["gameweek"], weeks, "week")
 
 
-def weekly_forecasts(players: DataFrame, fixtures: DataFrame, calendar: DataFrame, model: LinearModel, weeks: int) -> DataFrame:
+def weekly_forecasts(
+    players: DataFrame, fixtures: DataFrame, calendar: DataFrame, model: LinearModel, weeks: int
+) -> DataFrame:
     """The players of leagues in ``calendar``, with ``scores``: an array of the forecast for each week, in millionths.
 
     A week sums the matches of the player's club, so a blank one gives 0 and a double one counts twice.
     """
     club, player = ["league_id", "team"], ["league_id", "id", "position", "now_cost"]
     sides = join_lookup(match_sides(fixtures.where(~F.col("finished"))), calendar, ["league_id", "gameweek"])
-    alike = sides.groupBy(*club, "week", "fixture_home_away", "fixture_difficulty_rating").agg(F.count("*").alias("matches"))
+    kind_of_match = ["week", "fixture_home_away", "fixture_difficulty_rating"]
+    alike = sides.groupBy(*club, *kind_of_match).agg(F.count("*").alias("matches"))
     in_season = join_lookup(with_condition(players), calendar.where(F.col("week") == 1), ["league_id"], "left_semi")
     points = F.greatest(model.predict(_match_features()), F.lit(0.0)) * F.col("matches")
     matches = join_lookup(in_season, alike, club, "left").withColumn("score", to_score(points))
@@ -84,7 +89,9 @@ def weekly_forecasts(players: DataFrame, fixtures: DataFrame, calendar: DataFram
     return matches.groupBy(*player).agg(F.array(*scores).alias("scores"))
 
 
-def plan_transfers(forecasts: DataFrame, weeks: int, rules: SquadRules = STANDARD_RULES, discounts: Sequence[float] = DISCOUNTS) -> DataFrame:
+def plan_transfers(
+    forecasts: DataFrame, weeks: int, rules: SquadRules = STANDARD_RULES, discounts: Sequence[float] = DISCOUNTS
+) -> DataFrame:
     """Each league's full squad for every ``week``, on one budget at today's prices, from :func:`weekly_forecasts`.
 
     A trial starts from the exactly best squad for the discounted weeks. Before each later week it
@@ -105,13 +112,21 @@ def plan_transfers(forecasts: DataFrame, weeks: int, rules: SquadRules = STANDAR
     offers = offers.withColumn("week", F.explode(F.sequence(F.lit(2), F.lit(weeks))))
     offers = offers.withColumn("worth", array_sum(F.slice(scores, F.col("week"), weeks)))
     offers = unbeaten_players(offers, "worth", ["league_id", "week"], rules.lines)
-    markets = offers.groupBy("league_id").agg(F.collect_list(F.struct("week", "worth", player.alias("player"))).alias("market"))
+    markets = offers.groupBy("league_id").agg(
+        F.collect_list(F.struct("week", "worth", player.alias("player"))).alias("market")
+    )
 
     plans = plans.join(markets, "league_id", "left")
     for week in range(2, weeks + 1):
         plans = _with_transfer(plans, week, weeks, rules.budget * TENTHS)
     total = add_up(_week_total(F.col(f"squad_{week}"), week) for week in range(1, weeks + 1))
-    best = first_rows(plans.drop("market").withColumn("total", total), ["league_id"], [F.desc("total"), F.desc("discount")], 1, "trial")
+    best = first_rows(
+        plans.drop("market").withColumn("total", total),
+        ["league_id"],
+        [F.desc("total"), F.desc("discount")],
+        1,
+        "trial",
+    )
     return _week_by_week(best, weeks)
 
 
@@ -136,12 +151,21 @@ def _with_transfer(plans: DataFrame, week: int, weeks: int, budget: int) -> Data
 
     def if_gainful(swap: Column) -> Column:
         gain = swap["offer"]["worth"] - array_sum(F.slice(swap["sold"]["scores"], week, weeks))
-        return F.when(gain > 0, F.struct(gain.alias("gain"), swap["sold"]["id"].alias("sold_id"), swap["offer"]["player"].alias("bought")))
+        return F.when(
+            gain > 0,
+            F.struct(gain.alias("gain"), swap["sold"]["id"].alias("sold_id"), swap["offer"]["player"].alias("bought")),
+        )
 
-    for_sale = F.filter("market", lambda offer: (offer["week"] == week) & ~F.array_contains(squad["id"], offer["player"]["id"]))
+    for_sale = F.filter(
+        "market", lambda offer: (offer["week"] == week) & ~F.array_contains(squad["id"], offer["player"]["id"])
+    )
     # Behind a generator these are worked out once per plan, and not again for each squad member.
-    means = F.inline(F.array(F.struct(for_sale.alias("for_sale"), (budget - array_sum(squad["now_cost"])).alias("bank"))))
-    dealt = plans.select("*", means).withColumn(f"deal_{week}", F.array_max(F.transform(F.transform(squad, best_deal), if_gainful)))
+    means = F.inline(
+        F.array(F.struct(for_sale.alias("for_sale"), (budget - array_sum(squad["now_cost"])).alias("bank")))
+    )
+    dealt = plans.select("*", means).withColumn(
+        f"deal_{week}", F.array_max(F.transform(F.transform(squad, best_deal), if_gainful))
+    )
     after = F.transform(squad, lambda member: F.when(member["id"] == deal["sold_id"], deal["bought"]).otherwise(member))
     return dealt.withColumn(f"squad_{week}", after).drop("for_sale", "bank")
 
@@ -152,10 +176,16 @@ def _week_total(squad: Column, week: int) -> Column:
 
 def _week_by_week(plans: DataFrame, weeks: int) -> DataFrame:
     stages = (
-        F.struct(F.lit(week).alias("week"), F.col(f"squad_{week}").alias("squad"), (F.col(f"deal_{week}") if week > 1 else F.lit(None)).alias("deal"))
+        F.struct(
+            F.lit(week).alias("week"),
+            F.col(f"squad_{week}").alias("squad"),
+            (F.col(f"deal_{week}") if week > 1 else F.lit(None)).alias("deal"),
+        )
         for week in range(1, weeks + 1)
     )
-    members = plans.select("league_id", F.inline(F.array(*stages))).select("league_id", "week", "deal", F.inline("squad"))
+    members = plans.select("league_id", F.inline(F.array(*stages))).select(
+        "league_id", "week", "deal", F.inline("squad")
+    )
     is_bought = F.col("id") == F.col("deal.bought.id")
     return members.select(
         "league_id",

@@ -1,6 +1,6 @@
 """Parsing and checking the responses of the two feeds.
 
-A body is parsed once, in the task that reads it. Bodies of valid documents are never shuffled.
+A body is parsed once, before any grouping, so only the fields that a job needs are shuffled.
 """
 
 from collections.abc import Callable
@@ -82,7 +82,7 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
         .otherwise(VALID)
     )
     # Behind a generator, the parse is not repeated in each filter that is pushed towards the scan.
-    unpacked = documents.select("*", F.inline(F.array(parsed)))
+    unpacked = _on_all_cores(documents).select("*", F.inline(F.array(parsed)))
     return unpacked.select(*documents.columns, status.alias("status"), content.alias("content"))
 
 
@@ -101,6 +101,14 @@ def by_id(entries: Column) -> Column:
     return F.map_from_arrays(entries["id"], entries)
 
 
+def _on_all_cores(documents: DataFrame) -> DataFrame:
+    """Spread an input so small that most cores would sit idle: JSON compresses well, and parsing it is slow."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.isStreaming or 2 * documents.rdd.getNumPartitions() > cores:
+        return documents
+    return documents.repartition(cores)
+
+
 def _is_one_json_value(body: Column) -> Column:
     """Tell broken JSON from sound JSON of other types. Only bodies that miss the schema get here."""
     values = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f",{_END_ID}]")))

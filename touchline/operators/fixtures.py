@@ -87,7 +87,9 @@ def upcoming_sides(fixtures: DataFrame, club: str, count: int = NEXT_MATCHES) ->
     return first_rows(sides, ["league_id", club], ["kickoff_time", "match_id", home_first()], count, "fixture_rank")
 
 
-def with_next_fixtures(players: DataFrame, fixtures: DataFrame, count: int = NEXT_MATCHES, how: str = "inner") -> DataFrame:
+def with_next_fixtures(
+    players: DataFrame, fixtures: DataFrame, count: int = NEXT_MATCHES, how: str = "inner"
+) -> DataFrame:
     """Pair players with the next ``count`` matches of their club, which is known by its exact name.
 
     Matches are ranked per club before the join, so a player never meets more than ``count`` of them.

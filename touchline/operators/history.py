@@ -6,13 +6,23 @@ from pyspark.sql import functions as F
 from touchline.functions.logic import names_that_apply
 from touchline.functions.times import hours_between
 from touchline.operators.fixtures import HOME, match_sides
-from touchline.operators.ordered import OrderedGroups, following, group_sum, last_known, ordered_groups, previous, rows_before
+from touchline.operators.ordered import (
+    OrderedGroups,
+    following,
+    group_sum,
+    last_known,
+    ordered_groups,
+    previous,
+    rows_before,
+)
 from touchline.operators.players import is_available
 from touchline.schemas import INT, LONG, TEXT, TIME, record
 
 MATCH_HOURS = 2
 
-PRICE_PERIOD = record(id=LONG, league_id=LONG, version=INT, now_cost=LONG, valid_from=TIME, valid_to=TIME, price_change=LONG, pulls=LONG)
+PRICE_PERIOD = record(
+    id=LONG, league_id=LONG, version=INT, now_cost=LONG, valid_from=TIME, valid_to=TIME, price_change=LONG, pulls=LONG
+)
 ALERT = record(
     id=LONG,
     league_id=LONG,
@@ -80,7 +90,8 @@ def unavailable_spells(player_pulls: DataFrame) -> DataFrame:
 
 def change_alerts(observations: DataFrame) -> DataFrame:
     """One row per change of ``now_cost``, ``available`` or ``team`` between a player's successive pulls."""
-    pairs = successive_pulls(observations, "now_cost", "available", "team").withColumnRenamed("previous_now_cost", "previous_cost")
+    pairs = successive_pulls(observations, "now_cost", "available", "team")
+    pairs = pairs.withColumnRenamed("previous_now_cost", "previous_cost")
     kinds = names_that_apply(
         price_rise=F.col("now_cost") > F.col("previous_cost"),
         price_fall=F.col("now_cost") < F.col("previous_cost"),
@@ -117,7 +128,9 @@ def single_match_intervals(intervals: DataFrame, fixtures: DataFrame, sized_by:
         ["fetched_at", is_pull, "id"],
         sized_by=sized_by.select(club).unionByName(played.select(club)),
     )
-    timeline = timeline.add(_last=last_known("_match")).add(_end_before=last_known(F.when(~is_pull, F.col("_last.ended_at"))))
+    timeline = timeline.add(_last=last_known("_match")).add(
+        _end_before=last_known(F.when(~is_pull, F.col("_last.ended_at")))
+    )
     opened_at, end_before = F.col("previous_fetched_at"), F.col("_end_before")
     holds_one = (F.col("_last.ended_at") > opened_at) & (end_before.isNull() | (end_before <= opened_at))
     return timeline.rows.where(is_pull & holds_one).select(*intervals.columns, *(f"_last.{name}" for name in details))

@@ -6,166 +6,184 @@ recurrence is that of Caprara, Kellerer, Pferschy and Pisinger (EJOR 123, 2000).
 """
 
 from bisect import insort
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
 
-# Sums of scores stay within the first bound, so whatever is added to the second stays far below them.
+# Scores so large that a choice could add up to more than this are read as the largest that cannot.
 _MOST_SCORE = 2**60
-_IMPOSSIBLE = -(2**62)
 
 
-class Frontier(NamedTuple):
-    """The choices that score more than every cheaper one, by rising cost. ``picks`` is padded with -1."""
+class Choice(NamedTuple):
+    """Some items, in descending order, with their summed cost and score."""
 
-    costs: np.ndarray
-    scores: np.ndarray
-    picks: np.ndarray
+    cost: int
+    score: int
+    picks: list[int]
 
 
-def frontier(costs: np.ndarray, scores: np.ndarray, quota: int, budget: int, fill: bool, least_budget: int = 0) -> Frontier:
-    """The best choice of up to ``quota`` items (with ``fill``, exactly) for budgets from ``least_budget`` up."""
-    scores = _summable(scores, quota)
-    items = _contenders(costs, scores, quota, budget)
-    best = np.full((quota + 1, budget + 1), _IMPOSSIBLE)
-    best[: 1 if fill else None, 0] = 0
-    # Layer 0 stands for "no item" and is what a search ends on when no real item improved a cell.
-    improved = np.zeros((len(items) + 1, quota, budget + 1), bool)
-    improved[0] = True
-    for layer, cost, score in zip(improved[1:], costs[items].tolist(), scores[items].tolist()):
-        offer, held = best[:-1, : budget + 1 - cost] + score, best[1:, cost:]
-        np.greater(offer, held, out=layer[:, cost:])
-        np.maximum(offer, held, out=held)
+def frontier(
+    costs: np.ndarray, scores: np.ndarray, quota: int, budget: int, fill: bool, least_budget: int = 0
+) -> list[Choice]:
+    """The best choices of up to ``quota`` items (with ``fill``, exactly) for budgets from ``least_budget`` up.
 
-    spends = _rising(best[quota])
-    spends = spends[max(np.searchsorted(spends, least_budget, side="right") - 1, 0) :]
-    layers = np.arange(len(improved))[:, None]
-    layer_items, layer_costs = np.append(-1, items), np.append(0, costs[items])
-    picks = np.empty((len(spends), quota), np.int64)
-    left, below = spends, len(improved)
-    for place in range(quota):
-        below = (layers * (improved[:, quota - 1 - place, left] & (layers < below))).max(axis=0)
-        picks[:, place], left = layer_items[below], left - layer_costs[below]
-    return Frontier(spends, best[quota, spends], picks)
-
-
-def best_with_one_budget(lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, quotas: Sequence[int], budget: int) -> np.ndarray:
-    """The best items that fill every line's quota from one budget; none if that is impossible."""
-    scores = _summable(scores, sum(quotas))
-    frontiers = []
-    for line, quota in enumerate(quotas):
-        members = np.flatnonzero(lines == line)
-        own = frontier(costs[members], scores[members], quota, budget, fill=True)
-        frontiers.append(own._replace(picks=members[own.picks]))
-    return reduce(lambda one, other: _combined(one, other, budget), frontiers).picks[-1:].ravel()
+    Each costs more and scores more than the one before it.
+    """
+    scores, bound = _narrowed(scores, quota)
+    # Cell ``spend * width + count`` holds the best score, so taking an item is a shift along the array.
+    width = quota + 1
+    best = _unreached((budget + 1) * width, scores, bound)
+    best[: 1 if fill else width] = 0
+    nobody = best[::width].copy()
+    moves = []
+    for item, cost in _contenders(costs, scores, quota, budget):
+        shift = cost * width + 1
+        offer, held = best[:-shift] + scores[item], best[shift:]
+        moves.append((item, shift, (offer > held).data))
+        np.maximum(offer, held, out=held)
+        best[::width] = nobody
+
+    spends = _rising(best[quota::width], bound)
+    choices = []
+    for spend in spends[max(np.count_nonzero(spends <= least_budget) - 1, 0) :].tolist():
+        cell = spend * width + quota
+        choices.append(Choice(spend, int(best[cell]), []))
+        for item, shift, improved in reversed(moves):
+            if cell >= shift and improved[cell - shift]:
+                choices[-1].picks.append(item)
+                cell -= shift
+    return choices
+
+
+def best_with_one_budget(
+    lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, quotas: Sequence[int], budget: int
+) -> Choice | None:
+    """The best choice that fills every line's quota from one budget, if there is any."""
+    scores, bound = _narrowed(scores, sum(quotas))
+    frontiers = (
+        frontier(np.where(lines == line, costs, budget + 1), scores, quota, budget, fill=True)
+        for line, quota in enumerate(quotas)
+    )
+    return max(reduce(lambda one, other: _combined(one, other, budget, bound), frontiers), default=None)
 
 
 def best_within_club_limit(
-    lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, clubs: np.ndarray, quotas: Sequence[int], budget: int, limit: int
-) -> np.ndarray:
+    lines: np.ndarray,
+    costs: np.ndarray,
+    scores: np.ndarray,
+    clubs: np.ndarray,
+    quotas: Sequence[int],
+    budget: int,
+    limit: int,
+) -> Choice | None:
     """As :func:`best_with_one_budget`, with at most ``limit`` items per club and any of equally good choices.
 
-    Clubs are taken in turn, so the state needs only the count for the club at hand, the count for
-    each line and the money spent.
+    Clubs are taken in turn, so the table needs only an axis per line and one for the money spent.
     """
-    scores = _summable(scores, sum(quotas))
-    items = _club_contenders(lines, costs, scores, clubs, quotas, limit)
-    # Quotas are exact, so only what a line pays above its lowest price needs a place in the state.
+    scores, bound = _narrowed(scores, sum(quotas))
+    # Quotas are exact, so only what a line pays above its lowest price needs a place in the table.
     lowest = np.array([costs[lines == line].min(initial=budget + 1) for line in range(len(quotas))])
-    extras, spare = costs - lowest[lines], budget - int(lowest @ quotas)
+    spare = budget - int(lowest @ quotas)
     if spare < 0:
-        return items[:0]
-    items = items[extras[items] <= spare]
-    best = np.full((*(quota + 1 for quota in quotas), spare + 1), _IMPOSSIBLE)
-    best.flat[0] = 0
-    steps = np.column_stack([np.eye(len(quotas), dtype=np.int64)[lines], extras])
-    rosters = [items[clubs[items] == club] for club in np.unique(clubs[items])]
-    before = []
+        return None
+    steps = np.column_stack([np.eye(len(quotas), dtype=np.int64)[lines], costs - lowest[lines]])
+    items = _club_contenders(lines, costs, scores, clubs, quotas, limit)
+    rosters = [items[clubs[items] == club].tolist() for club in np.unique(clubs[items])]
+    tables = [_unreached([*(quota + 1 for quota in quotas), spare + 1], scores, bound)]
+    tables[0].flat[0] = 0
     for roster in rosters:
-        before.append(best)
-        by_count = [best, *(best.copy() for _ in roster[:limit])]
-        for seen, step in enumerate(steps[roster].tolist()):
-            source, target = tuple(slice(None, -move or None) for move in step), tuple(slice(move, None) for move in step)
-            for count in range(len(by_count) - 1, max(len(by_count) - 1 - len(roster) + seen, 0), -1):
-                held = by_count[count][target]
-                np.maximum(held, by_count[count - 1][source] + scores[roster[seen]], out=held)
-        best = by_count[-1]
-
-    state = np.append(quotas, best[tuple(quotas)].argmax())
-    score, picks = best[tuple(state)], []
-    if score < -_MOST_SCORE:
-        return items[:0]
-    for roster, table in zip(reversed(rosters), reversed(before)):
-        taken = _explain(table, state, score, roster, steps, scores, limit)
-        state, score, picks = state - steps[taken].sum(axis=0), score - scores[taken].sum(), picks + taken
-    return np.array(picks)
-
-
-def _explain(table: np.ndarray, state: np.ndarray, score: int, roster: np.ndarray, steps: np.ndarray, scores: np.ndarray, limit: int) -> list | None:
-    """At most ``limit`` items of ``roster`` that lead from a cell of ``table`` to ``state`` and ``score``."""
-    if state.min() < 0:
+        tables.append(_with_club(tables[-1], steps[roster], scores[roster], limit))
+
+    full = tables.pop()[tuple(quotas)]
+    cell, score, picks = np.append(quotas, full.argmax()), int(full.max()), []
+    if score < -bound:
         return None
-    if table[tuple(state)] == score:
-        return []
-    for place, item in enumerate(roster if limit else ()):
-        rest = _explain(table, state - steps[item], score - scores[item], roster[:place], steps, scores, limit - 1)
-        if rest is not None:
-            return [*rest, item]
-    return None
+    for roster, table in zip(reversed(rosters), reversed(tables)):
+        for taken in chain.from_iterable(combinations(roster, size) for size in range(limit + 1)):
+            trial = [*picks, *taken]
+            origin = cell - steps[trial].sum(axis=0)
+            if origin.min() >= 0 and table[tuple(origin)] == score - scores[trial].sum():
+                picks = trial
+                break
+    return Choice(int(costs[picks].sum()), score, sorted(picks, reverse=True))
+
 
+def _narrowed(scores: np.ndarray, count: int) -> tuple[np.ndarray, int]:
+    """The scores in the smallest, and so fastest, type that a table needs, and a bound on any sum of ``count``."""
+    largest = min(max(int(scores.max(initial=1)), -int(scores.min(initial=0))), _MOST_SCORE // count)
+    return scores.clip(-largest, largest).astype(np.min_scalar_type(-4 * largest * count)), largest * count
 
-def _summable(scores: np.ndarray, count: int) -> np.ndarray:
-    """Scores so large that ``count`` of them could overflow are read as the largest that cannot."""
-    return scores.clip(-(_MOST_SCORE // count), _MOST_SCORE // count)
 
+def _unreached(shape: int | list[int], scores: np.ndarray, bound: int) -> np.ndarray:
+    """A table whose cells stay below ``-bound`` whatever is added to them."""
+    return np.full(shape, -3 * bound, scores.dtype)
 
-def _rising(scores: np.ndarray) -> np.ndarray:
-    """The places at which a possible score exceeds all before it."""
-    return np.flatnonzero(scores > np.maximum.accumulate(np.append(-_MOST_SCORE - 1, scores[:-1])))
 
+def _rising(scores: np.ndarray, bound: int) -> np.ndarray:
+    """The places at which a score was reached that exceeds all before it."""
+    is_record = np.concatenate([[True], scores[1:] > np.maximum.accumulate(scores)[:-1]])
+    return np.flatnonzero(is_record & (scores >= -bound))
 
-def _contenders(costs: np.ndarray, scores: np.ndarray, quota: int, budget: int) -> np.ndarray:
-    """The affordable items that fewer than ``quota`` others beat at no higher cost, in ascending order."""
+
+def _contenders(costs: np.ndarray, scores: np.ndarray, quota: int, budget: int) -> list[tuple[int, int]]:
+    """The affordable items that fewer than ``quota`` others beat at no higher cost, ascending and with their costs."""
     order = np.lexsort((-scores, costs))[: np.count_nonzero(costs <= budget)]
-    leaders, kept = [_IMPOSSIBLE] * quota, []
-    for item, score in zip(order.tolist(), scores[order].tolist()):
-        if score > leaders[-quota]:
+    leaders, kept = [], []
+    for item, cost, score in zip(order.tolist(), costs[order].tolist(), scores[order].tolist()):
+        if len(leaders) < quota or score > leaders[-quota]:
             insort(leaders, score)
-            kept.append(item)
-    return np.array(sorted(kept), np.int64)
+            kept.append((item, cost))
+    return sorted(kept)
 
 
-def _club_contenders(lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, clubs: np.ndarray, quotas: Sequence[int], limit: int) -> np.ndarray:
-    """Drop each item that any squad could swap for one of its line that is no worse and no dearer.
+def _club_contenders(
+    lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, clubs: np.ndarray, quotas: Sequence[int], limit: int
+) -> np.ndarray:
+    """All but the items that any squad could swap for one of the same line that is no worse and no dearer.
 
     A better item is out of reach only if it is in the squad already, or its club is full. The
     rest of a squad can fill just a few clubs, and never the item's own.
     """
     full_clubs = (sum(quotas) - 1) // limit
     order = np.lexsort((-scores, costs))
-    kept = []
-    for line, quota in enumerate(quotas):
-        rivals = order[:0]
-        for item in order[lines[order] == line]:
-            better = clubs[rivals[scores[rivals] >= scores[item]]]
-            own = np.count_nonzero(better == clubs[item])
-            sizes = np.sort(np.unique(better[better != clubs[item]], return_counts=True)[1])[::-1]
-            if own < limit and own + sizes[full_clubs:].sum() < quota:
-                rivals = np.append(rivals, item)
-        kept.append(rivals)
-    return np.concatenate(kept)
-
-
-def _combined(one: Frontier, other: Frontier, budget: int) -> Frontier:
+    rivals, kept = [[] for _ in quotas], []
+    for item, line, score, club in zip(order.tolist(), *(values[order].tolist() for values in (lines, scores, clubs))):
+        better = Counter(rival_club for rival_score, rival_club in rivals[line] if rival_score >= score)
+        club_mates = better.pop(club, 0)
+        if club_mates < limit and club_mates + sum(sorted(better.values(), reverse=True)[full_clubs:]) < quotas[line]:
+            rivals[line].append((score, club))
+            kept.append(item)
+    return np.array(kept, np.int64)
+
+
+def _with_club(table: np.ndarray, steps: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+    """The table once up to ``limit`` of one club's items may be added."""
+    by_count = [table, *(table.copy() for _ in steps[:limit])]
+    for to_come, step, score in zip(reversed(range(len(steps))), steps.tolist(), scores):
+        source, target = tuple(slice(None, -move or None) for move in step), tuple(slice(move, None) for move in step)
+        # Only the last table is kept, so a count matters only while enough items are left to reach it.
+        for count in reversed(range(max(1, len(by_count) - 1 - to_come), len(by_count))):
+            held = by_count[count][target]
+            np.maximum(held, by_count[count - 1][source] + score, out=held)
+    return by_count[-1]
+
+
+def _combined(ones: list[Choice], others: list[Choice], budget: int, bound: int) -> list[Choice]:
     """The frontier of taking one choice from each of two frontiers over different items."""
-    left, right = np.nonzero(np.add.outer(one.costs, other.costs) <= budget)
-    costs, scores = one.costs[left] + other.costs[right], one.scores[left] + other.scores[right]
-    best = np.full(budget + 1, _IMPOSSIBLE)
-    np.maximum.at(best, costs, scores)
-    spends = _rising(best)
-    tied = np.flatnonzero((scores == best[costs]) & np.isin(costs, spends))
-    picks = np.sort(np.hstack([one.picks[left[tied]], other.picks[right[tied]]]), axis=1)
-    order = np.lexsort((*picks.T, costs[tied]))
-    return Frontier(spends, best[spends], picks[order[np.searchsorted(costs[tied][order], spends)]])
+    if not ones or not others:
+        return []
+    costs = np.add.outer([one.cost for one in ones], [other.cost for other in others])
+    scores = np.add.outer([one.score for one in ones], [other.score for other in others])
+    best = _unreached(2 * budget + 1, scores, bound)
+    np.maximum.at(best, costs.ravel(), scores.ravel())
+    on_frontier = np.isin(np.arange(len(best)), _rising(best[: budget + 1], bound))
+    winners = {}
+    for left, right in np.argwhere(on_frontier[costs] & (scores == best[costs])).tolist():
+        one, other = ones[left], others[right]
+        both = Choice(one.cost + other.cost, one.score + other.score, sorted(one.picks + other.picks, reverse=True))
+        winners[both.cost] = min(both, winners.get(both.cost, both))
+    return sorted(winners.values())

@@ -25,7 +25,9 @@ _DISTANCES_AT_A_TIME = 250_000
 ship_with_tasks(__name__)
 
 
-def nearest_neighbours(points: DataFrame, keys: Sequence[str], axes: Sequence[str], count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, keys: Sequence[str], axes: Sequence[str], count: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For each point, the ``count`` nearest others of its group by Euclidean distance; all others if there are fewer.
 
     Points need an ``id`` and finite doubles in ``axes``. Gives ``keys``, ``id``, ``neighbour_rank``
@@ -56,7 +58,9 @@ def _search_by_tiles(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
         boxes = points.groupBy(*parent, level).agg(*bounds)
         # A parent has as many boxes as an axis has parts: 79 for a billion points in three dimensions.
         children = boxes.groupBy(*parent).agg(F.collect_list(F.struct(level, *axes)).alias("_boxes"))
-        in_reach = F.filter("_boxes", lambda box: F.col("_reach").isNull() | (_distance_to(box, axes) < F.col("_reach")))
+        in_reach = F.filter(
+            "_boxes", lambda box: F.col("_reach").isNull() | (_distance_to(box, axes) < F.col("_reach"))
+        )
         visitors = join_lookup(visitors, children, parent).withColumn(level, F.explode(in_reach[level])).drop("_boxes")
     away = _search(points, visitors.where(F.array(*levels) != F.col("_home")), [*keys, *levels], axes, count)
     found = at_home.unionByName(away.drop(*levels))
@@ -68,13 +72,18 @@ def _distance_to(box: Column, axes: Sequence[str]) -> Column:
     return F.sqrt(add_up(gap * gap for gap in gaps))
 
 
-def _search(points: DataFrame, visitors: DataFrame | None, tile: Sequence[str], axes: Sequence[str], count: int) -> DataFrame:
+def _search(
+    points: DataFrame, visitors: DataFrame | None, tile: Sequence[str], axes: Sequence[str], count: int
+) -> DataFrame:
     """Within each tile, the nearest ``points`` to every visitor, or else to every one of the points."""
-    schema = record(pick(points.schema, *tile, "id"), neighbour_rank=INT, neighbour_id=points.schema["id"].dataType, distance=DOUBLE)
+    schema = record(
+        pick(points.schema, *tile, "id"), neighbour_rank=INT, neighbour_id=points.schema["id"].dataType, distance=DOUBLE
+    )
     tiles = points.select(*tile, "id", *axes).groupBy(*tile)
     if visitors is None:
         return tiles.applyInArrow(lambda members: _nearest(members, members, axes, count), schema.toNullable())
-    visits = tiles.cogroup(visitors.select(*tile, "id", *axes).groupBy(*tile))
+    # The visitors derive from the points; new aliases let Spark tell the columns of the two apart.
+    visits = tiles.cogroup(visitors.select(*(F.col(name).alias(name) for name in (*tile, "id", *axes))).groupBy(*tile))
     return visits.applyInArrow(lambda members, guests: _nearest(members, guests, axes, count), schema.toNullable())
 
 

@@ -1,5 +1,6 @@
 """Full squads whose players all draw on one undivided budget, with or without a limit per club."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,15 +14,18 @@ from touchline.operators.squads import BY_LEAGUE, squad_entries
 from touchline.rules import MAX_PER_CLUB, STANDARD_RULES, TENTHS, SquadRules
 
 
-def one_budget_squads(players: DataFrame, value: Column | str, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES) -> DataFrame:
+def one_budget_squads(
+    players: DataFrame, value: Column | str, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES
+) -> DataFrame:
     """The players of each pool's best squad that fills every quota; no rows if it cannot be afforded.
 
     Floors and shares play no part. Ties go to the least cost, then to the smallest descending id list.
     """
     quotas, budget = [line.quota for line in rules.lines], rules.budget * TENTHS
 
-    def solve(places: np.ndarray, lines: np.ndarray, costs: np.ndarray, scores: np.ndarray) -> list[int]:
-        return places[knapsack.best_with_one_budget(lines, costs, scores, quotas, budget)].tolist()
+    def solve(places: list[int], lines: np.ndarray, costs: np.ndarray, scores: np.ndarray) -> list[int] | None:
+        best = knapsack.best_with_one_budget(lines, costs, scores, quotas, budget)
+        return best and [places[item] for item in best.picks]
 
     shortlisted = best_per_price(_candidates(players, value, keys, rules), [*keys, "_line"], max(quotas))
     pools = shortlisted.groupBy(*keys).agg(F.collect_list(entry("_line")).alias("_shortlist"))
@@ -39,30 +43,42 @@ def club_limited_squads(
 ) -> DataFrame:
     """Each pool's best full squad with at most ``max_per_club`` players of one ``team``.
 
-    Gives one row per pool that has such a squad: its players in ``squad``, their summed ``score``
-    and the ``unlimited_score`` that would be possible without the limit. Both optima are exact.
+    Gives one row per pool that has such a squad: its players in ``squad``, their summed ``cost``
+    and ``score``, and the ``unlimited_score`` that would be possible without the limit. Both optima are exact.
     """
     quotas, budget = [line.quota for line in rules.lines], rules.budget * TENTHS
 
-    def solve(places: np.ndarray, lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, clubs: np.ndarray) -> tuple:
-        picks = unlimited = knapsack.best_with_one_budget(lines, costs, scores, quotas, budget)
-        if np.unique(clubs[picks], return_counts=True)[1].max(initial=0) > max_per_club:
-            picks = knapsack.best_within_club_limit(lines, costs, scores, clubs, quotas, budget, max_per_club)
-        return places[picks].tolist(), int(scores[picks].sum()), int(scores[unlimited].sum())
+    def solve(
+        places: list[int], lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, clubs: np.ndarray
+    ) -> tuple | None:
+        best = unlimited = knapsack.best_with_one_budget(lines, costs, scores, quotas, budget)
+        if best and max(Counter(clubs[best.picks]).values()) > max_per_club:
+            best = knapsack.best_within_club_limit(lines, costs, scores, clubs, quotas, budget, max_per_club)
+        return best and ([places[item] for item in best.picks], best.cost, best.score, unlimited.score)
 
     # The rest of a squad can shut out its own members and the few clubs that it fills. Once each
     # club is cut to its limit, this many players of one price always leave one who is free to come in.
     full_clubs = (sum(quotas) - 1) // max_per_club
     enough = full_clubs * max_per_club + max(quotas)
     entries = _candidates(players, value, keys, rules, F.col("team").alias("_club"))
-    shortlisted = best_per_price(best_per_price(entries, [*keys, "_line", "_club"], max_per_club), [*keys, "_line"], enough)
-    pools = shortlisted.groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
-    answer = pa.struct({"picks": pa.list_(pa.int32()), "score": pa.int64(), "unlimited_score": pa.int64()})
-    solved = pools.withColumn("_best", solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score", "_club"], solve, answer))
+    shortlisted = best_per_price(
+        best_per_price(entries, [*keys, "_line", "_club"], max_per_club), [*keys, "_line"], enough
+    )
+    # A pool is few bytes but much work. Naming the number of tasks keeps Spark from merging them by size.
+    spread = shortlisted.repartition(int(players.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    pools = spread.groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
+    answer = pa.struct(
+        {"picks": pa.list_(pa.int32()), "cost": pa.int64(), "score": pa.int64(), "unlimited_score": pa.int64()}
+    )
+    solved = pools.withColumn(
+        "_best", solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score", "_club"], solve, answer)
+    )
     squad = picked_rows(F.col("_shortlist"), F.col("_best.picks"))
-    return solved.where(F.size("_best.picks") > 0).select(*keys, squad.alias("squad"), "_best.score", "_best.unlimited_score")
+    return solved.where(F.col("_best").isNotNull()).select(*keys, squad.alias("squad"), "_best.*").drop("picks")
 
 
-def _candidates(players: DataFrame, value: Column | str, keys: Sequence[str], rules: SquadRules, *others: Column) -> DataFrame:
+def _candidates(
+    players: DataFrame, value: Column | str, keys: Sequence[str], rules: SquadRules, *others: Column
+) -> DataFrame:
     entries = squad_entries(players, value, keys, rules.lines, *others)
     return entries.where(F.col("_line").isNotNull() & is_candidate(F.lit(rules.budget * TENTHS), fill_quota=True))

@@ -52,10 +52,14 @@ def select_under_budget(
     groups = shortlisted.groupBy(*group_by).agg(F.collect_list(entry()).alias("_shortlist"))
     shortlist = F.col("_shortlist")
     best = F.get(frontier_of(shortlist, quota, budget, fill_quota, least_budget=budget), 0)
-    return groups.withColumn("_best", best).select(*group_by, F.inline(picked_rows(shortlist, F.col("_best.picks")))).select(rows.columns)
+    return groups.withColumn("_best", best).select(
+        *group_by, F.inline(picked_rows(shortlist, F.col("_best.picks")))
+    ).select(rows.columns)
 
 
-def as_entries(rows: DataFrame, keys: Sequence[str], identity: Column, cost: Column, value: Column, *others: Column) -> DataFrame:
+def as_entries(
+    rows: DataFrame, keys: Sequence[str], identity: Column, cost: Column, value: Column, *others: Column
+) -> DataFrame:
     """``keys``, ``_id``, ``_cost``, a whole-number ``_score``, the rest of the row as ``_row``, and ``others``."""
     is_whole = isinstance(rows.select(value).schema[0].dataType, IntegralType)
     return rows.select(
@@ -96,11 +100,9 @@ def frontier_of(shortlist: Column, quota: int, budget: int, fill_quota: bool = F
     shortlist. The answer to a budget is the last choice that costs no more.
     """
 
-    def solve(places: np.ndarray, costs: np.ndarray, scores: np.ndarray) -> list:
-        found = knapsack.frontier(costs, scores, quota, budget, fill_quota, least_budget)
-        picks = np.append(places, -1)[found.picks].tolist()
-        sizes = np.count_nonzero(found.picks >= 0, axis=1).tolist()
-        return list(zip(found.costs.tolist(), found.scores.tolist(), (row[:size] for row, size in zip(picks, sizes))))
+    def solve(places: list[int], costs: np.ndarray, scores: np.ndarray) -> list[tuple]:
+        choices = knapsack.frontier(costs, scores, quota, budget, fill_quota, least_budget)
+        return [(cost, score, [places[item] for item in picks]) for cost, score, picks in choices]
 
     choice = pa.struct({"cost": pa.int64(), "score": pa.int64(), "picks": pa.list_(pa.int32())})
     return solve_shortlists(shortlist, ["_cost", "_score"], solve, pa.list_(choice))
@@ -118,7 +120,7 @@ def solve_shortlists(shortlist: Column, fields: Sequence[str], solve: Callable,
         answers = []
         for start, end in zip([0, *ends], ends):
             places = np.argsort(identities[start:end])
-            answers.append(solve(places, *(values[start:end][places] for values in flat)))
+            answers.append(solve(places.tolist(), *(values[start:end][places] for values in flat)))
         return pa.array(answers, result)
 
     # The mark keeps Spark from solving again inside every filter that it pushes down.

@@ -23,7 +23,9 @@ from touchline.rules import STANDARD_RULES, TENTHS, Line, SquadRules
 BY_LEAGUE = ("league_id",)
 
 
-def best_squads(players: DataFrame, value: Column | str, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES) -> DataFrame:
+def best_squads(
+    players: DataFrame, value: Column | str, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES
+) -> DataFrame:
     """The players of each pool's best squad by ``value``, with the ``position_share`` that bought them.
 
     The best split has the greatest summed value, then the least cost, then the smallest shares.
@@ -34,7 +36,9 @@ def best_squads(players: DataFrame, value: Column | str, keys: Sequence[str] = B
     return members.select(*players.columns, share.alias("position_share"))
 
 
-def best_squads_by_metric(players: DataFrame, metrics: Sequence[str], keep: Sequence[str] = (), rules: SquadRules = STANDARD_RULES) -> DataFrame:
+def best_squads_by_metric(
+    players: DataFrame, metrics: Sequence[str], keep: Sequence[str] = (), rules: SquadRules = STANDARD_RULES
+) -> DataFrame:
     """Each league's best squad for every numeric column in ``metrics``, all in one pass.
 
     Gives ``league_id``, ``metric``, ``id``, ``position``, ``now_cost``, ``value`` and the columns in ``keep``.
@@ -44,7 +48,13 @@ def best_squads_by_metric(players: DataFrame, metrics: Sequence[str], keep: Sequ
     return squads.select("league_id", "metric", *list(columns)[1:], "value")
 
 
-def successive_squads(players: DataFrame, value: Column | str, tiers: int, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES) -> DataFrame:
+def successive_squads(
+    players: DataFrame,
+    value: Column | str,
+    tiers: int,
+    keys: Sequence[str] = BY_LEAGUE,
+    rules: SquadRules = STANDARD_RULES,
+) -> DataFrame:
     """Each pool's best squad, then the best of the players left, and so on, numbered in ``tier``.
 
     One shortlist, deep enough for all tiers, serves them all, so further tiers add no shuffle.
@@ -54,15 +64,27 @@ def successive_squads(players: DataFrame, value: Column | str, tiers: int, keys:
         pools = with_best_split(solve_lines(pools, rules), rules).withColumn(f"_squad_{tier}", squad_of(rules))
         taken = F.col(f"_squad_{tier}.id")
         pools = pools.withColumns({_shortlist(line): _without(F.col(_shortlist(line)), taken) for line in rules.lines})
-    squads = pools.select(*keys, F.posexplode(F.array(*(f"_squad_{tier}" for tier in range(tiers)))).alias("_tier", "_squad"))
+    squads = pools.select(
+        *keys, F.posexplode(F.array(*(f"_squad_{tier}" for tier in range(tiers)))).alias("_tier", "_squad")
+    )
     return squads.select(*keys, (F.col("_tier") + 1).alias("tier"), F.inline("_squad"))
 
 
-def line_frontiers(players: DataFrame, value: Column | str, budget: int, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES) -> DataFrame:
+def line_frontiers(
+    players: DataFrame,
+    value: Column | str,
+    budget: int,
+    keys: Sequence[str] = BY_LEAGUE,
+    rules: SquadRules = STANDARD_RULES,
+) -> DataFrame:
     """Per pool and ``position``, each ``cost`` up to ``budget`` tenths at which the best ``score`` rises."""
     pools = shortlist_pools(players, value, keys, rules, budgets=[budget] * len(rules.lines))
-    solved = pools.select(*keys, *(frontier_of(F.col(_shortlist(line)), line.quota, budget).alias(line.label) for line in rules.lines))
-    lines = (F.struct(F.lit(line.position).alias("position"), F.col(line.label).alias("_choices")) for line in rules.lines)
+    solved = pools.select(
+        *keys, *(frontier_of(F.col(_shortlist(line)), line.quota, budget).alias(line.label) for line in rules.lines)
+    )
+    lines = (
+        F.struct(F.lit(line.position).alias("position"), F.col(line.label).alias("_choices")) for line in rules.lines
+    )
     choices = solved.select(*keys, F.inline(F.array(*lines))).select(*keys, "position", F.inline("_choices"))
     return choices.where(F.col("score") > 0).drop("picks")
 
@@ -100,7 +122,9 @@ def shortlist_pools(
     )
 
 
-def squad_entries(players: DataFrame, value: Column | str, keys: Sequence[str], lines: Sequence[Line], *others: Column) -> DataFrame:
+def squad_entries(
+    players: DataFrame, value: Column | str, keys: Sequence[str], lines: Sequence[Line], *others: Column
+) -> DataFrame:
     """Players as selection entries, with the number of their line in ``_line``; null for other positions."""
     value = F.col(value) if isinstance(value, str) else value
     line = per_line(lines, range(len(lines))).alias("_line")
@@ -111,7 +135,9 @@ def solve_lines(pools: DataFrame, rules: SquadRules = STANDARD_RULES) -> DataFra
     """Give shortlisted pools each line's best choice for every share that it could get."""
     ranges = dict(zip(rules.lines, zip(rules.least_shares, rules.greatest_shares)))
     frontiers = {
-        _choices(line): frontier_of(F.col(_shortlist(line)), line.quota, most * TENTHS, rules.fill_quotas, least * TENTHS)
+        _choices(line): frontier_of(
+            F.col(_shortlist(line)), line.quota, most * TENTHS, rules.fill_quotas, least * TENTHS
+        )
         for line, (least, most) in ranges.items()
     }
     by_share = {_choices(line): _choice_per_share(F.col(_choices(line)), *shares) for line, shares in ranges.items()}

@@ -49,25 +49,31 @@ def frontiers(candidates: str, budget: int, fill: bool = False) -> str:
 
 def splits(most: int = 100, rising: bool = True) -> str:
     """Every allowed split ``shares`` of every ``budget`` up to ``most``."""
+    floors = {"g": 8, "d": 25, "m": 30, "f": 20}
+    spare = most - sum(floors.values())
+    shares = (f"generate_series({floor}, {floor + spare}) {name}({name})" for name, floor in floors.items())
     return f"""
-    SELECT g + d + m + f AS budget, [g, d, m, f]::INT[] AS shares
-    FROM range(8, {most - 74}) a(g), range(25, {most - 57}) b(d), range(30, {most - 52}) c(m), range(20, {most - 62}) e(f)
+    SELECT g + d + m + f AS budget, [g, d, m, f]::INT[] AS shares FROM {", ".join(shares)}
     WHERE budget <= {most} AND (g <= d AND d <= m AND m <= f OR NOT {rising})
     """
 
 
-def scored_splits(players: str, asked: str | None = None, most: int = 100, rising: bool = True, fill: bool = False) -> str:
+def scored_splits(
+    players: str, asked: str | None = None, most: int = 100, rising: bool = True, fill: bool = False
+) -> str:
     """The ``cost``, ``score`` and ``ids`` that each split buys of ``players``: pool, id, position, cost and score.
 
     ``asked`` lists pools and budgets, by default every pool with a budget of 100.
     """
+    asked = asked or "SELECT DISTINCT pool, 100 AS budget FROM everyone"
+    greatest_share = most - 8 - 25 - (30 if rising else 20)
     candidates = f"FROM everyone JOIN ({QUOTAS}) USING (position)"
     return f"""
     WITH everyone AS MATERIALIZED ({players}),
-    choices AS MATERIALIZED ({frontiers(candidates, (most - 63) * 10 if rising else (most - 53) * 10, fill)}),
+    choices AS MATERIALIZED ({frontiers(candidates, greatest_share * 10, fill)}),
     purses AS MATERIALIZED (
         SELECT pool, budget, shares, line, shares[line] AS share
-        FROM ({asked or "SELECT DISTINCT pool, 100 AS budget FROM everyone"}) JOIN ({splits(most, rising)}) USING (budget),
+        FROM ({asked}) JOIN ({splits(most, rising)}) USING (budget),
             ({QUOTAS})
     ), bought AS (
         SELECT pool, line, share, max(cost) AS cost, max(score) AS score, arg_max(ids, score) AS ids

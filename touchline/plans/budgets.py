@@ -71,7 +71,8 @@ def budget_sensitivity(spark: SparkSession, source: str, most: int = 110) -> Dat
 
 def budget_splits(spark: SparkSession, source: str) -> DataFrame:
     """Every allowed split of each acceptable budget that was requested, and how many requests named it."""
-    budgets = _requests(spark, source).where(_is_accepted_budget()).groupBy("budget").agg(F.count("*").alias("requests"))
+    accepted = _requests(spark, source).where(_is_accepted_budget())
+    budgets = accepted.groupBy("budget").agg(F.count("*").alias("requests"))
     splits = budgets.withColumn("split", F.explode(splits_of(F.col("budget"))))
     return splits.select("budget", *share_columns(F.col("split")), "requests")
 
@@ -93,7 +94,9 @@ def requested_squads(spark: SparkSession, source: str) -> DataFrame:
 
     metric = switch(F.col("metric"), {name: F.col(name).cast("double") for name in REQUEST_METRICS})
     players = join_lookup(positioned_players(spark, source), asked.select(problem).distinct(), ["league_id"])
-    players = players.select(*problem, "id", "position", "now_cost", F.when(switch(F.col("pool"), pools), metric).alias("value"))
+    players = players.select(
+        *problem, "id", "position", "now_cost", F.when(switch(F.col("pool"), pools), metric).alias("value")
+    )
     solved = solve_lines(shortlist_pools(players, "value", problem, REQUEST_RULES, keep_empty=True), REQUEST_RULES)
     answers = with_best_split(solved.join(asked, problem), REQUEST_RULES, F.col("budget")).select(
         *asked.columns,
@@ -114,7 +117,9 @@ def _solved_leagues(spark: SparkSession, source: str, metric: str, rules: SquadR
 
 
 def _requests(spark: SparkSession, source: str) -> DataFrame:
-    return FeedTables(spark, source).squad_requests.distinct().fillna({"pool": DEFAULT_POOL, "budget": STANDARD_RULES.budget})
+    return FeedTables(spark, source).squad_requests.distinct().fillna(
+        {"pool": DEFAULT_POOL, "budget": STANDARD_RULES.budget}
+    )
 
 
 def _is_accepted_budget() -> Column:

@@ -22,13 +22,19 @@ def ingest_lookups(spark: SparkSession, source: str) -> DataFrame:
     """Every spelling of a club or position in any valid snapshot, with when and how often it was seen."""
 
     def entry(kind: str, identity: Column, name: Column, short_name: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), identity.alias("id"), name.alias("name"), short_name.alias("short_name"))
+        return F.struct(
+            F.lit(kind).alias("kind"), identity.alias("id"), name.alias("name"), short_name.alias("short_name")
+        )
 
     clubs = F.transform("content.teams", lambda club: entry("team", club["id"], club["name"], club["short_name"]))
     no_name = F.lit(None).cast("string")
-    positions = F.transform("content.element_types", lambda kind: entry("position", kind["id"], kind["singular_name"], no_name))
+    positions = F.transform(
+        "content.element_types", lambda kind: entry("position", kind["id"], kind["singular_name"], no_name)
+    )
     snapshots = valid_documents(FeedTables(spark, source).snapshot_docs, SNAPSHOT_FEED)
-    lookups = snapshots.select("doc_id", "league_id", "fetched_at", F.concat(clubs, positions).alias("entries")).distinct()
+    lookups = snapshots.select(
+        "doc_id", "league_id", "fetched_at", F.concat(clubs, positions).alias("entries")
+    ).distinct()
     entries = lookups.select("league_id", "fetched_at", F.inline("entries"))
     return entries.groupBy("league_id", "kind", "id", "name", "short_name").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("documents")
@@ -41,17 +47,24 @@ def snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
     Each snapshot meets its predecessor as one row, so the players themselves are never joined.
     """
     documents = FeedTables(spark, source).snapshot_docs
-    tracked = F.transform("content.elements", lambda player: F.struct(*(player[name].alias(name) for name in ("id", *TRACKED_FIELDS))))
-    snapshots = valid_documents(documents, SNAPSHOT_FEED).select("league_id", "fetched_at", "doc_id", tracked.alias("players"))
+    tracked = F.transform(
+        "content.elements", lambda player: F.struct(*(player[name].alias(name) for name in ("id", *TRACKED_FIELDS)))
+    )
+    snapshots = valid_documents(documents, SNAPSHOT_FEED).select(
+        "league_id", "fetched_at", "doc_id", tracked.alias("players")
+    )
+    order = ["fetched_at", "doc_id"]
     in_turn = ordered_groups(
-        snapshots, ["league_id"], ["fetched_at", "doc_id"], distinct=True, sized_by=documents, row_weight=_ROWS_PER_SNAPSHOT
+        snapshots, ["league_id"], order, distinct=True, sized_by=documents, row_weight=_ROWS_PER_SNAPSHOT
     )
     pairs = in_turn.add(previous_doc_id=previous("doc_id"), previous_players=previous("players")).rows
 
     def change(_: Column, old: Column, new: Column) -> Column:
         kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
         differs = {name: (kind == "changed") & ~old[name].eqNullSafe(new[name]) for name in TRACKED_FIELDS}
-        return F.when(~old.eqNullSafe(new), F.struct(kind.alias("kind"), names_that_apply(**differs).alias("changed_fields")))
+        return F.when(
+            ~old.eqNullSafe(new), F.struct(kind.alias("kind"), names_that_apply(**differs).alias("changed_fields"))
+        )
 
     changes = F.map_zip_with(by_id(F.col("previous_players")), by_id(F.col("players")), change)
     players = pairs.select("league_id", "doc_id", "previous_doc_id", F.explode(changes).alias("id", "change"))
@@ -69,7 +82,10 @@ def refresh_gaps(spark: SparkSession, source: str) -> DataFrame:
     in_turn = Window.partitionBy("league_id").orderBy("slot")
     wasted = F.sum(F.when(F.col("covered"), 0).otherwise(F.col("documents"))).over(in_turn)
     gaps = slots.withColumn("wasted", wasted).where("covered").withColumns(
-        {"first_missed": F.lag("slot").over(in_turn) + 1, "invalid_docs": F.col("wasted") - F.lag("wasted").over(in_turn)}
+        {
+            "first_missed": F.lag("slot").over(in_turn) + 1,
+            "invalid_docs": F.col("wasted") - F.lag("wasted").over(in_turn),
+        }
     )
     return gaps.where(F.col("first_missed") < F.col("slot")).select(
         "league_id",
@@ -103,7 +119,9 @@ def feed_quality_report(spark: SparkSession, source: str) -> DataFrame:
         bad_kickoff=is_bad_kickoff(F.col("kickoff_time")),
         missing_score=F.col("finished") & ~all_known("team_h_score", "team_a_score"),
     )
-    club_problems = _problems(names, F.col("clubs"), missing_name=~all_known("name"), shared_name=all_known("name") & (F.col("clubs") > 1))
+    club_problems = _problems(
+        names, F.col("clubs"), missing_name=~all_known("name"), shared_name=all_known("name") & (F.col("clubs") > 1)
+    )
     problems = player_problems.unionByName(match_problems).unionByName(club_problems)
     return problems.groupBy("league_id", "problem").agg(F.sum("rows").alias("bad_rows"), F.min("id").alias("first_id"))
 
@@ -114,4 +132,6 @@ def _flag_known(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
 
 
 def _problems(rows: DataFrame, count: Column, **conditions: Column) -> DataFrame:
-    return rows.select("league_id", "id", count.alias("rows"), F.explode(names_that_apply(**conditions)).alias("problem"))
+    return rows.select(
+        "league_id", "id", count.alias("rows"), F.explode(names_that_apply(**conditions)).alias("problem")
+    )

@@ -62,6 +62,6 @@ _PROBLEMS = {
     "shared_name": "teams t SEMI JOIN teams o ON o.league_id = t.league_id AND o.name = t.name AND o.id <> t.id",
 }
 FEED_QUALITY_REPORT = " UNION ALL ".join(
-    f"SELECT league_id, '{problem}' AS problem, count(*) AS bad_rows, min(id) AS first_id FROM {rows} GROUP BY league_id"
+    f"SELECT league_id, '{problem}' AS problem, count(*) AS bad_rows, min(id) AS first_id FROM {rows} GROUP BY ALL"
     for problem, rows in _PROBLEMS.items()
 )

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import hours_between
-from touchline.operators.fixtures import HOME, has_result, home_first, match_sides, standings, typed_fixtures, upcoming_sides
+from touchline.operators.fixtures import (
+    HOME,
+    has_result,
+    home_first,
+    match_sides,
+    standings,
+    typed_fixtures,
+    upcoming_sides,
+)
 from touchline.operators.ordered import last_known, ordered_groups, previous, rows_before
 from touchline.operators.players import is_available, with_club
 from touchline.operators.skew import first_rows, join_lookup
@@ -85,11 +93,15 @@ def fixture_outlook(spark: SparkSession, source: str) -> DataFrame:
         F.min("rest").alias("shortest_rest_hours"),
     )
     difficulty = F.col("mean_difficulty")
-    by_ease = ordered_groups(clubs, ["league_id"], [difficulty.isNull(), difficulty, "team"], sized_by=fixtures, row_weight=2)
+    by_ease = ordered_groups(
+        clubs, ["league_id"], [difficulty.isNull(), difficulty, "team"], sized_by=fixtures, row_weight=2
+    )
     own_rank = F.when(~difficulty.eqNullSafe(F.col("easier")), F.col("ahead") + 1)
     ranked = by_ease.add(ahead=rows_before(), easier=previous(difficulty)).add(shared_rank=last_known(own_rank)).rows
     rank = F.when(difficulty.isNotNull(), F.coalesce(own_rank, "shared_rank")).cast("int")
-    return with_club(ranked, tables.teams).select("league_id", "team", "team_name", *clubs.columns[2:], rank.alias("ease_rank"))
+    return with_club(ranked, tables.teams).select(
+        "league_id", "team", "team_name", *clubs.columns[2:], rank.alias("ease_rank")
+    )
 
 
 def blank_and_double_gameweeks(spark: SparkSession, source: str) -> DataFrame:
@@ -105,7 +117,9 @@ def blank_and_double_gameweeks(spark: SparkSession, source: str) -> DataFrame:
     weeks = calendar.join(loads, ["league_id", "team", "gameweek"], "left").fillna(0, ["count", "available_players"])
     matches = F.col("count")
     kind = F.when(matches == 0, "blank").otherwise("double")
-    return weeks.where(matches != 1).select(*clubs.columns, "gameweek", matches.alias("matches"), kind.alias("kind"), "available_players")
+    return weeks.where(matches != 1).select(
+        *clubs.columns, "gameweek", matches.alias("matches"), kind.alias("kind"), "available_players"
+    )
 
 
 def league_standings(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import array_sum, in_units, to_score
+from touchline.functions.numbers import in_units, to_score
 from touchline.operators import selection
 from touchline.operators.fixtures import upcoming_sides, with_next_fixtures
 from touchline.operators.players import is_available, is_differential, typed_players, with_club
@@ -17,7 +17,15 @@ from touchline.operators.pooled_squads import club_limited_squads, one_budget_sq
 from touchline.operators.skew import join_lookup
 from touchline.operators.squads import best_squads, best_squads_by_metric, successive_squads
 from touchline.plans.inputs import named_fixtures, named_players, positioned_players
-from touchline.rules import COMPARED_METRICS, HARDEST_DIFFICULTY, LINES, NEUTRAL_DIFFICULTY, STANDARD_RULES, TENTHS, SquadRules
+from touchline.rules import (
+    COMPARED_METRICS,
+    HARDEST_DIFFICULTY,
+    LINES,
+    NEUTRAL_DIFFICULTY,
+    STANDARD_RULES,
+    TENTHS,
+    SquadRules,
+)
 from touchline.schemas import PLAYER_FIXTURE, SQUAD_MEMBER
 from touchline.sources.tables import FeedTables
 
@@ -84,7 +92,7 @@ def club_limited_squad(spark: SparkSession, source: str) -> DataFrame:
         "league_id",
         F.sort_array("squad.id").alias("player_ids"),
         F.col("score").alias("total_points"),
-        in_units(array_sum(F.col("squad.now_cost"))).alias("total_cost"),
+        in_units(F.col("cost")).alias("total_cost"),
         F.col("unlimited_score").alias("unlimited_points"),
     )
 
@@ -115,13 +123,15 @@ def squad_totals(spark: SparkSession, source: str, metrics: Sequence[str] = COMP
         F.coalesce(F.sum("total_points"), F.lit(0)).alias("total_points"),
         F.max("club_mates").cast("int").alias("most_from_one_club"),
     )
-    return squads.withColumn("points_rank", F.rank().over(Window.partitionBy("league_id").orderBy(F.desc("total_points"))))
+    return squads.withColumn(
+        "points_rank", F.rank().over(Window.partitionBy("league_id").orderBy(F.desc("total_points")))
+    )
 
 
 def consensus_picks(spark: SparkSession, source: str, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
     """The players who make their league's best squad under at least two metrics."""
-    members = best_squads_by_metric(_available(spark, source), metrics, keep=["name"])
-    players = members.groupBy("league_id", "id", "name", "position", in_units(F.col("now_cost")).alias("actual_cost")).agg(
+    members = best_squads_by_metric(_available(spark, source), metrics, keep=["name", "actual_cost"])
+    players = members.groupBy("league_id", "id", "name", "position", "actual_cost").agg(
         F.count("*").cast("int").alias("squads"), F.sort_array(F.collect_list("metric")).alias("metrics")
     )
     place = F.rank().over(Window.partitionBy("league_id").orderBy(F.desc("squads")))

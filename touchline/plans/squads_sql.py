@@ -12,7 +12,9 @@ LINE_CANDIDATES = f"""
 SELECT league_id AS pool, line, quota, id, now_cost AS cost, total_points AS score
 FROM ({AVAILABLE}) JOIN ({QUOTAS}) USING (position)
 """
-_ANY_FIFTEEN = f"SELECT league_id AS pool, 1 AS line, 15 AS quota, id, now_cost AS cost, total_points AS score {AVAILABLE}"
+_ANY_FIFTEEN = f"""
+SELECT league_id AS pool, 1 AS line, 15 AS quota, id, now_cost AS cost, total_points AS score {AVAILABLE}
+"""
 _METRIC_SQUADS = metric_squads(AVAILABLE, COMPARED_METRICS)
 _MEMBER = ", ".join(["league_id", *SQUAD_MEMBER.names])
 _PICK = "league_id, id, position, now_cost, total_points"

@@ -19,6 +19,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parsing and solving cost much per byte, so even a small input is worth spreading over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One job generates more classes than the 100 that Spark keeps, and a stream needs them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # A document body has up to 250 KB, so Spark's 4,096 rows could take a gigabyte per batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }

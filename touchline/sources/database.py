@@ -32,7 +32,9 @@ class Database:
         that one, so it serves for trials on a single machine and not on a cluster.
         """
         settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)
+        }
         connections = int(options.pop("numPartitions", cls.connections))
         return cls(spark, options or {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, connections)
 
@@ -49,7 +51,9 @@ class Database:
             bounds = f'SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {name}'
             lowest, highest = self._reader().option("query", bounds).load().first()
             if lowest is not None:
-                reader.options(partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections)
+                reader.options(
+                    partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
+                )
         return reader.load()
 
     def query(self, sql: str, columns: Sequence[str], split_by: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +21,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         system, path = self._resolve()
@@ -31,12 +37,6 @@ class Location:
         found = system.globStatus(path)
         return self / found[0].getPath().getName() if found else None
 
-    def move_to(self, destination: "Location") -> None:
-        """Rename this file or folder to a path that does not exist yet."""
-        system, path = self._resolve()
-        if destination.exists() or not system.rename(path, destination._resolve()[1]):
-            raise OSError(f"cannot move {self.path} to {destination.path}")
-
     def read_text(self) -> str:
         """The content of a small text file; empty if there is no such file."""
         system, path = self._resolve()
@@ -57,6 +57,6 @@ class Location:
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -143,7 +143,9 @@ class KeyedTable:
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows whose key is in ``keys``; they may be fewer, or none."""
         outdated = keys.select(self.key).distinct()
-        self._rewrite(keys, lambda stored: stored.join(outdated, self.key, "left_anti").unionByName(rows.to(self.schema)))
+        self._rewrite(
+            keys, lambda stored: stored.join(outdated, self.key, "left_anti").unionByName(rows.to(self.schema))
+        )
 
     def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         self._finish_pending()

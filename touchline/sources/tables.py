@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.schemas import SOURCE_TABLES
+from touchline.schemas import DOCUMENT, SOURCE_TABLES
 from touchline.sources.files import Location
 
 _DOCUMENT_FILE = r"/(-?[0-9]+)/([0-9]{8}T[0-9]{6})Z_(-?[0-9]+)\.json$"
@@ -22,12 +22,18 @@ class FeedTables:
     spark: SparkSession
     folder: str
 
+    def location(self, name: str) -> Location:
+        """Where the table of this name lies."""
+        root = Location(self.spark, self.folder)
+        responses = root / f"{name}.json"
+        return responses if SOURCE_TABLES[name] == DOCUMENT and responses.exists() else root / f"{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The table of this name."""
-        root = Location(self.spark, self.folder)
-        if name.endswith("_docs") and (root / f"{name}.json").exists():
-            return read_document_files(self.spark, (root / f"{name}.json").path)
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet((root / f"{name}.parquet").path)
+        path = self.location(name).path
+        if path.endswith(".json"):
+            return read_document_files(self.spark, path)
+        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(path)
 
     @property
     def snapshot_docs(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import week_start
 from touchline.jobs.incremental import IncrementalJob
-from touchline.operators.documents import FIXTURE_FEED, SNAPSHOT_FEED, current_documents, valid_documents
+from touchline.operators.documents import FIXTURE_FEED, SNAPSHOT_FEED, Feed, current_documents, valid_documents
 from touchline.operators.ordered import last_known, next_known, ordered_groups
 from touchline.operators.players import is_available, ranked_snapshot_players, snapshot_players
 from touchline.operators.skew import newest_rows
@@ -17,7 +17,7 @@ from touchline.rules import SQUAD_METRICS
 from touchline.schemas import DATE, DOCUMENT, DOUBLE, LONG, RANKED_PLAYER, SQUAD_MEMBER, TEXT, TIME, pick, record
 from touchline.session import cached, materialize
 from touchline.sources.store import KeyedTable, PartitionedTable
-from touchline.streaming.runner import DELIVERIES, backfill
+from touchline.streaming.runner import BATCHES, backfill
 
 # Two responses belong to the same run if they were requested at most this far apart.
 SAME_RUN = timedelta(minutes=10)
@@ -25,7 +25,9 @@ SAME_RUN = timedelta(minutes=10)
 _ORIGIN = pick(DOCUMENT, "doc_id", "fetched_at")
 REFRESHED_SQUAD = record(record(league_id=LONG, metric=TEXT, id=LONG), _ORIGIN, SQUAD_MEMBER[1:], value=DOUBLE)
 DOCUMENT_HEADER = record(pick(DOCUMENT, "doc_id", "league_id", "fetched_at", "landed_at"), feed=TEXT, fetch_week=DATE)
-FEED_PAIR = record(fixture_doc_id=LONG, league_id=LONG, fetched_at=TIME, snapshot_doc_id=LONG, snapshot_fetched_at=TIME, ready_at=TIME)
+FEED_PAIR = record(
+    fixture_doc_id=LONG, league_id=LONG, fetched_at=TIME, snapshot_doc_id=LONG, snapshot_fetched_at=TIME, ready_at=TIME
+)
 
 
 class SnapshotRefresh(IncrementalJob):
@@ -51,7 +53,9 @@ class SnapshotRefresh(IncrementalJob):
         snapshots = materialize(offered.where(F.col("stored").isNull() | (version >= F.col("stored"))))
         self.players.replace(snapshots, ranked_snapshot_players(snapshots))
         available = snapshot_players(snapshots).where(is_available())
-        self.squads.replace(snapshots, best_squads_by_metric(available, SQUAD_METRICS, [*_ORIGIN.names, *SQUAD_MEMBER.names]))
+        self.squads.replace(
+            snapshots, best_squads_by_metric(available, SQUAD_METRICS, [*_ORIGIN.names, *SQUAD_MEMBER.names])
+        )
 
     def read(self) -> DataFrame:
         return self.squads.read()
@@ -75,9 +79,7 @@ class FeedPairs(IncrementalJob):
         return PartitionedTable(self.folder / "pairs", record(FEED_PAIR, fetch_week=DATE), "fetch_week")
 
     def prepare(self, fixture_docs: DataFrame, snapshot_docs: DataFrame) -> DataFrame:
-        fixture_lists = valid_documents(fixture_docs, FIXTURE_FEED).drop("content").withColumn("feed", F.lit(FIXTURE_FEED.name))
-        snapshots = valid_documents(snapshot_docs, SNAPSHOT_FEED).drop("content").withColumn("feed", F.lit(SNAPSHOT_FEED.name))
-        return fixture_lists.unionByName(snapshots).withColumn("fetch_week", week_start(F.col("fetched_at")))
+        return _headers(fixture_docs, FIXTURE_FEED).unionByName(_headers(snapshot_docs, SNAPSHOT_FEED))
 
     def apply(self, batch: DataFrame) -> None:
         fetched_at = F.col("fetched_at")
@@ -126,11 +128,16 @@ def nearest_snapshots(fixture_lists: DataFrame, snapshots: DataFrame) -> DataFra
     )
 
 
-def snapshot_refresh(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the snapshots, replacing each league's players and then its squads. Older or invalid ones change nothing."""
-    return backfill(SnapshotRefresh(spark, source, target), deliveries)
+def snapshot_refresh(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
+    """Stream the snapshots, and replace a league's players and then its squads with each newer, valid one."""
+    return backfill(SnapshotRefresh(spark, source, target), batches)
 
 
-def stream_feed_pairs(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream both feeds and match each fixture list with the snapshot fetched within ten minutes, which names its clubs."""
-    return backfill(FeedPairs(spark, source, target), deliveries)
+def stream_feed_pairs(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
+    """Stream both feeds and match each fixture list with the snapshot of the same run, which names its clubs."""
+    return backfill(FeedPairs(spark, source, target), batches)
+
+
+def _headers(documents: DataFrame, feed: Feed) -> DataFrame:
+    labels = {"feed": F.lit(feed.name), "fetch_week": week_start(F.col("fetched_at"))}
+    return valid_documents(documents, feed).withColumns(labels).select(DOCUMENT_HEADER.names)

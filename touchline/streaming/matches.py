@@ -6,13 +6,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.incremental import IncrementalJob
-from touchline.operators.fixtures import match_sides, newest_states, next_fixtures, standings, typed_fixtures, with_club_names
+from touchline.operators.fixtures import (
+    match_sides,
+    newest_states,
+    next_fixtures,
+    standings,
+    typed_fixtures,
+    with_club_names,
+)
 from touchline.operators.players import typed_players, with_club
 from touchline.operators.skew import join_lookup
 from touchline.schemas import PLAYER_FIXTURE, STANDING, TIME, UNNAMED_FIXTURE, record
 from touchline.session import materialize
 from touchline.sources.store import KeyedTable
-from touchline.streaming.runner import DELIVERIES, backfill
+from touchline.streaming.runner import BATCHES, backfill
 
 MATCH_STATE = record(UNNAMED_FIXTURE, fetched_at=TIME)
 
@@ -32,7 +39,9 @@ class MatchFollower(IncrementalJob):
     def apply(self, batch: DataFrame) -> None:
         versions = materialize(newest_states(batch).unionByName(self.matches.lookup(batch)))
         states = newest_states(versions)
-        same_leagues = join_lookup(self.matches.read(), versions.select("league_id").distinct(), ["league_id"], "left_semi")
+        same_leagues = join_lookup(
+            self.matches.read(), versions.select("league_id").distinct(), ["league_id"], "left_semi"
+        )
         # The states are stored last. Until then a repeated batch still finds the old ones, and
         # with them the clubs and leagues that a match has left.
         self.update(versions, same_leagues.join(versions, "match_id", "left_anti").unionByName(states))
@@ -83,11 +92,13 @@ class Standings(MatchFollower):
         return self.standings.read()
 
 
-def stream_next_fixtures(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_next_fixtures(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream results, postponements and new dates, and keep every player's next five matches current."""
-    return backfill(NextFixtures(spark, source, target), deliveries)
+    return backfill(NextFixtures(spark, source, target), batches)
 
 
-def stream_standings(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_standings(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Stream results and keep every league's table live, taking back results that are corrected later."""
-    return backfill(Standings(spark, source, target), deliveries)
+    return backfill(Standings(spark, source, target), batches)

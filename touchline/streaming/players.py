@@ -13,19 +13,36 @@ from touchline.operators.players import is_available, with_position
 from touchline.rules import REFRESH_HOURS
 from touchline.schemas import BOOLEAN, DATE, DOUBLE, LONG, PLAYER_PULL, TEXT, TIME, pick, record
 from touchline.sources.store import KeyedTable, PartitionedTable
-from touchline.streaming.runner import DELIVERIES, backfill
+from touchline.streaming.runner import BATCHES, backfill
 
 WINDOW_DAYS = 7
 
 _PULL_KEY = ("id", "fetched_at")
 WATCHED_PULL = record(pick(PLAYER_PULL, *_PULL_KEY, "league_id", "now_cost", "team"), available=BOOLEAN)
 MARKET_PULL = record(
-    pick(PLAYER_PULL, *_PULL_KEY, "league_id", "element_type", "now_cost", "total_points"), available=BOOLEAN, fetch_date=DATE
+    pick(PLAYER_PULL, *_PULL_KEY, "league_id", "element_type", "now_cost", "total_points"),
+    available=BOOLEAN,
+    fetch_date=DATE,
 )
 MARKET_DAY = record(
-    league_id=LONG, position=TEXT, observations=LONG, unavailable=LONG, cost_sum=LONG, cost_count=LONG, top_points=LONG, fetch_date=DATE
+    league_id=LONG,
+    position=TEXT,
+    observations=LONG,
+    unavailable=LONG,
+    cost_sum=LONG,
+    cost_count=LONG,
+    top_points=LONG,
+    fetch_date=DATE,
+)
+MARKET_WINDOW = record(
+    league_id=LONG,
+    position=TEXT,
+    window_start=TIME,
+    observations=LONG,
+    unavailable=LONG,
+    mean_cost=DOUBLE,
+    top_points=LONG,
 )
-MARKET_WINDOW = record(league_id=LONG, position=TEXT, window_start=TIME, observations=LONG, unavailable=LONG, mean_cost=DOUBLE, top_points=LONG)
 
 
 class PlayerArchive(IncrementalJob):
@@ -122,19 +139,25 @@ class MarketWindows(IncrementalJob):
         return self.windows.read().drop("start_date")
 
 
-def stream_player_archive(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_player_archive(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the pulls into an archive that holds each exactly once, and report its contents and lateness by day."""
-    return backfill(PlayerArchive(spark, source, target), deliveries)
+    return backfill(PlayerArchive(spark, source, target), batches)
 
 
-def stream_player_alerts(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_player_alerts(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the pulls and keep a table of price rises and falls, players flagged and cleared, and changes of club."""
-    return backfill(PlayerAlerts(spark, source, target), deliveries)
+    return backfill(PlayerAlerts(spark, source, target), batches)
 
 
-def stream_market_windows(spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the pulls and keep sliding seven-day figures on prices, points and availability per league and position."""
-    return backfill(MarketWindows(spark, source, target), deliveries)
+def stream_market_windows(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the pulls and keep sliding seven-day prices, points and availability per league and position."""
+    return backfill(MarketWindows(spark, source, target), batches)
 
 
 def _daily_figures(pulls: DataFrame) -> DataFrame:
