@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import ratio, to_score
-from touchline.functions.splits import splits_of
+from touchline.functions.splits import allowed_splits
 from touchline.functions.text import badge_path, is_bad_decimal, kickoff, plain_decimal
 from touchline.functions.times import hours_between, slot_number, slot_start, week_start, weekend_days_between
 from touchline.rules import SquadRules
@@ -98,13 +98,12 @@ def test_a_weekend_runs_from_saturday_noon(apply):
 
 @pytest.mark.parametrize(("rising", "splits_of_100"), [(True, 67), (False, 1140)])
 def test_splits_are_exactly_those_that_meet_the_rules(apply, rising, splits_of_100):
-    found = apply(
-        lambda budget: splits_of(budget, SquadRules(rising_shares=rising)), "budget int", [0, 82, 92, 93, 100, 120]
-    )
+    largest = SquadRules(budget=120, rising_shares=rising)
+    found = apply(lambda budget: allowed_splits(largest, budget), "budget long", [0, 82, 92, 93, 100, 120])
     assert len(found[100]) == splits_of_100
     for budget, splits in found.items():
         tried = ([g, d, m, budget - g - d - m] for g, d, m in product(range(8, 70), range(25, 70), range(30, 70)))
-        assert splits == [split for split in tried if split[3] >= 20 and (not rising or split == sorted(split))]
+        assert (splits or []) == [split for split in tried if split[3] >= 20 and (not rising or split == sorted(split))]
         if splits:
             rules = SquadRules(budget=budget, rising_shares=rising)
             assert rules.greatest_shares == [max(shares) for shares in zip(*splits)]

@@ -54,8 +54,8 @@ def test_percentiles_equal_those_of_pandas(spark, rows):
     found = {(row.key, row.turn): row for row in exact_percentiles(frame, ["key"], ["x", "turn"]).collect()}
     table = pd.DataFrame(rows, columns=["key", "turn", "x"], dtype=object).astype({"x": "Int64", "turn": int})
     for metric in ("x", "turn"):
-        # With nulls in the column pandas ranks it as doubles, in which the two largest values are equal.
-        shares = table.dropna(subset=metric).groupby("key")[metric].rank(pct=True).reindex(table.index)
+        # Given null keys, pandas ranks doubles, in which the two largest values are equal.
+        shares = table.dropna(subset="key").groupby("key")[metric].rank(pct=True).reindex(table.index)
         expected = [None if pd.isna(share) else pytest.approx(share) for share in shares]
         assert [found[key, turn][f"{metric}_percentile"] for key, turn, _ in rows] == expected
 

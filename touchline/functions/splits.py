@@ -1,32 +1,25 @@
 """The ways in which a budget may be divided among the lines of a squad."""
 
+import json
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.rules import STANDARD_RULES, SquadRules
 
 
-def splits_of(budget: Column, rules: SquadRules = STANDARD_RULES) -> Column:
-    """Every allowed split of ``budget``, as an array of arrays with one whole share per line.
+def allowed_splits(rules: SquadRules = STANDARD_RULES, budget: Column | None = None) -> Column:
+    """Every allowed split, as an array of arrays with one whole share per line.
 
-    Each share ranges only over what leaves the later lines their least shares, so next to nothing
-    is generated in vain. A budget that cannot meet the floors gives an empty array.
+    The budget is that of the rules, or else the row's ``budget``, which gives null if it is
+    greater than that of the rules or too small to be split. Spark folds the splits into a constant.
     """
-    least = rules.least_shares
-    no_splits = F.array().cast("array<array<int>>")
-
-    def completions(shares: list[Column], left: Column) -> Column:
-        floor, *later = least[len(shares) :]
-        low = F.greatest(F.lit(floor), shares[-1]) if rules.rising_shares and shares else F.lit(floor)
-        if not later:
-            return F.when(left >= low, F.array(F.array(*shares, left))).otherwise(no_splits)
-        high = left - sum(later)
-        if rules.rising_shares:
-            high = F.least(high, (left / (len(later) + 1)).cast("int"))
-        branches = F.transform(F.sequence(low, high), lambda share: completions([*shares, share], left - share))
-        return F.when(low <= high, F.flatten(branches)).otherwise(no_splits)
-
-    return completions([], budget.cast("int"))
+    if budget is None:
+        return F.from_json(F.lit(json.dumps(rules.splits)), "array<array<int>>")
+    by_budget = [replace(rules, budget=each).splits for each in range(rules.least_budget, rules.budget + 1)]
+    table = F.from_json(F.lit(json.dumps(by_budget)), "array<array<array<int>>>")
+    return F.get(table, (budget - rules.least_budget).try_cast("int"))
 
 
 def share_columns(split: Column, rules: SquadRules = STANDARD_RULES) -> list[Column]:

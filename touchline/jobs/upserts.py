@@ -62,7 +62,7 @@ class CurrentFixtures(IncrementalJob):
         return typed_fixtures(rows)
 
     def apply(self, batch: DataFrame) -> None:
-        self.fixtures.merge(with_club_names(batch, self.tables.teams), newest_states)
+        self.fixtures.merge(with_club_names(newest_states(batch), self.tables.teams), newest_states)
 
     def read(self) -> DataFrame:
         return self.fixtures.read()

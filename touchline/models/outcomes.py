@@ -2,17 +2,21 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import add_up, clamp
+from touchline.functions.numbers import clamp
 from touchline.operators.fixtures import has_result, typed_fixtures
-from touchline.operators.skew import join_lookup
 from touchline.sources.tables import FeedTables
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 OUTCOMES = ("home", "draw", "away")
 
+# Ratings of 1 to 5 differ by at most 4, so this leaves ample room and still bounds the model's size.
+_GREATEST_EDGE = 10
+# The edge of each class of match. The last class is for matches without one, which count as even.
+_EDGES = np.array([*range(-_GREATEST_EDGE, _GREATEST_EDGE + 1), 0])
 # The trend over all matches weighs as much as this many matches of the very same edge.
 _TREND_WEIGHT = 30
 # However lopsided a match, the trend gives each outcome at least this chance.
@@ -26,38 +30,31 @@ def outcome_chances(fixtures: DataFrame, cutoff: date) -> DataFrame:
     for the home side. The chances are the shares of the outcomes among earlier matches of that
     edge, drawn towards a straight-line trend over all edges where such matches are few.
     """
-    margin, edge = F.col("team_h_score") - F.col("team_a_score"), F.col("edge")
-    matches = fixtures.withColumns(
-        {
-            "outcome": F.when(has_result(), F.when(margin > 0, "home").when(margin == 0, "draw").otherwise("away")),
-            "edge": F.col("team_a_difficulty") - F.col("team_h_difficulty"),
-        }
-    )
+    margin = F.col("team_h_score") - F.col("team_a_score")
+    outcome = F.when(has_result(), F.when(margin > 0, "home").when(margin == 0, "draw").otherwise("away"))
+    edge = F.col("team_a_difficulty") - F.col("team_h_difficulty")
+    bounded = clamp(edge, -_GREATEST_EDGE, _GREATEST_EDGE)
+    edge_class = F.when(edge.isNull(), len(_EDGES) - 1).otherwise(bounded + _GREATEST_EDGE).cast("int")
     is_training = (has_result() & (F.col("kickoff_time").cast("date") < cutoff)).eqNullSafe(True)
-    training = matches.where(is_training)
-    happened = {name: (F.col("outcome") == name).cast("int") for name in OUTCOMES}
-    level = F.coalesce(edge, F.lit(0))
-    overall = training.agg(
-        F.count("*").alias("matches"),
-        F.avg(level).alias("level"),
-        *(F.sum(happened[name]).alias(f"{name}_count") for name in OUTCOMES),
-        *(F.regr_slope(happened[name], level).alias(f"{name}_slope") for name in OUTCOMES),
-    )
-    overall = overall.fillna(0).first()
-    trust = overall["matches"] / (overall["matches"] + _TREND_WEIGHT)
-
-    weights = {}
-    for name in OUTCOMES:
-        share = (overall[f"{name}_count"] + 1) / (overall["matches"] + len(OUTCOMES))
-        trend = share + (level - overall["level"]) * (trust * overall[f"{name}_slope"])
-        weights[name] = F.coalesce(f"{name}_count", F.lit(0)) + _TREND_WEIGHT * clamp(trend, _LEAST_CHANCE, 1.0)
-    by_edge = training.groupBy("edge").agg(*(F.sum(happened[name]).alias(f"{name}_count") for name in OUTCOMES))
-    chances = ((weights[name] / add_up(weights.values())).alias(f"p_{name}") for name in OUTCOMES)
-    later = join_lookup(matches.where(~is_training), by_edge, ["edge"], "left")
-    return later.select(*fixtures.columns, "outcome", *chances)
+
+    counts = np.zeros((len(OUTCOMES), len(_EDGES)))
+    for name, number, matches in fixtures.where(is_training).groupBy(outcome, edge_class).count().collect():
+        counts[OUTCOMES.index(name), number] = matches
+    chances = {f"p_{name}": F.get(F.lit(row), edge_class) for name, row in zip(OUTCOMES, _smoothed(counts).tolist())}
+    return fixtures.where(~is_training).withColumns({"outcome": outcome, **chances})
 
 
 def match_outcome_model(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chances of each outcome in every later or unplayed match, learned from the results before ``cutoff``."""
     chances = outcome_chances(typed_fixtures(FeedTables(spark, source).fixtures), cutoff)
     return chances.select("match_id", "league_id", "outcome", *(f"p_{name}" for name in OUTCOMES))
+
+
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    """Chances from the counts per outcome and class. Without any counts all outcomes are equally likely."""
+    matches = counts.sum(axis=0)
+    offsets = _EDGES - _EDGES @ matches / max(matches.sum(), 1)
+    shares = (counts.sum(axis=1) + 1) / (matches.sum() + len(OUTCOMES))
+    slopes = counts @ offsets / (matches @ offsets**2 + _TREND_WEIGHT)
+    weights = counts + _TREND_WEIGHT * (shares[:, None] + np.outer(slopes, offsets)).clip(_LEAST_CHANCE, 1)
+    return weights / weights.sum(axis=0)

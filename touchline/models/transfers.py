@@ -14,7 +14,7 @@ from touchline.operators.fixtures import HOME, match_sides, typed_fixtures
 from touchline.operators.history import single_match_intervals, successive_pulls
 from touchline.operators.players import typed_players, with_club
 from touchline.operators.pooled_squads import one_budget_squads
-from touchline.operators.skew import first_rows, join_lookup
+from touchline.operators.skew import first_rows, join_lookup, with_key_in
 from touchline.plans.inputs import positioned_players
 from touchline.rules import NEUTRAL_DIFFICULTY, STANDARD_RULES, TENTHS, SquadRules
 from touchline.session import materialize
@@ -82,7 +82,7 @@ def weekly_forecasts(
     sides = join_lookup(match_sides(fixtures.where(~F.col("finished"))), calendar, ["league_id", "gameweek"])
     kind_of_match = ["week", "fixture_home_away", "fixture_difficulty_rating"]
     alike = sides.groupBy(*club, *kind_of_match).agg(F.count("*").alias("matches"))
-    in_season = join_lookup(with_condition(players), calendar.where(F.col("week") == 1), ["league_id"], "left_semi")
+    in_season = with_key_in(with_condition(players), calendar, ["league_id"])
     points = F.greatest(model.predict(_match_features()), F.lit(0.0)) * F.col("matches")
     matches = join_lookup(in_season, alike, club, "left").withColumn("score", to_score(points))
     scores = (F.sum(F.when(F.col("week") == week + 1, F.col("score")).otherwise(0)) for week in range(weeks))

@@ -49,22 +49,40 @@ class Measure:
 
     ``scan`` is the window function, ``summary`` the aggregate that stands for a whole slice, given
     the value and the sort key, and ``merge`` joins the scan within a slice to that across slices.
+    With ``at_edge``, only the row of a slice for which that holds looks across slices.
     """
 
     value: Column
     scan: Callable[[Column, _Frames], Column]
     summary: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
+    at_edge: Callable[[_Frames], Column] | None = None
+
+    def over(self, frames: _Frames, across: Column | None = None) -> Column:
+        """The measure within the partitions of ``frames``, given what the scan across slices found."""
+        if across is not None and self.at_edge:
+            across = F.when(self.at_edge(frames), across)
+        return self.merge(self.scan(self.value, frames), F.lit(None) if across is None else across)
 
 
 def previous(value: Column | str) -> Measure:
     """The value in the row before; null in a group's first row."""
-    return Measure(_boxed(value), lambda box, frames: F.lag(box).over(frames.forward), F.max_by, _unboxed)
+    return Measure(
+        _column(value),
+        scan=lambda item, frames: F.lag(item).over(frames.forward),
+        summary=F.max_by,
+        at_edge=lambda frames: F.lag(_SLICE).over(frames.forward).isNull(),
+    )
 
 
 def following(value: Column | str) -> Measure:
     """The value in the row after; null in a group's last row."""
-    return Measure(_boxed(value), lambda box, frames: F.lead(box).over(frames.forward), F.min_by, _unboxed)
+    return Measure(
+        _column(value),
+        scan=lambda item, frames: F.lead(item).over(frames.forward),
+        summary=F.min_by,
+        at_edge=lambda frames: F.lead(_SLICE).over(frames.forward).isNull(),
+    )
 
 
 def last_known(value: Column | str) -> Measure:
@@ -73,7 +91,6 @@ def last_known(value: Column | str) -> Measure:
         _column(value),
         scan=lambda known, frames: F.last(known, ignorenulls=True).over(frames.earlier),
         summary=lambda known, key: F.max_by(known, F.when(known.isNotNull(), key)),
-        merge=F.coalesce,
     )
 
 
@@ -83,7 +100,6 @@ def next_known(value: Column | str) -> Measure:
         _column(value),
         scan=lambda known, frames: F.last(known, ignorenulls=True).over(frames.later),
         summary=lambda known, key: F.min_by(known, F.when(known.isNotNull(), key)),
-        merge=F.coalesce,
     )
 
 
@@ -139,7 +155,7 @@ class OrderedGroups:
     def add(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure, named by its keyword."""
         frames = _Frames(self._keys, self._order)
-        columns = {name: each.merge(each.scan(each.value, frames), F.lit(None)) for name, each in measures.items()}
+        columns = {name: each.over(frames) for name, each in measures.items()}
         sliced = None if self._sliced is None else self._add_across_slices(measures)
         return replace(self, _ordinary=self._ordinary.withColumns(columns), _sliced=sliced)
 
@@ -166,32 +182,35 @@ class OrderedGroups:
         carried = F.struct(*(each.scan(F.col(name), across).alias(name) for name, each in measures.items()))
         # There is at most one summary per oversized group plus one per shuffle partition.
         carries = F.broadcast(summaries.select(*slice_keys, carried.alias("_carried")))
-        columns = {
-            name: each.merge(each.scan(each.value, within), F.col("_carried")[name]) for name, each in measures.items()
-        }
+        columns = {name: each.over(within, F.col("_carried")[name]) for name, each in measures.items()}
         return join_lookup(sliced, carries, slice_keys).withColumns(columns).drop("_carried")
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sizing) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    distinct: bool = False,
+    sized_by: DataFrame | None = None,
+    row_weight: int = 1,
+) -> OrderedGroups:
     """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
-    No two rows of a group may tie. ``sizing`` holds the options of :func:`split_by_group_size`.
+    No two rows of a group may tie, except that with ``distinct`` copies of a row count once.
+    ``sized_by`` and ``row_weight`` are passed to :func:`split_by_group_size`.
     """
     order = [_column(item) for item in order]
-    ordinary, large = split_by_group_size(rows, keys, **sizing)
+    ordinary, large = split_by_group_size(rows, keys, sized_by, row_weight)
+    if distinct:
+        # Copies lie side by side in the order that the measures need anyway, which is cheaper than hashing them.
+        is_copy = F.lag(F.struct(*order)).over(_Frames(keys, order).forward).eqNullSafe(F.struct(*order))
+        ordinary = ordinary.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
     if large is not None:
-        large = large.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        ranges = (large.distinct() if distinct else large).repartitionByRange(*keys, *order)
+        large = ranges.withColumn(_SLICE, F.spark_partition_id())
     return OrderedGroups(ordinary, large, list(keys), order)
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
-
-
-def _boxed(value: Column | str) -> Column:
-    """A struct is never null, which tells a neighbour whose value is null from no neighbour."""
-    return F.struct(_column(value).alias("value"))
-
-
-def _unboxed(within: Column, across: Column) -> Column:
-    return F.coalesce(within, across)["value"]

@@ -52,9 +52,8 @@ def select_under_budget(
     groups = shortlisted.groupBy(*group_by).agg(F.collect_list(entry()).alias("_shortlist"))
     shortlist = F.col("_shortlist")
     best = F.get(frontier_of(shortlist, quota, budget, fill_quota, least_budget=budget), 0)
-    return groups.withColumn("_best", best).select(
-        *group_by, F.inline(picked_rows(shortlist, F.col("_best.picks")))
-    ).select(rows.columns)
+    chosen = F.inline(picked_rows(shortlist, F.col("_best.picks")))
+    return groups.withColumn("_best", best).select(*group_by, chosen).select(rows.columns)
 
 
 def as_entries(

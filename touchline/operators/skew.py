@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.session import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
@@ -35,26 +37,24 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1)
 
 
 def split_by_group_size(
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    distinct: bool = False,
-    sized_by: DataFrame | None = None,
-    row_weight: int = 1,
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None, row_weight: int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of oversized groups or None if there are none.
 
     Runs one small job. Where ``rows`` are costly to compute, ``sized_by`` names a cheaper frame
-    whose groups are at least as large. With ``distinct``, repeated rows are dropped from both parts.
+    whose groups are at least as large.
     """
     oversized = oversized_groups(rows if sized_by is None else sized_by, keys, row_weight)
-    ordinary, large = rows, None
-    if oversized is not None:
-        ordinary, large = (join_lookup(rows, F.broadcast(oversized), keys, how) for how in ("left_anti", "left_semi"))
-    if not distinct:
-        return ordinary, large
-    # Ordinary groups are small with their copies included, so one shuffle serves this step and the next.
-    return ordinary.repartition(*keys).distinct(), None if large is None else large.distinct()
+    if oversized is None:
+        return rows, None
+    listed = F.broadcast(oversized)
+    return join_lookup(rows, listed, keys, "left_anti"), join_lookup(rows, listed, keys, "left_semi")
+
+
+def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` computed once and counted, and marked for broadcast only if there are at most ``most``."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,6 +69,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. A key may be hot on either side."""
+    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``. A key may be hot on either side."""
+    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
 

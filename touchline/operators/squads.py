@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.logic import switch
 from touchline.functions.numbers import add_up
-from touchline.functions.splits import splits_of
+from touchline.functions.splits import allowed_splits
 from touchline.operators.players import by_metric
 from touchline.operators.selection import as_entries, best_per_price, entry, frontier_of, is_candidate, picked_rows
 from touchline.rules import STANDARD_RULES, TENTHS, Line, SquadRules
@@ -146,7 +146,7 @@ def solve_lines(pools: DataFrame, rules: SquadRules = STANDARD_RULES) -> DataFra
 
 def with_every_split(pools: DataFrame, rules: SquadRules = STANDARD_RULES) -> DataFrame:
     """One row per solved pool and allowed ``split``."""
-    return pools.withColumn("split", F.explode(splits_of(F.lit(rules.budget), rules)))
+    return pools.withColumn("split", F.explode(allowed_splits(rules)))
 
 
 def with_best_split(pools: DataFrame, rules: SquadRules = STANDARD_RULES, budget: Column | None = None) -> DataFrame:
@@ -156,11 +156,11 @@ def with_best_split(pools: DataFrame, rules: SquadRules = STANDARD_RULES, budget
     """
 
     def merit(split: Column) -> Column:
-        score, cost = score_of(rules, split), cost_of(rules, split)
-        return F.when(cost.isNotNull(), F.struct((-score).alias("loss"), cost.alias("cost"), split.alias("split")))
+        cost = cost_of(rules, split)
+        ranking = F.struct((-score_of(rules, split)).alias("loss"), cost.alias("cost"), split.alias("split"))
+        return F.when(cost.isNotNull(), ranking) if rules.fill_quotas else ranking
 
-    splits = splits_of(F.lit(rules.budget) if budget is None else budget, rules)
-    return pools.withColumn("split", F.array_min(F.transform(splits, merit))["split"])
+    return pools.withColumn("split", F.array_min(F.transform(allowed_splits(rules, budget), merit))["split"])
 
 
 def score_of(rules: SquadRules = STANDARD_RULES, split: Column | None = None) -> Column:

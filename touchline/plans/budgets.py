@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.logic import switch
 from touchline.functions.numbers import from_score, in_units
-from touchline.functions.splits import share_columns, splits_of
+from touchline.functions.splits import allowed_splits, share_columns
 from touchline.operators.players import is_available, is_differential
 from touchline.operators.skew import join_lookup
 from touchline.operators.squads import (
@@ -73,7 +73,7 @@ def budget_splits(spark: SparkSession, source: str) -> DataFrame:
     """Every allowed split of each acceptable budget that was requested, and how many requests named it."""
     accepted = _requests(spark, source).where(_is_accepted_budget())
     budgets = accepted.groupBy("budget").agg(F.count("*").alias("requests"))
-    splits = budgets.withColumn("split", F.explode(splits_of(F.col("budget"))))
+    splits = budgets.withColumn("split", F.explode(allowed_splits(REQUEST_RULES, F.col("budget"))))
     return splits.select("budget", *share_columns(F.col("split")), "requests")
 
 
@@ -117,9 +117,8 @@ def _solved_leagues(spark: SparkSession, source: str, metric: str, rules: SquadR
 
 
 def _requests(spark: SparkSession, source: str) -> DataFrame:
-    return FeedTables(spark, source).squad_requests.distinct().fillna(
-        {"pool": DEFAULT_POOL, "budget": STANDARD_RULES.budget}
-    )
+    defaults = {"pool": DEFAULT_POOL, "budget": STANDARD_RULES.budget}
+    return FeedTables(spark, source).squad_requests.distinct().fillna(defaults)
 
 
 def _is_accepted_budget() -> Column:

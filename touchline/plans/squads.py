@@ -14,7 +14,7 @@ from touchline.operators import selection
 from touchline.operators.fixtures import upcoming_sides, with_next_fixtures
 from touchline.operators.players import is_available, is_differential, typed_players, with_club
 from touchline.operators.pooled_squads import club_limited_squads, one_budget_squads
-from touchline.operators.skew import join_lookup
+from touchline.operators.skew import join_lookup, with_key_in
 from touchline.operators.squads import best_squads, best_squads_by_metric, successive_squads
 from touchline.plans.inputs import named_fixtures, named_players, positioned_players
 from touchline.rules import (
@@ -27,6 +27,7 @@ from touchline.rules import (
     SquadRules,
 )
 from touchline.schemas import PLAYER_FIXTURE, SQUAD_MEMBER
+from touchline.session import materialize
 from touchline.sources.tables import FeedTables
 
 _PICK = ("league_id", "id", "position", "now_cost", "total_points")
@@ -143,9 +144,10 @@ def attach_identity(spark: SparkSession, source: str) -> DataFrame:
     tables = FeedTables(spark, source)
     full_name = ["league_id", "first_name", "second_name"]
     squads = best_squads(_available(spark, source).select(*_PICK, "first_name", "second_name"), "total_points")
-    bearers = tables.players.groupBy(*full_name).agg(F.count("*").alias("matches"))
-    members = join_lookup(squads.select(*full_name, F.col("id").alias("squad_player_id")), bearers, full_name)
-    matched = with_club(join_lookup(tables.players, members, full_name), tables.teams)
+    members = materialize(squads.select(*full_name, F.col("id").alias("squad_player_id")))
+    bearers = with_key_in(tables.players.select(*full_name, "id", "team"), members, full_name)
+    counted = join_lookup(members, bearers.groupBy(*full_name).agg(F.count("*").alias("matches")), full_name)
+    matched = join_lookup(with_club(bearers, tables.teams), counted, full_name)
     return matched.select("league_id", "squad_player_id", "id", "first_name", "second_name", "image_path", "matches")
 
 

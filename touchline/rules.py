@@ -1,6 +1,8 @@
 """The rules of the game: what a squad consists of, what it may cost and what it is judged by."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import combinations_with_replacement
 
 # Prices are stored in tenths of a budget unit.
 TENTHS = 10
@@ -89,16 +91,16 @@ class SquadRules:
     @property
     def greatest_shares(self) -> list[int]:
         """The largest share that each line can get."""
-        return [self._greatest_share(index) for index in range(len(self.lines))]
-
-    def _greatest_share(self, index: int) -> int:
-        least = self.least_shares
-
-        def budget_needed(share: int) -> int:
-            later = (max(share, floor) if self.rising_shares else floor for floor in least[index + 1 :])
-            return sum(least[:index]) + share + sum(later)
-
-        return max(share for share in range(least[index], self.budget + 1) if budget_needed(share) <= self.budget)
+        return [max(shares) for shares in zip(*self.splits)]
+
+    @cached_property
+    def splits(self) -> list[list[int]]:
+        """Every allowed way to divide the budget into one whole share per line, in ascending order."""
+        least, spare = self.least_shares, self.budget - self.least_budget
+        # Marks placed along the spare money cut it into one piece per line.
+        marks = combinations_with_replacement(range(spare + 1), len(self.lines) - 1)
+        splits = ([floor + end - start for floor, start, end in zip(least, (0, *at), (*at, spare))] for at in marks)
+        return [split for split in splits if not self.rising_shares or split == sorted(split)]
 
 
 STANDARD_RULES = SquadRules()

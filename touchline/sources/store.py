@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.skew import with_key_in, with_key_not_in
 from touchline.schemas import INT, TEXT, record
 from touchline.session import new_folder
 from touchline.sources.files import Location
@@ -126,8 +127,8 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``, read from their buckets only."""
         self._finish_pending()
-        nearby = self._table.read(self._buckets_of(keys))
-        return nearby.join(keys.select(self.key).distinct(), self.key, "left_semi").select(self.schema.names)
+        nearby = self._table.read(self._buckets_of(keys) if self._layout.exists() else [])
+        return with_key_in(nearby.drop("bucket"), keys, self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting anything. A call that is repeated adds them again."""
@@ -142,10 +143,7 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows whose key is in ``keys``; they may be fewer, or none."""
-        outdated = keys.select(self.key).distinct()
-        self._rewrite(
-            keys, lambda stored: stored.join(outdated, self.key, "left_anti").unionByName(rows.to(self.schema))
-        )
+        self._rewrite(keys, lambda stored: with_key_not_in(stored, keys, self.key).unionByName(rows.to(self.schema)))
 
     def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         self._finish_pending()

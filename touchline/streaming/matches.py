@@ -15,7 +15,7 @@ from touchline.operators.fixtures import (
     with_club_names,
 )
 from touchline.operators.players import typed_players, with_club
-from touchline.operators.skew import join_lookup
+from touchline.operators.skew import with_key_in
 from touchline.schemas import PLAYER_FIXTURE, STANDING, TIME, UNNAMED_FIXTURE, record
 from touchline.session import materialize
 from touchline.sources.store import KeyedTable
@@ -38,14 +38,11 @@ class MatchFollower(IncrementalJob):
 
     def apply(self, batch: DataFrame) -> None:
         versions = materialize(newest_states(batch).unionByName(self.matches.lookup(batch)))
-        states = newest_states(versions)
-        same_leagues = join_lookup(
-            self.matches.read(), versions.select("league_id").distinct(), ["league_id"], "left_semi"
-        )
+        same_leagues = with_key_in(self.matches.read(), versions, ["league_id"])
         # The states are stored last. Until then a repeated batch still finds the old ones, and
         # with them the clubs and leagues that a match has left.
-        self.update(versions, same_leagues.join(versions, "match_id", "left_anti").unionByName(states))
-        self.matches.replace(versions, states)
+        self.update(versions, newest_states(same_leagues.unionByName(versions)))
+        self.matches.merge(versions, newest_states)
 
     @abstractmethod
     def update(self, versions: DataFrame, current: DataFrame) -> None:
@@ -67,9 +64,8 @@ class NextFixtures(MatchFollower):
 
     def update(self, versions: DataFrame, current: DataFrame) -> None:
         teams, club = self.tables.teams, ["league_id", "team_name"]
-        clubs = match_sides(with_club_names(versions, teams)).select(club).distinct()
         players = with_club(typed_players(self.tables.players), teams).select("id", "name", *club)
-        affected = materialize(join_lookup(players, clubs, club, "left_semi"))
+        affected = materialize(with_key_in(players, match_sides(with_club_names(versions, teams)), club))
         self.player_fixtures.replace(affected, next_fixtures(affected, with_club_names(current, teams)))
 
     def read(self) -> DataFrame:
