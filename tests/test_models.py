@@ -89,6 +89,14 @@ def test_ratings_solve_their_equations(spark, source, configure, task_rows):
     assert tuples(team_strength(spark, source)) == expected
 
 
+def test_ratings_settle_across_tasks_even_when_that_takes_many_steps(spark, tmp_path, configure):
+    chain = [result(100 * club + game, club, club + 1, club % 3, 1) for club in range(40) for game in range(30)]
+    source = write_source(tmp_path, fixtures=chain)
+    within_tasks = tuples(team_strength(spark, source))
+    configure({MAX_GROUP_ROWS_SETTING: 100})
+    assert tuples(team_strength(spark, source)) == [pytest.approx(club, abs=1e-5) for club in within_tasks]
+
+
 def test_fair_prices_are_the_least_squares_fit(spark, source):
     players = regulars(source, PRICED_OUTPUT, "now_cost > 0 AND position IS NOT NULL")
     found = fair_price_model(spark, source).toPandas().set_index("id")

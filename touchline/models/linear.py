@@ -19,7 +19,7 @@ _NOISE = 1e-11
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, and the weights of the first so many features."""
+    """An intercept and one weight per feature."""
 
     intercept: float
     weights: tuple[float, ...]
@@ -28,6 +28,12 @@ class LinearModel:
         """The model as an expression of the features."""
         return add_up([F.lit(self.intercept), *(feature * weight for feature, weight in zip(features, self.weights))])
 
+    def blend(self, other: "LinearModel", share: float) -> "LinearModel":
+        """The model that lies the fraction ``share`` of the way from this one to ``other``."""
+        pairs = zip((self.intercept, *self.weights), (other.intercept, *other.weights))
+        intercept, *weights = (own + share * (theirs - own) for own, theirs in pairs)
+        return LinearModel(intercept, tuple(weights))
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -60,10 +66,12 @@ class Moments:
         weights[used] = np.linalg.lstsq(correlations, scatter[used, -1] / spread, rcond=_NOISE)[0] / spread
         return LinearModel(float(means[-1] - weights @ means[:-1]), tuple(weights.tolist()))
 
-    def squared_error(self, model: LinearModel) -> float:
-        """The model's summed squared error over these rows."""
-        residual = np.array([model.intercept, *model.weights, -1.0])
-        return float(residual @ self.products @ residual)
+    def best_blend(self, first: LinearModel, second: LinearModel) -> float:
+        """The share from 0 to 1 that ``second`` has in the blend with the least squared error over these rows."""
+        residual, other = (np.array([model.intercept, *model.weights, -1.0]) for model in (first, second))
+        change = other - residual
+        curvature = change @ self.products @ change
+        return float(np.clip(-change @ self.products @ residual / curvature, 0, 1)) if curvature > 0 else 0.0
 
 
 def moments_by(rows: DataFrame, group: Column, features: Sequence[Column], target: Column) -> dict[object, Moments]:

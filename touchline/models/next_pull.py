@@ -81,13 +81,13 @@ def _examples(player_pulls: DataFrame, observed: str) -> DataFrame:
 
 
 def _trained(examples: DataFrame, features: Sequence[Column], target: Column, cutoff: date) -> Column:
-    """The forecast from all features, if that beats the first feature alone on the last weeks of training."""
+    """The fit on the first feature alone, blended with that on all as far as the last training weeks bear out."""
     is_early = _ends_before(cutoff - _VALIDATION_SPAN)
     found = moments_by(examples.where(_ends_before(cutoff)), is_early, features, target)
     folds = defaultdict(lambda: Moments.of_nothing(len(features)), found)
     early, late = folds[True], folds[False]
-    all_help = late.squared_error(early.fit()) < late.squared_error(early.fit(1))
-    return (early + late).fit(None if all_help else 1).predict(features)
+    share, both = late.best_blend(early.fit(1), early.fit()), early + late
+    return both.fit(1).blend(both.fit(), share).predict(features)
 
 
 def _ends_before(day: date) -> Column:

@@ -75,12 +75,7 @@ def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
     clubs = pairings.groupBy(*_CLUB).agg(F.sum("meetings").alias("played"), F.sum("lead").alias("residual"))
     clubs = clubs.withColumns({"rating": F.lit(float(BASE_RATING)), "direction": residual / weight})
     for _ in range(_MOST_STEPS):
-        opponents = clubs.select("league_id", F.col("team").alias("opponent_id"), "direction")
-        pulls = join_lookup(pairings, opponents, ["league_id", "opponent_id"])
-        pulls = pulls.groupBy(*_CLUB).agg(F.sum(F.col("meetings") * direction).alias("pull"))
-        clubs = materialize(
-            clubs.join(pulls, list(_CLUB)).withColumn("effect", weight * direction - F.col("pull")).drop("pull")
-        )
+        clubs = materialize(_with_effect(clubs, pairings))
         worst, curvature, progress, residual_overlap, effect_overlap = clubs.agg(
             F.max(F.abs(residual)),
             F.sum(direction * effect),
@@ -93,8 +88,25 @@ def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
         stride = progress / curvature
         # The overlap of the next residual follows from these sums, which saves a second pass per step.
         overlap = residual_overlap - stride * effect_overlap
+        remaining = residual - stride * effect
         clubs = clubs.withColumns(
-            {"rating": F.col("rating") + stride * direction, "residual": residual - stride * effect}
+            {
+                "rating": F.col("rating") + stride * direction,
+                "residual": remaining,
+                "direction": remaining / weight - overlap / curvature * direction,
+            }
         )
-        clubs = clubs.withColumn("direction", residual / weight - overlap / curvature * direction)
     raise ArithmeticError("the ratings of the large leagues do not converge")
+
+
+def _with_effect(clubs: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Add ``effect``: how much a full step along ``direction`` takes off each club's residual."""
+    direction = F.col("direction")
+    opponents = clubs.select("league_id", F.col("team").alias("opponent_id"), "direction")
+    met = join_lookup(pairings, opponents, ["league_id", "opponent_id"])
+    from_others = met.select(*_CLUB, (-F.col("meetings") * direction).alias("effect"))
+    own = clubs.withColumn("effect", (F.col("played") + IMAGINED_DRAWS) * direction)
+    # Joining the clubs back would square Spark's size estimate at every step, until planning takes for ever.
+    state = (F.max(name).alias(name) for name in ("played", "rating", "residual", "direction"))
+    terms = own.unionByName(from_others, allowMissingColumns=True)
+    return terms.groupBy(*_CLUB).agg(*state, F.sum("effect").alias("effect"))

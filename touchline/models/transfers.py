@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.logic import all_known
@@ -26,6 +26,7 @@ DISCOUNTS = (1.0, 0.7, 0.4)
 # With fewer past matches than this to learn from, an available player is simply expected to score their form.
 _LEAST_EXAMPLES = 200
 _FORM_ALONE = LinearModel(0.0, (1.0,))
+_PLAYER = ("id", "now_cost", "scores")
 
 
 def forecast_transfer_plan(spark: SparkSession, source: str, weeks: int = 5) -> DataFrame:
@@ -100,34 +101,21 @@ def plan_transfers(
     """
     if weeks < 2:
         raise ValueError("a plan with transfers needs at least two weeks")
-    scores, discount = F.col("scores"), F.col("discount")
-    player = F.struct("id", "position", "now_cost", "scores")
-    outlook = F.floor(add_up(scores[week] * discount**week for week in range(weeks)))
+    trial, budget = ["league_id", "discount"], rules.budget * TENTHS
+    outlook = F.floor(add_up(F.col("scores")[week] * F.col("discount") ** week for week in range(weeks)))
     trials = forecasts.withColumn("discount", F.explode(F.lit(list(discounts))))
-    starters = one_budget_squads(trials, outlook, ["league_id", "discount"], rules)
-    plans = starters.groupBy("league_id", "discount").agg(F.collect_list(player).alias("squad_1"))
-
-    # Whoever is beaten by a whole line of rivals is never the best buy, which keeps each market small.
-    offers = forecasts.where(F.col("now_cost").between(0, rules.budget * TENTHS))
-    offers = offers.withColumn("week", F.explode(F.sequence(F.lit(2), F.lit(weeks))))
-    offers = offers.withColumn("worth", array_sum(F.slice(scores, F.col("week"), weeks)))
-    offers = unbeaten_players(offers, "worth", ["league_id", "week"], rules.lines)
-    markets = offers.groupBy("league_id").agg(
-        F.collect_list(F.struct("week", "worth", player.alias("player"))).alias("market")
-    )
+    starters = one_budget_squads(trials, outlook, trial, rules)
 
-    plans = plans.join(markets, "league_id", "left")
+    # From here on a row is one place in a trial's squad, with the players who hold it week by week.
+    places = starters.select(*trial, "position", F.array(F.struct(*_PLAYER)).alias("holders"))
+    places = places.join(_markets(forecasts, weeks, rules), ["league_id", "position"], "left").repartition("league_id")
     for week in range(2, weeks + 1):
-        plans = _with_transfer(plans, week, weeks, rules.budget * TENTHS)
-    total = add_up(_week_total(F.col(f"squad_{week}"), week) for week in range(1, weeks + 1))
-    best = first_rows(
-        plans.drop("market").withColumn("total", total),
-        ["league_id"],
-        [F.desc("total"), F.desc("discount")],
-        1,
-        "trial",
-    )
-    return _week_by_week(best, weeks)
+        places = _with_next_holder(places, trial, week, budget)
+
+    earned = add_up(F.col("holders")[week]["scores"][week] for week in range(weeks))
+    totals = places.drop("offers").withColumn("total", F.sum(earned).over(Window.partitionBy(*trial)))
+    rank = F.rank().over(Window.partitionBy("league_id").orderBy(F.desc("total"), F.desc("discount")))
+    return _week_by_week(totals.withColumn("rank", rank).where(F.col("rank") == 1))
 
 
 def _match_features() -> list[Column]:
@@ -138,62 +126,54 @@ def _match_features() -> list[Column]:
     return [available * form, usual, available, form, average, usual * ease, usual * at_home]
 
 
-def _with_transfer(plans: DataFrame, week: int, weeks: int, budget: int) -> DataFrame:
-    """Add ``deal_<week>``, the best transfer or null, and ``squad_<week>``, the squad after it."""
-    squad, deal = F.col(f"squad_{week - 1}"), F.col(f"deal_{week}")
+def _worth(scores: Column, week: Column | int) -> Column:
+    """A player's forecast from ``week`` to the end of the plan."""
+    return array_sum(F.slice(scores, week, F.size(scores)))
 
-    def best_deal(sold: Column) -> Column:
-        def is_possible(offer: Column) -> Column:
-            bought = offer["player"]
-            return (bought["position"] == sold["position"]) & (bought["now_cost"] <= sold["now_cost"] + F.col("bank"))
 
-        return F.struct(F.array_max(F.filter("for_sale", is_possible)).alias("offer"), sold.alias("sold"))
+def _markets(forecasts: DataFrame, weeks: int, rules: SquadRules) -> DataFrame:
+    """Per league and position, the ``offers`` worth a look in each later week.
 
-    def if_gainful(swap: Column) -> Column:
-        gain = swap["offer"]["worth"] - array_sum(F.slice(swap["sold"]["scores"], week, weeks))
-        return F.when(
-            gain > 0,
-            F.struct(gain.alias("gain"), swap["sold"]["id"].alias("sold_id"), swap["offer"]["player"].alias("bought")),
-        )
-
-    for_sale = F.filter(
-        "market", lambda offer: (offer["week"] == week) & ~F.array_contains(squad["id"], offer["player"]["id"])
-    )
-    # Behind a generator these are worked out once per plan, and not again for each squad member.
-    means = F.inline(
-        F.array(F.struct(for_sale.alias("for_sale"), (budget - array_sum(squad["now_cost"])).alias("bank")))
-    )
-    dealt = plans.select("*", means).withColumn(
-        f"deal_{week}", F.array_max(F.transform(F.transform(squad, best_deal), if_gainful))
+    Whoever is beaten by a whole line of rivals is never the best buy, so the budget bounds their number.
+    """
+    affordable = forecasts.where(F.col("now_cost").between(0, rules.budget * TENTHS))
+    weekly = affordable.withColumn("week", F.explode(F.sequence(F.lit(2), F.lit(weeks))))
+    valued = weekly.withColumn("worth", _worth(F.col("scores"), F.col("week")))
+    unbeaten = unbeaten_players(valued, "worth", ["league_id", "week"], rules.lines)
+    offer = F.struct("week", "worth", F.struct(*_PLAYER).alias("player"))
+    return unbeaten.groupBy("league_id", "position").agg(F.collect_list(offer).alias("offers"))
+
+
+def _with_next_holder(places: DataFrame, trial: Sequence[str], week: int, budget: int) -> DataFrame:
+    """Extend ``holders`` by ``week``, in which the one place of each squad that gains most changes hands."""
+    squad, holder = Window.partitionBy(*trial), F.element_at("holders", -1)
+
+    def is_possible(offer: Column) -> Column:
+        is_affordable = offer["player"]["now_cost"] <= holder["now_cost"] + F.col("bank")
+        return (offer["week"] == week) & is_affordable & ~F.array_contains("owned", offer["player"]["id"])
+
+    gain = F.col("offer.worth") - _worth(holder["scores"], week)
+    is_sold = (gain > 0) & (F.row_number().over(squad.orderBy(gain.desc(), holder["id"])) == 1)
+    means = {"bank": budget - F.sum(holder["now_cost"]).over(squad), "owned": F.collect_list(holder["id"]).over(squad)}
+    return (
+        places.withColumns(means)
+        .withColumn("offer", F.array_max(F.filter("offers", is_possible)))
+        .withColumn("holders", F.array_append("holders", F.when(is_sold, F.col("offer.player")).otherwise(holder)))
+        .select(places.columns)
     )
-    after = F.transform(squad, lambda member: F.when(member["id"] == deal["sold_id"], deal["bought"]).otherwise(member))
-    return dealt.withColumn(f"squad_{week}", after).drop("for_sale", "bank")
-
-
-def _week_total(squad: Column, week: int) -> Column:
-    return array_sum(F.transform(squad, lambda member: member["scores"][week - 1]))
 
 
-def _week_by_week(plans: DataFrame, weeks: int) -> DataFrame:
-    stages = (
-        F.struct(
-            F.lit(week).alias("week"),
-            F.col(f"squad_{week}").alias("squad"),
-            (F.col(f"deal_{week}") if week > 1 else F.lit(None)).alias("deal"),
-        )
-        for week in range(1, weeks + 1)
-    )
-    members = plans.select("league_id", F.inline(F.array(*stages))).select(
-        "league_id", "week", "deal", F.inline("squad")
-    )
-    is_bought = F.col("id") == F.col("deal.bought.id")
-    return members.select(
+def _week_by_week(places: DataFrame) -> DataFrame:
+    weekly = places.select("league_id", "position", "holders", F.posexplode("holders").alias("index", "player"))
+    former_id = F.get("holders", F.col("index") - 1)["id"]
+    is_bought = F.col("player.id") != former_id
+    return weekly.select(
         "league_id",
-        "week",
-        "id",
+        (F.col("index") + 1).alias("week"),
+        "player.id",
         "position",
-        "now_cost",
-        F.element_at("scores", F.col("week")).alias("score"),
-        F.when(F.col("week") == 1, "start").when(is_bought, "buy").otherwise("keep").alias("move"),
-        F.when(is_bought, F.col("deal.sold_id")).alias("replaces_id"),
+        "player.now_cost",
+        F.get("player.scores", "index").alias("score"),
+        F.when(former_id.isNull(), "start").when(is_bought, "buy").otherwise("keep").alias("move"),
+        F.when(is_bought, former_id).alias("replaces_id"),
     )

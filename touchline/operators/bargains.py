@@ -27,9 +27,8 @@ def unbeaten_players(
     """
     peers, depth = [*keys, "position"], max(line.quota for line in lines)
     in_lines = players.where(F.col("position").isin([line.position for line in lines]))
-    by_price = ordered_groups(
-        _best_at_each_price(in_lines, peers, value, depth), peers, ["now_cost", "_rank"], sized_by=players
-    )
+    contenders = _best_at_each_price(in_lines, peers, value, depth)
+    by_price = ordered_groups(contenders, peers, ["now_cost", "_rank"], sized_by=players)
     rows, rivals = _best_before(by_price, _merit(value), depth)
     beaten_by = add_up(F.when(rival < _merit(value), 1).otherwise(0) for rival in rivals)
     counted = rows.select(*players.columns, beaten_by.alias("beaten_by"))
@@ -42,15 +41,13 @@ def affordable_options(buyers: DataFrame, options: DataFrame, value: str, count:
     Gives the buyer's columns, ``option_rank`` from 1 and a struct ``option`` of ``id``, ``now_cost``
     and ``value``. Options are ordered by ``value`` descending, then price, then id.
     """
-    offers = _best_at_each_price(options, _PEERS, value, count).select(
-        *_PEERS, "now_cost", "_rank", _merit(value).alias("_offer")
-    )
+    contenders = _best_at_each_price(options, _PEERS, value, count)
+    offers = contenders.select(*_PEERS, "now_cost", "_rank", _merit(value).alias("_offer"))
     # Buyers come after the offers of their own price, and their ids let a crowded price be sliced.
     market = offers.unionByName(buyers.withColumn("_rank", F.lit(count + 1)), allowMissingColumns=True)
     everyone = buyers.select(*_PEERS).unionByName(options.select(*_PEERS))
-    rows, best = _best_before(
-        ordered_groups(market, _PEERS, ["now_cost", "_rank", "id"], sized_by=everyone), F.col("_offer"), count
-    )
+    by_price = ordered_groups(market, _PEERS, ["now_cost", "_rank", "id"], sized_by=everyone)
+    rows, best = _best_before(by_price, F.col("_offer"), count)
     found = F.posexplode(F.array_compact(F.array(*best))).alias("_place", "_found")
     option = F.struct("_found.id", "_found.now_cost", (-F.col("_found.loss")).alias("value"))
     served = rows.where(F.col("_offer").isNull()).select(*buyers.columns, found)

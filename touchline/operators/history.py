@@ -128,9 +128,8 @@ def single_match_intervals(intervals: DataFrame, fixtures: DataFrame, sized_by:
         ["fetched_at", is_pull, "id"],
         sized_by=sized_by.select(club).unionByName(played.select(club)),
     )
-    timeline = timeline.add(_last=last_known("_match")).add(
-        _end_before=last_known(F.when(~is_pull, F.col("_last.ended_at")))
-    )
+    timeline = timeline.add(_last=last_known("_match"))
+    timeline = timeline.add(_end_before=last_known(F.when(~is_pull, F.col("_last.ended_at"))))
     opened_at, end_before = F.col("previous_fetched_at"), F.col("_end_before")
     holds_one = (F.col("_last.ended_at") > opened_at) & (end_before.isNull() | (end_before <= opened_at))
     return timeline.rows.where(is_pull & holds_one).select(*intervals.columns, *(f"_last.{name}" for name in details))

@@ -88,6 +88,7 @@ def _search(
 
 
 def _nearest(members: pa.Table, seekers: pa.Table, axes: Sequence[str], count: int) -> pa.Table:
+    """The search within one tile, a block of seekers at a time so that memory stays small."""
     members, count = members.sort_by("id"), min(count, len(members))
     own, others = ({name: table[name].to_numpy() for name in ("id", *axes)} for table in (seekers, members))
     nearest, squares = np.empty((len(seekers), count), np.int64), np.empty((len(seekers), count))
@@ -95,6 +96,7 @@ def _nearest(members: pa.Table, seekers: pa.Table, axes: Sequence[str], count: i
     for start in range(0, len(seekers), block):
         rows = slice(start, start + block)
         to_all = sum(np.subtract.outer(own[axis][rows], others[axis]) ** 2 for axis in axes)
+        # Nobody is their own neighbour. NaN sorts last, and is dropped below if the tile has too few others.
         to_all[np.equal.outer(own["id"][rows], others["id"])] = np.nan
         closest = np.argpartition(to_all, count - 1, axis=1)[:, :count]
         nearest[rows] = np.take_along_axis(closest, np.argsort(np.take_along_axis(to_all, closest, 1), axis=1), 1)

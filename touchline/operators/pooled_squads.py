@@ -56,29 +56,29 @@ def club_limited_squads(
             best = knapsack.best_within_club_limit(lines, costs, scores, clubs, quotas, budget, max_per_club)
         return best and ([places[item] for item in best.picks], best.cost, best.score, unlimited.score)
 
-    # The rest of a squad can shut out its own members and the few clubs that it fills. Once each
-    # club is cut to its limit, this many players of one price always leave one who is free to come in.
+    pools = _club_shortlists(_candidates(players, value, keys, rules), keys, quotas, max_per_club)
+    totals = dict.fromkeys(["cost", "score", "unlimited_score"], pa.int64())
+    answer = pa.struct({"picks": pa.list_(pa.int32()), **totals})
+    best = solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score", "_club"], solve, answer)
+    solved = pools.withColumn("_best", best).where(F.col("_best").isNotNull())
+    squad = picked_rows(F.col("_shortlist"), F.col("_best.picks"))
+    return solved.select(*keys, squad.alias("squad"), *(f"_best.{name}" for name in totals))
+
+
+def _club_shortlists(entries: DataFrame, keys: Sequence[str], quotas: Sequence[int], max_per_club: int) -> DataFrame:
+    """One row per pool, with as many players of each line and price as can be needed under the club limit.
+
+    The rest of a squad can shut out only its own members and the few clubs that it fills. Once each
+    club is cut to its limit, that many players of a price, and one more, leave one who can come in.
+    """
     full_clubs = (sum(quotas) - 1) // max_per_club
-    enough = full_clubs * max_per_club + max(quotas)
-    entries = _candidates(players, value, keys, rules, F.col("team").alias("_club"))
-    shortlisted = best_per_price(
-        best_per_price(entries, [*keys, "_line", "_club"], max_per_club), [*keys, "_line"], enough
-    )
+    per_club = best_per_price(entries.withColumn("_club", F.col("_row.team")), [*keys, "_line", "_club"], max_per_club)
+    shortlisted = best_per_price(per_club, [*keys, "_line"], full_clubs * max_per_club + max(quotas))
     # A pool is few bytes but much work. Naming the number of tasks keeps Spark from merging them by size.
-    spread = shortlisted.repartition(int(players.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-    pools = spread.groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
-    answer = pa.struct(
-        {"picks": pa.list_(pa.int32()), "cost": pa.int64(), "score": pa.int64(), "unlimited_score": pa.int64()}
-    )
-    solved = pools.withColumn(
-        "_best", solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score", "_club"], solve, answer)
-    )
-    squad = picked_rows(F.col("_shortlist"), F.col("_best.picks"))
-    return solved.where(F.col("_best").isNotNull()).select(*keys, squad.alias("squad"), "_best.*").drop("picks")
+    spread = shortlisted.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return spread.groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
 
 
-def _candidates(
-    players: DataFrame, value: Column | str, keys: Sequence[str], rules: SquadRules, *others: Column
-) -> DataFrame:
-    entries = squad_entries(players, value, keys, rules.lines, *others)
+def _candidates(players: DataFrame, value: Column | str, keys: Sequence[str], rules: SquadRules) -> DataFrame:
+    entries = squad_entries(players, value, keys, rules.lines)
     return entries.where(F.col("_line").isNotNull() & is_candidate(F.lit(rules.budget * TENTHS), fill_quota=True))

@@ -64,9 +64,8 @@ def successive_squads(
         pools = with_best_split(solve_lines(pools, rules), rules).withColumn(f"_squad_{tier}", squad_of(rules))
         taken = F.col(f"_squad_{tier}.id")
         pools = pools.withColumns({_shortlist(line): _without(F.col(_shortlist(line)), taken) for line in rules.lines})
-    squads = pools.select(
-        *keys, F.posexplode(F.array(*(f"_squad_{tier}" for tier in range(tiers)))).alias("_tier", "_squad")
-    )
+    by_tier = F.array(*(f"_squad_{tier}" for tier in range(tiers)))
+    squads = pools.select(*keys, F.posexplode(by_tier).alias("_tier", "_squad"))
     return squads.select(*keys, (F.col("_tier") + 1).alias("tier"), F.inline("_squad"))
 
 
@@ -122,25 +121,20 @@ def shortlist_pools(
     )
 
 
-def squad_entries(
-    players: DataFrame, value: Column | str, keys: Sequence[str], lines: Sequence[Line], *others: Column
-) -> DataFrame:
+def squad_entries(players: DataFrame, value: Column | str, keys: Sequence[str], lines: Sequence[Line]) -> DataFrame:
     """Players as selection entries, with the number of their line in ``_line``; null for other positions."""
     value = F.col(value) if isinstance(value, str) else value
     line = per_line(lines, range(len(lines))).alias("_line")
-    return as_entries(players, keys, F.col("id"), F.col("now_cost"), value, line, *others)
+    return as_entries(players, keys, F.col("id"), F.col("now_cost"), value, line)
 
 
 def solve_lines(pools: DataFrame, rules: SquadRules = STANDARD_RULES) -> DataFrame:
     """Give shortlisted pools each line's best choice for every share that it could get."""
-    ranges = dict(zip(rules.lines, zip(rules.least_shares, rules.greatest_shares)))
-    frontiers = {
-        _choices(line): frontier_of(
-            F.col(_shortlist(line)), line.quota, most * TENTHS, rules.fill_quotas, least * TENTHS
-        )
-        for line, (least, most) in ranges.items()
-    }
-    by_share = {_choices(line): _choice_per_share(F.col(_choices(line)), *shares) for line, shares in ranges.items()}
+    frontiers, by_share = {}, {}
+    for line, least, most in zip(rules.lines, rules.least_shares, rules.greatest_shares):
+        name, shortlist = _choices(line), F.col(_shortlist(line))
+        frontiers[name] = frontier_of(shortlist, line.quota, most * TENTHS, rules.fill_quotas, least * TENTHS)
+        by_share[name] = _choice_per_share(F.col(name), least, most)
     return pools.withColumns(frontiers).withColumns(by_share)
 
 

@@ -20,22 +20,10 @@ _ROWS_PER_SNAPSHOT = 200
 
 def ingest_lookups(spark: SparkSession, source: str) -> DataFrame:
     """Every spelling of a club or position in any valid snapshot, with when and how often it was seen."""
-
-    def entry(kind: str, identity: Column, name: Column, short_name: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"), identity.alias("id"), name.alias("name"), short_name.alias("short_name")
-        )
-
-    clubs = F.transform("content.teams", lambda club: entry("team", club["id"], club["name"], club["short_name"]))
-    no_name = F.lit(None).cast("string")
-    positions = F.transform(
-        "content.element_types", lambda kind: entry("position", kind["id"], kind["singular_name"], no_name)
-    )
     snapshots = valid_documents(FeedTables(spark, source).snapshot_docs, SNAPSHOT_FEED)
-    lookups = snapshots.select(
-        "doc_id", "league_id", "fetched_at", F.concat(clubs, positions).alias("entries")
-    ).distinct()
-    entries = lookups.select("league_id", "fetched_at", F.inline("entries"))
+    lookups = snapshots.select("doc_id", "league_id", "fetched_at", "content.teams", "content.element_types").distinct()
+    both = F.concat(F.transform("teams", _club_entry), F.transform("element_types", _position_entry))
+    entries = lookups.select("league_id", "fetched_at", F.inline(both))
     return entries.groupBy("league_id", "kind", "id", "name", "short_name").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("documents")
     )
@@ -47,28 +35,16 @@ def snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
     Each snapshot meets its predecessor as one row, so the players themselves are never joined.
     """
     documents = FeedTables(spark, source).snapshot_docs
-    tracked = F.transform(
-        "content.elements", lambda player: F.struct(*(player[name].alias(name) for name in ("id", *TRACKED_FIELDS)))
-    )
-    snapshots = valid_documents(documents, SNAPSHOT_FEED).select(
-        "league_id", "fetched_at", "doc_id", tracked.alias("players")
-    )
+    players = F.transform("content.elements", _tracked_fields).alias("players")
+    snapshots = valid_documents(documents, SNAPSHOT_FEED).select("league_id", "fetched_at", "doc_id", players)
     order = ["fetched_at", "doc_id"]
     in_turn = ordered_groups(
         snapshots, ["league_id"], order, distinct=True, sized_by=documents, row_weight=_ROWS_PER_SNAPSHOT
     )
     pairs = in_turn.add(previous_doc_id=previous("doc_id"), previous_players=previous("players")).rows
-
-    def change(_: Column, old: Column, new: Column) -> Column:
-        kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-        differs = {name: (kind == "changed") & ~old[name].eqNullSafe(new[name]) for name in TRACKED_FIELDS}
-        return F.when(
-            ~old.eqNullSafe(new), F.struct(kind.alias("kind"), names_that_apply(**differs).alias("changed_fields"))
-        )
-
-    changes = F.map_zip_with(by_id(F.col("previous_players")), by_id(F.col("players")), change)
-    players = pairs.select("league_id", "doc_id", "previous_doc_id", F.explode(changes).alias("id", "change"))
-    return players.where(all_known("change")).select("league_id", "doc_id", "previous_doc_id", "id", "change.*")
+    changes = F.map_zip_with(by_id(F.col("previous_players")), by_id(F.col("players")), _change)
+    compared = pairs.select("league_id", "doc_id", "previous_doc_id", F.explode(changes).alias("id", "change"))
+    return compared.where(all_known("change")).select("league_id", "doc_id", "previous_doc_id", "id", "change.*")
 
 
 def refresh_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -126,12 +102,33 @@ def feed_quality_report(spark: SparkSession, source: str) -> DataFrame:
     return problems.groupBy("league_id", "problem").agg(F.sum("rows").alias("bad_rows"), F.min("id").alias("first_id"))
 
 
+def _club_entry(club: Column) -> Column:
+    return club.withField("kind", F.lit("team"))
+
+
+def _position_entry(position: Column) -> Column:
+    named = F.struct(position["id"].alias("id"), position["singular_name"].alias("name"))
+    return named.withField("short_name", F.lit(None).cast("string")).withField("kind", F.lit("position"))
+
+
+def _tracked_fields(player: Column) -> Column:
+    return F.struct(*(player[name].alias(name) for name in ("id", *TRACKED_FIELDS)))
+
+
+def _change(_: Column, old: Column, new: Column) -> Column:
+    """How a player differs between two snapshots, of which one may lack them; null if not at all."""
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    differs = {name: (kind == "changed") & ~old[name].eqNullSafe(new[name]) for name in TRACKED_FIELDS}
+    change = F.struct(kind.alias("kind"), names_that_apply(**differs).alias("changed_fields"))
+    return F.when(~old.eqNullSafe(new), change)
+
+
 def _flag_known(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
     """Add ``known_<column>``, which is null unless the column holds an id of ``lookup``."""
     return rows.join(lookup.select(F.col("id").alias(column), F.lit(True).alias(f"known_{column}")), column, "left")
 
 
 def _problems(rows: DataFrame, count: Column, **conditions: Column) -> DataFrame:
-    return rows.select(
-        "league_id", "id", count.alias("rows"), F.explode(names_that_apply(**conditions)).alias("problem")
-    )
+    """One row per problem that a row has. ``count`` is the number of source rows that it stands for."""
+    problem = F.explode(names_that_apply(**conditions))
+    return rows.select("league_id", "id", count.alias("rows"), problem.alias("problem"))

@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
 from touchline.session import materialize
 
 SETTINGS_PREFIX = "spark.touchline.jdbc."
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -39,17 +40,26 @@ class Database:
         return cls(spark, options or {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, connections)
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Drop, recreate and load a table. The rows are computed first, so a failure there leaves the old table."""
+        """Drop, recreate and load a table. The rows are computed first, so a failure there leaves the old table.
+
+        A task whose executor is lost just after its commit runs again and doubles its rows. So the
+        loaded rows are counted, and the table is loaded afresh if the count is off.
+        """
         complete = materialize(self._storable(rows))
+        expected = complete.count()
         writer = complete.write.format("jdbc").options(**self.options).mode("overwrite")
-        writer.options(dbtable=name, numPartitions=self.connections).save()
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.options(dbtable=name, numPartitions=self.connections).save()
+            if self._first_row(f"SELECT COUNT(*) AS loaded FROM {name}")[0] == expected:
+                return
+        raise RuntimeError(f"{name} does not hold its {expected} rows after {_LOAD_ATTEMPTS} loads")
 
     def read_table(self, name: str, split_by: str | None = None) -> DataFrame:
         """All rows of a table, read in ranges of the whole-number column ``split_by`` if one is named."""
         reader = self._reader().option("dbtable", name)
         if split_by:
             bounds = f'SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {name}'
-            lowest, highest = self._reader().option("query", bounds).load().first()
+            lowest, highest = self._first_row(bounds)
             if lowest is not None:
                 reader.options(
                     partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
@@ -64,6 +74,9 @@ class Database:
     def _is_derby(self) -> bool:
         return self.options["url"].startswith("jdbc:derby:")
 
+    def _first_row(self, sql: str) -> Row:
+        return self._reader().option("query", sql).load().first()
+
     def _reader(self) -> DataFrameReader:
         # Derby keeps text as CLOB, which it cannot compare, so there Spark applies its own filters.
         defaults = {"preferTimestampNTZ": True, "fetchsize": 10_000, "pushDownPredicate": not self._is_derby}

@@ -17,6 +17,8 @@ from touchline.schemas import INT, TEXT, record
 from touchline.session import new_folder
 from touchline.sources.files import Location
 
+_MOST_DEFAULT_BUCKETS = 256
+
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:
     """The folder for a job's tables: ``target``, or a new one under the shared folder."""
@@ -105,9 +107,9 @@ class WholeTable:
 class KeyedTable:
     """A table that is changed key by key. A change rewrites only the hash buckets of its keys.
 
-    The number of buckets is fixed when the table is first written: ``buckets``, or else the number
-    of cores. The new content of the buckets is kept in ``_pending`` until it is in place, so a
-    stop in the middle of the swap is repaired by the next use of the table and loses nothing.
+    The number of buckets is fixed when the table is first written: ``buckets``, or else one per
+    core up to 256. The new content of the buckets is written to ``_pending`` first, and stays there
+    until the next change. A stop in the middle of the swap therefore loses nothing.
     """
 
     def __init__(self, location: Location, schema: StructType, key: Sequence[str], buckets: int | None = None):
@@ -117,12 +119,15 @@ class KeyedTable:
         self._pending_rows = location / "_pending" / "rows"
         self._pending_buckets = location / "_pending" / "buckets.json"
         self._layout = location / "_buckets"
-        self._buckets = int(self._layout.read_text() or buckets or location.spark.sparkContext.defaultParallelism)
+        per_core = min(location.spark.sparkContext.defaultParallelism, _MOST_DEFAULT_BUCKETS)
+        self._buckets = int(self._layout.read_text() or buckets or per_core)
 
     def read(self) -> DataFrame:
-        """The stored rows; none if nothing was ever stored."""
-        self._finish_pending()
-        return self._table.read().drop("bucket")
+        """The stored rows, including a change whose swap was stopped; none if nothing was ever stored."""
+        rows, unfinished = self._table.read(), self._unfinished_buckets()
+        if not unfinished:
+            return rows.drop("bucket")
+        return rows.where(~F.col("bucket").isin(unfinished)).drop("bucket").unionByName(self._read_pending())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``, read from their buckets only."""
@@ -160,12 +165,16 @@ class KeyedTable:
             self._finish_pending()
 
     def _finish_pending(self) -> None:
-        buckets = self._pending_buckets.read_text()
-        if buckets:
-            reader = self._pending_rows.spark.read.schema(self.schema)
-            self._store(reader.parquet(self._pending_rows.path), json.loads(buckets))
+        if buckets := self._unfinished_buckets():
+            self._store(self._read_pending(), buckets)
             self._pending_buckets.write_text("")
 
+    def _unfinished_buckets(self) -> list[int]:
+        return json.loads(self._pending_buckets.read_text() or "[]")
+
+    def _read_pending(self) -> DataFrame:
+        return self._pending_rows.spark.read.schema(self.schema).parquet(self._pending_rows.path)
+
     def _store(self, rows: DataFrame, buckets: Iterable[int]) -> None:
         self._table.replace(rows.select("*", self._bucket()), buckets)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import in_units
+from touchline.functions.times import week_start
 from touchline.jobs.incremental import IncrementalJob
 from touchline.operators.history import ALERT, change_alerts
 from touchline.operators.players import is_available, with_position
@@ -15,24 +16,12 @@ from touchline.schemas import BOOLEAN, DATE, DOUBLE, LONG, PLAYER_PULL, TEXT, TI
 from touchline.sources.store import KeyedTable, PartitionedTable
 from touchline.streaming.runner import BATCHES, backfill
 
-WINDOW_DAYS = 7
-
 _PULL_KEY = ("id", "fetched_at")
 WATCHED_PULL = record(pick(PLAYER_PULL, *_PULL_KEY, "league_id", "now_cost", "team"), available=BOOLEAN)
 MARKET_PULL = record(
     pick(PLAYER_PULL, *_PULL_KEY, "league_id", "element_type", "now_cost", "total_points"),
     available=BOOLEAN,
-    fetch_date=DATE,
-)
-MARKET_DAY = record(
-    league_id=LONG,
-    position=TEXT,
-    observations=LONG,
-    unavailable=LONG,
-    cost_sum=LONG,
-    cost_count=LONG,
-    top_points=LONG,
-    fetch_date=DATE,
+    fetch_week=DATE,
 )
 MARKET_WINDOW = record(
     league_id=LONG,
@@ -105,8 +94,8 @@ class PlayerAlerts(IncrementalJob):
 class MarketWindows(IncrementalJob):
     """Seven-day figures per league and position, for a window starting at every midnight.
 
-    Pulls are summed per day and the days per window, so a pull is read once and not seven times.
-    A batch rebuilds only the days that it has pulls for, and the windows that hold those days.
+    The pulls are kept once each, by week. A batch rebuilds only the windows that start in its own
+    weeks or in the week before one of them.
     """
 
     name = "market_windows"
@@ -114,29 +103,45 @@ class MarketWindows(IncrementalJob):
 
     @cached_property
     def pulls(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "pulls", MARKET_PULL, "fetch_date")
-
-    @cached_property
-    def days(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "days", MARKET_DAY, "fetch_date")
+        return PartitionedTable(self.folder / "pulls", MARKET_PULL, "fetch_week")
 
     @cached_property
     def windows(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "windows", record(MARKET_WINDOW, start_date=DATE), "start_date")
+        return PartitionedTable(self.folder / "windows", record(MARKET_WINDOW, start_week=DATE), "start_week")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumns({"available": is_available(), "fetch_date": F.col("fetched_at").cast("date")})
-        return dated.select(MARKET_PULL.names)
+        marked = rows.withColumns({"available": is_available(), "fetch_week": week_start(F.col("fetched_at"))})
+        return marked.select(MARKET_PULL.names)
 
     def apply(self, batch: DataFrame) -> None:
-        dates = self.pulls.append_new(batch, _PULL_KEY)
-        self.days.replace(_daily_figures(with_position(self.pulls.read(dates), self.tables.element_types)))
-        starts = {day - timedelta(days=shift) for day in dates for shift in range(WINDOW_DAYS)}
-        covered = {start + timedelta(days=shift) for start in starts for shift in range(WINDOW_DAYS)}
-        self.windows.replace(_window_figures(self.days.read(covered)).where(F.col("start_date").isin(starts)))
+        weeks = self.pulls.append_new(batch, _PULL_KEY)
+        starts = {week - timedelta(weeks=shift) for week in weeks for shift in (0, 1)}
+        covered = {week + timedelta(weeks=shift) for week in starts for shift in (0, 1)}
+        windows = sliding_figures(with_position(self.pulls.read(covered), self.tables.element_types))
+        windows = windows.withColumn("start_week", week_start(F.col("window_start")))
+        self.windows.replace(windows.where(F.col("start_week").isin(starts)))
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("start_date")
+        return self.windows.read().drop("start_week")
+
+
+def sliding_figures(pulls: DataFrame) -> DataFrame:
+    """The seven-day figures of distinct pulls. They are summed per day first, so no pull is handled seven times."""
+    day = F.col("fetched_at").cast("date").alias("day")
+    days = pulls.where(F.col("position").isNotNull()).groupBy("league_id", "position", day).agg(
+        F.count("*").alias("observations"),
+        F.count_if(~F.col("available")).alias("unavailable"),
+        F.sum("now_cost").alias("cost_sum"),
+        F.count("now_cost").alias("cost_count"),
+        F.max("total_points").alias("top_points"),
+    )
+    starts = F.array(*(F.date_sub("day", shift).cast("timestamp_ntz") for shift in range(7)))
+    return days.withColumn("window_start", F.explode(starts)).groupBy("league_id", "position", "window_start").agg(
+        F.sum("observations").alias("observations"),
+        F.sum("unavailable").alias("unavailable"),
+        in_units(F.try_divide(F.sum("cost_sum"), F.sum("cost_count"))).alias("mean_cost"),
+        F.max("top_points").alias("top_points"),
+    )
 
 
 def stream_player_archive(
@@ -158,24 +163,3 @@ def stream_market_windows(
 ) -> DataFrame:
     """Stream the pulls and keep sliding seven-day prices, points and availability per league and position."""
     return backfill(MarketWindows(spark, source, target), batches)
-
-
-def _daily_figures(pulls: DataFrame) -> DataFrame:
-    return pulls.where(F.col("position").isNotNull()).groupBy("league_id", "position", "fetch_date").agg(
-        F.count("*").alias("observations"),
-        F.count_if(~F.col("available")).alias("unavailable"),
-        F.sum("now_cost").alias("cost_sum"),
-        F.count("now_cost").alias("cost_count"),
-        F.max("total_points").alias("top_points"),
-    )
-
-
-def _window_figures(days: DataFrame) -> DataFrame:
-    starts = F.explode(F.array(*(F.date_sub("fetch_date", shift) for shift in range(WINDOW_DAYS))))
-    windows = days.withColumn("start_date", starts).groupBy("league_id", "position", "start_date").agg(
-        F.sum("observations").alias("observations"),
-        F.sum("unavailable").alias("unavailable"),
-        in_units(F.try_divide(F.sum("cost_sum"), F.sum("cost_count"))).alias("mean_cost"),
-        F.max("top_points").alias("top_points"),
-    )
-    return windows.withColumn("window_start", F.col("start_date").cast("timestamp_ntz"))
