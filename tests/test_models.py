@@ -1,5 +1,6 @@
 """Ratings and groupings against direct solutions, and forecasts against simple baselines on held-out rows."""
 
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
@@ -9,13 +10,14 @@ import pytest
 from tests.support.compare import sql_frame, tuples, values
 from tests.support.rows import kickoff_at, match, player, pulled, result, write_source
 from touchline.models.next_pull import points_forecast, price_rise_model
-from touchline.models.outcomes import OUTCOMES, match_outcome_model
+from touchline.models.outcomes import OUTCOMES, match_outcome_model, outcome_chances, projected_standings
 from touchline.models.prices import PRICED_OUTPUT, fair_price_model
 from touchline.models.strength import team_strength
 from touchline.models.styles import ARCHETYPE_FEATURES, STYLE, player_archetypes, similar_players
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.skew import MAX_GROUP_ROWS_SETTING
-from touchline.operators.tables_sql import FIXTURES, PLAYERS, PULLS, sides
+from touchline.operators.tables_sql import FIXTURES, PLAYERS, PULLS, league_tables, sides
+from touchline.plans.inputs import named_fixtures
 
 
 def regulars(source, features, condition="true"):
@@ -180,6 +182,23 @@ def test_later_scores_do_not_sway_the_chances(spark, tmp_path):
     assert draw > home == away
 
 
+def test_projections_add_expected_points_to_those_earned(spark, source):
+    results = sql_frame(source, league_tables(FIXTURES)).set_index(["league_id", "team"])
+    matches = outcome_chances(named_fixtures(spark, source), date.max).where("NOT finished").collect()
+    expected = defaultdict(list)
+    for each in matches:
+        expected[each.league_id, each.home_team_id].append(3 * each.p_home + each.p_draw)
+        expected[each.league_id, each.away_team_id].append(3 * each.p_away + each.p_draw)
+    table = projected_standings(spark, source).toPandas().set_index(["league_id", "team"])
+    assert sorted(table.index) == sorted({*results.index, *expected})
+    for club, row in table.iterrows():
+        assert (row.played, row.points) == (results.played.get(club, 0), results.points.get(club, 0))
+        assert row.remaining == len(expected[club])
+        assert row.projected_points == pytest.approx(row.points + sum(expected[club]), abs=1e-4)
+    in_order = table.sort_values(["projected_points", "team"], ascending=[False, True])
+    assert list(in_order.projected_place) == list(in_order.groupby("league_id").cumcount() + 1)
+
+
 def test_similar_players_are_the_truly_nearest(spark, source):
     players = regulars(source, STYLE, "position IS NOT NULL")
     assert_true_neighbours(players, ["league_id", "position"], STYLE, similar_players(spark, source).toPandas())

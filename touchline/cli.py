@@ -100,6 +100,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     squads.best_by_position,
     squads.select_under_budget,
     squads.full_squad,
+    squads.starting_eleven,
     squads.free_split_squad,
     squads.differential_squad,
     squads.reserve_squads,
@@ -132,6 +133,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     next_pull.points_forecast,
     next_pull.price_rise_model,
     outcomes.match_outcome_model,
+    outcomes.projected_standings,
     transfers.forecast_transfer_plan,
 )
 

@@ -1,4 +1,4 @@
-"""The chances of a home win, a draw and an away win."""
+"""The chances of a home win, a draw and an away win, and the league tables that they point to."""
 
 from datetime import date
 
@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import clamp
-from touchline.operators.fixtures import has_result, typed_fixtures
+from touchline.functions.numbers import clamp, from_score, to_score
+from touchline.operators.fixtures import HOME, POINTS_PER_WIN, has_result, match_sides, typed_fixtures
+from touchline.operators.ordered import ordered_groups, rows_before
+from touchline.session import materialize
 from touchline.sources.tables import FeedTables
 
 TRAINING_CUTOFF = date(2025, 1, 1)
@@ -50,6 +52,33 @@ def match_outcome_model(spark: SparkSession, source: str, cutoff: date = TRAININ
     return chances.select("match_id", "league_id", "outcome", *(f"p_{name}" for name in OUTCOMES))
 
 
+def projected_standings(spark: SparkSession, source: str) -> DataFrame:
+    """Where each club is heading: its points so far, plus those it can expect from its unfinished matches.
+
+    The chances are learned from all dated results. Clubs that are level go by their id.
+    """
+    fixtures = typed_fixtures(FeedTables(spark, source).fixtures)
+    scored, conceded = F.col("goals_for"), F.col("goals_against")
+    earned = F.when(scored > conceded, POINTS_PER_WIN).when(scored == conceded, 1).otherwise(0)
+    played = match_sides(fixtures.where(has_result())).select("league_id", "team", earned.alias("earned"))
+    chances = outcome_chances(fixtures, date.max).where(~F.col("finished"))
+    win = F.when(F.col("fixture_home_away") == HOME, F.col("p_home")).otherwise(F.col("p_away"))
+    # In millionths the sums are exact, so clubs with the same prospects are truly level.
+    expected = to_score(POINTS_PER_WIN * win + F.col("p_draw")).alias("expected")
+    coming = match_sides(chances, keep=[f"p_{name}" for name in OUTCOMES]).select("league_id", "team", expected)
+
+    points, outlook = (F.coalesce(F.sum(name), F.lit(0)) for name in ("earned", "expected"))
+    clubs = played.unionByName(coming, allowMissingColumns=True).groupBy("league_id", "team").agg(
+        F.count("earned").alias("played"),
+        points.alias("points"),
+        F.count("expected").alias("remaining"),
+        (points + from_score(outlook)).alias("projected_points"),
+    )
+    table = ordered_groups(materialize(clubs), ["league_id"], [-F.col("projected_points"), "team"])
+    place = (F.col("ahead") + 1).cast("int").alias("projected_place")
+    return table.add(ahead=rows_before()).rows.select(*clubs.columns, place)
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """Chances from the counts per outcome and class. Without any counts all outcomes are equally likely."""
     matches = counts.sum(axis=0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.fixtures import has_result, match_sides, typed_fixtures
-from touchline.operators.skew import join_lookup, split_by_group_size
+from touchline.operators.skew import join_lookup, split_by_group_size, spread_by
 from touchline.schemas import DOUBLE, LONG, record
 from touchline.session import materialize, ship_with_tasks
 from touchline.sources.tables import FeedTables
@@ -37,7 +37,7 @@ def club_ratings(fixtures: DataFrame) -> DataFrame:
     """
     sides = match_sides(fixtures.where(has_result() & (F.col("home_team_id") != F.col("away_team_id"))))
     ordinary, large = split_by_group_size(sides, ["league_id"])
-    ratings = _pairings(ordinary.repartition("league_id")).groupBy("league_id").applyInArrow(_solve_league, RATING)
+    ratings = _pairings(spread_by(ordinary, ["league_id"])).groupBy("league_id").applyInArrow(_solve_league, RATING)
     return ratings if large is None else ratings.unionByName(_solve_across_tasks(materialize(_pairings(large))))
 
 

@@ -1,5 +1,7 @@
 """Matches, their two sides, and what each club and player has coming."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from touchline.operators.ordered import ordered_groups, rows_before
 from touchline.operators.skew import first_rows, join_lookup, newest_rows
 from touchline.rules import NEXT_MATCHES
 from touchline.schemas import FIXTURE, PLAYER_FIXTURE, STANDING, UPCOMING_MATCH
+from touchline.session import materialize
 
 HOME, AWAY = "Home", "Away"
 POINTS_PER_WIN = 3
@@ -68,8 +71,8 @@ def newest_states(pulls: DataFrame) -> DataFrame:
     return newest_rows(pulls, ["match_id"], "fetched_at")
 
 
-def match_sides(fixtures: DataFrame) -> DataFrame:
-    """Two rows per typed match, one as each club sees it. Club names are included if the matches have them."""
+def match_sides(fixtures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Two rows per typed match, one as each club sees it, with the match's ``keep`` columns and any club names."""
     present = {name: sources for name, sources in _SIDE_COLUMNS.items() if sources[0] in fixtures.columns}
     sides = (
         F.struct(
@@ -78,7 +81,7 @@ def match_sides(fixtures: DataFrame) -> DataFrame:
         )
         for index, venue in enumerate((HOME, AWAY))
     )
-    return fixtures.select("league_id", "match_id", "gameweek", "kickoff_time", F.inline(F.array(*sides)))
+    return fixtures.select("league_id", "match_id", "gameweek", "kickoff_time", *keep, F.inline(F.array(*sides)))
 
 
 def upcoming_sides(fixtures: DataFrame, club: str, count: int = NEXT_MATCHES) -> DataFrame:
@@ -107,9 +110,8 @@ def next_fixtures(players: DataFrame, fixtures: DataFrame, count: int = NEXT_MAT
 
 def standings(fixtures: DataFrame) -> DataFrame:
     """Each league's table from typed matches: by points, goal difference, goals scored, then club id."""
-    results = fixtures.where(has_result())
     scored, conceded = F.col("goals_for"), F.col("goals_against")
-    records = match_sides(results).groupBy("league_id", "team").agg(
+    records = match_sides(fixtures.where(has_result())).groupBy("league_id", "team").agg(
         F.count("*").alias("played"),
         F.count_if(scored > conceded).alias("won"),
         F.count_if(scored == conceded).alias("drawn"),
@@ -119,5 +121,5 @@ def standings(fixtures: DataFrame) -> DataFrame:
     )
     clubs = records.withColumn("points", POINTS_PER_WIN * F.col("won") + F.col("drawn"))
     order = [-F.col("points"), conceded - scored, -scored, "team"]
-    table = ordered_groups(clubs, ["league_id"], order, sized_by=results, row_weight=2).add(ahead=rows_before())
+    table = ordered_groups(materialize(clubs), ["league_id"], order).add(ahead=rows_before())
     return table.rows.withColumn("place", (F.col("ahead") + 1).cast("int")).select(STANDING.names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import add_up
 from touchline.operators.ordered import group_sum, ordered_groups, rows_before
-from touchline.operators.skew import first_rows, join_lookup
+from touchline.operators.skew import first_rows, join_lookup, spread_by
 from touchline.schemas import DOUBLE, INT, pick, record
 from touchline.session import materialize, ship_with_tasks
 
@@ -79,7 +79,7 @@ def _search(
     schema = record(
         pick(points.schema, *tile, "id"), neighbour_rank=INT, neighbour_id=points.schema["id"].dataType, distance=DOUBLE
     )
-    tiles = points.select(*tile, "id", *axes).groupBy(*tile)
+    tiles = spread_by(points.select(*tile, "id", *axes), tile).groupBy(*tile)
     if visitors is None:
         return tiles.applyInArrow(lambda members: _nearest(members, members, axes, count), schema.toNullable())
     # The visitors derive from the points; new aliases let Spark tell the columns of the two apart.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import knapsack
 from touchline.operators.selection import best_per_price, entry, is_candidate, picked_rows, solve_shortlists
+from touchline.operators.skew import spread_by
 from touchline.operators.squads import BY_LEAGUE, squad_entries
 from touchline.rules import MAX_PER_CLUB, STANDARD_RULES, TENTHS, SquadRules
 
@@ -28,7 +29,7 @@ def one_budget_squads(
         return best and [places[item] for item in best.picks]
 
     shortlisted = best_per_price(_candidates(players, value, keys, rules), [*keys, "_line"], max(quotas))
-    pools = shortlisted.groupBy(*keys).agg(F.collect_list(entry("_line")).alias("_shortlist"))
+    pools = spread_by(shortlisted, keys).groupBy(*keys).agg(F.collect_list(entry("_line")).alias("_shortlist"))
     picks = solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score"], solve, pa.list_(pa.int32()))
     squad = picked_rows(F.col("_shortlist"), F.col("_picks"))
     return pools.withColumn("_picks", picks).select(*keys, F.inline(squad)).select(players.columns)
@@ -74,9 +75,7 @@ def _club_shortlists(entries: DataFrame, keys: Sequence[str], quotas: Sequence[i
     full_clubs = (sum(quotas) - 1) // max_per_club
     per_club = best_per_price(entries.withColumn("_club", F.col("_row.team")), [*keys, "_line", "_club"], max_per_club)
     shortlisted = best_per_price(per_club, [*keys, "_line"], full_clubs * max_per_club + max(quotas))
-    # A pool is few bytes but much work. Naming the number of tasks keeps Spark from merging them by size.
-    spread = shortlisted.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-    return spread.groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
+    return spread_by(shortlisted, keys).groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
 
 
 def _candidates(players: DataFrame, value: Column | str, keys: Sequence[str], rules: SquadRules) -> DataFrame:

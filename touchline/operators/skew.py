@@ -51,6 +51,14 @@ def split_by_group_size(
     return join_lookup(rows, listed, keys, "left_anti"), join_lookup(rows, listed, keys, "left_semi")
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring together groups of bounded size on which much work follows.
+
+    Naming the number of tasks keeps Spark from merging them, which it would do by bytes alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
     """``rows`` computed once and counted, and marked for broadcast only if there are at most ``most``."""
     rows = materialize(rows)

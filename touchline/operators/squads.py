@@ -18,7 +18,9 @@ from touchline.functions.numbers import add_up
 from touchline.functions.splits import allowed_splits
 from touchline.operators.players import by_metric
 from touchline.operators.selection import as_entries, best_per_price, entry, frontier_of, is_candidate, picked_rows
+from touchline.operators.skew import spread_by
 from touchline.rules import STANDARD_RULES, TENTHS, Line, SquadRules
+from touchline.schemas import SQUAD_MEMBER
 
 BY_LEAGUE = ("league_id",)
 
@@ -48,6 +50,14 @@ def best_squads_by_metric(
     return squads.select("league_id", "metric", *list(columns)[1:], "value")
 
 
+def snapshot_squads(players: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`best_squads_by_metric` for the players of one snapshot per league, with a squad member's columns.
+
+    A league that fits in a document fits in a task, so it is shuffled once, before it is multiplied by the metrics.
+    """
+    return best_squads_by_metric(spread_by(players, BY_LEAGUE), metrics, [*SQUAD_MEMBER.names, *keep])
+
+
 def successive_squads(
     players: DataFrame,
     value: Column | str,

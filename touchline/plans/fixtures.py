@@ -19,6 +19,7 @@ from touchline.operators.skew import first_rows, join_lookup
 from touchline.plans.inputs import named_fixtures, named_players
 from touchline.rules import NEXT_MATCHES
 from touchline.schemas import CLEAN_PLAYER, FIXTURE
+from touchline.session import materialize
 from touchline.sources.tables import FeedTables
 
 RECENT_RESULTS = 5
@@ -93,9 +94,7 @@ def fixture_outlook(spark: SparkSession, source: str) -> DataFrame:
         F.min("rest").alias("shortest_rest_hours"),
     )
     difficulty = F.col("mean_difficulty")
-    by_ease = ordered_groups(
-        clubs, ["league_id"], [difficulty.isNull(), difficulty, "team"], sized_by=fixtures, row_weight=2
-    )
+    by_ease = ordered_groups(materialize(clubs), ["league_id"], [difficulty.isNull(), difficulty, "team"])
     own_rank = F.when(~difficulty.eqNullSafe(F.col("easier")), F.col("ahead") + 1)
     ranked = by_ease.add(ahead=rows_before(), easier=previous(difficulty)).add(shared_rank=last_known(own_rank)).rows
     rank = F.when(difficulty.isNotNull(), F.coalesce(own_rank, "shared_rank")).cast("int")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import in_units, to_score
 from touchline.operators import selection
 from touchline.operators.fixtures import upcoming_sides, with_next_fixtures
+from touchline.operators.lineups import with_roles
 from touchline.operators.players import is_available, is_differential, typed_players, with_club
 from touchline.operators.pooled_squads import club_limited_squads, one_budget_squads
 from touchline.operators.skew import join_lookup, with_key_in
@@ -65,6 +66,13 @@ def full_squad(spark: SparkSession, source: str) -> DataFrame:
     return best_squads(_available(spark, source).select(*_PICK), "total_points", rules=rules).select(*_PICK)
 
 
+def starting_eleven(spark: SparkSession, source: str) -> DataFrame:
+    """Each league's full squad lined up by form: a ``captain``, ten more of ``starter`` and four on the ``bench``."""
+    players = _available(spark, source).select(*_PICK, "name", "form")
+    squads = best_squads(players, "total_points", rules=SquadRules(fill_quotas=True))
+    return with_roles(squads, "form").select("league_id", "id", "name", "position", "form", "role")
+
+
 def free_split_squad(spark: SparkSession, source: str) -> DataFrame:
     """Each league's best squad over all 1,140 splits that meet the floors, so midfield may outspend attack."""
     return best_squads(_available(spark, source).select(*_PICK), "total_points", rules=SquadRules(rising_shares=False))

@@ -44,6 +44,22 @@ WHERE id IN (SELECT unnest(arg_max(ids, score)) FROM ({frontiers(_ANY_FIFTEEN, 1
 
 FULL_SQUAD = f"SELECT {_PICK} FROM ({squad_members(AVAILABLE, fill=True)})"
 
+STARTING_ELEVEN = f"""
+WITH squad AS MATERIALIZED (
+    SELECT *, coalesce(form, 0) AS merit, row_number() OVER (PARTITION BY league_id ORDER BY merit DESC, id) AS place,
+        row_number() OVER (PARTITION BY league_id, position ORDER BY merit DESC, id) AS depth
+    FROM ({squad_members(AVAILABLE, fill=True)}) JOIN ({QUOTAS}) USING (position)
+), elevens AS (
+    SELECT league_id, list(id) AS ids
+    FROM squad, generate_series(3, 5) d(d), generate_series(2, 5) m(m), generate_series(1, 3) f(f)
+    WHERE d + m + f = 10 AND depth <= [1, d, m, f][line] GROUP BY league_id, d, m, f
+    QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY sum(merit::DECIMAL(38, 12)) DESC, sum(place)) = 1
+)
+SELECT league_id, id, name, position, form,
+    CASE WHEN NOT list_contains(ids, id) THEN 'bench' WHEN place = 1 THEN 'captain' ELSE 'starter' END AS role
+FROM squad JOIN elevens USING (league_id)
+"""
+
 FREE_SPLIT_SQUAD = f"SELECT {_PICK}, position_share FROM ({squad_members(AVAILABLE, rising=False)})"
 
 DIFFERENTIAL_SQUAD = f"""

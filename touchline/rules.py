@@ -59,6 +59,10 @@ LINES = (
     Line("Forward", quota=3, floor=20),
 )
 
+# Eleven of a squad start a match: at least and at most so many of each position.
+STARTERS = 11
+FORMATION_LIMITS = {"Goalkeeper": (1, 1), "Defender": (3, 5), "Midfielder": (2, 5), "Forward": (1, 3)}
+
 
 @dataclass(frozen=True)
 class SquadRules:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
-from touchline.session import materialize
+from touchline.session import is_single_machine, materialize
 
 SETTINGS_PREFIX = "spark.touchline.jdbc."
 _LOAD_ATTEMPTS = 3
@@ -37,6 +37,8 @@ class Database:
             name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)
         }
         connections = int(options.pop("numPartitions", cls.connections))
+        if not options and not is_single_machine(spark):
+            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(spark, options or {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, connections)
 
     def replace_table(self, name: str, rows: DataFrame) -> None:

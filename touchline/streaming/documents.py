@@ -12,7 +12,7 @@ from touchline.operators.documents import FIXTURE_FEED, SNAPSHOT_FEED, Feed, cur
 from touchline.operators.ordered import last_known, next_known, ordered_groups
 from touchline.operators.players import is_available, ranked_snapshot_players, snapshot_players
 from touchline.operators.skew import newest_rows
-from touchline.operators.squads import best_squads_by_metric
+from touchline.operators.squads import snapshot_squads
 from touchline.rules import SQUAD_METRICS
 from touchline.schemas import DATE, DOCUMENT, DOUBLE, LONG, RANKED_PLAYER, SQUAD_MEMBER, TEXT, TIME, pick, record
 from touchline.session import cached, materialize
@@ -53,9 +53,7 @@ class SnapshotRefresh(IncrementalJob):
         snapshots = materialize(offered.where(F.col("stored").isNull() | (version >= F.col("stored"))))
         self.players.replace(snapshots, ranked_snapshot_players(snapshots))
         available = snapshot_players(snapshots).where(is_available())
-        self.squads.replace(
-            snapshots, best_squads_by_metric(available, SQUAD_METRICS, [*_ORIGIN.names, *SQUAD_MEMBER.names])
-        )
+        self.squads.replace(snapshots, snapshot_squads(available, SQUAD_METRICS, keep=_ORIGIN.names))
 
     def read(self) -> DataFrame:
         return self.squads.read()

@@ -37,19 +37,20 @@ class MatchFollower(IncrementalJob):
         return typed_fixtures(rows).select(MATCH_STATE.names)
 
     def apply(self, batch: DataFrame) -> None:
-        versions = materialize(newest_states(batch).unionByName(self.matches.lookup(batch)))
-        same_leagues = with_key_in(self.matches.read(), versions, ["league_id"])
+        versions = batch.unionByName(self.matches.lookup(batch))
+        clubs = materialize(match_sides(versions).select("league_id", "team").distinct())
+        same_leagues = with_key_in(self.matches.read(), clubs, ["league_id"])
         # The states are stored last. Until then a repeated batch still finds the old ones, and
         # with them the clubs and leagues that a match has left.
-        self.update(versions, newest_states(same_leagues.unionByName(versions)))
-        self.matches.merge(versions, newest_states)
+        self.update(clubs, newest_states(same_leagues.unionByName(batch)))
+        self.matches.merge(batch, newest_states)
 
     @abstractmethod
-    def update(self, versions: DataFrame, current: DataFrame) -> None:
+    def update(self, clubs: DataFrame, current: DataFrame) -> None:
         """Bring the derived table up to date.
 
-        ``versions`` are the old and new states of the batch's matches, and ``current`` is every
-        match of their leagues as it stands after the batch.
+        ``clubs`` holds the ``league_id`` and ``team`` of every side that the batch's matches have or
+        had, and ``current`` is every match of those leagues as it stands after the batch.
         """
 
 
@@ -62,10 +63,10 @@ class NextFixtures(MatchFollower):
     def player_fixtures(self) -> KeyedTable:
         return KeyedTable(self.folder / "player_fixtures", PLAYER_FIXTURE, ["id"])
 
-    def update(self, versions: DataFrame, current: DataFrame) -> None:
+    def update(self, clubs: DataFrame, current: DataFrame) -> None:
         teams, club = self.tables.teams, ["league_id", "team_name"]
         players = with_club(typed_players(self.tables.players), teams).select("id", "name", *club)
-        affected = materialize(with_key_in(players, match_sides(with_club_names(versions, teams)), club))
+        affected = materialize(with_key_in(players, with_club(clubs, teams), club))
         self.player_fixtures.replace(affected, next_fixtures(affected, with_club_names(current, teams)))
 
     def read(self) -> DataFrame:
@@ -81,8 +82,8 @@ class Standings(MatchFollower):
     def standings(self) -> KeyedTable:
         return KeyedTable(self.folder / "standings", STANDING, ["league_id"])
 
-    def update(self, versions: DataFrame, current: DataFrame) -> None:
-        self.standings.replace(versions, standings(current))
+    def update(self, clubs: DataFrame, current: DataFrame) -> None:
+        self.standings.replace(clubs, standings(current))
 
     def read(self) -> DataFrame:
         return self.standings.read()
