@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_source
 from tests.support.rows import write_source
-from touchline.operators.skew import MAX_GROUP_ROWS_SETTING
 from touchline.session import build_session
 
 
@@ -67,9 +66,3 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def small_tasks(configure) -> None:
-    """Treat groups of more than 12 rows as too large for a task, so that small data takes the plans for huge data."""
-    configure({MAX_GROUP_ROWS_SETTING: 12})

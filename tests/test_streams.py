@@ -24,10 +24,11 @@ from touchline.jobs import jobs_sql
 from touchline.jobs.upserts import CurrentFixtures, CurrentPlayers, PriceHistory
 from touchline.schemas import RANKED_PLAYER
 from touchline.sources.store import KeyedTable
+from touchline.sources.tables import FeedTables
 from touchline.streaming import runner, streams_sql
 from touchline.streaming.documents import FeedPairs, SnapshotRefresh
-from touchline.streaming.matches import NextFixtures, Standings
-from touchline.streaming.players import MarketWindows, PlayerAlerts, PlayerArchive
+from touchline.streaming.matches import NextFixtures, Standings, stream_standings
+from touchline.streaming.players import MarketWindows, PlayerAlerts, PlayerArchive, stream_player_archive
 
 STATED = {
     CurrentPlayers: jobs_sql.PLAYER_UPSERT,
@@ -142,3 +143,17 @@ def test_a_running_stream_takes_files_batch_by_batch(spark, tmp_path):
         query.stop()
     assert tuples(job.pulls.read(), "id", "fetched_at") == [(1, at(0)), (1, at(24))]
     assert job.pulls.read([at(24).date()]).count() == 1
+
+
+def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, awkward, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    FeedTables(spark, awkward).fixture_pulls.write.partitionBy("league_id").parquet(f"{source}/fixture_pulls.parquet")
+    assert_matches_sql(stream_standings(spark, str(source), str(target)), awkward, streams_sql.STREAM_STANDINGS)
+    assert not (target / "standings" / "backfill").exists()
+    assert len(list(target.glob("standings/_checkpoints/*/commits/[0-9]"))) == 2
+
+
+def test_a_single_file_is_backfilled_in_several_batches(spark, tmp_path):
+    source = write_source(tmp_path / "in", player_pulls=[pulled(player(id), 0) for id in range(30)])
+    assert tuples(stream_player_archive(spark, source, str(tmp_path / "out"), batches=3), "archived_rows") == [(30,)]
+    assert len(list(tmp_path.glob("out/pull_archive/_checkpoints/*/commits/[0-9]"))) == 3

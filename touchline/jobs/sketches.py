@@ -24,16 +24,13 @@ class WeeklySummaries:
 
     def store(self, pulls: DataFrame) -> None:
         """Replace the summaries from pulls that have a ``position``. Repeated rows make no difference."""
-        weeks = pulls.where(F.col("position").isNotNull()).groupBy(
-            week_start(F.col("fetched_at")).alias("week_start"), "position"
-        )
-        self.table.replace(
-            weeks.agg(
-                F.max("fetched_at").alias("last_fetched_at"),
-                F.hll_sketch_agg("id", _REGISTER_BITS).alias("seen"),
-                F.hll_sketch_agg(F.when(~is_available(), F.col("id")), _REGISTER_BITS).alias("flagged"),
-            )
+        known = pulls.where(F.col("position").isNotNull()).withColumn("week_start", week_start(F.col("fetched_at")))
+        summaries = known.groupBy("week_start", "position").agg(
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.hll_sketch_agg("id", _REGISTER_BITS).alias("seen"),
+            F.hll_sketch_agg(F.when(~is_available(), F.col("id")), _REGISTER_BITS).alias("flagged"),
         )
+        self.table.replace(summaries)
 
     def week_by_week(self) -> DataFrame:
         """Each week's estimates per position, and the players flagged in that or any earlier week."""

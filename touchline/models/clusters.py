@@ -47,9 +47,8 @@ def _centres_from_grid(points: DataFrame, axes: Sequence[str], start: Column) ->
     sides = int(_GRID_CELLS ** (1 / len(axes)))
     cell = (clamp(F.floor((F.col(axis) / _GRID_REACH + 1) * sides / 2), 0, sides - 1) for axis in axes)
     summary = points.groupBy(start.alias("start"), *cell).agg(F.count("*").alias("size"), *map(F.avg, axes))
-    cells = np.array(
-        summary.select("start", "size", *summary.columns[-len(axes) :]).collect()
-    ).reshape(-1, len(axes) + 2)
+    wanted = ["start", "size", *summary.columns[-len(axes) :]]
+    cells = np.array(summary.select(wanted).collect()).reshape(-1, len(wanted))
     groups, sizes, means = cells[:, 0], cells[:, 1], cells[:, 2:]
     centres = []
     for _ in range(_MOST_STEPS if len(cells) else 0):

@@ -44,9 +44,8 @@ def points_forecast(spark: SparkSession, source: str, cutoff: date = TRAINING_CU
     rates = (form, F.lit(1), available, available * form, available * average)
     features = [F.col(span) * rate for span in ("days", "weekend_days") for rate in rates]
     predicted = _trained(examples, features, F.col("gain"), cutoff)
-    return examples.where(~_ends_before(cutoff)).select(
-        "id", "league_id", "fetched_at", "gain", predicted.alias("predicted")
-    )
+    later = examples.where(~_ends_before(cutoff))
+    return later.select("id", "league_id", "fetched_at", "gain", predicted.alias("predicted"))
 
 
 def price_rise_model(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -60,9 +59,8 @@ def price_rise_model(spark: SparkSession, source: str, cutoff: date = TRAINING_C
     rates = (form, F.lit(1), F.greatest(form - _GOOD_FORM, F.lit(0)), F.col("previous_available") * form)
     features = [span * rate for span in (days, F.sqrt(days)) for rate in rates]
     probability = clamp(_trained(examples, features, F.col("rose"), cutoff), 0.0, 1.0)
-    return examples.where(~_ends_before(cutoff)).select(
-        "id", "league_id", "fetched_at", "rose", probability.alias("probability")
-    )
+    later = examples.where(~_ends_before(cutoff))
+    return later.select("id", "league_id", "fetched_at", "rose", probability.alias("probability"))
 
 
 def with_condition(players: DataFrame) -> DataFrame:

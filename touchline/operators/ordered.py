@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import join_lookup, split_by_group_size
+from touchline.operators.skew import split_by_group_size
 from touchline.session import materialize
 
 _SLICE = "_slice"
@@ -174,16 +174,15 @@ class OrderedGroups:
     def _add_across_slices(self, measures: dict[str, Measure]) -> DataFrame:
         # Range boundaries come from a sample, so the slices are pinned before they are read twice.
         sliced = materialize(self._sliced)
-        slice_keys = [*self._keys, _SLICE]
-        within, across = _Frames(slice_keys, self._order), _Frames(self._keys, [F.col(_SLICE)])
-        summaries = sliced.groupBy(*slice_keys).agg(
+        within, across = _Frames([_SLICE], self._order), _Frames(self._keys, [F.col(_SLICE)])
+        summaries = sliced.groupBy(*self._keys, _SLICE).agg(
             *(each.summary(each.value, F.struct(*self._order)).alias(name) for name, each in measures.items())
         )
         carried = F.struct(*(each.scan(F.col(name), across).alias(name) for name, each in measures.items()))
-        # There is at most one summary per oversized group plus one per shuffle partition.
-        carries = F.broadcast(summaries.select(*slice_keys, carried.alias("_carried")))
+        # There is one carry per slice, and it is joined in the shuffle that the window needs anyway.
+        carries = summaries.select(_SLICE, carried.alias("_carried")).hint("shuffle_hash")
         columns = {name: each.over(within, F.col("_carried")[name]) for name, each in measures.items()}
-        return join_lookup(sliced, carries, slice_keys).withColumns(columns).drop("_carried")
+        return sliced.join(carries, _SLICE).withColumns(columns).drop("_carried")
 
 
 def ordered_groups(
@@ -208,7 +207,7 @@ def ordered_groups(
         ordinary = ordinary.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
     if large is not None:
         ranges = (large.distinct() if distinct else large).repartitionByRange(*keys, *order)
-        large = ranges.withColumn(_SLICE, F.spark_partition_id())
+        large = ranges.withColumn(_SLICE, F.struct(*keys, F.spark_partition_id().alias("_range")))
     return OrderedGroups(ordinary, large, list(keys), order)
 
 

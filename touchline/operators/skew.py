@@ -14,6 +14,7 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 _SAMPLED_ROWS_AT_LIMIT = 100
 # A group that is not among this many largest holds at most 0.01% of the rows, which is no skew.
 _MOST_OVERSIZED_GROUPS = 10_000
+_MOST_TASKS_PER_CORE = 4
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -54,9 +55,13 @@ def split_by_group_size(
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring together groups of bounded size on which much work follows.
 
-    Naming the number of tasks keeps Spark from merging them, which it would do by bytes alone.
+    Spark merges tasks by their bytes alone, which would leave cores idle. Naming their number
+    prevents that, and is done unless the session asks for far more tasks than it has cores.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_modest = tasks <= _MOST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys) if is_modest else rows.repartition(*keys)
 
 
 def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:

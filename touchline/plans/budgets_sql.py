@@ -52,11 +52,11 @@ FROM ({_REQUESTS}) JOIN ({splits(120)}) USING (budget) GROUP BY ALL
 _REQUESTED_POOLS = f"""
 SELECT pool, id, position, now_cost AS cost, {score("value")} AS score
 FROM ({metric_values(PLAYERS, _METRICS)}) p
-JOIN (SELECT DISTINCT pool FROM judged WHERE status = 'ok') ON pool.league_id = p.league_id AND pool.metric = p.metric
+JOIN (SELECT DISTINCT pool FROM checked WHERE status = 'ok') ON pool.league_id = p.league_id AND pool.metric = p.metric
 WHERE pool.kind = 'all' OR news = '' AND (pool.kind = 'available' OR selected_by_percent <= 20)
 """
 REQUESTED_SQUADS = f"""
-WITH judged AS MATERIALIZED (
+WITH checked AS MATERIALIZED (
     SELECT *, struct_pack(league_id, metric, kind) AS pool, CASE
         WHEN metric IS NULL OR metric NOT IN {tuple(_METRICS)} THEN 'bad_metric'
         WHEN kind NOT IN ('available', 'differentials', 'all') THEN 'bad_pool'
@@ -66,7 +66,7 @@ WITH judged AS MATERIALIZED (
     FROM ({_REQUESTS})
 )
 SELECT request_id, league_id, status, ids AS player_ids, cost / 10 AS total_cost, score / 1000000 AS total_value
-FROM judged LEFT JOIN (
-    {best_splits(_REQUESTED_POOLS, asked="SELECT DISTINCT pool, budget FROM judged WHERE status = 'ok'", most=120)}
+FROM checked LEFT JOIN (
+    {best_splits(_REQUESTED_POOLS, asked="SELECT DISTINCT pool, budget FROM checked WHERE status = 'ok'", most=120)}
 ) USING (pool, budget)
 """

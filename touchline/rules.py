@@ -1,4 +1,4 @@
-"""The rules of the game: what a squad consists of, what it may cost and what it is judged by."""
+"""The rules of the game: what a squad consists of, what it may cost and what it is measured by."""
 
 from dataclasses import dataclass
 from functools import cached_property
