@@ -73,3 +73,11 @@ def test_club_limit_gives_a_best_legal_squad(rows, budget, limit):
 def test_scores_near_the_64_bit_limit_do_not_wrap_around():
     found = knapsack.frontier(np.array([1, 1, 1]), np.array([2**63 - 1, 5, 2**63 - 1]), 2, 2, fill=False)
     assert found[-1].picks == [2, 0]
+
+
+def test_few_clubs_with_a_contender_at_every_price():
+    lines, costs, clubs = np.array(list(product(range(4), range(40, 130), range(5)))).T
+    found = knapsack.best_within_club_limit(lines, costs, 2 * costs + clubs, clubs, [2, 5, 5, 3], 1000, 3)
+    assert (found.cost, found.score) == (1000, 2 * 1000 + 3 * sum(range(5)))
+    assert Counter(clubs[found.picks]) == dict.fromkeys(range(5), 3)
+    assert costs[found.picks].sum() == 1000

@@ -78,7 +78,8 @@ def test_an_oversized_group_is_spread_over_tasks(spark, configure):
     assert max(task.right for task in tasks) < 45_000
 
 
-def test_spark_can_split_a_hot_key_against_an_aggregated_lookup(spark, configure):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_spark_can_split_a_hot_key_against_an_aggregated_lookup(spark, configure, how):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -87,6 +88,6 @@ def test_spark_can_split_a_hot_key_against_an_aggregated_lookup(spark, configure
         }
     )
     rows = spark.range(0, 100_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")))
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], how)
     assert len(joined.collect()) == 100_000
     assert "skew=true" in physical_plan(joined)

@@ -9,7 +9,6 @@ from bisect import insort
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
-from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +25,14 @@ class Choice(NamedTuple):
     picks: list[int]
 
 
+class _Move(NamedTuple):
+    """An item added to one of a club's tables, with one bit per starting cell for whether that was an improvement."""
+
+    item: int
+    room: int
+    improved: np.ndarray
+
+
 def frontier(
     costs: np.ndarray, scores: np.ndarray, quota: int, budget: int, fill: bool, least_budget: int = 0
 ) -> list[Choice]:
@@ -92,24 +99,18 @@ def best_within_club_limit(
         return None
     steps = np.column_stack([np.eye(len(quotas), dtype=np.int64)[lines], costs - lowest[lines]])
     items = _club_contenders(lines, costs, scores, clubs, quotas, limit)
-    rosters = [items[clubs[items] == club].tolist() for club in np.unique(clubs[items])]
-    tables = [_unreached([*(quota + 1 for quota in quotas), spare + 1], scores, bound)]
-    tables[0].flat[0] = 0
-    for roster in rosters:
-        tables.append(_with_club(tables[-1], steps[roster], scores[roster], limit))
-
-    full = tables.pop()[tuple(quotas)]
-    cell, score, picks = np.append(quotas, full.argmax()), int(full.max()), []
-    if score < -bound:
+    table = _unreached([*(quota + 1 for quota in quotas), spare + 1], scores, bound)
+    table.flat[0] = 0
+    turns = []
+    for club in np.unique(clubs[items]):
+        table, moves = _with_club(table, items[clubs[items] == club].tolist(), steps, scores, limit)
+        turns.append(moves)
+
+    full = table[tuple(quotas)]
+    if full.max() < -bound:
         return None
-    for roster, table in zip(reversed(rosters), reversed(tables)):
-        for taken in chain.from_iterable(combinations(roster, size) for size in range(limit + 1)):
-            trial = [*picks, *taken]
-            origin = cell - steps[trial].sum(axis=0)
-            if origin.min() >= 0 and table[tuple(origin)] == score - scores[trial].sum():
-                picks = trial
-                break
-    return Choice(int(costs[picks].sum()), score, sorted(picks, reverse=True))
+    picks = _trace_back(np.append(quotas, full.argmax()), turns, steps)
+    return Choice(int(costs[picks].sum()), int(full.max()), sorted(picks, reverse=True))
 
 
 def _narrowed(scores: np.ndarray, count: int) -> tuple[np.ndarray, int]:
@@ -160,16 +161,35 @@ def _club_contenders(
     return np.array(kept, np.int64)
 
 
-def _with_club(table: np.ndarray, steps: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
-    """The table once up to ``limit`` of one club's items may be added."""
-    by_count = [table, *(table.copy() for _ in steps[:limit])]
-    for to_come, step, score in zip(reversed(range(len(steps))), steps.tolist(), scores):
-        source, target = tuple(slice(None, -move or None) for move in step), tuple(slice(move, None) for move in step)
-        # Only the last table is kept, so a count matters only while enough items are left to reach it.
-        for count in reversed(range(max(1, len(by_count) - 1 - to_come), len(by_count))):
-            held = by_count[count][target]
-            np.maximum(held, by_count[count - 1][source] + score, out=held)
-    return by_count[-1]
+def _with_club(
+    table: np.ndarray, roster: list[int], steps: np.ndarray, scores: np.ndarray, limit: int
+) -> tuple[np.ndarray, list[_Move]]:
+    """The table once up to ``limit`` of one club's items may be added, and the moves that were tried."""
+    # Table ``n`` leaves room for ``n`` more of the club's items; the last one has none of them yet.
+    with_room = [*(table.copy() for _ in roster[:limit]), table]
+    moves = []
+    for place, item in enumerate(roster):
+        step = steps[item].tolist()
+        source, target = tuple(slice(None, -size or None) for size in step), tuple(slice(size, None) for size in step)
+        for room in range(min(limit, len(roster) - place)):
+            offer, held = with_room[room + 1][source] + scores[item], with_room[room][target]
+            moves.append(_Move(item, room, np.packbits(offer > held, axis=-1)))
+            np.maximum(offer, held, out=held)
+    return with_room[0], moves
+
+
+def _trace_back(cell: np.ndarray, turns: list[list[_Move]], steps: np.ndarray) -> list[int]:
+    """The items behind a cell of the final table, from the moves of each club's turn."""
+    picks = []
+    for moves in reversed(turns):
+        from_later_clubs = len(picks)
+        for item, room, improved in reversed(moves):
+            origin = cell - steps[item]
+            is_possible = room == len(picks) - from_later_clubs and origin.min() >= 0
+            if is_possible and np.unpackbits(improved[tuple(origin[:-1])])[origin[-1]]:
+                picks.append(item)
+                cell = origin
+    return picks
 
 
 def _combined(ones: list[Choice], others: list[Choice], budget: int, bound: int) -> list[Choice]:

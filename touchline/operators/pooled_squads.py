@@ -67,14 +67,14 @@ def club_limited_squads(
 
 
 def _club_shortlists(entries: DataFrame, keys: Sequence[str], quotas: Sequence[int], max_per_club: int) -> DataFrame:
-    """One row per pool, with as many players of each line and price as can be needed under the club limit.
+    """One row per pool, with as many players of each line and price as can be needed, with or without the club limit.
 
-    The rest of a squad can shut out only its own members and the few clubs that it fills. Once each
-    club is cut to its limit, that many players of a price, and one more, leave one who can come in.
+    No club can supply more than a whole line. The rest of a squad shuts out only its own members and
+    the few clubs that it fills, so one line more than those clubs hold leaves someone who can come in.
     """
-    full_clubs = (sum(quotas) - 1) // max_per_club
-    per_club = best_per_price(entries.withColumn("_club", F.col("_row.team")), [*keys, "_line", "_club"], max_per_club)
-    shortlisted = best_per_price(per_club, [*keys, "_line"], full_clubs * max_per_club + max(quotas))
+    full_clubs, line = (sum(quotas) - 1) // max_per_club, max(quotas)
+    per_club = best_per_price(entries.withColumn("_club", F.col("_row.team")), [*keys, "_line", "_club"], line)
+    shortlisted = best_per_price(per_club, [*keys, "_line"], (full_clubs + 1) * line)
     return spread_by(shortlisted, keys).groupBy(*keys).agg(F.collect_list(entry("_line", "_club")).alias("_shortlist"))
 
 
