@@ -68,9 +68,8 @@ def assert_good_archetypes(spark, source):
     assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.98
     assert found.groupby([rates[name] for name in rates]).archetype.nunique().max() == 1
     bands = 6 * (features.threat.rank(method="min") - 1) // len(features)
-    assert (found.distance**2).sum() <= (
-        (features - features.groupby(bands).transform("mean")) ** 2
-    ).to_numpy().sum() + 1e-9
+    from_band_means = features - features.groupby(bands).transform("mean")
+    assert (found.distance**2).sum() <= (from_band_means**2).to_numpy().sum() + 1e-9
 
 
 @pytest.mark.parametrize("task_rows", [1_000_000, 100], ids=["within tasks", "across tasks"])

@@ -71,9 +71,8 @@ def test_an_oversized_group_is_spread_over_tasks(spark, configure):
     configure({MAX_GROUP_ROWS_SETTING: 10_000, "spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(80_000).withColumn("key", F.lit(1))
     numbered = ordered.ordered_groups(rows, ["key"], ["id"]).add(before=ordered.rows_before()).rows
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(
-        F.count_if(F.col("before") == F.col("id")).alias("right")
-    ).collect()
+    right = F.count_if(F.col("before") == F.col("id")).alias("right")
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(right).collect()
     assert sum(task.right for task in tasks) == 80_000
     assert max(task.right for task in tasks) < 45_000
 

@@ -75,6 +75,7 @@ def test_shuffled_and_repeated_batches_give_the_same_result(spark, awkward, job_
 def test_a_snapshot_replaces_only_its_league_even_across_a_stop(spark, tmp_path, monkeypatch):
     stream = Stream(spark, tmp_path, SnapshotRefresh)
     fit, injured = snapshot_body([player(1)]), snapshot_body([player(2, news="Knock")])
+    assert stream.run(snapshot_docs=[document(6, "", fetched=12)]).isEmpty()
     stream.run(snapshot_docs=[document(1, fit, fetched=3), document(2, fit, league_id=2)])
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -64,7 +64,8 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """Add each document's ``status`` and its parsed ``content``, which only a valid one can be trusted for.
 
     The status is the first that applies of ``empty``, ``malformed`` (not exactly one JSON value),
-    ``wrong_shape`` (an array is missing or empty), ``bad_value`` (a field cannot be read) and ``valid``.
+    ``wrong_shape`` (an array is missing or empty), ``bad_value`` (a field cannot be read, or an id
+    is missing or repeated) and ``valid``.
     """
     body, values = F.col("body"), F.col("_values")
     # Spark stops reading after the first JSON value and would overlook whatever follows it. So the
@@ -79,6 +80,7 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
         .when(~fits_schema & ~_is_one_json_value(body), "malformed")
         .when(any_of(array.isNull() | (F.size(array) == 0) for array in feed.arrays(content)), "wrong_shape")
         .when(~fits_schema | F.exists(feed.records(content), feed.has_bad_value), "bad_value")
+        .when(any_of(_has_bad_id(array) for array in feed.arrays(content)), "bad_value")
         .otherwise(VALID)
     )
     # Behind a generator, the parse is not repeated in each filter that is pushed towards the scan.
@@ -109,6 +111,10 @@ def _on_all_cores(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores)
 
 
+def _has_bad_id(entries: Column) -> Column:
+    return F.size(F.array_distinct(F.array_compact(entries["id"]))) < F.size(entries)
+
+
 def _is_one_json_value(body: Column) -> Column:
     """Tell broken JSON from sound JSON of other types. Only bodies that miss the schema get here."""
     values = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f",{_END_ID}]")))

@@ -22,6 +22,9 @@ from touchline.operators import knapsack
 from touchline.operators.skew import first_rows
 from touchline.session import ship_with_tasks
 
+# Budget times quota bounds both the shortlist of a group and the table that is filled for it.
+_MOST_CELLS = 250_000
+
 ship_with_tasks(knapsack.__name__)
 
 
@@ -45,6 +48,8 @@ def select_under_budget(
     """
     if budget < 0 or quota < 1:
         raise ValueError("the budget must be at least 0 and the quota at least 1")
+    if budget * quota > _MOST_CELLS:
+        raise ValueError(f"budget times quota may be at most {_MOST_CELLS}; count costs in a coarser unit")
     if not isinstance(rows.schema[cost_column].dataType, IntegralType):
         raise TypeError(f"{cost_column} must hold whole numbers")
     entries = as_entries(rows, group_by, F.col(id_column), F.col(cost_column), F.col(value_column))

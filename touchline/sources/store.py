@@ -109,7 +109,7 @@ class KeyedTable:
 
     The number of buckets is fixed when the table is first written: ``buckets``, or else one per
     core up to 256. The new content of the buckets is written to ``_pending`` first, and stays there
-    until the next change. A stop in the middle of the swap therefore loses nothing.
+    until it is in place. A stop in the middle of the swap therefore loses nothing.
     """
 
     def __init__(self, location: Location, schema: StructType, key: Sequence[str], buckets: int | None = None):
@@ -166,8 +166,10 @@ class KeyedTable:
 
     def _finish_pending(self) -> None:
         if buckets := self._unfinished_buckets():
-            self._store(self._read_pending(), buckets)
+            pending = self._read_pending()
+            self._store(pending, buckets)
             self._pending_buckets.write_text("")
+            pending.limit(0).write.mode("overwrite").parquet(self._pending_rows.path)
 
     def _unfinished_buckets(self) -> list[int]:
         return json.loads(self._pending_buckets.read_text() or "[]")

@@ -51,6 +51,8 @@ class SnapshotRefresh(IncrementalJob):
         offered = current_documents(batch, SNAPSHOT_FEED).join(stored, "league_id", "left")
         # The stored snapshot itself passes too, so a batch that stopped between the two tables is completed.
         snapshots = materialize(offered.where(F.col("stored").isNull() | (version >= F.col("stored"))))
+        if snapshots.isEmpty():
+            return
         self.players.replace(snapshots, ranked_snapshot_players(snapshots))
         available = snapshot_players(snapshots).where(is_available())
         self.squads.replace(snapshots, snapshot_squads(available, SQUAD_METRICS, keep=_ORIGIN.names))
