@@ -1,7 +1,8 @@
 """k-means (Lloyd, IEEE Transactions on Information Theory 28, 1982) as one aggregation per step.
 
 Unlike MLlib's, this one starts from a given grouping, which it can only improve, and needs no
-random seed. Most steps are taken on a coarse grid of the points, so few passes over them remain.
+random seed. The first centres come from a coarse grid into which Spark sums the points, so only
+a few passes over the points themselves remain.
 """
 
 from collections.abc import Sequence
@@ -17,8 +18,9 @@ Centres = dict[int, list[float]]
 # The groups are settled once at most this fraction of the points is nearer to another group's mean.
 _UNSETTLED = 0.01
 _MOST_STEPS = 200
-# The grid has at most this many cells, and reaches so many deviations to either side of the mean.
-_GRID_CELLS = 2**16
+# However many points there are, the grid has at most this many cells. It reaches
+# so many deviations to either side of the mean.
+_GRID_CELLS = 10_000
 _GRID_REACH = 3.0
 
 

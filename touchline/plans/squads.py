@@ -124,6 +124,7 @@ def squads_by_metric(spark: SparkSession, source: str, metrics: Sequence[str] =
 def squad_totals(spark: SparkSession, source: str, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
     """Each league's squads compared across metrics: size, cost, own metric, season points and reliance on one club."""
     members = best_squads_by_metric(_available(spark, source), metrics, keep=["team", "total_points"])
+    members = members.repartition("league_id")
     club_mates = F.count("*").over(Window.partitionBy("league_id", "metric", "team"))
     squads = members.withColumn("club_mates", club_mates).groupBy("league_id", "metric").agg(
         F.count("*").cast("int").alias("squad_size"),
@@ -140,6 +141,7 @@ def squad_totals(spark: SparkSession, source: str, metrics: Sequence[str] = COMP
 def consensus_picks(spark: SparkSession, source: str, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
     """The players who make their league's best squad under at least two metrics."""
     members = best_squads_by_metric(_available(spark, source), metrics, keep=["name", "actual_cost"])
+    members = members.repartition("league_id")
     players = members.groupBy("league_id", "id", "name", "position", "actual_cost").agg(
         F.count("*").cast("int").alias("squads"), F.sort_array(F.collect_list("metric")).alias("metrics")
     )
