@@ -22,6 +22,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
+# An arbitrary id that no real record has.
 _END_ID = -7_046_029_254_386_353_131
 
 

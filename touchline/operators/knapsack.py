@@ -52,6 +52,7 @@ def frontier(
         offer, held = best[:-shift] + scores[item], best[shift:]
         moves.append((item, shift, (offer > held).data))
         np.maximum(offer, held, out=held)
+        # A full choice was shifted over into the next cell for no items, which is undone here.
         best[::width] = nobody
 
     spends = _rising(best[quota::width], bound)

@@ -87,11 +87,6 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``. A key may be hot on either side."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
 

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.skew import with_key_in, with_key_not_in
+from touchline.operators.skew import join_lookup
 from touchline.schemas import INT, TEXT, record
 from touchline.session import new_folder
 from touchline.sources.files import Location
 
 _MOST_DEFAULT_BUCKETS = 256
+_BROADCAST_KEYS = 1_000_000
 
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:
@@ -132,8 +133,10 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``, read from their buckets only."""
         self._finish_pending()
-        nearby = self._table.read(self._buckets_of(keys) if self._layout.exists() else [])
-        return with_key_in(nearby.drop("bucket"), keys, self.key)
+        if not self._layout.exists():
+            return self._read_buckets([])
+        buckets, wanted = self._touched(keys)
+        return join_lookup(self._read_buckets(buckets), wanted, self.key, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting anything. A call that is repeated adds them again."""
@@ -144,22 +147,27 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``combine`` of the old and the new rows together. It must treat each key on its own."""
-        self._rewrite(rows, lambda stored: combine(stored.unionByName(rows.to(self.schema))))
+        self._rewrite(rows, lambda stored, _: combine(stored.unionByName(rows.to(self.schema))))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows whose key is in ``keys``; they may be fewer, or none."""
-        self._rewrite(keys, lambda stored: with_key_not_in(stored, keys, self.key).unionByName(rows.to(self.schema)))
 
-    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        def change(stored: DataFrame, outdated: DataFrame) -> DataFrame:
+            return join_lookup(stored, outdated, self.key, "left_anti").unionByName(rows.to(self.schema))
+
+        self._rewrite(keys, change)
+
+    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Give the buckets of ``keys`` the content that ``change`` makes of their rows and those keys."""
         self._finish_pending()
         if not self._layout.read_text():
             # Until the layout is recorded the table counts as new, so there is nothing to lose.
-            self._store(change(self._table.read([]).drop("bucket")), range(self._buckets))
+            self._store(change(self._read_buckets([]), keys.select(self.key)), range(self._buckets))
             self._layout.write_text(str(self._buckets))
             return
-        buckets = self._buckets_of(keys)
+        buckets, touched = self._touched(keys)
         if buckets:
-            changed = change(self._table.read(buckets).drop("bucket"))
+            changed = change(self._read_buckets(buckets), touched)
             changed.to(self.schema).write.mode("overwrite").parquet(self._pending_rows.path)
             self._pending_buckets.write_text(json.dumps(buckets))
             self._finish_pending()
@@ -180,8 +188,14 @@ class KeyedTable:
     def _store(self, rows: DataFrame, buckets: Iterable[int]) -> None:
         self._table.replace(rows.select("*", self._bucket()), buckets)
 
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        return self._table.partitions_of(keys.select(self._bucket()))
+    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        return self._table.read(buckets).drop("bucket")
+
+    def _touched(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
+        """The buckets of ``keys``, and each key once. Few keys are broadcast, which spares the table a shuffle."""
+        sizes = dict(keys.groupBy(self._bucket()).count().collect())
+        distinct = keys.select(self.key).distinct()
+        return sorted(sizes), F.broadcast(distinct) if sum(sizes.values()) <= _BROADCAST_KEYS else distinct
 
     def _bucket(self) -> Column:
         typed_key = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
