@@ -1,10 +1,14 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds a path."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from touchline.session import new_folder
+
 
 @dataclass(frozen=True)
 class Location:
@@ -60,3 +64,15 @@ class Location:
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Location]:
+    """Make a folder of a new name in the shared folder, and remove it again when the block ends."""
+    folder = Location(spark, new_folder(spark, "scratch"))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)
