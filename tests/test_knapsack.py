@@ -70,9 +70,23 @@ def test_club_limit_gives_a_best_legal_squad(rows, budget, limit):
         assert merit(rows, found.picks)[:2] == (-found.score, found.cost) == expected[:2]
 
 
-def test_scores_near_the_64_bit_limit_do_not_wrap_around():
-    found = knapsack.frontier(np.array([1, 1, 1]), np.array([2**63 - 1, 5, 2**63 - 1]), 2, 2, fill=False)
-    assert found[-1].picks == [2, 0]
+@thorough
+@given(items, st.integers(1, 12), st.integers(0, 15), st.sampled_from([1, 10**17]), st.booleans())
+def test_the_best_choice_is_the_same_in_any_unit_of_cost(rows, quota, budget, unit, fill):
+    found = knapsack.best_choice(columns(rows)[COST] * unit, columns(rows)[SCORE], quota, budget * unit, fill)
+    choices = chain(*(combinations(range(len(rows)), size) for size in ([quota] if fill else range(quota + 1))))
+    assert (found and (-found.score, found.cost // unit, found.picks)) == best(rows, choices, budget)
+
+
+@thorough
+@given(many_items, st.integers(0, 25))
+def test_sums_beyond_64_bits_are_exact(rows, budget):
+    rows = [(line, cost, score + 2**63 - 6, club) for line, cost, score, club in rows]
+    expected = best(rows, full_squads(rows), budget)
+    found = knapsack.best_with_one_budget(*columns(rows)[:CLUB], QUOTAS, budget)
+    assert (found and (-found.score, found.cost, found.picks)) == expected
+    found = knapsack.best_within_club_limit(*columns(rows), QUOTAS, budget, sum(QUOTAS))
+    assert (found and -found.score) == (expected and expected[0])
 
 
 def test_few_clubs_with_a_contender_at_every_price():

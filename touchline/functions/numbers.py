@@ -34,17 +34,25 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def to_score(value: Column) -> Column:
-    """``value`` in whole millionths; null unless it is finite.
+def millionths(value: Column) -> Column:
+    """``value`` in whole millionths, as a double, which holds that number exactly however large; null unless finite.
 
-    Sums of scores are exact, so the best squad does not depend on the order of addition.
+    Sums of whole numbers are exact, so the best squad does not depend on the order of addition.
     """
-    return F.floor(finite(value.cast("double")) * SCORE_SCALE + 0.5)
+    scaled = finite(value.cast("double")) * SCORE_SCALE + 0.5
+    return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+
+def to_score(value: Column) -> Column:
+    """:func:`millionths` as a 64-bit integer. A value beyond that range stops the job."""
+    whole = millionths(value)
+    too_large = F.raise_error(F.concat(F.lit("too large for a 64-bit score: "), value.cast("string")))
+    return F.when(F.abs(whole) >= 2.0**63, too_large).otherwise(whole.cast("long"))
 
 
 def from_score(score: Column) -> Column:
     """The value that a score, or a sum of scores, stands for."""
-    return score / SCORE_SCALE
+    return score.cast("double") / SCORE_SCALE
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

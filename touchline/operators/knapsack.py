@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Scores so large that a choice could add up to more than this are read as the largest that cannot.
-_MOST_SCORE = 2**60
+# Up to this size, a table with a cell for every spend and count is faster than lists of the reachable ones.
+_SMALL_TABLE = 250_000
 
 
 class Choice(NamedTuple):
@@ -67,6 +67,26 @@ def frontier(
     return choices
 
 
+def best_choice(costs: np.ndarray, scores: np.ndarray, quota: int, budget: int, fill: bool) -> Choice | None:
+    """The last choice of the :func:`frontier`, if there is any, for a budget and a quota of any size.
+
+    For each count only the choices that beat all cheaper ones are kept (Nemhauser and Ullmann, 1969).
+    """
+    if (budget + 1) * quota <= _SMALL_TABLE:
+        return max(frontier(costs, scores, quota, budget, fill, budget), default=None)
+    by_count = [[Choice(0, 0, [])], *([] for _ in costs[:quota])]
+    for item, cost in _contenders(costs, scores, quota, budget):
+        score = int(scores[item])
+        for count in range(len(by_count) - 1, 0, -1):
+            grown = (Choice(old.cost + cost, old.score + score, [item, *old.picks]) for old in by_count[count - 1])
+            offers, by_count[count] = sorted([*by_count[count], *grown], key=lambda each: (each.cost, -each.score)), []
+            for offer in offers:
+                if offer.cost <= budget and (not by_count[count] or offer.score > by_count[count][-1].score):
+                    by_count[count].append(offer)
+    finalists = (choices[-1] for choices in by_count[quota if fill else 0 :] if choices)
+    return min(finalists, key=lambda each: (-each.score, each.cost, each.picks), default=None)
+
+
 def best_with_one_budget(
     lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, quotas: Sequence[int], budget: int
 ) -> Choice | None:
@@ -115,9 +135,13 @@ def best_within_club_limit(
 
 
 def _narrowed(scores: np.ndarray, count: int) -> tuple[np.ndarray, int]:
-    """The scores in the smallest, and so fastest, type that a table needs, and a bound on any sum of ``count``."""
-    largest = min(max(int(scores.max(initial=1)), -int(scores.min(initial=0))), _MOST_SCORE // count)
-    return scores.clip(-largest, largest).astype(np.min_scalar_type(-4 * largest * count)), largest * count
+    """Whole scores in the smallest, and so fastest, type that a table needs, and a bound on any sum of ``count``.
+
+    Beyond 64 bits that type is Python's own integer, which has no limit.
+    """
+    bound = count * max(int(scores.max(initial=1)), -int(scores.min(initial=0)))
+    kind = np.min_scalar_type(-4 * bound)
+    return (np.array([int(score) for score in scores], kind) if kind.hasobject else scores.astype(kind)), bound
 
 
 def _unreached(shape: int | list[int], scores: np.ndarray, bound: int) -> np.ndarray:

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import knapsack
-from touchline.operators.selection import best_per_price, entry, is_candidate, picked_rows, solve_shortlists
+from touchline.operators.selection import (
+    SUMMED_SCORE,
+    best_per_price,
+    entry,
+    is_candidate,
+    picked_rows,
+    solve_shortlists,
+)
 from touchline.operators.skew import spread_by
 from touchline.operators.squads import BY_LEAGUE, squad_entries
 from touchline.rules import MAX_PER_CLUB, STANDARD_RULES, TENTHS, SquadRules
@@ -58,7 +65,7 @@ def club_limited_squads(
         return best and ([places[item] for item in best.picks], best.cost, best.score, unlimited.score)
 
     pools = _club_shortlists(_candidates(players, value, keys, rules), keys, quotas, max_per_club)
-    totals = dict.fromkeys(["cost", "score", "unlimited_score"], pa.int64())
+    totals = {"cost": pa.int64(), "score": SUMMED_SCORE, "unlimited_score": SUMMED_SCORE}
     answer = pa.struct({"picks": pa.list_(pa.int32()), **totals})
     best = solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score", "_club"], solve, answer)
     solved = pools.withColumn("_best", best).where(F.col("_best").isNotNull())

@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DecimalType, IntegralType
 
-from touchline.functions.numbers import to_score
+from touchline.functions.numbers import millionths
 from touchline.operators import knapsack
 from touchline.operators.skew import first_rows
 from touchline.session import ship_with_tasks
 
-# Budget times quota bounds both the shortlist of a group and the table that is filled for it.
-_MOST_CELLS = 250_000
+# Spark's widest exact number. A squad whose summed score is beyond it stops the job.
+SUMMED_SCORE = pa.decimal128(38, 0)
 
 ship_with_tasks(knapsack.__name__)
 
@@ -44,33 +44,37 @@ def select_under_budget(
     Ids must be unique within a group and costs whole numbers; fractional values are compared in
     millionths. Rows with a null or negative cost, or without a finite value, are never chosen. Up
     to ``quota`` rows of positive value are taken. With ``fill_quota`` exactly ``quota`` are taken,
-    whatever their value, and a group that cannot afford as many has no rows.
+    whatever their value, and a group that cannot afford as many has no rows. The optimum is exact
+    for values, budgets and quotas of any size.
     """
     if budget < 0 or quota < 1:
         raise ValueError("the budget must be at least 0 and the quota at least 1")
-    if budget * quota > _MOST_CELLS:
-        raise ValueError(f"budget times quota may be at most {_MOST_CELLS}; count costs in a coarser unit")
     if not isinstance(rows.schema[cost_column].dataType, IntegralType):
         raise TypeError(f"{cost_column} must hold whole numbers")
     entries = as_entries(rows, group_by, F.col(id_column), F.col(cost_column), F.col(value_column))
     shortlisted = best_per_price(entries.where(is_candidate(F.lit(budget), fill_quota)), group_by, quota)
     groups = shortlisted.groupBy(*group_by).agg(F.collect_list(entry()).alias("_shortlist"))
-    shortlist = F.col("_shortlist")
-    best = F.get(frontier_of(shortlist, quota, budget, fill_quota, least_budget=budget), 0)
-    chosen = F.inline(picked_rows(shortlist, F.col("_best.picks")))
-    return groups.withColumn("_best", best).select(*group_by, chosen).select(rows.columns)
+
+    def solve(places: list[int], costs: np.ndarray, scores: np.ndarray) -> list[int] | None:
+        best = knapsack.best_choice(costs, scores, quota, budget, fill_quota)
+        return best and [places[item] for item in best.picks]
+
+    picks = solve_shortlists(F.col("_shortlist"), ["_cost", "_score"], solve, pa.list_(pa.int32()))
+    chosen = F.inline(picked_rows(F.col("_shortlist"), F.col("_picks")))
+    return groups.withColumn("_picks", picks).select(*group_by, chosen).select(rows.columns)
 
 
 def as_entries(
     rows: DataFrame, keys: Sequence[str], identity: Column, cost: Column, value: Column, *others: Column
 ) -> DataFrame:
     """``keys``, ``_id``, ``_cost``, a whole-number ``_score``, the rest of the row as ``_row``, and ``others``."""
-    is_whole = isinstance(rows.select(value).schema[0].dataType, IntegralType)
+    kind = rows.select(value).schema[0].dataType
+    is_whole = isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
     return rows.select(
         *keys,
         identity.alias("_id"),
         cost.cast("long").alias("_cost"),
-        (value.cast("long") if is_whole else to_score(value)).alias("_score"),
+        (value if is_whole else millionths(value)).alias("_score"),
         F.struct(*(name for name in rows.columns if name not in keys)).alias("_row"),
         *others,
     )
@@ -108,7 +112,7 @@ def frontier_of(shortlist: Column, quota: int, budget: int, fill_quota: bool = F
         choices = knapsack.frontier(costs, scores, quota, budget, fill_quota, least_budget)
         return [(cost, score, [places[item] for item in picks]) for cost, score, picks in choices]
 
-    choice = pa.struct({"cost": pa.int64(), "score": pa.int64(), "picks": pa.list_(pa.int32())})
+    choice = pa.struct({"cost": pa.int64(), "score": SUMMED_SCORE, "picks": pa.list_(pa.int32())})
     return solve_shortlists(shortlist, ["_cost", "_score"], solve, pa.list_(choice))
 
 

@@ -33,7 +33,7 @@ def value_frontier(spark: SparkSession, source: str) -> DataFrame:
     players = positioned_players(spark, source).where(is_available())
     players = players.select("league_id", "id", "position", "now_cost", "total_points")
     frontiers = line_frontiers(players, "total_points", budget=max(STANDARD_RULES.greatest_shares) * TENTHS)
-    return frontiers.withColumnRenamed("score", "total_points")
+    return frontiers.withColumn("total_points", F.col("score").cast("long")).drop("score")
 
 
 def score_splits(spark: SparkSession, source: str) -> DataFrame:
@@ -43,7 +43,7 @@ def score_splits(spark: SparkSession, source: str) -> DataFrame:
         *share_columns(F.col("split")),
         F.size(squad_of()).alias("squad_size"),
         in_units(cost_of()).alias("total_cost"),
-        score_of().alias("total_points"),
+        score_of().cast("long").alias("total_points"),
     )
 
 
@@ -63,7 +63,10 @@ def budget_sensitivity(spark: SparkSession, source: str, most: int = 110) -> Dat
     budget = F.explode(F.sequence(F.lit(rules.least_budget), F.lit(most)))
     leagues = _solved_leagues(spark, source, "total_points", rules).withColumn("budget", budget)
     best = with_best_split(leagues, rules, F.col("budget")).select(
-        "league_id", "budget", score_of(rules).alias("total_points"), in_units(cost_of(rules)).alias("total_cost")
+        "league_id",
+        "budget",
+        score_of(rules).cast("long").alias("total_points"),
+        in_units(cost_of(rules)).alias("total_cost"),
     )
     with_less = F.lag("total_points").over(Window.partitionBy("league_id").orderBy("budget"))
     return best.withColumn("gain", F.col("total_points") - with_less)

@@ -100,9 +100,9 @@ def club_limited_squad(spark: SparkSession, source: str) -> DataFrame:
     return club_limited_squads(players, "total_points").select(
         "league_id",
         F.sort_array("squad.id").alias("player_ids"),
-        F.col("score").alias("total_points"),
+        F.col("score").cast("long").alias("total_points"),
         in_units(F.col("cost")).alias("total_cost"),
-        F.col("unlimited_score").alias("unlimited_points"),
+        F.col("unlimited_score").cast("long").alias("unlimited_points"),
     )
 
 
@@ -113,7 +113,8 @@ def fixture_weighted_squad(spark: SparkSession, source: str) -> DataFrame:
     outlook = upcoming_sides(named_fixtures(spark, source), "team_name").groupBy(*club).agg(ease.alias("ease"))
     players = join_lookup(named_players(spark, source).where(is_available()), outlook, club)
     players = players.select("league_id", "id", "position", "now_cost", "form", "ease")
-    return best_squads(players, F.try_multiply(to_score(F.col("form")), F.col("ease"))).select(players.columns)
+    weighted = to_score(F.col("form")).cast("decimal(19, 0)") * F.col("ease")
+    return best_squads(players, weighted).select(players.columns)
 
 
 def squads_by_metric(spark: SparkSession, source: str, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
