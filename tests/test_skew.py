@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import physical_plan, tuples
 from touchline.operators import ordered
 from touchline.operators.percentiles import exact_percentiles
-from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, join_lookup, oversized_groups
+from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, join_lookup, join_salted, oversized_groups
 
 
 @pytest.fixture(params=[1_000_000, 12], ids=["whole groups", "sliced groups"])
@@ -67,6 +67,20 @@ def test_only_large_groups_count_as_oversized(spark, configure):
     assert oversized_groups(rows.where("key >= 0"), ["key"]) is None
 
 
+def test_oversized_groups_too_many_to_broadcast_are_all_listed(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 2})
+    assert oversized_groups(spark.range(36_000).withColumn("key", F.col("id") % 12_000), ["key"]).count() == 12_000
+
+
+def test_a_salted_join_spreads_a_hot_key_that_is_too_small_for_spark_to_split(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
+    joined = join_salted(rows, rows.groupBy("key").count(), ["key"], spread="id")
+    tasks = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 30_000 and max(tasks) < 3000
+
+
 def test_an_oversized_group_is_spread_over_tasks(spark, configure):
     configure({MAX_GROUP_ROWS_SETTING: 10_000, "spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(80_000).withColumn("key", F.lit(1))
@@ -82,6 +96,7 @@ def test_spark_can_split_a_hot_key_against_an_aggregated_lookup(spark, configure
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }

@@ -1,6 +1,6 @@
 """Finding groups that are too large for one task, and joining on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,7 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 
 # A group at the limit shows about this often in the sample, which fixes its size within some 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
-# A group that is not among this many largest holds at most 0.01% of the rows, which is no skew.
-_MOST_OVERSIZED_GROUPS = 10_000
+_MOST_BROADCAST_GROUPS = 10_000
 _MOST_TASKS_PER_CORE = 4
 
 
@@ -26,15 +25,17 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1)
     """The keys of the groups that are too large for one task, or None if there are none.
 
     Sizes are estimated from a sample of the key columns, with each row counting ``row_weight``
-    times. The answer only decides which of two exact plans a group takes, never the result, and
-    it has at most 10,000 rows, so it is safe to broadcast.
+    times. The answer only decides which of two exact plans a group takes, never the result. A
+    short list is marked for broadcast; a longer one is stored whole, and joined by a shuffle.
     """
     limit = max(1, max_group_rows(rows.sparkSession) // row_weight)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
-    largest = sizes.where(F.col("_sampled") > limit * fraction).orderBy(F.desc("_sampled"))
-    groups = largest.limit(_MOST_OVERSIZED_GROUPS).select(*keys).toArrow()
-    return rows.sparkSession.createDataFrame(groups, rows.select(*keys).schema) if groups.num_rows else None
+    oversized = sizes.where(F.col("_sampled") > limit * fraction).select(*keys)
+    listed = oversized.orderBy(*keys).limit(_MOST_BROADCAST_GROUPS + 1).toArrow()
+    if listed.num_rows > _MOST_BROADCAST_GROUPS:
+        return materialize(oversized)
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, oversized.schema)) if listed.num_rows else None
 
 
 def split_by_group_size(
@@ -48,8 +49,22 @@ def split_by_group_size(
     oversized = oversized_groups(rows if sized_by is None else sized_by, keys, row_weight)
     if oversized is None:
         return rows, None
-    listed = F.broadcast(oversized)
-    return join_lookup(rows, listed, keys, "left_anti"), join_lookup(rows, listed, keys, "left_semi")
+    return join_lookup(rows, oversized, keys, "left_anti"), join_lookup(rows, oversized, keys, "left_semi")
+
+
+def reduce_groups(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``steps`` that shrink each group by way of finer groupings, such as a cut per price.
+
+    An ordinary group is brought together once, after which the steps need no shuffle. An oversized
+    one takes a shuffle for each step, so that it is small by the time that it meets in one task.
+    """
+    if not keys:
+        return steps(rows)
+    ordinary, large = split_by_group_size(rows, keys, sized_by)
+    reduced = steps(spread_by(ordinary, keys))
+    return reduced if large is None else reduced.unionByName(steps(large))
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,6 +97,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner", salts: int = 16
+) -> DataFrame:
+    """:func:`join_lookup` for a much smaller lookup, which is repeated once per salt.
+
+    Every key of ``rows`` is dealt over ``salts`` tasks by the column ``spread``, whatever its size.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(salts)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join_lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. A key may be hot on either side."""
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -10,7 +10,7 @@ along, so select the ones that are wanted first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.logic import switch
@@ -18,11 +18,12 @@ from touchline.functions.numbers import add_up
 from touchline.functions.splits import allowed_splits
 from touchline.operators.players import by_metric
 from touchline.operators.selection import as_entries, best_per_price, entry, frontier_of, is_candidate, picked_rows
-from touchline.operators.skew import spread_by
-from touchline.rules import STANDARD_RULES, TENTHS, Line, SquadRules
-from touchline.schemas import SQUAD_MEMBER
+from touchline.operators.skew import reduce_groups, spread_by
+from touchline.rules import LINES, STANDARD_RULES, TENTHS, Line, SquadRules
+from touchline.schemas import DISPLAY_SQUAD, SQUAD_MEMBER
 
 BY_LEAGUE = ("league_id",)
+_BY_METRIC = ("league_id", "metric")
 
 
 def best_squads(
@@ -32,10 +33,7 @@ def best_squads(
 
     The best split has the greatest summed value, then the least cost, then the smallest shares.
     """
-    chosen = with_best_split(solve_lines(shortlist_pools(players, value, keys, rules), rules), rules)
-    members = chosen.select(*keys, "split", F.inline(squad_of(rules)))
-    share = per_line(rules.lines, [F.col("split")[index] for index in range(len(rules.lines))])
-    return members.select(*players.columns, share.alias("position_share"))
+    return _members(shortlist_pools(players, value, keys, rules), keys, rules).select(*players.columns, "position_share")
 
 
 def best_squads_by_metric(
@@ -43,19 +41,27 @@ def best_squads_by_metric(
 ) -> DataFrame:
     """Each league's best squad for every numeric column in ``metrics``, all in one pass.
 
-    Gives ``league_id``, ``metric``, ``id``, ``position``, ``now_cost``, ``value`` and the columns in ``keep``.
+    Gives ``league_id``, ``metric``, ``id``, ``position``, ``now_cost``, ``value`` and the columns in
+    ``keep``. An ordinary league is shuffled once, before it is multiplied by the metrics.
     """
-    columns = dict.fromkeys(["league_id", "id", "position", "now_cost", *keep])
-    squads = best_squads(by_metric(players, metrics, list(columns)), "value", ["league_id", "metric"], rules)
-    return squads.select("league_id", "metric", *list(columns)[1:], "value")
+    pools = reduce_groups(players, BY_LEAGUE, lambda leagues: _metric_shortlists(leagues, metrics, keep, rules))
+    return _members(pools, _BY_METRIC, rules).drop("position_share")
 
 
 def snapshot_squads(players: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`best_squads_by_metric` for the players of one snapshot per league, with a squad member's columns.
 
-    A league that fits in a document fits in a task, so it is shuffled once, before it is multiplied by the metrics.
+    A league that fits in a document fits in a task, so there is no need to look for oversized ones.
     """
-    return best_squads_by_metric(spread_by(players, BY_LEAGUE), metrics, [*SQUAD_MEMBER.names, *keep])
+    pools = _metric_shortlists(spread_by(players, BY_LEAGUE), metrics, [*SQUAD_MEMBER.names, *keep], STANDARD_RULES)
+    return _members(pools, _BY_METRIC, STANDARD_RULES).drop("position_share")
+
+
+def numbered_squads(players: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """:func:`snapshot_squads` ready for display: with club short name, badge path and a ``row_index`` from 0."""
+    line_by_line = Window.partitionBy(*_BY_METRIC).orderBy(per_line(LINES, range(len(LINES))), "id")
+    squads = snapshot_squads(players, metrics, keep=["team_short_name", "image_path"])
+    return squads.withColumn("row_index", F.row_number().over(line_by_line) - 1).select(DISPLAY_SQUAD.names)
 
 
 def successive_squads(
@@ -99,6 +105,17 @@ def line_frontiers(
 
 
 def shortlist_pools(
+    players: DataFrame,
+    value: Column | str,
+    keys: Sequence[str] = BY_LEAGUE,
+    rules: SquadRules = STANDARD_RULES,
+    **options,
+) -> DataFrame:
+    """:func:`shortlists` with one shuffle for the pools of ordinary size."""
+    return reduce_groups(players, keys, lambda pools: shortlists(pools, value, keys, rules, **options))
+
+
+def shortlists(
     players: DataFrame,
     value: Column | str,
     keys: Sequence[str] = BY_LEAGUE,
@@ -188,6 +205,18 @@ def per_line(lines: Sequence[Line], values: Sequence[Column | int]) -> Column:
     return switch(F.col("position"), {line.position: value for line, value in zip(lines, values)})
 
 
+def _metric_shortlists(players: DataFrame, metrics: Sequence[str], keep: Sequence[str], rules: SquadRules) -> DataFrame:
+    columns = list(dict.fromkeys(["league_id", "id", "position", "now_cost", *keep]))
+    return shortlists(by_metric(players, metrics, columns), "value", _BY_METRIC, rules)
+
+
+def _members(pools: DataFrame, keys: Sequence[str], rules: SquadRules) -> DataFrame:
+    """The players of each shortlisted pool's best squad, with their ``position_share``."""
+    members = with_best_split(solve_lines(pools, rules), rules).select(*keys, "split", F.inline(squad_of(rules)))
+    share = per_line(rules.lines, [F.col("split")[index] for index in range(len(rules.lines))])
+    return members.withColumn("position_share", share).drop("split")
+
+
 def _line_choices(rules: SquadRules, split: Column | None) -> list[Column]:
     split = F.col("split") if split is None else split
     shares = enumerate(zip(rules.lines, rules.least_shares))

@@ -15,7 +15,7 @@ from touchline.operators.fixtures import upcoming_sides, with_next_fixtures
 from touchline.operators.lineups import with_roles
 from touchline.operators.players import is_available, is_differential, typed_players, with_club
 from touchline.operators.pooled_squads import club_limited_squads, one_budget_squads
-from touchline.operators.skew import join_lookup, with_key_in
+from touchline.operators.skew import join_lookup, join_salted
 from touchline.operators.squads import best_squads, best_squads_by_metric, successive_squads
 from touchline.plans.inputs import named_fixtures, named_players, positioned_players
 from touchline.rules import (
@@ -156,9 +156,10 @@ def attach_identity(spark: SparkSession, source: str) -> DataFrame:
     full_name = ["league_id", "first_name", "second_name"]
     squads = best_squads(_available(spark, source).select(*_PICK, "first_name", "second_name"), "total_points")
     members = materialize(squads.select(*full_name, F.col("id").alias("squad_player_id")))
-    bearers = with_key_in(tables.players.select(*full_name, "id", "team"), members, full_name)
+    everyone, names = tables.players.select(*full_name, "id", "team"), members.select(full_name).distinct()
+    bearers = join_salted(everyone, names, full_name, spread="id", how="left_semi")
     counted = join_lookup(members, bearers.groupBy(*full_name).agg(F.count("*").alias("matches")), full_name)
-    matched = join_lookup(with_club(bearers, tables.teams), counted, full_name)
+    matched = join_salted(with_club(bearers, tables.teams), counted, full_name, spread="id")
     return matched.select("league_id", "squad_player_id", "id", "first_name", "second_name", "image_path", "matches")
 
 
