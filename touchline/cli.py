@@ -12,7 +12,7 @@ from touchline.models import next_pull, outcomes, prices, strength, styles, tran
 from touchline.plans import budgets, feeds, fixtures, history, players, squads
 from touchline.session import build_session
 from touchline.sources.files import Location
-from touchline.sources.store import WholeTable
+from touchline.sources.store import DEFAULT_BUCKETS, WholeTable
 from touchline.streaming import documents as document_streams
 from touchline.streaming import matches as match_streams
 from touchline.streaming import players as player_streams
@@ -44,9 +44,10 @@ def follow(
     every: str = runner.REFRESH_INTERVAL,
     once: bool = False,
     max_files: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep a stream's tables current from the files that land in an inbox, until stopped or once until drained."""
-    job = STREAMS[stream](spark, source, target)
+    job = STREAMS[stream](spark, source, target, buckets)
     runner.start(job, inbox, None if once else every, max_files).awaitTermination()
     return job.read()
 
@@ -147,6 +148,7 @@ _OPTIONS = {
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "the fetch dates to replace"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day that is not learned from"},
     "batches": {"type": int, "help": "the number of batches to load the history in"},
+    "buckets": {"type": int, "help": "the least number of hash buckets in each table that is changed by key"},
     "count": {"type": int, "help": "how many rows or groups to give"},
     "tiers": {"type": int, "help": "the number of squads per league"},
     "most": {"type": int, "help": "the greatest budget"},

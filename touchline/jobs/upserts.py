@@ -10,7 +10,7 @@ from touchline.operators.fixtures import newest_states, typed_fixtures, with_clu
 from touchline.operators.history import PRICE_PERIOD, price_periods
 from touchline.operators.players import typed_players
 from touchline.schemas import CLEAN_PLAYER, FIXTURE, LONG, PLAYER_PULL, PULLED_FIGURES, TIME, pick, record
-from touchline.sources.store import KeyedTable
+from touchline.sources.store import DEFAULT_BUCKETS, KeyedTable
 
 CURRENT_PLAYER = record(
     record(id=LONG, league_id=LONG, first_seen=TIME, fetched_at=TIME, team=LONG, element_type=LONG),
@@ -28,7 +28,7 @@ class CurrentPlayers(IncrementalJob):
 
     @cached_property
     def players(self) -> KeyedTable:
-        return KeyedTable(self.folder / "players", CURRENT_PLAYER, ["id"])
+        return self.keyed_table("players", CURRENT_PLAYER, "id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return typed_players(rows).withColumn("first_seen", F.col("fetched_at")).select(CURRENT_PLAYER.names)
@@ -56,7 +56,7 @@ class CurrentFixtures(IncrementalJob):
 
     @cached_property
     def fixtures(self) -> KeyedTable:
-        return KeyedTable(self.folder / "fixtures", CURRENT_FIXTURE, ["match_id"])
+        return self.keyed_table("fixtures", CURRENT_FIXTURE, "match_id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return typed_fixtures(rows)
@@ -80,11 +80,11 @@ class PriceHistory(IncrementalJob):
 
     @cached_property
     def prices(self) -> KeyedTable:
-        return KeyedTable(self.folder / "prices", PRICE, ["id"])
+        return self.keyed_table("prices", PRICE, "id")
 
     @cached_property
     def periods(self) -> KeyedTable:
-        return KeyedTable(self.folder / "periods", PRICE_PERIOD, ["id"])
+        return self.keyed_table("periods", PRICE_PERIOD, "id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("now_cost").isNotNull()).select(PRICE.names)
@@ -97,16 +97,22 @@ class PriceHistory(IncrementalJob):
         return self.periods.read()
 
 
-def player_upsert(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
+def player_upsert(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 3, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge the pulls into a table of each player's newest state. A late, older row only lowers ``first_seen``."""
-    return CurrentPlayers(spark, source, target).load(batches)
+    return CurrentPlayers(spark, source, target, buckets).load(batches)
 
 
-def fixture_upsert(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
+def fixture_upsert(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 3, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge the match pulls into a table of each match's newest state, postponements and corrected scores included."""
-    return CurrentFixtures(spark, source, target).load(batches)
+    return CurrentFixtures(spark, source, target, buckets).load(batches)
 
 
-def price_history(spark: SparkSession, source: str, target: str | None = None, batches: int = 2) -> DataFrame:
+def price_history(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 2, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep one row per player and period at one price, repairing the periods that late pulls change."""
-    return PriceHistory(spark, source, target).load(batches)
+    return PriceHistory(spark, source, target, buckets).load(batches)

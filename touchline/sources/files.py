@@ -1,10 +1,11 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds a path."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 from touchline.session import new_folder
@@ -41,9 +42,19 @@ class Location:
         found = system.globStatus(path)
         return self / found[0].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes of all files here and below; 0 if there is nothing."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+    def uri(self) -> str:
+        """The absolute URI, with the scheme of its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def read_text(self) -> str:
         """The content of a small text file; empty if there is no such file."""
-        system, path = self._resolve()
+        system, path = self._resolve_unchecked()
         if not system.exists(path):
             return ""
         stream = system.open(path)
@@ -53,18 +64,32 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Make ``text`` the content of a small file."""
-        system, path = self._resolve()
-        stream = system.create(path, True)
+        """Make ``text`` the content of a small file. It is written aside and renamed, so a stop leaves the old text."""
+        system, path = self._resolve_unchecked()
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not system.rename(draft, path):
+            # HDFS renames onto an existing file only through this other interface.
+            hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
+            options = gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, path, options)
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _resolve_unchecked(self) -> tuple[JavaObject, JavaObject]:
+        """A local disk keeps checksums in a second file, which no rename could change at the same moment."""
+        system, path = self._resolve()
+        while is_instance_of(self.spark.sparkContext._gateway, system, "org.apache.hadoop.fs.FilterFileSystem"):
+            system = system.getRawFileSystem()
+        return system, path
+
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[Location]:

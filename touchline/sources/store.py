@@ -1,4 +1,4 @@
-"""Output tables: plain partitioned Parquet that any reader can open.
+"""Output tables in partitioned Parquet.
 
 Replacing relies on Spark's dynamic partition overwrite, which writes new files aside and swaps
 them in only when the whole job has succeeded. A job that fails, or loses executors, leaves the
@@ -6,7 +6,8 @@ old rows readable. Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from touchline.schemas import INT, TEXT, record
 from touchline.session import new_folder
 from touchline.sources.files import Location
 
-_MOST_DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 8
+
+_BUCKET_BYTES = 512 * 2**20
 _BROADCAST_KEYS = 1_000_000
 
 
@@ -106,44 +109,42 @@ class WholeTable:
 
 
 class KeyedTable:
-    """A table that is changed key by key. A change rewrites only the hash buckets of its keys.
+    """A table that is changed key by key. A change writes only the hash buckets of its keys, and each of them once.
+
+    Bucket ``n`` has two folders under ``_slots``, numbered ``2n`` and ``2n + 1``. The file
+    ``_current.json`` lists the one that holds its rows. A change fills the others and then replaces
+    that list, so a stop at any point leaves either the old table or the new one. Readers go by the
+    list, and their files stay untouched until the change after next.
 
-    The number of buckets is fixed when the table is first written: ``buckets``, or else one per
-    core up to 256. The new content of the buckets is written to ``_pending`` first, and stays there
-    until it is in place. A stop in the middle of the swap therefore loses nothing.
+    The table has at least ``buckets`` buckets, and more as it grows. Their number never falls.
     """
 
-    def __init__(self, location: Location, schema: StructType, key: Sequence[str], buckets: int | None = None):
+    def __init__(self, location: Location, schema: StructType, key: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        if buckets < 1:
+            raise ValueError("a table needs at least one bucket")
         self.schema = schema
         self.key = list(key)
-        self._table = PartitionedTable(location, record(schema, bucket=INT), "bucket")
-        self._pending_rows = location / "_pending" / "rows"
-        self._pending_buckets = location / "_pending" / "buckets.json"
-        self._layout = location / "_buckets"
-        per_core = min(location.spark.sparkContext.defaultParallelism, _MOST_DEFAULT_BUCKETS)
-        self._buckets = int(self._layout.read_text() or buckets or per_core)
+        self._least_buckets = buckets
+        self._slots = PartitionedTable(location / "_slots", record(schema, slot=INT), "slot")
+        self._pointer = location / "_current.json"
 
     def read(self) -> DataFrame:
-        """The stored rows, including a change whose swap was stopped; none if nothing was ever stored."""
-        rows, unfinished = self._table.read(), self._unfinished_buckets()
-        if not unfinished:
-            return rows.drop("bucket")
-        return rows.where(~F.col("bucket").isin(unfinished)).drop("bucket").unionByName(self._read_pending())
+        """The stored rows; none if nothing was ever stored."""
+        return self._read(self._current())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``, read from their buckets only."""
-        self._finish_pending()
-        if not self._layout.exists():
-            return self._read_buckets([])
-        buckets, wanted = self._touched(keys)
-        return join_lookup(self._read_buckets(buckets), wanted, self.key, "left_semi")
+        if not (slots := self._current()):
+            return self._read([])
+        buckets, wanted = self._touched(keys, len(slots))
+        return join_lookup(self._read([slots[bucket] for bucket in buckets]), wanted, self.key, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting anything. A call that is repeated adds them again."""
-        self._finish_pending()
-        if not self._layout.read_text():
-            self._layout.write_text(str(self._buckets))
-        self._table.append(rows.select("*", self._bucket()))
+        if slots := self._resized():
+            self._slots.append(self._placed(rows, slots))
+        else:
+            self._lay_out(rows, self._least_buckets, [])
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``combine`` of the old and the new rows together. It must treat each key on its own."""
@@ -159,44 +160,47 @@ class KeyedTable:
 
     def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Give the buckets of ``keys`` the content that ``change`` makes of their rows and those keys."""
-        self._finish_pending()
-        if not self._layout.read_text():
-            # Until the layout is recorded the table counts as new, so there is nothing to lose.
-            self._store(change(self._read_buckets([]), keys.select(self.key)), range(self._buckets))
-            self._layout.write_text(str(self._buckets))
+        if not (slots := self._resized()):
+            self._lay_out(change(self._read([]), keys.select(self.key)), self._least_buckets, [])
             return
-        buckets, touched = self._touched(keys)
-        if buckets:
-            changed = change(self._read_buckets(buckets), touched)
-            changed.to(self.schema).write.mode("overwrite").parquet(self._pending_rows.path)
-            self._pending_buckets.write_text(json.dumps(buckets))
-            self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        if buckets := self._unfinished_buckets():
-            pending = self._read_pending()
-            self._store(pending, buckets)
-            self._pending_buckets.write_text("")
-            pending.limit(0).write.mode("overwrite").parquet(self._pending_rows.path)
-
-    def _unfinished_buckets(self) -> list[int]:
-        return json.loads(self._pending_buckets.read_text() or "[]")
-
-    def _read_pending(self) -> DataFrame:
-        return self._pending_rows.spark.read.schema(self.schema).parquet(self._pending_rows.path)
-
-    def _store(self, rows: DataFrame, buckets: Iterable[int]) -> None:
-        self._table.replace(rows.select("*", self._bucket()), buckets)
-
-    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        return self._table.read(buckets).drop("bucket")
-
-    def _touched(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
+        buckets, touched = self._touched(keys, len(slots))
+        if outdated := {slots[bucket] for bucket in buckets}:
+            swapped = [slot ^ 1 if slot in outdated else slot for slot in slots]
+            self._commit(change(self._read(outdated), touched), swapped, slots)
+
+    def _resized(self) -> list[int]:
+        """The current slots, once a table that has outgrown its buckets has been dealt into more."""
+        slots = self._current()
+        needed = math.ceil(self._slots.location.size() / _BUCKET_BYTES) if slots else 0
+        if slots and max(needed, self._least_buckets) > len(slots):
+            self._lay_out(self._read(slots), max(2 * needed, self._least_buckets), slots)
+            return self._current()
+        return slots
+
+    def _lay_out(self, rows: DataFrame, buckets: int, before: list[int]) -> None:
+        taken = set(before)
+        self._commit(rows, [2 * bucket + (2 * bucket in taken) for bucket in range(buckets)], before)
+
+    def _commit(self, rows: DataFrame, slots: list[int], before: list[int]) -> None:
+        """Write ``rows`` to those of the ``slots`` that are new, then point to them."""
+        self._slots.replace(self._placed(rows, slots), set(slots) - set(before))
+        self._pointer.write_text(json.dumps(slots))
+
+    def _current(self) -> list[int]:
+        return json.loads(self._pointer.read_text() or "[]")
+
+    def _read(self, slots: Collection[int]) -> DataFrame:
+        return self._slots.read(slots).drop("slot")
+
+    def _placed(self, rows: DataFrame, slots: list[int]) -> DataFrame:
+        return rows.withColumn("slot", F.from_json(F.lit(json.dumps(slots)), "array<int>")[self._bucket(len(slots))])
+
+    def _touched(self, keys: DataFrame, buckets: int) -> tuple[list[int], DataFrame]:
         """The buckets of ``keys``, and each key once. Few keys are broadcast, which spares the table a shuffle."""
-        sizes = dict(keys.groupBy(self._bucket()).count().collect())
+        sizes = dict(keys.groupBy(self._bucket(buckets)).count().collect())
         distinct = keys.select(self.key).distinct()
         return sorted(sizes), F.broadcast(distinct) if sum(sizes.values()) <= _BROADCAST_KEYS else distinct
 
-    def _bucket(self) -> Column:
+    def _bucket(self, buckets: int) -> Column:
         typed_key = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
-        return F.pmod(F.xxhash64(*typed_key), F.lit(self._buckets)).cast("int").alias("bucket")
+        return F.pmod(F.xxhash64(*typed_key), F.lit(buckets)).cast("int")

@@ -15,8 +15,8 @@ from touchline.operators.skew import newest_rows
 from touchline.operators.squads import snapshot_squads
 from touchline.rules import SQUAD_METRICS
 from touchline.schemas import DATE, DOCUMENT, DOUBLE, LONG, RANKED_PLAYER, SQUAD_MEMBER, TEXT, TIME, pick, record
-from touchline.session import cached, materialize
-from touchline.sources.store import KeyedTable, PartitionedTable
+from touchline.session import materialize
+from touchline.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
 from touchline.streaming.runner import BATCHES, backfill
 
 # Two responses belong to the same run if they were requested at most this far apart.
@@ -39,11 +39,11 @@ class SnapshotRefresh(IncrementalJob):
     @cached_property
     def players(self) -> KeyedTable:
         """The player table, with the ``doc_id`` and ``fetched_at`` of each league's snapshot."""
-        return KeyedTable(self.folder / "players", record(RANKED_PLAYER, _ORIGIN), ["league_id"])
+        return self.keyed_table("players", record(RANKED_PLAYER, _ORIGIN), "league_id")
 
     @cached_property
     def squads(self) -> KeyedTable:
-        return KeyedTable(self.folder / "squads", REFRESHED_SQUAD, ["league_id"])
+        return self.keyed_table("squads", REFRESHED_SQUAD, "league_id")
 
     def apply(self, batch: DataFrame) -> None:
         version = F.struct("fetched_at", "doc_id")
@@ -84,9 +84,8 @@ class FeedPairs(IncrementalJob):
     def apply(self, batch: DataFrame) -> None:
         fetched_at = F.col("fetched_at")
         reach = F.explode(F.array(week_start(fetched_at - SAME_RUN), week_start(fetched_at + SAME_RUN)))
-        with cached(batch):
-            self.headers.append_new(batch, ["feed", "doc_id"])
-            weeks = self.pairs.partitions_of(batch.select(reach.alias("fetch_week")))
+        self.headers.append_new(batch, ["feed", "doc_id"])
+        weeks = self.pairs.partitions_of(batch.select(reach.alias("fetch_week")))
         nearby = {week + timedelta(weeks=shift) for week in weeks for shift in (-1, 0, 1)}
         fixture_lists = self.headers.read(weeks).where(F.col("feed") == FIXTURE_FEED.name)
         snapshots = self.headers.read(nearby).where(F.col("feed") == SNAPSHOT_FEED.name)
@@ -128,9 +127,11 @@ def nearest_snapshots(fixture_lists: DataFrame, snapshots: DataFrame) -> DataFra
     )
 
 
-def snapshot_refresh(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
+def snapshot_refresh(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Stream the snapshots, and replace a league's players and then its squads with each newer, valid one."""
-    return backfill(SnapshotRefresh(spark, source, target), batches)
+    return backfill(SnapshotRefresh(spark, source, target, buckets), batches)
 
 
 def stream_feed_pairs(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:

@@ -15,13 +15,14 @@ from touchline.operators.fixtures import (
     with_club_names,
 )
 from touchline.operators.players import typed_players, with_club
-from touchline.operators.skew import with_key_in
+from touchline.operators.skew import broadcast_if_few, with_key_in
 from touchline.schemas import PLAYER_FIXTURE, STANDING, TIME, UNNAMED_FIXTURE, record
 from touchline.session import materialize
-from touchline.sources.store import KeyedTable
+from touchline.sources.store import DEFAULT_BUCKETS, KeyedTable
 from touchline.streaming.runner import BATCHES, backfill
 
 MATCH_STATE = record(UNNAMED_FIXTURE, fetched_at=TIME)
+_BROADCAST_LEAGUES = 1_000_000
 
 
 class MatchFollower(IncrementalJob):
@@ -31,7 +32,12 @@ class MatchFollower(IncrementalJob):
 
     @cached_property
     def matches(self) -> KeyedTable:
-        return KeyedTable(self.folder / "matches", MATCH_STATE, ["match_id"])
+        return self.keyed_table("matches", MATCH_STATE, "match_id")
+
+    @cached_property
+    def league_matches(self) -> KeyedTable:
+        """The same rows as ``matches``, laid out so that a batch reads only its own leagues."""
+        return self.keyed_table("league_matches", MATCH_STATE, "league_id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return typed_fixtures(rows).select(MATCH_STATE.names)
@@ -39,10 +45,11 @@ class MatchFollower(IncrementalJob):
     def apply(self, batch: DataFrame) -> None:
         versions = batch.unionByName(self.matches.lookup(batch))
         clubs = materialize(match_sides(versions).select("league_id", "team").distinct())
-        same_leagues = with_key_in(self.matches.read(), clubs, ["league_id"])
+        current = materialize(newest_states(self.league_matches.lookup(clubs).unionByName(batch)))
+        self.update(clubs, current)
+        self.league_matches.replace(clubs, current)
         # The states are stored last. Until then a repeated batch still finds the old ones, and
         # with them the clubs and leagues that a match has left.
-        self.update(clubs, newest_states(same_leagues.unionByName(batch)))
         self.matches.merge(batch, newest_states)
 
     @abstractmethod
@@ -61,11 +68,14 @@ class NextFixtures(MatchFollower):
 
     @cached_property
     def player_fixtures(self) -> KeyedTable:
-        return KeyedTable(self.folder / "player_fixtures", PLAYER_FIXTURE, ["id"])
+        return self.keyed_table("player_fixtures", PLAYER_FIXTURE, "id")
 
     def update(self, clubs: DataFrame, current: DataFrame) -> None:
         teams, club = self.tables.teams, ["league_id", "team_name"]
-        players = with_club(typed_players(self.tables.players), teams).select("id", "name", *club)
+        # Where the players are partitioned by league, this join lets Spark skip the other leagues' files.
+        leagues = broadcast_if_few(clubs.select("league_id").distinct(), _BROADCAST_LEAGUES)
+        players = self.tables.players.join(leagues, "league_id", "left_semi")
+        players = with_club(typed_players(players), teams).select("id", "name", *club)
         affected = materialize(with_key_in(players, with_club(clubs, teams), club))
         self.player_fixtures.replace(affected, next_fixtures(affected, with_club_names(current, teams)))
 
@@ -80,7 +90,7 @@ class Standings(MatchFollower):
 
     @cached_property
     def standings(self) -> KeyedTable:
-        return KeyedTable(self.folder / "standings", STANDING, ["league_id"])
+        return self.keyed_table("standings", STANDING, "league_id")
 
     def update(self, clubs: DataFrame, current: DataFrame) -> None:
         self.standings.replace(clubs, standings(current))
@@ -90,12 +100,14 @@ class Standings(MatchFollower):
 
 
 def stream_next_fixtures(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Stream results, postponements and new dates, and keep every player's next five matches current."""
-    return backfill(NextFixtures(spark, source, target), batches)
+    return backfill(NextFixtures(spark, source, target, buckets), batches)
 
 
-def stream_standings(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_standings(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Stream results and keep every league's table live, taking back results that are corrected later."""
-    return backfill(Standings(spark, source, target), batches)
+    return backfill(Standings(spark, source, target, buckets), batches)

@@ -13,7 +13,7 @@ from touchline.operators.history import ALERT, change_alerts
 from touchline.operators.players import is_available, with_position
 from touchline.rules import REFRESH_HOURS
 from touchline.schemas import BOOLEAN, DATE, DOUBLE, LONG, PLAYER_PULL, TEXT, TIME, pick, record
-from touchline.sources.store import KeyedTable, PartitionedTable
+from touchline.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
 from touchline.streaming.runner import BATCHES, backfill
 
 _PULL_KEY = ("id", "fetched_at")
@@ -74,11 +74,11 @@ class PlayerAlerts(IncrementalJob):
 
     @cached_property
     def pulls(self) -> KeyedTable:
-        return KeyedTable(self.folder / "pulls", WATCHED_PULL, ["id"])
+        return self.keyed_table("pulls", WATCHED_PULL, "id")
 
     @cached_property
     def alerts(self) -> KeyedTable:
-        return KeyedTable(self.folder / "alerts", ALERT, ["id"])
+        return self.keyed_table("alerts", ALERT, "id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("available", is_available()).select(WATCHED_PULL.names)
@@ -152,10 +152,10 @@ def stream_player_archive(
 
 
 def stream_player_alerts(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Stream the pulls and keep a table of price rises and falls, players flagged and cleared, and changes of club."""
-    return backfill(PlayerAlerts(spark, source, target), batches)
+    return backfill(PlayerAlerts(spark, source, target, buckets), batches)
 
 
 def stream_market_windows(
