@@ -5,18 +5,24 @@ A body is parsed once, before any grouping, so only the fields that a job needs
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from touchline.functions.logic import any_of
 from touchline.functions.text import is_bad_decimal, is_bad_kickoff
-from touchline.operators.skew import newest_rows
+from touchline.operators.skew import join_lookup, key_list, newest_rows
 from touchline.schemas import FIXTURE_BODY, NUMERIC_TEXTS, SNAPSHOT_BODY, TEXT, record
+from touchline.session import materialize
 
 VALID = "valid"
+VERSION = ("league_id", "fetched_at", "doc_id")
 
+# How many more of a league's documents each step of the search for a valid one tries. The last tries all.
+_SEARCH_DEPTHS = (1, 8, None)
+_BROADCAST_HEADERS = 200_000
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -68,6 +74,56 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     ``wrong_shape`` (an array is missing or empty), ``bad_value`` (a field cannot be read, or an id
     is missing or repeated) and ``valid``.
     """
+    return _checked(documents, feed, _idle_cores(documents))
+
+
+def valid_documents(documents: DataFrame, feed: Feed) -> DataFrame:
+    """The valid documents, copies included, with their parsed ``content`` in place of the body."""
+    return check_documents(documents, feed).where(F.col("status") == VALID).drop("body", "status")
+
+
+def current_documents(documents: DataFrame, feed: Feed, after: DataFrame | None = None) -> DataFrame:
+    """Each league's valid document with the greatest ``fetched_at``, then ``doc_id``, whenever it landed.
+
+    Headers are ranked without their bodies, and each league's newest body is parsed. Only a league
+    that is still without a valid one has the next few parsed, and after those all the rest. With
+    ``after``, one :data:`VERSION` per league, documents that are no newer than that are passed over.
+    """
+    tasks, headers = _idle_cores(documents), documents.select(*VERSION)
+    waiting, found = headers if after is None else newer_than(headers, after), []
+
+    def newest_valid(candidates: DataFrame) -> DataFrame:
+        return newest_documents(_checked(candidates, feed, tasks).where(F.col("status") == VALID).drop("body", "status"))
+
+    age = F.dense_rank().over(Window.partitionBy("league_id").orderBy(F.desc("fetched_at"), F.desc("doc_id")))
+    for depth in _SEARCH_DEPTHS:
+        due = waiting.withColumn("_age", age).where(F.col("_age") <= depth).drop("_age") if depth else waiting
+        if (due := key_list(due.distinct(), _BROADCAST_HEADERS)) is None:
+            break
+        found.append(materialize(newest_valid(join_lookup(documents, due, VERSION, "left_semi"))))
+        untried = join_lookup(waiting, due, VERSION, "left_anti")
+        waiting = join_lookup(untried, found[-1].select("league_id"), ["league_id"], "left_anti")
+    return reduce(DataFrame.unionByName, found) if found else newest_valid(documents.limit(0))
+
+
+def newest_documents(documents: DataFrame) -> DataFrame:
+    """Each league's one row with the greatest ``fetched_at``, then ``doc_id``."""
+    return newest_rows(documents, ["league_id"], "fetched_at", "doc_id")
+
+
+def newer_than(documents: DataFrame, versions: DataFrame) -> DataFrame:
+    """The documents that are newer than their league's one row of ``versions``, if it has any."""
+    version = F.struct("fetched_at", "doc_id")
+    compared = join_lookup(documents, versions.select("league_id", version.alias("_known")), ["league_id"], "left")
+    return compared.where(F.col("_known").isNull() | (version > F.col("_known"))).drop("_known")
+
+
+def by_id(entries: Column) -> Column:
+    """An array of a parsed body as a map from ``id`` to entry."""
+    return F.map_from_arrays(entries["id"], entries)
+
+
+def _checked(documents: DataFrame, feed: Feed, tasks: int | None) -> DataFrame:
     body, values = F.col("body"), F.col("_values")
     # Spark stops reading after the first JSON value and would overlook whatever follows it. So the
     # body is parsed as the first of two array entries, and the second must turn out to be the marker.
@@ -85,31 +141,14 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
         .otherwise(VALID)
     )
     # Behind a generator, the parse is not repeated in each filter that is pushed towards the scan.
-    unpacked = _on_all_cores(documents).select("*", F.inline(F.array(parsed)))
+    unpacked = (documents.repartition(tasks) if tasks else documents).select("*", F.inline(F.array(parsed)))
     return unpacked.select(*documents.columns, status.alias("status"), content.alias("content"))
 
 
-def valid_documents(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The valid documents, copies included, with their parsed ``content`` in place of the body."""
-    return check_documents(documents, feed).where(F.col("status") == VALID).drop("body", "status")
-
-
-def current_documents(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Each league's valid document with the greatest ``fetched_at``, then ``doc_id``, whenever it landed."""
-    return newest_rows(valid_documents(documents, feed), ["league_id"], "fetched_at", "doc_id")
-
-
-def by_id(entries: Column) -> Column:
-    """An array of a parsed body as a map from ``id`` to entry."""
-    return F.map_from_arrays(entries["id"], entries)
-
-
-def _on_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread an input so small that most cores would sit idle: JSON compresses well, and parsing it is slow."""
+def _idle_cores(documents: DataFrame) -> int | None:
+    """The number of cores if an input is so small that most would sit idle: JSON compresses well, and parses slowly."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or 2 * documents.rdd.getNumPartitions() > cores:
-        return documents
-    return documents.repartition(cores)
+    return None if documents.isStreaming or 2 * documents.rdd.getNumPartitions() > cores else cores
 
 
 def _has_bad_id(entries: Column) -> Column:

@@ -31,11 +31,7 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1)
     limit = max(1, max_group_rows(rows.sparkSession) // row_weight)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
-    oversized = sizes.where(F.col("_sampled") > limit * fraction).select(*keys)
-    listed = oversized.orderBy(*keys).limit(_MOST_BROADCAST_GROUPS + 1).toArrow()
-    if listed.num_rows > _MOST_BROADCAST_GROUPS:
-        return materialize(oversized)
-    return F.broadcast(rows.sparkSession.createDataFrame(listed, oversized.schema)) if listed.num_rows else None
+    return key_list(sizes.where(F.col("_sampled") > limit * fraction).select(*keys), _MOST_BROADCAST_GROUPS)
 
 
 def split_by_group_size(
@@ -85,6 +81,14 @@ def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def key_list(keys: DataFrame, most: int) -> DataFrame | None:
+    """All of some narrow rows, computed once, or None if there are none. Up to ``most`` are marked for broadcast."""
+    listed = keys.limit(most + 1).toArrow()
+    if listed.num_rows > most:
+        return materialize(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(listed, keys.schema)) if listed.num_rows else None
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that may be hot in ``rows``. Null keys match each other.
 

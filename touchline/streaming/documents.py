@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import week_start
 from touchline.jobs.incremental import IncrementalJob
-from touchline.operators.documents import FIXTURE_FEED, SNAPSHOT_FEED, Feed, current_documents, valid_documents
+from touchline.operators.documents import (
+    FIXTURE_FEED,
+    SNAPSHOT_FEED,
+    VERSION,
+    Feed,
+    current_documents,
+    newest_documents,
+    valid_documents,
+)
 from touchline.operators.ordered import last_known, next_known, ordered_groups
 from touchline.operators.players import is_available, ranked_snapshot_players, snapshot_players
 from touchline.operators.skew import newest_rows
 from touchline.operators.squads import snapshot_squads
 from touchline.rules import SQUAD_METRICS
 from touchline.schemas import DATE, DOCUMENT, DOUBLE, LONG, RANKED_PLAYER, SQUAD_MEMBER, TEXT, TIME, pick, record
-from touchline.session import materialize
 from touchline.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
 from touchline.streaming.runner import BATCHES, backfill
 
@@ -45,17 +52,20 @@ class SnapshotRefresh(IncrementalJob):
     def squads(self) -> KeyedTable:
         return self.keyed_table("squads", REFRESHED_SQUAD, "league_id")
 
+    @cached_property
+    def versions(self) -> KeyedTable:
+        """The snapshot that each league's tables were last completely built from."""
+        return self.keyed_table("versions", pick(DOCUMENT, *VERSION), "league_id")
+
     def apply(self, batch: DataFrame) -> None:
-        version = F.struct("fetched_at", "doc_id")
-        stored = self.players.read().select("league_id", version.alias("stored")).distinct()
-        offered = current_documents(batch, SNAPSHOT_FEED).join(stored, "league_id", "left")
-        # The stored snapshot itself passes too, so a batch that stopped between the two tables is completed.
-        snapshots = materialize(offered.where(F.col("stored").isNull() | (version >= F.col("stored"))))
+        snapshots = current_documents(batch, SNAPSHOT_FEED, after=self.versions.lookup(batch))
         if snapshots.isEmpty():
             return
         self.players.replace(snapshots, ranked_snapshot_players(snapshots))
         available = snapshot_players(snapshots).where(is_available())
         self.squads.replace(snapshots, snapshot_squads(available, SQUAD_METRICS, keep=_ORIGIN.names))
+        # The versions are stored last, so a batch that stopped before this point is taken again.
+        self.versions.merge(snapshots, newest_documents)
 
     def read(self) -> DataFrame:
         return self.squads.read()
