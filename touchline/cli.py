@@ -145,6 +145,7 @@ _OPTIONS = {
     "metrics": {"nargs": "+", "help": "the numeric player columns to pick squads by"},
     "tasks": {"nargs": "+", "help": "the tasks to run"},
     "retry_seconds": {"type": float, "help": "how long to wait before retrying a failed task"},
+    "run_id": {"help": "the run's name, under which it can be resumed; by default the present three-hour slot"},
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "the fetch dates to replace"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day that is not learned from"},
     "batches": {"type": int, "help": "the number of batches to load the history in"},

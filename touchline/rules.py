@@ -21,6 +21,7 @@ REGULAR_MINUTES = 450
 
 # The metrics for which squads are stored or compared, and those on which players are ranked.
 SEASON_METRICS = ("points_per_game", "bonus", "total_points", "ict_index", "points_per_million")
+FEATURED_METRIC = "total_points"
 SQUAD_METRICS = (*SEASON_METRICS, "form")
 COMPARED_METRICS = (*SQUAD_METRICS, "goals_scored", "clean_sheets")
 PERCENTILE_METRICS = (
