@@ -154,6 +154,26 @@ def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, awkward, tmp_p
     assert len(list(target.glob("standings/_checkpoints/*/commits/[0-9]"))) == 2
 
 
+def test_a_second_backfill_copies_and_logs_nothing_until_the_source_changes(spark, tmp_path):
+    pulls = [pulled(player(1, now_cost=50 + hour), hour) for hour in range(10)]
+    job = PlayerAlerts(spark, write_source(tmp_path / "in", player_pulls=pulls[:9]), str(tmp_path / "out"))
+    runner.backfill(job)
+    files = set(tmp_path.rglob("*.parquet"))
+    assert runner.backfill(job).count() == 8
+    assert set(tmp_path.rglob("*.parquet")) == files and job.pulls.read().count() == 9
+    write_source(tmp_path / "in", player_pulls=pulls)
+    assert runner.backfill(job).count() == 9
+
+
+def test_a_batch_is_read_from_its_files_once(spark, tmp_path):
+    stream = Stream(spark, tmp_path, PlayerAlerts)
+    for hour in (0, 3):
+        stream.land(player_pulls=[pulled(player(id), hour) for id in range(100)])
+    query = runner.start(stream.new_job(), str(stream.inbox), every=None, max_files=1)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [100, 100]
+
+
 def test_a_single_file_is_backfilled_in_several_batches(spark, tmp_path):
     source = write_source(tmp_path / "in", player_pulls=[pulled(player(id), 0) for id in range(30)])
     assert tuples(stream_player_archive(spark, source, str(tmp_path / "out"), batches=3), "archived_rows") == [(30,)]

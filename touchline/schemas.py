@@ -128,6 +128,8 @@ SOURCE_TABLES = {
     "player_pulls": PLAYER_PULL,
     "fixture_pulls": record(_FETCH, MATCH),
     "squad_requests": record(request_id=LONG, league_id=LONG, metric=TEXT, pool=TEXT, budget=LONG),
+    "entrants": record(entrant_id=LONG, league_id=LONG, bank=LONG, free_transfers=LONG),
+    "entrant_picks": record(entrant_id=LONG, player_id=LONG, purchase_cost=LONG),
 }
 
 # The tables that the jobs build.

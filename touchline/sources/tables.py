@@ -3,12 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.schemas import DOCUMENT, SOURCE_TABLES
 from touchline.sources.files import Location
-
-_DOCUMENT_FILE = r"/(-?[0-9]+)/([0-9]{8}T[0-9]{6})Z_(-?[0-9]+)\.json$"
+from touchline.sources.responses import read_responses
 
 
 @dataclass(frozen=True)
@@ -16,7 +14,7 @@ class FeedTables:
     """A folder that holds each table as ``<name>.parquet``.
 
     Either table of documents may instead be a folder ``<name>.json`` of raw responses, laid out
-    as :func:`read_document_files` describes.
+    as :mod:`touchline.sources.responses` describes.
     """
 
     spark: SparkSession
@@ -32,7 +30,7 @@ class FeedTables:
         """The table of this name."""
         path = self.location(name).path
         if path.endswith(".json"):
-            return read_document_files(self.spark, path)
+            return read_responses(self.spark, path)
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(path)
 
     @property
@@ -80,27 +78,12 @@ class FeedTables:
         """The arguments of calls for a squad. Rows may repeat."""
         return self.read("squad_requests")
 
+    @property
+    def entrants(self) -> DataFrame:
+        """The people who play the game."""
+        return self.read("entrants")
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw responses, one per file, as a table of documents.
-
-    A file is named ``<league_id>/<fetch time>_<doc_id>.json``, as in
-    ``7/20250104T150000Z_381.json``; a JSON file with any other name stops the job. It landed when
-    it was last modified. Spark does not list files of zero bytes, so those are not reported.
-    """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    path = F.col("_metadata.file_path")
-    misnamed = F.raise_error(F.concat(F.lit("not named <league_id>/<fetch time>_<doc_id>.json: "), path))
-
-    league, fetch_time, document = (
-        F.when(path.rlike(_DOCUMENT_FILE), F.regexp_extract(path, _DOCUMENT_FILE, group)).otherwise(misnamed)
-        for group in (1, 2, 3)
-    )
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return files.select(
-        document.cast("long").alias("doc_id"),
-        league.cast("long").alias("league_id"),
-        F.to_timestamp_ntz(fetch_time, F.lit("yyyyMMdd'T'HHmmss")).alias("fetched_at"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    @property
+    def entrant_picks(self) -> DataFrame:
+        """The players in each entrant's own squad. Rows may repeat."""
+        return self.read("entrant_picks")

@@ -1,7 +1,9 @@
 """What the streams have stored once they are drained, in DuckDB's SQL."""
 
-from touchline.jobs.jobs_sql import CURRENT_SQUADS
+from touchline.jobs.jobs_sql import CURRENT_SQUADS, PLAYER_FIXTURES, PLAYER_TABLE, VALIDATE_DOCUMENTS
 from touchline.operators.tables_sql import (
+    CURRENT_FIXTURE_LISTS,
+    CURRENT_SNAPSHOTS,
     MATCH_STATES,
     PLAYERS,
     PULLS,
@@ -60,3 +62,20 @@ FROM ({PULLS}), range(7) t(back) WHERE position IS NOT NULL GROUP BY ALL
 STREAM_NEXT_FIXTURES = next_five(PLAYERS, _CURRENT_MATCHES)
 
 STREAM_STANDINGS = league_tables(_CURRENT_MATCHES)
+
+INBOX_REFRESH = f"""
+SELECT league_id, id, name, team_name, s.doc_id AS snapshot_doc_id, f.doc_id AS fixture_doc_id,
+    coalesce(opponents, []) AS opponents, coalesce(metrics, []) AS squad_metrics, coalesce(files, 0) AS rejected_files
+FROM ({PLAYER_TABLE})
+JOIN ({CURRENT_SNAPSHOTS}) s USING (league_id)
+LEFT JOIN ({CURRENT_FIXTURE_LISTS}) f USING (league_id)
+LEFT JOIN (
+    SELECT league_id, id, list(opponent ORDER BY fixture_rank) AS opponents FROM ({PLAYER_FIXTURES}) GROUP BY ALL
+) USING (league_id, id)
+LEFT JOIN (
+    SELECT league_id, id, list(metric ORDER BY metric) AS metrics FROM ({CURRENT_SQUADS}) GROUP BY ALL
+) USING (league_id, id)
+LEFT JOIN (
+    SELECT league_id, count(*) AS files FROM ({VALIDATE_DOCUMENTS}) WHERE status <> 'valid' GROUP BY ALL
+) USING (league_id)
+"""
