@@ -47,10 +47,23 @@ SQUAD_TABLES = f"SELECT {', '.join(METRIC_SQUAD.names)} FROM ({CURRENT_SQUADS})"
 
 TWO_TASK_REFRESH = f"SELECT {', '.join(METRIC_SQUAD.names)} FROM ({metric_squads(_PLAYERS, SEASON_METRICS)})"
 
-DISPLAY_SQUADS = f"""
-SELECT league_id, metric, (row_number() OVER (PARTITION BY league_id, metric ORDER BY line, id) - 1)::INT AS row_index,
-    {", ".join(SQUAD_MEMBER.names)}, value, team_short_name, image_path
-FROM ({metric_squads(_AVAILABLE, SEASON_METRICS)}) JOIN ({QUOTAS}) USING (position)
+
+def _numbered(squads: str) -> str:
+    return f"""
+    SELECT league_id, metric,
+        (row_number() OVER (PARTITION BY league_id, metric ORDER BY line, id) - 1)::INT AS row_index,
+        {", ".join(SQUAD_MEMBER.names)}, value, team_short_name, image_path
+    FROM ({squads}) JOIN ({QUOTAS}) USING (position)
+    """
+
+
+DISPLAY_SQUADS = _numbered(metric_squads(_AVAILABLE, SEASON_METRICS))
+
+SCHEDULED_PUBLISH = f"""
+WITH display AS MATERIALIZED ({DISPLAY_SQUADS})
+SELECT 'scheduled' AS output, * FROM ({_numbered(metric_squads(_PLAYERS, SEASON_METRICS))})
+UNION ALL SELECT 'display', * FROM display
+UNION ALL SELECT 'featured', * FROM display WHERE metric = 'total_points'
 """
 
 PUBLISH_WAREHOUSE = f"""

@@ -1,24 +1,56 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
+import hashlib
+import math
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
-from touchline.session import is_single_machine, materialize
+from touchline.session import is_single_machine
 
 SETTINGS_PREFIX = "spark.touchline.jdbc."
+
 _LOAD_ATTEMPTS = 3
+_TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?([A-Za-z]\w*)", re.ASCII)
+_BEYOND = "__beyond"
+
+
+@dataclass(frozen=True)
+class TableNames:
+    """Where a job's tables go: into ``schema``, under their usual names unless ``names`` maps those to others.
+
+    A name of the caller's may have a schema of its own, as in ``reports.players``.
+    """
+
+    schema: str | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def resolve(self, usual_names: Sequence[str]) -> dict[str, str]:
+        """The full name for each of a job's tables."""
+        if unknown := set(self.names) - set(usual_names):
+            raise ValueError(f"the tables are {list(usual_names)}, not {sorted(unknown)}")
+        own = (self.names.get(name, name) for name in usual_names)
+        full = [f"{self.schema}.{name}" if self.schema and "." not in name else name for name in own]
+        if len({name.lower() for name in full}) < len(full) or not all(map(_TABLE_NAME.fullmatch, full)):
+            raise ValueError(f"tables need plain and different names, not {full}")
+        return dict(zip(usual_names, full))
 
 
 @dataclass(frozen=True)
 class Database:
     """A database, reached with Spark's JDBC ``options``: ``url``, ``user``, ``password`` and so on.
 
-    At most ``connections`` tasks talk to it at a time.
+    At most ``connections`` tasks talk to it at a time. Derby has only finite numbers, so there a
+    column with others gets a companion, ``<name>__beyond``, which holds 1 or -1 for an infinity
+    and 0 for not a number. :meth:`read_table` puts the two together again.
     """
 
     spark: SparkSession
@@ -26,35 +58,53 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session's ``spark.touchline.jdbc.*`` settings describe.
+    @contextmanager
+    def of_session(cls, spark: SparkSession) -> Iterator["Database"]:
+        """The database that the session's ``spark.touchline.jdbc.*`` settings describe, for the length of a block.
 
-        Without such settings it is a new in-memory Derby database. Only this process can see
-        that one, so it serves for trials on a single machine and not on a cluster.
+        Without such settings it is a new in-memory Derby database, which is dropped afterwards. Only
+        this process can see that one, so it serves for trials on a single machine and not on a cluster.
         """
         settings = spark.conf.getAll.items()
         options = {
             name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)
         }
         connections = int(options.pop("numPartitions", cls.connections))
-        if not options and not is_single_machine(spark):
+        if options:
+            yield cls(spark, options, connections)
+            return
+        if not is_single_machine(spark):
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(spark, options or {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, connections)
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+        try:
+            yield cls(spark, {"url": f"{url};create=true"}, connections)
+        finally:
+            # Derby reports even a successful drop as an exception.
+            with suppress(Py4JJavaError):
+                cls(spark, {"url": f"{url};drop=true"})._connect()
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Drop, recreate and load a table. The rows are computed first, so a failure there leaves the old table.
+        """Load a new table beside the old one, and swap them in one transaction. A failure leaves the old one.
 
         A task whose executor is lost just after its commit runs again and doubles its rows. So the
-        loaded rows are counted, and the table is loaded afresh if the count is off.
+        loaded rows are counted, and loaded afresh if the count is off. ``rows`` are read at least twice.
         """
-        complete = materialize(self._storable(rows))
-        expected = complete.count()
-        writer = complete.write.format("jdbc").options(**self.options).mode("overwrite")
-        for _ in range(_LOAD_ATTEMPTS):
-            writer.options(dbtable=name, numPartitions=self.connections).save()
-            if self._first_row(f"SELECT COUNT(*) AS loaded FROM {name}")[0] == expected:
-                return
-        raise RuntimeError(f"{name} does not hold its {expected} rows after {_LOAD_ATTEMPTS} loads")
+        if not (parts := _TABLE_NAME.fullmatch(name)):
+            raise ValueError(f"not a plain table name: {name}")
+        staging, (storable, expected) = f"{parts[1] or ''}load_{uuid.uuid4().hex}", self._storable(rows)
+        writer = storable.write.format("jdbc").options(**self.options).mode("overwrite")
+        try:
+            for _ in range(_LOAD_ATTEMPTS):
+                writer.options(dbtable=staging, numPartitions=self.connections).save()
+                if self._count(staging) == expected:
+                    rename = f"RENAME TABLE {staging}" if self._is_derby else f"ALTER TABLE {staging} RENAME"
+                    self._transact(*self._dropping(name), f"{rename} TO {parts[2]}")
+                    return
+            raise RuntimeError(f"{name} did not get its {expected} rows in {_LOAD_ATTEMPTS} loads")
+        except Exception:
+            with suppress(Py4JJavaError):
+                self._transact(*self._dropping(staging))
+            raise
 
     def read_table(self, name: str, split_by: str | None = None) -> DataFrame:
         """All rows of a table, read in ranges of the whole-number column ``split_by`` if one is named."""
@@ -66,12 +116,20 @@ class Database:
                 reader.options(
                     partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
                 )
-        return reader.load()
+        rows = reader.load()
+        companions = {name.removesuffix(_BEYOND): name for name in rows.columns if name.endswith(_BEYOND)}
+        whole = {name: F.coalesce(F.col(beyond) * math.inf, name) for name, beyond in companions.items()}
+        return rows.withColumns(whole).drop(*companions.values())
 
     def query(self, sql: str, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
         """The result of a query that the database runs, with its columns renamed to ``columns``."""
         return self.read_table(f"({sql}) answer", split_by).toDF(*columns)
 
+    @property
+    def identity(self) -> str:
+        """A digest that tells this database from others without giving away a password in its address."""
+        return hashlib.sha256(self.options["url"].encode()).hexdigest()[:16]
+
     @property
     def _is_derby(self) -> bool:
         return self.options["url"].startswith("jdbc:derby:")
@@ -84,7 +142,42 @@ class Database:
         defaults = {"preferTimestampNTZ": True, "fetchsize": 10_000, "pushDownPredicate": not self._is_derby}
         return self.spark.read.format("jdbc").options(**defaults).options(**self.options)
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
-        """Derby has no infinities; there, an infinite rate is stored as null."""
+    def _storable(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows as this database can hold them, and their number."""
         doubles = [name for name, kind in rows.dtypes if kind == "double" and self._is_derby]
-        return rows.withColumns({name: finite(F.col(name)) for name in doubles})
+        signs = {name: F.when(finite(F.col(name)).isNull(), F.signum(F.nanvl(name, F.lit(0.0)))) for name in doubles}
+        total, *beyond = rows.agg(F.count("*"), *map(F.count, signs.values())).first()
+        for name in (name for name, count in zip(doubles, beyond) if count):
+            rows = rows.withColumns({name: finite(F.col(name)), f"{name}{_BEYOND}": signs[name].cast("int")})
+        return rows, total
+
+    def _connect(self) -> JavaObject:
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
+
+    def _count(self, rows: str) -> int:
+        with closing(self._connect()) as connection:
+            answer = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {rows}")
+            answer.next()
+            return answer.getLong(1)
+
+    def _dropping(self, table: str) -> list[str]:
+        """The statement that drops a table; none if there is no such table."""
+        try:
+            self._count(f"{table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return []
+        return [f"DROP TABLE {table}"]
+
+    def _transact(self, *statements: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
