@@ -69,6 +69,7 @@ def write_awkward_source(folder: Path, seed: int = 7) -> str:
         snapshot_docs=_with_copies(chance, _documents(chance, _snapshot)),
         fixture_docs=_with_copies(chance, _documents(chance, _fixture_list)),
         squad_requests=_with_copies(chance, [_request(chance, number) for number in range(70)]),
+        **_entrants(chance, players),
     )
 
 
@@ -204,6 +205,20 @@ def _request(chance: random.Random, request_id: int) -> dict:
     }
 
 
+def _entrants(chance: random.Random, players: list[dict]) -> dict[str, list[dict]]:
+    entrants, picks = [], [{"entrant_id": -1, "player_id": players[0]["id"]}]
+    for entrant_id in range(60):
+        league = _sometimes(chance, chance.choice([HOT, HOT, *_LEAGUE_SIZES]), 404)
+        ids = []
+        for position, quota in enumerate([2, 5, 5, 3], start=1):
+            line = [row["id"] for row in players if (row["league_id"], row["element_type"]) == (league, position)]
+            ids += chance.sample(line[: quota + 1], min(quota, len(line)))
+        ids = _sometimes(chance, _sometimes(chance, ids, [], ids[1:]), [*ids, 7777], [*ids, chance.choice(players)["id"]])
+        entrants.append({"entrant_id": entrant_id, "league_id": league})
+        picks += [{"entrant_id": entrant_id, "player_id": id} for id in ids]
+    return {"entrants": entrants, "entrant_picks": _with_copies(chance, picks)}
+
+
 def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
     """Repeat some rows, and one so often that it makes up about a third of the table."""
     rows = rows + chance.choices(rows, k=len(rows) // 10) + [chance.choice(rows)] * (len(rows) // 2)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import archives, publish, refresh, sketches, upserts, warehouse
 from touchline.models import next_pull, outcomes, prices, strength, styles, transfers
-from touchline.plans import budgets, feeds, fixtures, history, players, squads
+from touchline.plans import budgets, entrants, feeds, fixtures, history, players, squads
 from touchline.session import build_session
 from touchline.sources.files import Location
 from touchline.sources.store import DEFAULT_BUCKETS, WholeTable
 from touchline.streaming import documents as document_streams
+from touchline.streaming import inbox as inbox_stream
 from touchline.streaming import matches as match_streams
 from touchline.streaming import players as player_streams
 from touchline.streaming import runner
@@ -62,6 +63,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     refresh.refresh_all,
     publish.database_publish,
     publish.publish_warehouse,
+    publish.scheduled_publish,
     archives.validate_documents,
     archives.ingest_players,
     archives.ingest_fixtures,
@@ -70,6 +72,8 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     upserts.price_history,
     sketches.approx_flagged_players,
     follow,
+    inbox_stream.follow_feeds,
+    inbox_stream.inbox_refresh,
     document_streams.snapshot_refresh,
     document_streams.stream_feed_pairs,
     player_streams.stream_player_archive,
@@ -113,6 +117,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     squads.consensus_picks,
     squads.attach_identity,
     squads.squad_fixtures,
+    entrants.entrant_review,
     budgets.value_frontier,
     budgets.score_splits,
     budgets.best_split,
@@ -138,6 +143,12 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     transfers.forecast_transfer_plan,
 )
 
+
+def _renaming(text: str) -> tuple[str, str]:
+    usual, own = text.split("=")
+    return usual, own
+
+
 # A command offers those of these options that its function has a parameter for.
 _OPTIONS = {
     "source": {"help": "the folder that holds the feed tables"},
@@ -146,6 +157,8 @@ _OPTIONS = {
     "tasks": {"nargs": "+", "help": "the tasks to run"},
     "retry_seconds": {"type": float, "help": "how long to wait before retrying a failed task"},
     "run_id": {"help": "the run's name, under which it can be resumed; by default the present three-hour slot"},
+    "schema": {"help": "the database schema to publish to"},
+    "names": {"nargs": "+", "type": _renaming, "metavar": "USUAL=OWN", "help": "other names for the database tables"},
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "the fetch dates to replace"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day that is not learned from"},
     "batches": {"type": int, "help": "the number of batches to load the history in"},
@@ -156,10 +169,12 @@ _OPTIONS = {
     "weeks": {"type": int, "help": "the number of gameweeks to plan"},
     "text": {"help": "SQL that reads {players} and {fixtures}"},
     "stream": {"choices": list(STREAMS), "help": "the stream to run"},
-    "inbox": {"help": "the folder in which Parquet files land, with one subfolder per table"},
+    "inbox": {"help": "the folder in which files land: Parquet under <table>, raw responses under <table>.json"},
+    "snapshots": {"help": "the folder in which the snapshot feed's raw responses land"},
+    "fixtures": {"help": "the folder in which the fixture feed's raw responses land"},
     "every": {"help": "the time between two batches, such as '3 hours'"},
     "once": {"action": "store_true", "help": "stop once the inbox is drained"},
-    "max_files": {"type": int, "help": "the most files per batch and table"},
+    "max_files": {"type": int, "help": "the most files per batch and folder"},
 }
 
 
