@@ -5,6 +5,8 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import sql_frame, tuples, values
@@ -135,6 +137,34 @@ def test_price_rise_chances_beat_form_times_days(spark, sample):
     assert ((found.probability - found.rose) ** 2).mean() < ((baseline - (later.change > 0)) ** 2).mean()
 
 
+@pytest.mark.parametrize("place", range(4))
+def test_a_single_league_is_forecast_about_as_well_as_by_form_times_days(spark, sample, tmp_path, place):
+    pulls = pq.read_table(f"{sample}/player_pulls.parquet")
+    league = pulls["league_id"].to_pandas().value_counts().index[3 * place]
+    source = write_source(tmp_path, player_pulls=pulls.filter(pc.field("league_id") == league).to_pylist())
+    training, later = examples(source, "total_points")
+    found = points_forecast(spark, source).toPandas()
+    baseline = np.polyval(np.polyfit(training.expected, training.change, 1), later.expected)
+    assert ((found.predicted - found.gain) ** 2).mean() <= 1.01**2 * ((baseline - later.change) ** 2).mean()
+    training, later = examples(source, "now_cost")
+    found = price_rise_model(spark, source).toPandas()
+    baseline = np.polyval(np.polyfit(training.expected, training.change > 0, 1), later.expected).clip(0, 1)
+    assert ((found.probability - found.rose) ** 2).mean() <= 1.02 * ((baseline - (later.change > 0)) ** 2).mean()
+
+
+def test_huge_forms_are_used_as_they_are_and_forecasts_stay_finite(spark, tmp_path):
+    def forecasts(name, form_of):
+        pulls = [
+            pulled(player(id, form=form_of(id), total_points=id * week), 168 * (week - 6))
+            for id in range(3)
+            for week in range(8)
+        ]
+        return values(points_forecast(spark, write_source(tmp_path / name, player_pulls=pulls)), "predicted")
+
+    assert forecasts("huge", lambda id: str(id * 10**9)) == pytest.approx([0, 1, 2], abs=1e-6)
+    assert np.isfinite(forecasts("beyond doubles", lambda id: str(10 ** (200 * id)))).all()
+
+
 @pytest.mark.parametrize(("model", "column"), [(points_forecast, "predicted"), (price_rise_model, "probability")])
 def test_a_forecast_sees_nothing_of_the_pull_that_it_forecasts(spark, tmp_path, model, column):
     def forecasts(name, cutoff, **last_pull):
@@ -181,6 +211,14 @@ def test_later_scores_do_not_sway_the_chances(spark, tmp_path):
     assert draw > home == away
 
 
+def test_edges_of_any_size_are_counted_apart(spark, tmp_path):
+    past = {"kickoff_time": kickoff_at(-500), "team_h_difficulty": 0}
+    results = [result(id, 1, 2, id % 2, 0, team_a_difficulty=(50, 90)[id % 2], **past) for id in range(400)]
+    later = [match(1000 + edge, team_h_difficulty=0, team_a_difficulty=edge) for edge in (50, 90)]
+    chances = match_outcome_model(spark, write_source(tmp_path, fixtures=results + later))
+    assert [round(home, 1) for _, home in tuples(chances, "match_id", "p_home")] == [0, 1]
+
+
 def test_projections_add_expected_points_to_those_earned(spark, source):
     results = sql_frame(source, league_tables(FIXTURES)).set_index(["league_id", "team"])
     matches = outcome_chances(named_fixtures(spark, source), date.max).where("NOT finished").collect()

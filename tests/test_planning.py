@@ -1,17 +1,25 @@
 """Squads under a club limit, and plans over several gameweeks."""
 
+import random
+from itertools import combinations, product
+
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import sql_frame, tuples
 from tests.support.rows import match, player, result, team, write_source
-from touchline.models.transfers import forecast_transfer_plan, plan_transfers
+from touchline.models.transfers import forecast_transfer_plan, match_forecast, plan_transfers, played_matches
 from touchline.operators import knapsack
+from touchline.operators.fixtures import typed_fixtures
 from touchline.operators.squads_sql import QUOTAS
 from touchline.operators.tables_sql import PLAYERS
 from touchline.plans.squads import club_limited_squad
 from touchline.rules import Line, SquadRules
+from touchline.sources.tables import FeedTables
 
+FORECAST = "league_id long, id long, position string, now_cost long, scores array<long>"
 FORMATION = {"Goalkeeper": 2, "Defender": 5, "Midfielder": 5, "Forward": 3}
 
 
@@ -67,9 +75,7 @@ def test_a_plan_starts_with_who_is_good_now_and_buys_what_it_can_afford_later(sp
         "too dear": (51, [0, 9, 9]),
     }
     rows = [(1, id, "Forward", cost, scores) for id, (cost, scores) in enumerate(players.values())]
-    forecasts = spark.createDataFrame(
-        rows, "league_id long, id long, position string, now_cost long, scores array<long>"
-    )
+    forecasts = spark.createDataFrame(rows, FORECAST)
     plan = plan_transfers(forecasts, 3, SquadRules(lines=(Line("Forward", 1, 1),), budget=5))
     assert tuples(plan, "week", "id", "score", "move", "replaces_id") == [
         (1, 0, 9, "start", None),
@@ -78,6 +84,48 @@ def test_a_plan_starts_with_who_is_good_now_and_buys_what_it_can_afford_later(sp
     ]
 
 
+def test_a_plan_buys_for_one_week_when_a_later_transfer_pays(spark):
+    rows = [(1, id, "Forward", 50, scores) for id, scores in enumerate([[9, 0, 0], [0, 9, 0], [0, 0, 9], [0, 5, 5]])]
+    plan = plan_transfers(spark.createDataFrame(rows, FORECAST), 3, SquadRules(lines=(Line("Forward", 1, 1),), budget=5))
+    assert tuples(plan, "week", "id", "score") == [(1, 0, 9), (2, 1, 9), (3, 2, 9)]
+
+
+def test_plans_for_small_leagues_come_close_to_exhaustive_search(spark):
+    chance, rows, optima = random.Random(4), [], {}
+    for league in range(40):
+        players = [
+            (league, id, position, chance.randint(40, 70), tuple(chance.randrange(10**6) for _ in range(4)))
+            for id, position in enumerate(["Defender"] * 7 + ["Forward"] * 6)
+        ]
+        pairs = product(combinations(players[:7], 2), combinations(players[7:], 2))
+        squads = [{*back, *front} for back, front in pairs if sum(each[3] for each in back + front) <= 230]
+        reachable, best = np.array([[len(one - other) <= 1 for one in squads] for other in squads]), np.zeros(len(squads))
+        for week in range(4):
+            best = (reachable * best).max(axis=1) + [sum(each[4][week] for each in squad) for squad in squads]
+        rows, optima[league] = rows + players, best.max()
+    rules = SquadRules(lines=(Line("Defender", 2, 1), Line("Forward", 2, 1)), budget=23)
+    plans = plan_transfers(spark.createDataFrame(rows, FORECAST), 4, rules)
+    shares = np.array([total / optima[league] for league, total in tuples(plans.groupBy("league_id").sum("score"))])
+    assert len(shares) == 40 and shares.max() == 1 and shares.min() >= 0.98 and (shares == 1).mean() >= 0.9
+
+
+def test_one_more_example_never_changes_the_forecast_much(spark):
+    columns = {"form": F.col("id") % 7, "points_per_game": F.lit(2), "available": F.lit(1), "points": F.lit(2)}
+    played = spark.range(1000).withColumns(
+        columns | {"fixture_home_away": F.lit("Home"), "fixture_difficulty_rating": F.lit(3)}
+    )
+    forecasts = (match_forecast(played.where(F.col("id") < count)) for count in (0, 199, 200, 1000))
+    assert list(played.where("id = 6").select(*forecasts).first()) == pytest.approx([6, 4, 4, 2.67], abs=0.01)
+
+
+def test_the_match_forecast_beats_form_on_later_matches(spark, sample):
+    tables = FeedTables(spark, sample)
+    played, is_early = played_matches(tables.player_pulls, typed_fixtures(tables.fixtures)), F.col("fetched_at") < "2025-01-06"
+    guesses = (match_forecast(played.where(is_early)), F.col("available") * F.col("form"))
+    learned, by_form = played.where(~is_early).agg(*(F.avg((guess - F.col("points")) ** 2) for guess in guesses)).first()
+    assert learned < 0.95 * by_form
+
+
 def test_forecasts_follow_the_calendar_and_fall_back_on_form(spark, tmp_path):
     kinds = [kind for kind, quota in enumerate(FORMATION.values(), start=1) for _ in range(quota)]
     players = [player(id, element_type=kind, form="3.0") for id, kind in enumerate(kinds)]

@@ -15,6 +15,7 @@ from touchline.functions.numbers import add_up
 
 # Variation below this fraction of a variable's size is rounding noise.
 _NOISE = 1e-11
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -66,16 +67,30 @@ class Moments:
         weights[used] = np.linalg.lstsq(correlations, scatter[used, -1] / spread, rcond=_NOISE)[0] / spread
         return LinearModel(float(means[-1] - weights @ means[:-1]), tuple(weights.tolist()))
 
-    def best_blend(self, first: LinearModel, second: LinearModel) -> float:
-        """The share from 0 to 1 that ``second`` has in the blend with the least squared error over these rows."""
-        residual, other = (np.array([model.intercept, *model.weights, -1.0]) for model in (first, second))
-        change = other - residual
-        curvature = change @ self.products @ change
-        return float(np.clip(-change @ self.products @ residual / curvature, 0, 1)) if curvature > 0 else 0.0
+
+def cautious_blend(first: LinearModel, second: LinearModel, folds: Sequence[Moments]) -> float:
+    """The share from 0 to 1 that ``second`` has earned in a blend, on held-out rows in independent ``folds``.
+
+    It is the share with the least squared error, less a multiple of its standard error, which is
+    judged by leaving out one fold at a time. Folds that are few or disagree leave ``first`` alone.
+    """
+    residual, other = (np.array([model.intercept, *model.weights, -1.0]) for model in (first, second))
+    change = other - residual
+    pulls = np.array([-change @ fold.products @ residual for fold in folds])
+    curvatures = np.array([change @ fold.products @ change for fold in folds])
+    if len(folds) < 3 or not (curvatures.sum() - curvatures > 0).all():
+        return 0.0
+    error = np.std((pulls.sum() - pulls) / (curvatures.sum() - curvatures)) * np.sqrt(len(folds) - 1)
+    # An error that is estimated from few folds is itself uncertain, as in Student's distribution.
+    doubt = _STANDARD_ERRORS * error * len(folds) / (len(folds) - 2)
+    return float(np.clip(pulls.sum() / curvatures.sum() - doubt, 0, 1))
 
 
 def moments_by(rows: DataFrame, group: Column, features: Sequence[Column], target: Column) -> dict[object, Moments]:
-    """The moments for each of the few values of ``group``. Features and target may not be null."""
+    """The moments for each of the few values of ``group``. Features and target may not be null.
+
+    A feature whose squares are beyond the range of a double counts as 0 throughout its group.
+    """
     names = [f"_variable_{index}" for index in range(len(features) + 2)]
     variables = (value.cast("double").alias(name) for value, name in zip([F.lit(1), *features, target], names))
     upper = np.triu_indices(len(names))
@@ -84,5 +99,6 @@ def moments_by(rows: DataFrame, group: Column, features: Sequence[Column], targe
     for value, products in rows.select(group.alias("_group"), *variables).groupBy("_group").agg(sums).collect():
         matrix = np.zeros((len(names), len(names)))
         matrix[upper] = matrix.T[upper] = products
-        moments[value] = Moments(matrix)
+        in_range = np.isfinite(np.diag(matrix))
+        moments[value] = Moments(np.where(np.outer(in_range, in_range), matrix, 0))
     return moments

@@ -4,16 +4,15 @@ An example is two successive pulls of a player. Its features come from the earli
 the time of the later one. Examples that end before the cutoff are learned from; the rest are forecast.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import clamp
+from touchline.functions.numbers import clamp, finite
 from touchline.functions.times import days_between, weekend_days_between
-from touchline.models.linear import Moments, moments_by
+from touchline.models.linear import Moments, cautious_blend, moments_by
 from touchline.operators.history import successive_pulls
 from touchline.operators.players import is_available, typed_players
 from touchline.sources.tables import FeedTables
@@ -24,8 +23,6 @@ CONDITION = ("form", "points_per_game", "available")
 _VALIDATION_SPAN = timedelta(weeks=2)
 # Prices start to rise at about this form.
 _GOOD_FORM = 3
-# Far beyond any real figure, yet small enough that no product of features overflows.
-_MOST_POINTS_PER_MATCH = 1e6
 
 
 def points_forecast(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -64,11 +61,8 @@ def price_rise_model(spark: SparkSession, source: str, cutoff: date = TRAINING_C
 
 
 def with_condition(players: DataFrame) -> DataFrame:
-    """Give typed players the ``CONDITION`` columns as finite numbers; an unknown figure counts as 0."""
-    figures = {
-        name: clamp(F.coalesce(name, F.lit(0.0)), -_MOST_POINTS_PER_MATCH, _MOST_POINTS_PER_MATCH)
-        for name in ("form", "points_per_game")
-    }
+    """Give typed players the ``CONDITION`` columns as finite numbers; an unknown or infinite figure counts as 0."""
+    figures = {name: F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in ("form", "points_per_game")}
     return players.withColumns({**figures, "available": is_available().cast("int")})
 
 
@@ -80,12 +74,11 @@ def _examples(player_pulls: DataFrame, observed: str) -> DataFrame:
 
 def _trained(examples: DataFrame, features: Sequence[Column], target: Column, cutoff: date) -> Column:
     """The fit on the first feature alone, blended with that on all as far as the last training weeks bear out."""
-    is_early = _ends_before(cutoff - _VALIDATION_SPAN)
-    found = moments_by(examples.where(_ends_before(cutoff)), is_early, features, target)
-    folds = defaultdict(lambda: Moments.of_nothing(len(features)), found)
-    early, late = folds[True], folds[False]
-    share, both = late.best_blend(early.fit(1), early.fit()), early + late
-    return both.fit(1).blend(both.fit(), share).predict(features)
+    validation_day = F.when(~_ends_before(cutoff - _VALIDATION_SPAN), F.col("fetched_at").cast("date"))
+    days = moments_by(examples.where(_ends_before(cutoff)), validation_day, features, target)
+    early = days.pop(None, Moments.of_nothing(len(features)))
+    share, both = cautious_blend(early.fit(1), early.fit(), list(days.values())), sum(days.values(), early)
+    return F.coalesce(finite(both.fit(1).blend(both.fit(), share).predict(features)), F.lit(0.0))
 
 
 def _ends_before(day: date) -> Column:

@@ -2,27 +2,24 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import clamp, from_score, to_score
+from touchline.functions.numbers import add_up, clamp, from_score, to_score
 from touchline.operators.fixtures import HOME, POINTS_PER_WIN, has_result, match_sides, typed_fixtures
 from touchline.operators.ordered import ordered_groups, rows_before
+from touchline.operators.skew import broadcast_if_few, join_lookup
 from touchline.session import materialize
 from touchline.sources.tables import FeedTables
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 OUTCOMES = ("home", "draw", "away")
 
-# Ratings of 1 to 5 differ by at most 4, so this leaves ample room and still bounds the model's size.
-_GREATEST_EDGE = 10
-# The edge of each class of match. The last class is for matches without one, which count as even.
-_EDGES = np.array([*range(-_GREATEST_EDGE, _GREATEST_EDGE + 1), 0])
 # The trend over all matches weighs as much as this many matches of the very same edge.
 _TREND_WEIGHT = 30
 # However lopsided a match, the trend gives each outcome at least this chance.
 _LEAST_CHANCE = 0.05
+_BROADCAST_EDGES = 100_000
 
 
 def outcome_chances(fixtures: DataFrame, cutoff: date) -> DataFrame:
@@ -30,20 +27,21 @@ def outcome_chances(fixtures: DataFrame, cutoff: date) -> DataFrame:
 
     A match is described by its *edge*: how much harder the feed rates it for the away side than
     for the home side. The chances are the shares of the outcomes among earlier matches of that
-    edge, drawn towards a straight-line trend over all edges where such matches are few.
+    edge, drawn towards a straight-line trend over all edges where such matches are few. On that
+    trend, a match without an edge counts as even.
     """
     margin = F.col("team_h_score") - F.col("team_a_score")
     outcome = F.when(has_result(), F.when(margin > 0, "home").when(margin == 0, "draw").otherwise("away"))
-    edge = F.col("team_a_difficulty") - F.col("team_h_difficulty")
-    bounded = clamp(edge, -_GREATEST_EDGE, _GREATEST_EDGE)
-    edge_class = F.when(edge.isNull(), len(_EDGES) - 1).otherwise(bounded + _GREATEST_EDGE).cast("int")
     is_training = (has_result() & (F.col("kickoff_time").cast("date") < cutoff)).eqNullSafe(True)
+    edge = F.col("team_a_difficulty").cast("double") - F.col("team_h_difficulty")
+    matches = fixtures.withColumns({"outcome": outcome, "edge": edge})
+    tallies = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
+    counts = materialize(matches.where(is_training).groupBy("edge").agg(*tallies))
 
-    counts = np.zeros((len(OUTCOMES), len(_EDGES)))
-    for name, number, matches in fixtures.where(is_training).groupBy(outcome, edge_class).count().collect():
-        counts[OUTCOMES.index(name), number] = matches
-    chances = {f"p_{name}": F.get(F.lit(row), edge_class) for name, row in zip(OUTCOMES, _smoothed(counts).tolist())}
-    return fixtures.where(~is_training).withColumns({"outcome": outcome, **chances})
+    weights = {name: F.coalesce(name, F.lit(0)) + _TREND_WEIGHT * trend for name, trend in _trends(counts).items()}
+    chances = {f"p_{name}": weight / add_up(weights.values()) for name, weight in weights.items()}
+    counted = join_lookup(matches.where(~is_training), broadcast_if_few(counts, _BROADCAST_EDGES), ["edge"], "left")
+    return counted.withColumns(chances).drop("edge", *OUTCOMES)
 
 
 def match_outcome_model(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -79,11 +77,15 @@ def projected_standings(spark: SparkSession, source: str) -> DataFrame:
     return table.add(ahead=rows_before()).rows.select(*clubs.columns, place)
 
 
-def _smoothed(counts: np.ndarray) -> np.ndarray:
-    """Chances from the counts per outcome and class. Without any counts all outcomes are equally likely."""
-    matches = counts.sum(axis=0)
-    offsets = _EDGES - _EDGES @ matches / max(matches.sum(), 1)
-    shares = (counts.sum(axis=1) + 1) / (matches.sum() + len(OUTCOMES))
-    slopes = counts @ offsets / (matches @ offsets**2 + _TREND_WEIGHT)
-    weights = counts + _TREND_WEIGHT * (shares[:, None] + np.outer(slopes, offsets)).clip(_LEAST_CHANCE, 1)
-    return weights / weights.sum(axis=0)
+def _trends(counts: DataFrame) -> dict[str, Column]:
+    """Each outcome's chance as a straight line in the edge. Without any counts all outcomes are equally likely."""
+    edge, matches = F.coalesce("edge", F.lit(0.0)), add_up(map(F.col, OUTCOMES))
+    terms = {"matches": matches, "edges": matches * edge, "squares": matches * edge * edge}
+    terms |= {name: F.col(name) for name in OUTCOMES} | {f"{name}_edges": F.col(name) * edge for name in OUTCOMES}
+    sums = counts.agg(*(F.sum(term).alias(name) for name, term in terms.items())).fillna(0).first()
+    mean, trends = sums.edges / max(sums.matches, 1), {}
+    for name in OUTCOMES:
+        share = (sums[name] + 1) / (sums.matches + len(OUTCOMES))
+        slope = (sums[f"{name}_edges"] - mean * sums[name]) / (sums.squares - mean * sums.edges + _TREND_WEIGHT)
+        trends[name] = clamp(share + slope * (edge - mean), _LEAST_CHANCE, 1.0)
+    return trends

@@ -1,32 +1,37 @@
 """Forecasting the coming gameweeks, and planning a squad and its transfers across them."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.logic import all_known
 from touchline.functions.numbers import add_up, array_sum, from_score, to_score
-from touchline.models.linear import LinearModel, moments_by
+from touchline.models.linear import LinearModel, Moments, moments_by
 from touchline.models.next_pull import CONDITION, with_condition
 from touchline.operators.bargains import unbeaten_players
 from touchline.operators.fixtures import HOME, match_sides, typed_fixtures
 from touchline.operators.history import single_match_intervals, successive_pulls
 from touchline.operators.players import typed_players, with_club
 from touchline.operators.pooled_squads import one_budget_squads
-from touchline.operators.skew import first_rows, join_lookup, with_key_in
+from touchline.operators.skew import first_rows, join_lookup, spread_by, with_key_in
 from touchline.plans.inputs import positioned_players
 from touchline.rules import NEUTRAL_DIFFICULTY, STANDARD_RULES, TENTHS, SquadRules
-from touchline.session import materialize
+from touchline.session import materialize, ship_with_tasks
 from touchline.sources.tables import FeedTables
 
-# How much each further week counts when the first squad is picked. Each value gives one trial plan.
-DISCOUNTS = (1.0, 0.7, 0.4)
+ship_with_tasks(__name__)
 
-# With fewer past matches than this to learn from, an available player is simply expected to score their form.
-_LEAST_EXAMPLES = 200
-_FORM_ALONE = LinearModel(0.0, (1.0,))
-_PLAYER = ("id", "now_cost", "scores")
+# How much each further week counts when a first squad is picked. Each value gives one squad to start from.
+DISCOUNTS = (1.0, 0.7, 0.4, 0.1)
+
+# The guess that an available player scores their form weighs as much as this many past matches.
+_FORM_WEIGHT = 200
+_PLAYER = ("league_id", "id", "position", "now_cost", "scores")
+_PLAN = "league_id long, id long, position string, now_cost long, week long, score long, move string, replaces_id long"
 
 
 def forecast_transfer_plan(spark: SparkSession, source: str, weeks: int = 5) -> DataFrame:
@@ -40,7 +45,8 @@ def forecast_transfer_plan(spark: SparkSession, source: str, weeks: int = 5) ->
     fixtures = typed_fixtures(tables.fixtures)
     players = positioned_players(spark, source)
     calendar = coming_gameweeks(fixtures, weeks)
-    forecasts = weekly_forecasts(players, fixtures, calendar, match_points_model(tables.player_pulls, fixtures), weeks)
+    per_match = match_forecast(played_matches(tables.player_pulls, fixtures))
+    forecasts = weekly_forecasts(players, fixtures, calendar, per_match, weeks)
     plan = plan_transfers(materialize(forecasts), weeks).join(calendar, ["league_id", "week"])
     named = with_club(plan.join(players.select("id", "name", "team"), "id"), tables.teams)
     points = from_score(F.col("score")).alias("forecast_points")
@@ -49,17 +55,24 @@ def forecast_transfer_plan(spark: SparkSession, source: str, weeks: int = 5) ->
     )
 
 
-def match_points_model(player_pulls: DataFrame, fixtures: DataFrame) -> LinearModel:
-    """Learn a player's points in one match from the last pull before it, the difficulty and the venue."""
+def played_matches(player_pulls: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Each player's ``points`` in single past matches, with the match and the condition at the last pull before it."""
     pulls = with_condition(typed_players(player_pulls.where(all_known("total_points"))))
     pulls = pulls.select("id", "league_id", "fetched_at", "team", "total_points", *CONDITION)
     before = (F.col(f"previous_{name}").alias(name) for name in CONDITION)
     points = (F.col("total_points") - F.col("previous_total_points")).alias("points")
     intervals = successive_pulls(pulls, "total_points", *CONDITION)
     intervals = intervals.select("id", "league_id", "team", "previous_fetched_at", "fetched_at", points, *before)
-    played = single_match_intervals(intervals, fixtures, sized_by=pulls)
-    moments = moments_by(played, F.lit("all"), _match_features(), F.col("points")).get("all")
-    return moments.fit() if moments and moments.count >= _LEAST_EXAMPLES else _FORM_ALONE
+    return single_match_intervals(intervals, fixtures, sized_by=pulls)
+
+
+def match_forecast(played: DataFrame) -> Column:
+    """A player's points in one match by condition, difficulty and venue. Few examples leave it close to the form."""
+    features = _match_features()
+    moments = moments_by(played, F.lit("all"), features, F.col("points")).get("all", Moments.of_nothing(len(features)))
+    form_alone = LinearModel(0.0, (1.0, *[0.0] * (len(features) - 1)))
+    model = form_alone.blend(moments.fit(), moments.count / (moments.count + _FORM_WEIGHT))
+    return F.greatest(model.predict(features), F.lit(0.0))
 
 
 def coming_gameweeks(fixtures: DataFrame, weeks: int) -> DataFrame:
@@ -73,7 +86,7 @@ def coming_gameweeks(fixtures: DataFrame, weeks: int) -> DataFrame:
 
 
 def weekly_forecasts(
-    players: DataFrame, fixtures: DataFrame, calendar: DataFrame, model: LinearModel, weeks: int
+    players: DataFrame, fixtures: DataFrame, calendar: DataFrame, per_match: Column, weeks: int
 ) -> DataFrame:
     """The players of leagues in ``calendar``, with ``scores``: an array of the forecast for each week, in millionths.
 
@@ -84,38 +97,34 @@ def weekly_forecasts(
     kind_of_match = ["week", "fixture_home_away", "fixture_difficulty_rating"]
     alike = sides.groupBy(*club, *kind_of_match).agg(F.count("*").alias("matches"))
     in_season = with_key_in(with_condition(players), calendar, ["league_id"])
-    points = F.greatest(model.predict(_match_features()), F.lit(0.0)) * F.col("matches")
-    matches = join_lookup(in_season, alike, club, "left").withColumn("score", to_score(points))
+    matches = join_lookup(in_season, alike, club, "left").withColumn("score", to_score(per_match * F.col("matches")))
     scores = (F.sum(F.when(F.col("week") == week + 1, F.col("score")).otherwise(0)) for week in range(weeks))
     return matches.groupBy(*player).agg(F.array(*scores).alias("scores"))
 
 
 def plan_transfers(
-    forecasts: DataFrame, weeks: int, rules: SquadRules = STANDARD_RULES, discounts: Sequence[float] = DISCOUNTS
+    forecasts: DataFrame,
+    weeks: int,
+    rules: SquadRules = STANDARD_RULES,
+    discounts: Sequence[float] = DISCOUNTS,
+    beam: int = 12,
 ) -> DataFrame:
     """Each league's full squad for every ``week``, on one budget at today's prices, from :func:`weekly_forecasts`.
 
-    A trial starts from the exactly best squad for the discounted weeks. Before each later week it
-    makes the one transfer that gains most over the weeks left, if any gains. The best trial is
-    kept. It never scores less than the best squad that is held throughout, but need not be optimal.
+    Plans start from the exactly best squads for the discounted weeks, and grow week by week with at
+    most one transfer. For each number of weeks that the new squad might stay as it is, the ``beam``
+    best plans go on, so a player may be bought for one week and sold again. The result never scores
+    less than the best squad that is held throughout, but need not be optimal.
     """
     if weeks < 2:
         raise ValueError("a plan with transfers needs at least two weeks")
-    trial, budget = ["league_id", "discount"], rules.budget * TENTHS
+    budget = rules.budget * TENTHS
     outlook = F.floor(add_up(F.col("scores")[week] * F.col("discount") ** week for week in range(weeks)))
     trials = forecasts.withColumn("discount", F.explode(F.lit(list(discounts))))
-    starters = one_budget_squads(trials, outlook, trial, rules)
-
-    # From here on a row is one place in a trial's squad, with the players who hold it week by week.
-    places = starters.select(*trial, "position", F.array(F.struct(*_PLAYER)).alias("holders"))
-    places = places.join(_markets(forecasts, weeks, rules), ["league_id", "position"], "left").repartition("league_id")
-    for week in range(2, weeks + 1):
-        places = _with_next_holder(places, trial, week, budget)
-
-    earned = add_up(F.col("holders")[week]["scores"][week] for week in range(weeks))
-    totals = places.drop("offers").withColumn("total", F.sum(earned).over(Window.partitionBy(*trial)))
-    rank = F.rank().over(Window.partitionBy("league_id").orderBy(F.desc("total"), F.desc("discount")))
-    return _week_by_week(totals.withColumn("rank", rank).where(F.col("rank") == 1))
+    starters = one_budget_squads(trials, outlook, ["league_id", "discount"], rules)
+    pool = starters.unionByName(_market(forecasts, weeks, rules), allowMissingColumns=True)
+    pool = spread_by(pool, ["league_id"]).groupBy(*_PLAYER).agg(F.collect_set("discount").alias("discounts"))
+    return pool.groupBy("league_id").applyInArrow(lambda league: _planned(league, budget, beam), _PLAN)
 
 
 def _match_features() -> list[Column]:
@@ -126,54 +135,58 @@ def _match_features() -> list[Column]:
     return [available * form, usual, available, form, average, usual * ease, usual * at_home]
 
 
-def _worth(scores: Column, week: Column | int) -> Column:
-    """A player's forecast from ``week`` to the end of the plan."""
-    return array_sum(F.slice(scores, week, F.size(scores)))
-
+def _market(forecasts: DataFrame, weeks: int, rules: SquadRules) -> DataFrame:
+    """The players who are worth holding for some run of weeks.
 
-def _markets(forecasts: DataFrame, weeks: int, rules: SquadRules) -> DataFrame:
-    """Per league and position, the ``offers`` worth a look in each later week.
-
-    Whoever is beaten by a whole line of rivals is never the best buy, so the budget bounds their number.
+    Whoever is beaten by a whole line of rivals in every run is left out, so the budget bounds their number.
     """
+    runs = combinations_with_replacement(range(1, weeks + 1), 2)
+    worths = F.array(*(array_sum(F.slice("scores", first, last - first + 1)) for first, last in runs))
     affordable = forecasts.where(F.col("now_cost").between(0, rules.budget * TENTHS))
-    weekly = affordable.withColumn("week", F.explode(F.sequence(F.lit(2), F.lit(weeks))))
-    valued = weekly.withColumn("worth", _worth(F.col("scores"), F.col("week")))
-    unbeaten = unbeaten_players(valued, "worth", ["league_id", "week"], rules.lines)
-    offer = F.struct("week", "worth", F.struct(*_PLAYER).alias("player"))
-    return unbeaten.groupBy("league_id", "position").agg(F.collect_list(offer).alias("offers"))
-
-
-def _with_next_holder(places: DataFrame, trial: Sequence[str], week: int, budget: int) -> DataFrame:
-    """Extend ``holders`` by ``week``, in which the one place of each squad that gains most changes hands."""
-    squad, holder = Window.partitionBy(*trial), F.element_at("holders", -1)
-
-    def is_possible(offer: Column) -> Column:
-        is_affordable = offer["player"]["now_cost"] <= holder["now_cost"] + F.col("bank")
-        return (offer["week"] == week) & is_affordable & ~F.array_contains("owned", offer["player"]["id"])
-
-    gain = F.col("offer.worth") - _worth(holder["scores"], week)
-    is_sold = (gain > 0) & (F.row_number().over(squad.orderBy(gain.desc(), holder["id"])) == 1)
-    means = {"bank": budget - F.sum(holder["now_cost"]).over(squad), "owned": F.collect_list(holder["id"]).over(squad)}
-    return (
-        places.withColumns(means)
-        .withColumn("offer", F.array_max(F.filter("offers", is_possible)))
-        .withColumn("holders", F.array_append("holders", F.when(is_sold, F.col("offer.player")).otherwise(holder)))
-        .select(places.columns)
-    )
-
-
-def _week_by_week(places: DataFrame) -> DataFrame:
-    weekly = places.select("league_id", "position", "holders", F.posexplode("holders").alias("index", "player"))
-    former_id = F.get("holders", F.col("index") - 1)["id"]
-    is_bought = F.col("player.id") != former_id
-    return weekly.select(
-        "league_id",
-        (F.col("index") + 1).alias("week"),
-        "player.id",
-        "position",
-        "player.now_cost",
-        F.get("player.scores", "index").alias("score"),
-        F.when(former_id.isNull(), "start").when(is_bought, "buy").otherwise("keep").alias("move"),
-        F.when(is_bought, former_id).alias("replaces_id"),
-    )
+    valued = affordable.select(*_PLAYER, F.posexplode(worths).alias("run", "worth"))
+    return unbeaten_players(valued, "worth", ["league_id", "run"], rules.lines).select(*_PLAYER)
+
+
+def _planned(league: pa.Table, budget: int, beam: int) -> pa.Table:
+    """The rows of the best plan for one league's shortlisted players; none if it has no squad to start from."""
+    league = league.sort_by("id")
+    ids, costs, scores = league["id"].to_numpy(), league["now_cost"].to_numpy(), np.array(league["scores"].to_pylist())
+    lines, chosen_by = np.unique(league["position"].to_pylist(), return_inverse=True)[1], league["discounts"].to_pylist()
+    starts = [[row for row, own in enumerate(chosen_by) if each in own] for each in sorted(set().union(*chosen_by))]
+    squads = _search(np.array(starts), lines, costs, scores, budget, beam) if starts else np.zeros((1, 0), np.int64)
+    week = np.repeat(np.arange(len(squads)), squads.shape[1])
+    holder, former = squads.ravel(), np.vstack([squads[:1], squads[:-1]]).ravel()
+    details = {
+        "week": week + 1,
+        "score": scores[holder, week],
+        "move": pa.array(np.select([week == 0, holder != former], ["start", "buy"], "keep"), pa.string()),
+        "replaces_id": pa.array(ids[former], mask=holder == former),
+    }
+    return pa.table({name: league[name].take(holder) for name in _PLAYER[:-1]} | details)
+
+
+def _search(
+    squads: np.ndarray, lines: np.ndarray, costs: np.ndarray, scores: np.ndarray, budget: int, beam: int
+) -> np.ndarray:
+    """The players of the best plan found, by week and place. A transfer before the first week varies the start."""
+    plans, earned, weeks = squads[:, None], np.zeros(len(squads)), scores.shape[1]
+    for week in range(weeks):
+        purses = budget - costs[squads].sum(axis=1, keepdims=True) + costs[squads]
+        is_free = (squads[:, :, None] != np.arange(len(costs))).all(axis=1, keepdims=True)
+        allowed = is_free & (lines[squads][:, :, None] == lines) & (costs <= purses[:, :, None])
+        # Selling the first player to buy the same one stands for making no transfer.
+        allowed[np.arange(len(squads)), 0, squads[:, 0]] = True
+        plan, place, bought = np.nonzero(allowed)
+        sold, kept = squads[plan, place], {}
+        for worth in np.cumsum(scores[:, week:], axis=1, dtype=float).T:
+            prospects = (earned + worth[squads].sum(axis=1))[plan] + worth[bought] - worth[sold]
+            wanted = len(kept) + beam
+            for move in np.lexsort((bought != sold, -prospects)):
+                squad = squads[plan[move]].copy()
+                squad[place[move]] = bought[move]
+                kept.setdefault(frozenset(squad.tolist()), (plan[move], squad))
+                if len(kept) == wanted:
+                    break
+        parents, squads = map(np.array, zip(*kept.values()))
+        plans, earned = np.hstack([plans[parents], squads[:, None]]), earned[parents] + scores[squads, week].sum(axis=1)
+    return plans[earned.argmax(), 1:]
