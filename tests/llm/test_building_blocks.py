@@ -45,7 +45,8 @@ def test_nested_touching_and_repeated_spans_merge(spark):
 
 def test_row_keys_sort_as_their_ids_with_null_last(spark):
     ids = [-(2**63), -1, 0, 255, 2**62, None]
-    keys = spark.createDataFrame([(each,) for each in ids], "id long").select(row_key("id", F.xxhash64("id")).alias("key"))
+    rows = spark.createDataFrame([(each,) for each in ids], "id long")
+    keys = rows.select(row_key("id", F.xxhash64("id")).alias("key"))
     assert [each for (each,) in keys.orderBy("key").select(id_of_key(F.col("key"))).collect()] == ids
 
 

@@ -20,12 +20,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']
 def strong_spans(text):
     found = [(match.start(), 0, "assign", match.end()) for match in ASSIGN.finditer(text) if len(match[2]) >= 6]
     for rank, (kind, pattern, length) in enumerate([("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)], 1):
-        found += [(match.start(), rank, kind, match.end()) for match in re.finditer(pattern, text) if len(match[0]) >= length]
+        found += [(at.start(), rank, kind, at.end()) for at in re.finditer(pattern, text) if len(at[0]) >= length]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
 def test_strong_findings_match_a_plain_scan_of_odd_and_random_texts(spark, tmp_path):
-    pieces = ["token", "API_KEY", "Passwd", "ſecret", "=", "=", ":", " ", "'", '"', "abc", "AKIA", "0123456789", "é😀", "\n\n"]
+    pieces = ["token", "API_KEY", "Passwd", "ſecret", "=", "=", ":", " ", "'", '"']
+    pieces += ["abc", "AKIA", "0123456789", "é😀", "\n\n"]
     dice = random.Random(0)
     rows = [(n, "".join(dice.choices(pieces, k=150))) for n in range(300)]
     rows += [(300, "token=token =abcdefg"), (301, "token==12345 token=12345"), (302, f"é token={'ab' * 12} " * 20_000)]
@@ -50,12 +51,12 @@ def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
         f"{OPAQUE}{' ' * 200}{ACCESS}": [("opaque", True), ("access", True)],
         f"{OPAQUE}{' ' * 201}{ACCESS}": [("access", False)],
         f"{ENDPOINT} password=hunter22": [("endpoint", True), ("assign", True)],
-        "Server=db.example.test;Uid=someone;Pwd=hunter22;": [("endpoint", True), ("account", True), ("passphrase", True)],
+        "Server=db.test;Uid=someone;Pwd=hunter22;": [("endpoint", True), ("account", True), ("passphrase", True)],
         f"client_id={'ab12' * 8}": [("hex", False)],
     }
     scanned = find_credentials(documents(spark, list(enumerate(cases))))
-    found = {text: [(part["kind"], part["linked"]) for part in parts] for text, parts in tuples(scanned, "text", "findings")}
-    assert found == cases
+    found = tuples(scanned, "text", "findings")
+    assert {text: [(part["kind"], part["linked"]) for part in parts] for text, parts in found} == cases
     assert_extras_survive(scanned, "findings")
 
 

@@ -56,7 +56,8 @@ def test_likeness_falls_with_the_edit_distance_and_covers_the_whole_text(spark):
     }
     rows = [(name, prose(n, 400), change(prose(n, 400), n)) for name, change in changes.items() for n in range(1, 40)]
     pairs = spark.createDataFrame(rows, "change string, before string, after string")
-    means = pairs.withColumn("near", likeness(fingerprint("before"), fingerprint("after"))).groupBy("change").avg("near")
+    compared = pairs.withColumn("near", likeness(fingerprint("before"), fingerprint("after")))
+    means = compared.groupBy("change").avg("near")
     same, one, ten, half, other = (mean for _, mean in tuples(means))
     assert same == 1 and one > 0.9 and one > ten > 0.65 > half > 0.45 and other < 0.1
 

@@ -38,7 +38,8 @@ def test_close_languages_are_told_apart_within_their_families(spark):
     model = fit_language_model(spark.createDataFrame(rows, LABELLED), max_per_language=30)
     assert model.families == (("de", "nl"), ("el",), ("es", "it", "pt-BR"))
     assert len(model.weights) == 3 + 1 + 3
-    assert all(model.predict(sentence(language, -seed))[0] == language for language in SYLLABLES for seed in range(1, 20))
+    for language in SYLLABLES:
+        assert {model.predict(sentence(language, -seed))[0] for seed in range(1, 20)} == {language}
 
     identified = identify_languages(documents(spark, [*odd_documents(), (1, "12 + 3 = 15 😀")]), model)
     found = tuples(identified, "text", "lang_pred", "score")

@@ -17,7 +17,8 @@ def packed_by_scanning(sizes, costs):
     for number, size in enumerate(sizes):
         fitting = [(length - fill, at) for at, (length, fill) in enumerate(bins) if length - fill >= size]
         if not fitting:
-            prices = [(cost / min(length, sum(sizes[number:])), length) for length, cost in costs.items() if length >= size]
+            rest = sum(sizes[number:])
+            prices = [(cost / min(length, rest), length) for length, cost in costs.items() if length >= size]
             bins.append([min(prices)[1], 0])
         at = min(fitting)[1] if fitting else len(bins) - 1
         placed.append((at, bins[at][1]))

@@ -29,7 +29,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
         good, bad = FactorisationMachine(at).probabilities(ROWS)
         return -(np.log(good) + np.log(1 - bad)) / 2
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(24).reshape(-1, 4, 6)]
+    steps = 1e-6 * np.eye(24).reshape(-1, 4, 6)
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     assert FactorisationMachine(parameters).gradient(ROWS, np.array([1, 0])).ravel() == pytest.approx(slopes, abs=1e-6)
 
 

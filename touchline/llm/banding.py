@@ -130,7 +130,8 @@ def _across_components(
 ) -> DataFrame:
     """Run ``compare`` on tiles that bring together any two rows of a group which are in different components."""
     parts = rows.groupBy("group", "component").agg(F.sum("places").alias("places"))
-    totals = parts.groupBy("group").agg(F.sum("places").alias("all"), F.max(F.struct("places", "component")).alias("top"))
+    largest = F.max(F.struct("places", "component")).alias("top")
+    totals = parts.groupBy("group").agg(F.sum("places").alias("all"), largest)
     apart = F.when(F.col("all") > likeness.block_size, F.col("top.places")).otherwise(0)
     layouts = totals.where(F.col("all") > F.col("top.places")).select(
         "group",

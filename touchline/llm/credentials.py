@@ -94,8 +94,11 @@ def find_credentials(docs: DataFrame, reach: int = 200, *, text_column: str = "t
         reported = marked.fillna({"linked": False}).where(F.col("is_strong") | F.col("linked"))
         finding = F.struct("start", "rank", "kind", "end", "linked", "bytes")
         findings = stored(reported.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("findings")))
-    none = F.array().cast(_FINDINGS)
-    return with_lookup(docs, text_digest(text), findings, lambda found: {"findings": F.coalesce(found["findings"], none)})
+
+    def outcome(found: Column) -> dict[str, Column]:
+        return {"findings": F.coalesce(found["findings"], F.array().cast(_FINDINGS))}
+
+    return with_lookup(docs, text_digest(text), findings, outcome)
 
 
 def redacted(text: Column, findings: Column, placeholder: str = "[REDACTED]") -> Column:

@@ -80,14 +80,13 @@ def mark_edited_copies(
     rows get the same result, and ``component_id`` is null only where no row of the group has an id.
     """
 
+    def band(first_bit: int) -> Column:
+        bits = F.shiftright(F.col("bitmap")[first_bit // 64], first_bit % 64).bitwiseAND(2**_BAND_BITS - 1)
+        return F.xxhash64(F.lit(first_bit), bits)
+
     def sketch(texts: DataFrame) -> DataFrame:
-        words, shifts = range(FINGERPRINT_BITS // 64), range(0, 64, _BAND_BITS)
-        bands = (
-            F.xxhash64(F.lit(64 * word + shift), F.shiftright(F.col("bitmap")[word], shift).bitwiseAND(2**_BAND_BITS - 1))
-            for word in words
-            for shift in shifts
-        )
-        keys = F.when(F.col("text") != "", F.array(*bands)).otherwise(F.array())
+        bands = F.array(*map(band, range(0, FINGERPRINT_BITS, _BAND_BITS)))
+        keys = F.when(F.col("text") != "", bands).otherwise(F.array())
         return texts.withColumn("bitmap", fingerprint("text", seed)).withColumn("bands", keys).drop("text")
 
     exact_test = partial(_edit_test, max_edits=max_edits, max_share=max_share)

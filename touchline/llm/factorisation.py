@@ -13,7 +13,7 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Rows laid end to end: each has ``sizes`` of the ``features`` and ``values``, at least one and no feature twice."""
+    """Rows laid end to end: each has ``sizes`` of the ``features`` and ``values``, at least one and none twice."""
 
     features: np.ndarray
     values: np.ndarray

@@ -108,7 +108,8 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     source are at theirs gives the words per weight for the rest. A wrong supposition gives too
     few, so the greatest of these levels is the true one.
     """
-    placed = _in_order(sizes, [F.isnull("source"), F.col("source")], place=rows_before(), total=group_sum("source_size"))
+    by_name = [F.isnull("source"), F.col("source")]
+    placed = _in_order(sizes, by_name, place=rows_before(), total=group_sum("source_size"))
     weighted = placed.withColumns(
         {"weight": mixture.weight(F.col("source"), F.col("place")), "limit": F.col("source_size") * mixture.max_epochs}
     )

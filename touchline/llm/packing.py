@@ -62,8 +62,9 @@ def pack_documents(
     groups = max(1, math.ceil((total or 0) / group_pieces))
 
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
+    length = F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("n_tokens")
     pieces = _numbered_copies(distinct).withColumn("start", F.explode(starts))
-    pieces = pieces.select(*_DOCUMENT, "copy", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("n_tokens"))
+    pieces = pieces.select(*_DOCUMENT, "copy", "start", length)
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     order = [("n_tokens", "descending"), *((name, "ascending") for name in (*_DOCUMENT, "copy", "start"))]
 

@@ -136,7 +136,7 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
     knot = np.minimum(statistics * (_KNOTS - 1), _KNOTS - 2).astype(np.int64)
     beyond = statistics * (_KNOTS - 1) - knot
     metadata = batch["metadata"].flatten().to_numpy().reshape(count, -1)
-    others = np.hstack([np.full((count, 1), _BIAS), np.tile(first, (count, 1)), first + 1 + knot, first + 2 + knot, metadata])
+    others = np.hstack([np.tile([_BIAS, *first], (count, 1)), first + 1 + knot, first + 2 + knot, metadata])
     values = np.hstack([np.ones((count, 1)), statistics, 1 - beyond, beyond, np.ones(metadata.shape)])
     sizes = np.bincount(rows, minlength=count)
     after_words = np.repeat(np.cumsum(sizes), others.shape[1])

@@ -24,9 +24,13 @@ strings AS (
     SELECT doc_id, page + step AS place, substr(digits, 2 * step + 1, 800) AS digits
     FROM (SELECT *, unnest(range(least(100, strlen(digits) // 2))) AS step FROM pages)
 ),
-hashed AS (SELECT doc_id, place, digits[:2] AS byte, strlen(digits) = 800 AS whole, md5_number(digits) AS digest FROM strings),
+hashed AS (
+    SELECT doc_id, place, digits[:2] AS byte, strlen(digits) = 800 AS whole, md5_number(digits) AS digest FROM strings
+),
 judged AS (SELECT *, whole AND count(*) OVER (PARTITION BY digest) > 1 AS repeated FROM hashed),
-covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 399 PRECEDING) AS gone FROM judged),
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 399 PRECEDING) AS gone FROM judged
+),
 runs AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
 SELECT doc_id, n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
     sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
@@ -38,7 +42,8 @@ SIMILAR_EMBEDDINGS = f"""
 WITH RECURSIVE items AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
 usable AS MATERIALIZED (
     SELECT * FROM items
-    WHERE len([part FOR part IN vector IF isfinite(part)]) = len(vector) AND len([part FOR part IN vector IF part <> 0]) > 0
+    WHERE len([part FOR part IN vector IF isfinite(part)]) = len(vector)
+        AND len([part FOR part IN vector IF part <> 0]) > 0
 ),
 links AS (
     SELECT a.id AS ours, b.id AS theirs FROM usable a JOIN usable b ON a.id <> b.id
@@ -52,9 +57,10 @@ FROM components
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE texts AS (SELECT doc_id AS id, {_WORDS.format(text=_LOWER_CASED)} AS words FROM documents),
 items AS (
-    SELECT id, list_distinct(
-        [array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
-    ) AS shingles
+    SELECT id, list_distinct([
+        array_to_string(words[place:place + 4], ' ')
+        FOR place IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0
+    ]) AS shingles
     FROM texts
 ),
 members AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM items),
