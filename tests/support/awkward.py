@@ -213,7 +213,8 @@ def _entrants(chance: random.Random, players: list[dict]) -> dict[str, list[dict
         for position, quota in enumerate([2, 5, 5, 3], start=1):
             line = [row["id"] for row in players if (row["league_id"], row["element_type"]) == (league, position)]
             ids += chance.sample(line[: quota + 1], min(quota, len(line)))
-        ids = _sometimes(chance, _sometimes(chance, ids, [], ids[1:]), [*ids, 7777], [*ids, chance.choice(players)["id"]])
+        ids = _sometimes(chance, ids, [], ids[1:])
+        ids = _sometimes(chance, ids, [*ids, 7777], [*ids, chance.choice(players)["id"]])
         entrants.append({"entrant_id": entrant_id, "league_id": league})
         picks += [{"entrant_id": entrant_id, "player_id": id} for id in ids]
     return {"entrants": entrants, "entrant_picks": _with_copies(chance, picks)}

@@ -86,7 +86,8 @@ def test_a_plan_starts_with_who_is_good_now_and_buys_what_it_can_afford_later(sp
 
 def test_a_plan_buys_for_one_week_when_a_later_transfer_pays(spark):
     rows = [(1, id, "Forward", 50, scores) for id, scores in enumerate([[9, 0, 0], [0, 9, 0], [0, 0, 9], [0, 5, 5]])]
-    plan = plan_transfers(spark.createDataFrame(rows, FORECAST), 3, SquadRules(lines=(Line("Forward", 1, 1),), budget=5))
+    forecasts = spark.createDataFrame(rows, FORECAST)
+    plan = plan_transfers(forecasts, 3, SquadRules(lines=(Line("Forward", 1, 1),), budget=5))
     assert tuples(plan, "week", "id", "score") == [(1, 0, 9), (2, 1, 9), (3, 2, 9)]
 
 
@@ -99,7 +100,8 @@ def test_plans_for_small_leagues_come_close_to_exhaustive_search(spark):
         ]
         pairs = product(combinations(players[:7], 2), combinations(players[7:], 2))
         squads = [{*back, *front} for back, front in pairs if sum(each[3] for each in back + front) <= 230]
-        reachable, best = np.array([[len(one - other) <= 1 for one in squads] for other in squads]), np.zeros(len(squads))
+        reachable = np.array([[len(one - other) <= 1 for one in squads] for other in squads])
+        best = np.zeros(len(squads))
         for week in range(4):
             best = (reachable * best).max(axis=1) + [sum(each[4][week] for each in squad) for squad in squads]
         rows, optima[league] = rows + players, best.max()
@@ -120,9 +122,11 @@ def test_one_more_example_never_changes_the_forecast_much(spark):
 
 def test_the_match_forecast_beats_form_on_later_matches(spark, sample):
     tables = FeedTables(spark, sample)
-    played, is_early = played_matches(tables.player_pulls, typed_fixtures(tables.fixtures)), F.col("fetched_at") < "2025-01-06"
+    played = played_matches(tables.player_pulls, typed_fixtures(tables.fixtures))
+    is_early = F.col("fetched_at") < "2025-01-06"
     guesses = (match_forecast(played.where(is_early)), F.col("available") * F.col("form"))
-    learned, by_form = played.where(~is_early).agg(*(F.avg((guess - F.col("points")) ** 2) for guess in guesses)).first()
+    errors = (F.avg((guess - F.col("points")) ** 2) for guess in guesses)
+    learned, by_form = played.where(~is_early).agg(*errors).first()
     assert learned < 0.95 * by_form
 
 
