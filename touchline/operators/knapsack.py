@@ -222,7 +222,8 @@ def _combined(ones: list[Choice], others: list[Choice], budget: int, bound: int)
     if not ones or not others:
         return []
     costs = np.add.outer([one.cost for one in ones], [other.cost for other in others])
-    scores = np.add.outer([one.score for one in ones], [other.score for other in others])
+    kind = np.min_scalar_type(-4 * bound)
+    scores = np.add.outer(*(np.array([choice.score for choice in side], kind) for side in (ones, others)))
     best = _unreached(2 * budget + 1, scores, bound)
     np.maximum.at(best, costs.ravel(), scores.ravel())
     on_frontier = np.isin(np.arange(len(best)), _rising(best[: budget + 1], bound))
