@@ -110,8 +110,8 @@ def test_two_publishers_share_the_database_that_the_session_names(spark, tmp_pat
 def test_a_resumed_run_skips_the_players_and_a_new_run_publishes_them_again(spark, tmp_path, database, monkeypatch):
     def run(run_id, *players):
         source = write_source(tmp_path / "in", snapshot_docs=[document(1, snapshot_body(players))])
-        naming = {"schema": "squads", "names": {"players": "raw.roster", "display_bonus": "shown"}}
-        published = scheduled_publish(spark, source, str(tmp_path / "out"), database, ["bonus"], run_id=run_id, **naming)
+        naming = {"schema": "game", "names": {"players": "raw.roster", "display_bonus": "shown"}}
+        published = scheduled_publish(spark, source, str(tmp_path), database, ["bonus"], run_id=run_id, **naming)
         return tuples(published, "output", "metric", "row_index", "id")
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -124,4 +124,4 @@ def test_a_resumed_run_skips_the_players_and_a_new_run_publishes_them_again(spar
         ("scheduled", "bonus", 1, 1),
     ]
     assert run("evening", player(3, bonus=0)) == [("featured", "total_points", 0, 3)]
-    assert table_names(database) == ["raw.roster", "squads.featured_total_points", "squads.scheduled_bonus", "squads.shown"]
+    assert table_names(database) == ["game.featured_total_points", "game.scheduled_bonus", "game.shown", "raw.roster"]

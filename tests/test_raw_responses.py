@@ -32,7 +32,8 @@ def stop(*_):
 def test_landed_documents_read_back_unchanged_and_are_landed_once(spark, tmp_path):
     skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 120)
     documents = [document(-1, "Zoë\r\n\n") | {"fetched_at": skipped_hour}, document(2, None, league_id=-7)]
-    table, folder = FeedTables(spark, write_source(tmp_path, snapshot_docs=documents * 2)).snapshot_docs, tmp_path / "é x"
+    table = FeedTables(spark, write_source(tmp_path, snapshot_docs=documents * 2)).snapshot_docs
+    folder = tmp_path / "é x"
     land_responses(table, Location(spark, str(folder)))
     written = {file: file.stat().st_mtime_ns for file in folder.iterdir()}
     land_responses(table, Location(spark, str(folder)))

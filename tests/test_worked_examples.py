@@ -64,7 +64,7 @@ def test_requests_are_refused_for_their_first_fault_or_answered_from_their_pool(
 
 def test_a_match_counts_in_the_interval_in_which_it_ends_if_it_is_the_only_one(run):
     totals = {0: (0, 0), 12: (5, 90), 18: (None, 90), 24: (5, 90), 48: (9, 270), 72: (7, None)}
-    pulls = [pulled(player(1, total_points=points, minutes=minutes), hour) for hour, (points, minutes) in totals.items()]
+    pulls = [pulled(player(1, total_points=points, minutes=spent), hour) for hour, (points, spent) in totals.items()]
     kickoffs = {1: -2, 2: 10, 3: 30, 4: 40}
     played = [result(id, 1, 2, 0, 0, kickoff_time=kickoff_at(hour)) for id, hour in kickoffs.items()]
     played += [result(5, 2, 1, 0, 0, kickoff_time=kickoff_at(60), event=None), match(6, kickoff_time=kickoff_at(61))]
@@ -143,7 +143,8 @@ def test_an_eleven_has_one_goalkeeper_three_defenders_and_a_forward_whatever_the
 
 def test_an_outlook_takes_five_sides_and_ranks_clubs_by_their_known_difficulties(run):
     rated = {"team_h_difficulty": 2, "team_a_difficulty": 2}
-    coming = [match(id, 1, 2, kickoff_time=kickoff_at(hour), **rated) for id, hour in [(1, 0), (2, 1.5), (4, 48), (5, 72)]]
+    hours = {1: 0, 2: 1.5, 4: 48, 5: 72}
+    coming = [match(id, 1, 2, kickoff_time=kickoff_at(hour), **rated) for id, hour in hours.items()]
     coming += [match(3, 3, 1, kickoff_time=kickoff_at(48), team_h_difficulty=None, team_a_difficulty=None)]
     coming += [match(6, 1, 4, kickoff_time=kickoff_at(96)), match(7, 5, 6, kickoff_time="TBC"), result(8, 5, 6, 0, 0)]
     assert tuples(run(fixtures.fixture_outlook, fixtures=coming, teams=[team(1)])) == [

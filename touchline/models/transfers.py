@@ -151,7 +151,8 @@ def _planned(league: pa.Table, budget: int, beam: int) -> pa.Table:
     """The rows of the best plan for one league's shortlisted players; none if it has no squad to start from."""
     league = league.sort_by("id")
     ids, costs, scores = league["id"].to_numpy(), league["now_cost"].to_numpy(), np.array(league["scores"].to_pylist())
-    lines, chosen_by = np.unique(league["position"].to_pylist(), return_inverse=True)[1], league["discounts"].to_pylist()
+    _, lines = np.unique(league["position"].to_pylist(), return_inverse=True)
+    chosen_by = league["discounts"].to_pylist()
     starts = [[row for row, own in enumerate(chosen_by) if each in own] for each in sorted(set().union(*chosen_by))]
     squads = _search(np.array(starts), lines, costs, scores, budget, beam) if starts else np.zeros((1, 0), np.int64)
     week = np.repeat(np.arange(len(squads)), squads.shape[1])

@@ -93,7 +93,8 @@ def current_documents(documents: DataFrame, feed: Feed, after: DataFrame | None
     waiting, found = headers if after is None else newer_than(headers, after), []
 
     def newest_valid(candidates: DataFrame) -> DataFrame:
-        return newest_documents(_checked(candidates, feed, tasks).where(F.col("status") == VALID).drop("body", "status"))
+        valid = _checked(candidates, feed, tasks).where(F.col("status") == VALID)
+        return newest_documents(valid.drop("body", "status"))
 
     age = F.dense_rank().over(Window.partitionBy("league_id").orderBy(F.desc("fetched_at"), F.desc("doc_id")))
     for depth in _SEARCH_DEPTHS:

@@ -33,7 +33,8 @@ def best_squads(
 
     The best split has the greatest summed value, then the least cost, then the smallest shares.
     """
-    return _members(shortlist_pools(players, value, keys, rules), keys, rules).select(*players.columns, "position_share")
+    pools = shortlist_pools(players, value, keys, rules)
+    return _members(pools, keys, rules).select(*players.columns, "position_share")
 
 
 def best_squads_by_metric(
