@@ -15,7 +15,8 @@ from touchline.functions.numbers import add_up
 
 # Variation below this fraction of a variable's size is rounding noise.
 _NOISE = 1e-11
-_STANDARD_ERRORS = 3
+# Later rows differ from the held-out ones more than those differ among themselves, so the margin is wide.
+_STANDARD_ERRORS = 5
 
 
 @dataclass(frozen=True)
