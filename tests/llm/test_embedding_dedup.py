@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_extras_survive, in_order, least_reachable_ids, with_clashing_columns
@@ -53,11 +54,12 @@ def test_odd_vectors_link_as_stated(spark):
     assert_extras_survive(marked, "kept")
 
 
-def test_a_group_with_a_third_of_the_rows_matches_brute_force_in_small_tiles(spark):
+@pytest.mark.parametrize("tight", [0, 250])
+def test_a_group_with_a_third_of_the_rows_matches_brute_force_in_small_tiles(spark, tight):
     dice = np.random.default_rng(0)
     spread = unit(dice.normal(size=(500, 64)))
-    crowd = turned(np.tile(spread[7], (300, 1)), 0.975, dice)
-    points = dice.permutation(np.vstack([spread, crowd, turned(spread[:60], 0.98, dice), spread[:40]]))
+    crowd = [turned(spread[[7] * tight], 0.995, dice), turned(spread[[7] * (300 - tight)], 0.975, dice)]
+    points = dice.permutation(np.vstack([spread, *crowd, turned(spread[:60], 0.98, dice), spread[:40]]))
     close = close_pairs(points)
     least = least_reachable_ids(range(len(points)), lambda ours, theirs: close[ours, theirs])
     index = CellIndex(cell_size=64, block_size=50)
@@ -65,6 +67,14 @@ def test_a_group_with_a_third_of_the_rows_matches_brute_force_in_small_tiles(spa
     assert tuples(marked, "vec_id", "n_links", "component_id") == list(zip(range(900), close.sum(axis=1), least))
 
 
+def test_a_tight_group_too_large_to_compare_in_pairs_is_counted(spark):
+    dice = np.random.default_rng(2)
+    points = turned(unit(dice.normal(size=(1, 8)))[[0] * 60_000], 0.999, dice)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    marked = mark_similar_vectors(rows, index=CellIndex(block_size=50))
+    assert tuples(marked.groupBy("n_links", "component_id").count()) == [(59_999, 0, 60_000)]
+
+
 @pytest.mark.parametrize(("max_centroids", "levels"), [(4096, 1), (60, 2)])
 def test_recall_of_pairs_just_above_the_threshold(spark, max_centroids, levels):
     dice = np.random.default_rng(1)

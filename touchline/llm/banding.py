@@ -12,6 +12,7 @@ The groups are those that testing every pair in every bucket would give, but pai
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,12 +95,14 @@ def _components(store: Store, nodes: DataFrame, texts: DataFrame, likeness: Like
     components = connected_components(store, _links_to_leaders(store, members, candidates, likeness))
     labelled = candidates.select("node", "bitmap", "places").join(components, "node", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-    suspects = _across_components(store, members.join(labelled, "node"), likeness, _screen)
+    screen = partial(_screen, max_bits=likeness.max_differing_bits)
+    suspects = compare_in_tiles(store, members.join(labelled, "node"), likeness.block_size, screen, _LINKS)
     suspects = store(suspects.toDF("node", "group").distinct())
     if not suspects.count():
         return components
     suspects = suspects.join(labelled, "node").join(candidates.select("node", "text"), "node")
-    links = store(_across_components(store, suspects, likeness, _confirm))
+    confirm = partial(_confirm, max_bits=likeness.max_differing_bits, exact_test=likeness.exact_test)
+    links = store(compare_in_tiles(store, suspects, likeness.block_size, confirm, _LINKS))
     return connected_components(store, components.union(links)) if links.count() else components
 
 
@@ -125,28 +128,6 @@ def _links_to_leaders(store: Store, members: DataFrame, candidates: DataFrame, l
     return pairs.join(their_texts, "other").join(candidates.select("node", "text"), "node").mapInArrow(confirm, _LINKS)
 
 
-def _across_components(
-    store: Store, rows: DataFrame, likeness: Likeness, compare: Callable[[pa.Table, int, ExactTest], pa.Table]
-) -> DataFrame:
-    """Run ``compare`` on tiles that bring together any two rows of a group which are in different components."""
-    parts = rows.groupBy("group", "component").agg(F.sum("places").alias("places"))
-    largest = F.max(F.struct("places", "component")).alias("top")
-    totals = parts.groupBy("group").agg(F.sum("places").alias("all"), largest)
-    apart = F.when(F.col("all") > likeness.block_size, F.col("top.places")).otherwise(0)
-    layouts = totals.where(F.col("all") > F.col("top.places")).select(
-        "group",
-        F.when(apart > 0, F.col("top.component")).alias("largest"),
-        F.ceil(apart / likeness.block_size).alias("largest_blocks"),
-        F.ceil((F.col("all") - apart) / likeness.block_size).alias("mixed_blocks"),
-    )
-    in_largest, mixed, lot = F.col("component") == F.col("largest"), F.col("mixed_blocks"), F.xxhash64("node")
-    block = F.when(in_largest, mixed + F.pmod(lot, "largest_blocks")).otherwise(F.pmod(lot, mixed))
-    met_blocks = F.when(in_largest, mixed).otherwise(mixed + F.col("largest_blocks"))
-    max_bits, exact_test = likeness.max_differing_bits, likeness.exact_test
-    laid_out = rows.join(store(layouts), "group")
-    return compare_in_tiles(laid_out, block, met_blocks, lambda tile: compare(tile, max_bits, exact_test), _LINKS)
-
-
 def _plausible_pairs(tile: pa.Table, max_bits: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """A tile's components in order, each row's number among them, and the pairs across them with close bitmaps."""
     names, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
@@ -161,7 +142,7 @@ def _plausible_pairs(tile: pa.Table, max_bits: int) -> tuple[pa.Array, np.ndarra
     return pa.array(names, pa.binary()), component, *pairs_in_tile(tile, qualify)
 
 
-def _screen(tile: pa.Table, max_bits: int, _exact_test: ExactTest) -> pa.Table:
+def _screen(tile: pa.Table, max_bits: int) -> pa.Table:
     """The nodes that have a plausible partner, each with a label that the partner has too.
 
     The label is the least component that plausible pairs lead to. It is mostly the same in all the

@@ -5,13 +5,18 @@ still meets in another cell. Where one set of centroids would leave the cells to
 is divided again by centroids of its own. A cell of any size is compared in tiles, by matrix
 products. A pair is counted only in the first cell that it shares: each vector carries its earlier
 cells, its *rivals*, and two vectors with a common rival have met there.
+
+The vectors within half the linking angle of a centroid form its *ball*. They all link with each
+other by the triangle inequality, so a large group of near copies is counted and not compared.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +25,15 @@ from touchline.llm.columns import id_of_key, row_key, with_lookup
 from touchline.llm.components import connected_components, local_roots
 from touchline.llm.staging import Store, scratch, stored
 from touchline.llm.tiles import compare_in_tiles, pairs_in_tile
+from touchline.operators.skew import join_lookup
 from touchline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ROWS_PER_PRODUCT = 1024
 _ROWS_PER_ASSIGNMENT = 8192
+# Far more than the error of a cosine in single precision.
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -82,18 +90,7 @@ def mark_similar_vectors(
     node = row_key(F.min("id"), F.xxhash64("vector")).alias("node")
     with scratch(rows.sparkSession) as store:
         nodes = store(usable.groupBy("vector").agg(node, F.count("*").alias("copies")))
-        members = nodes.withColumns({"group": F.size("vector").cast("long"), "rivals": F.array().cast("array<long>")})
-        for centroids in index.centroids_by_level(nodes.count()):
-            members = store(_divide_cells(store, members, centroids, index, min_cosine))
-        blocks = F.ceil(F.col("count") / index.block_size)
-        met = compare_in_tiles(
-            members.join(store(members.groupBy("group").count()), "group"),
-            F.pmod(F.xxhash64("node"), blocks),
-            blocks,
-            lambda tile: _link_tile(tile, min_cosine),
-            "node binary, root binary, links long",
-        )
-        met = store(met)
+        met = store(_links(store, nodes, index, min_cosine))
         counted = nodes.join(met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         classes = counted.join(connected_components(store, met.select("node", "root")), "node", "left").select(
             F.col("vector").alias("key"),
@@ -110,7 +107,26 @@ def mark_similar_vectors(
     return with_lookup(rows, F.col(vector_column), classes, outcome)
 
 
-def _divide_cells(store: Store, members: DataFrame, count: int, index: CellIndex, min_cosine: float) -> DataFrame:
+def _links(store: Store, nodes: DataFrame, index: CellIndex, min_cosine: float) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it reaches, and a number of ``links``; those add up to all that it has."""
+    start = {"component": F.col("node"), "group": F.size("vector").cast("long")}
+    members = nodes.withColumns(start).withColumn("rivals", F.array().cast("array<long>"))
+    ball_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    for level, centroids in enumerate(index.centroids_by_level(nodes.count())):
+        # Only at the first level is each vector seen once, so only there are balls formed.
+        divided = _divide_cells(store, members, centroids, index, min_cosine, math.inf if level else ball_cosine)
+        members = store(divided)
+    in_balls = members.where((F.col("component") != F.col("node")) & (F.size("rivals") == 0))
+    balls = in_balls.groupBy("component").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    others = (F.col("size") - F.col("copies")).alias("links")
+    within = join_lookup(in_balls, balls, ["component"]).select("node", "root", others)
+    placed, link = members.withColumn("places", F.lit(1)), partial(_link_tile, min_cosine=min_cosine)
+    return within.union(compare_in_tiles(store, placed, index.block_size, link, "node binary, root binary, links long"))
+
+
+def _divide_cells(
+    store: Store, members: DataFrame, count: int, index: CellIndex, min_cosine: float, ball_cosine: float
+) -> DataFrame:
     """Replace each cell (``group``) by at most ``count`` smaller ones. Centroids are fitted and used on executors."""
     sizes = store(members.groupBy("group").count())
     sized, lot = members.join(sizes, "group"), F.xxhash64("node", "group")
@@ -121,8 +137,10 @@ def _divide_cells(store: Store, members: DataFrame, count: int, index: CellIndex
         return pa.table({"group": sample["group"][:1], "centroids": matrix_rows(centroids.reshape(1, -1))})
 
     def assign(portion: pa.Table, codebook: pa.Table) -> pa.Table:
-        portion = portion.select(["vector", "node", "copies", "group", "rivals"])
-        return _assigned(portion, as_matrix(codebook["centroids"]), index.probes) if len(portion) else portion
+        portion = portion.select(["vector", "node", "copies", "component", "group", "rivals"])
+        if not len(portion):
+            return portion
+        return _assigned(portion, as_matrix(codebook["centroids"]), index.probes, ball_cosine)
 
     sample = sized.where(F.pmod(lot, "count") < count * index.sample_per_centroid)
     fitted = sample.select("group", "vector", lot.alias("lot")).groupBy("group")
@@ -165,18 +183,23 @@ def _spherical_k_means(points: np.ndarray, count: int, iterations: int, min_cosi
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, norms, out=centroids, where=norms > 0)
-    return centroids[~np.tril(centroids @ centroids.T >= min_cosine, -1).any(axis=1)]
+        np.divide(sums, norms, out=centroids, where=norms > _ROUNDING)
+        centroids = centroids[~np.tril(centroids @ centroids.T >= min_cosine, -1).any(axis=1)]
+    return centroids
 
 
-def _assigned(members: pa.Table, codebook: np.ndarray, probes: int) -> pa.Table:
-    """Each member of one cell, once for every smaller cell that it joins."""
+def _assigned(members: pa.Table, codebook: np.ndarray, probes: int, ball_cosine: float) -> pa.Table:
+    """Each member of one cell, once for every smaller cell that it joins. In a ball, that is its ``component``."""
     points = _directions(members["vector"])
-    nearest = _nearest(points, codebook.reshape(-1, points.shape[1]), probes)
+    centroids = codebook.reshape(-1, points.shape[1])
+    nearest = _nearest(points, centroids, probes)
     cells = mixed(mixed(members["group"].to_numpy())[:, None] + nearest.astype(np.uint64)).view(np.int64)
+    cosines = np.column_stack([(points * centroids[choice]).sum(axis=1) for choice in nearest.T])
+    ball = pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=1)]).view(pa.binary(8)).cast(pa.binary())
+    component = pc.if_else(cosines.max(axis=1) >= ball_cosine, ball, members["component"])
     inherited = members["rivals"].combine_chunks()
     sizes = inherited.value_lengths().to_numpy()
-    unplaced, joined = members.drop_columns(["group", "rivals"]), []
+    unplaced, joined = members.select(["vector", "node", "copies"]).append_column("component", component), []
     for probe in range(cells.shape[1]):
         rivals = np.insert(inherited.flatten().to_numpy(), np.repeat(np.cumsum(sizes), probe), cells[:, :probe].ravel())
         placed = unplaced.append_column("group", pa.array(cells[:, probe]))
@@ -189,13 +212,14 @@ def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
     vectors, rivals = _scaled(tile["vector"]), tile["rivals"].combine_chunks()
     norms = np.linalg.norm(vectors, axis=1)
+    component = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy()
     names, rival = np.unique(rivals.flatten().to_numpy(), return_inverse=True)
     has_rival = np.zeros((len(tile), len(names)), np.float32)
     has_rival[rivals.value_parent_indices().to_numpy(), rival] = 1
 
     def qualify(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-        close &= left[:, None] != right
+        close &= component[left, None] != component[right]
         linked = np.flatnonzero(close.any(axis=1))
         close[linked] &= has_rival[left[linked]] @ has_rival[right].T == 0
         return close

@@ -1,16 +1,17 @@
 """Comparing the rows of a group with each other in tiles of bounded size, without making a row per pair.
 
-A group is cut into blocks, and a *tile* is one block or two. A task compares a tile's rows in
-memory and returns at most one row for each of them.
+A group is cut into blocks by a hash of each row's ``node``, and a *tile* is one block or two. A
+task compares a tile's rows in memory and returns at most one row for each of them.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.staging import Store
 from touchline.operators.skew import spread_by
 from touchline.session import ship_with_tasks
 
@@ -20,12 +21,30 @@ _TILE = ["group", "low_block", "high_block"]
 
 
 def compare_in_tiles(
-    rows: DataFrame, block: Column, met_blocks: Column, compare: Callable[[pa.Table], pa.Table], schema: str
+    store: Store, rows: DataFrame, block_size: int, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``compare`` on every tile. Within its ``group``, a row's block meets the first ``met_blocks`` blocks."""
-    meetings = rows.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("met"))
+    """Call ``compare`` on tiles that bring together any two rows of a ``group`` whose ``component`` differs.
+
+    Each row takes some ``places``, and a block has about ``block_size`` of those. In a group of
+    several blocks, the largest component has blocks of its own, which never meet each other. One
+    component with most of the rows therefore costs linear and not quadratic time.
+    """
+    parts = rows.groupBy("group", "component").agg(F.sum("places").alias("places"))
+    largest = F.max(F.struct("places", "component")).alias("top")
+    totals = parts.groupBy("group").agg(F.sum("places").alias("all"), largest)
+    apart = F.when(F.col("all") > block_size, F.col("top.places")).otherwise(0)
+    layouts = totals.where(F.col("all") > F.col("top.places")).select(
+        "group",
+        F.when(apart > 0, F.col("top.component")).alias("largest"),
+        F.ceil(apart / block_size).alias("largest_blocks"),
+        F.ceil((F.col("all") - apart) / block_size).alias("mixed_blocks"),
+    )
+    in_largest, mixed, lot = F.col("component") == F.col("largest"), F.col("mixed_blocks"), F.xxhash64("node")
+    block = F.when(in_largest, mixed + F.pmod(lot, "largest_blocks")).otherwise(F.pmod(lot, mixed))
+    met = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + F.col("largest_blocks")) - 1)
+    meetings = rows.join(store(layouts), "group").withColumn("block", block).withColumn("met", F.explode(met))
     tiled = meetings.withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
-    return spread_by(tiled.drop("met"), _TILE).groupBy(*_TILE).applyInArrow(compare, schema)
+    return spread_by(tiled.drop("met"), _TILE).groupBy(*_TILE).applyInArrow(lambda tile: compare(tile), schema)
 
 
 def pairs_in_tile(
