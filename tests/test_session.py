@@ -30,8 +30,8 @@ def test_only_a_single_machine_falls_back_on_what_is_local(tmp_path, monkeypatch
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             shared_folder(session(master, {}))
-        with pytest.raises(ValueError, match="spark.touchline.jdbc.url"):
-            Database.of_session(session(master, {}))
+        with pytest.raises(ValueError, match="touchline.jdbc.url"), Database.of_session(session(master, {})):
+            pass
 
 
 def test_code_that_runs_in_tasks_loads_without_the_package():
