@@ -1,11 +1,7 @@
-"""Parsing and checking the responses of the two feeds.
-
-A body is parsed once, before any grouping, so only the fields that a job needs are shuffled.
-"""
+"""Parsing and checking the responses of the two feeds, and finding each league's current one."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +10,13 @@ from pyspark.sql.types import ArrayType, DataType
 from touchline.functions.logic import any_of
 from touchline.functions.text import is_bad_decimal, is_bad_kickoff
 from touchline.operators.skew import join_lookup, key_list, newest_rows
-from touchline.schemas import FIXTURE_BODY, NUMERIC_TEXTS, SNAPSHOT_BODY, TEXT, record
+from touchline.schemas import DOCUMENT, FIXTURE_BODY, NUMERIC_TEXTS, SNAPSHOT_BODY, TEXT, pick, record
 from touchline.session import materialize
 
 VALID = "valid"
 VERSION = ("league_id", "fetched_at", "doc_id")
 
-# How many more of a league's documents each step of the search for a valid one tries. The last tries all.
-_SEARCH_DEPTHS = (1, 8, None)
+_FEW_NEWEST = 4
 _BROADCAST_HEADERS = 200_000
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -74,7 +69,10 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     ``wrong_shape`` (an array is missing or empty), ``bad_value`` (a field cannot be read, or an id
     is missing or repeated) and ``valid``.
     """
-    return _checked(documents, feed, _idle_cores(documents))
+    # Behind a generator, the parse is not repeated in each filter that is pushed towards the scan.
+    unpacked = _on_all_cores(documents).withColumn("_parsed", F.explode(F.array(_parsed(F.col("body"), feed))))
+    status, content = _verdict(F.col("body"), F.col("_parsed"), feed)
+    return unpacked.select(*documents.columns, status.alias("status"), content.alias("content"))
 
 
 def valid_documents(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -85,26 +83,26 @@ def valid_documents(documents: DataFrame, feed: Feed) -> DataFrame:
 def current_documents(documents: DataFrame, feed: Feed, after: DataFrame | None = None) -> DataFrame:
     """Each league's valid document with the greatest ``fetched_at``, then ``doc_id``, whenever it landed.
 
-    Headers are ranked without their bodies, and each league's newest body is parsed. Only a league
-    that is still without a valid one has the next few parsed, and after those all the rest. With
-    ``after``, one :data:`VERSION` per league, documents that are no newer than that are passed over.
+    Headers are ranked without their bodies. A league's few newest bodies are then gathered, and
+    parsed in turn only until one is valid. Where none is, all of that league's older ones are tried.
+    With ``after``, one :data:`VERSION` per league, documents that are no newer are passed over.
     """
-    tasks, headers = _idle_cores(documents), documents.select(*VERSION)
-    waiting, found = headers if after is None else newer_than(headers, after), []
 
-    def newest_valid(candidates: DataFrame) -> DataFrame:
-        valid = _checked(candidates, feed, tasks).where(F.col("status") == VALID)
-        return newest_documents(valid.drop("body", "status"))
+    def offered(rows: DataFrame) -> DataFrame:
+        return rows if after is None else newer_than(rows, after)
 
     age = F.dense_rank().over(Window.partitionBy("league_id").orderBy(F.desc("fetched_at"), F.desc("doc_id")))
-    for depth in _SEARCH_DEPTHS:
-        due = waiting.withColumn("_age", age).where(F.col("_age") <= depth).drop("_age") if depth else waiting
-        if (due := key_list(due.distinct(), _BROADCAST_HEADERS)) is None:
-            break
-        found.append(materialize(newest_valid(join_lookup(documents, due, VERSION, "left_semi"))))
-        untried = join_lookup(waiting, due, VERSION, "left_anti")
-        waiting = join_lookup(untried, found[-1].select("league_id"), ["league_id"], "left_anti")
-    return reduce(DataFrame.unionByName, found) if found else newest_valid(documents.limit(0))
+    ranked = offered(documents.select(*VERSION)).withColumn("_age", age).where(F.col("_age") <= _FEW_NEWEST + 1)
+    if (headers := key_list(ranked.distinct(), _BROADCAST_HEADERS)) is None:
+        return _first_valid(documents.limit(0), feed)
+    newest = join_lookup(documents, headers.where(F.col("_age") <= _FEW_NEWEST), VERSION, "left_semi")
+    tried = materialize(_first_valid(newest, feed))
+    found, failed = tried.where(F.isnotnull("content")), tried.where(F.isnull("content")).select("league_id")
+    with_more = join_lookup(failed, headers.where(F.col("_age") > _FEW_NEWEST), ["league_id"], "left_semi")
+    if (leagues := key_list(with_more, _BROADCAST_HEADERS)) is None:
+        return found
+    history = offered(join_lookup(documents, leagues, ["league_id"], "left_semi"))
+    return found.unionByName(materialize(newest_documents(valid_documents(history, feed)).select(found.columns)))
 
 
 def newest_documents(documents: DataFrame) -> DataFrame:
@@ -124,15 +122,34 @@ def by_id(entries: Column) -> Column:
     return F.map_from_arrays(entries["id"], entries)
 
 
-def _checked(documents: DataFrame, feed: Feed, tasks: int | None) -> DataFrame:
-    body, values = F.col("body"), F.col("_values")
+def _first_valid(documents: DataFrame, feed: Feed) -> DataFrame:
+    """For each league of a few documents the newest valid one, or nulls. The older ones are not parsed."""
+    nothing = F.lit(None).cast(record(pick(DOCUMENT, "fetched_at", "doc_id"), content=feed.body_type))
+
+    def keep_or_try(found: Column, document: Column) -> Column:
+        def if_valid(parsed: Column) -> Column:
+            status, content = _verdict(document["body"], parsed, feed)
+            return F.when(status == VALID, document.dropFields("body").withField("content", content))
+
+        return F.coalesce(found, F.transform(F.array(_parsed(document["body"], feed)), if_valid)[0])
+
+    newest_first = F.sort_array(F.collect_set(F.struct("fetched_at", "doc_id", "body")), asc=False)
+    leagues = documents.groupBy("league_id").agg(newest_first.alias("_documents"))
+    return leagues.select("league_id", F.inline(F.array(F.aggregate("_documents", nothing, keep_or_try))))
+
+
+def _parsed(body: Column, feed: Feed) -> Column:
     # Spark stops reading after the first JSON value and would overlook whatever follows it. So the
     # body is parsed as the first of two array entries, and the second must turn out to be the marker.
     wrapped = F.concat(F.lit('{"_values":['), body, F.lit(f",{feed.end_marker}]}}"))
-    parsed = F.from_json(wrapped, record(_values=ArrayType(feed.body_type), _unparsed=TEXT), _STRICT_JSON)
-    content = F.get(values, 0)
-    ends_at_marker = F.get(feed.records(F.get(values, 1)), 0)["id"].eqNullSafe(_END_ID)
-    fits_schema = F.col("_unparsed").isNull() & ends_at_marker
+    return F.from_json(wrapped, record(_values=ArrayType(feed.body_type), _unparsed=TEXT), _STRICT_JSON)
+
+
+def _verdict(body: Column, parsed: Column, feed: Feed) -> tuple[Column, Column]:
+    """The status and the content of a body."""
+    content = F.get(parsed["_values"], 0)
+    ends_at_marker = F.get(feed.records(F.get(parsed["_values"], 1)), 0)["id"].eqNullSafe(_END_ID)
+    fits_schema = parsed["_unparsed"].isNull() & ends_at_marker
     status = (
         F.when(body.isNull() | (body == ""), "empty")
         .when(~fits_schema & ~_is_one_json_value(body), "malformed")
@@ -141,15 +158,15 @@ def _checked(documents: DataFrame, feed: Feed, tasks: int | None) -> DataFrame:
         .when(any_of(_has_bad_id(array) for array in feed.arrays(content)), "bad_value")
         .otherwise(VALID)
     )
-    # Behind a generator, the parse is not repeated in each filter that is pushed towards the scan.
-    unpacked = (documents.repartition(tasks) if tasks else documents).select("*", F.inline(F.array(parsed)))
-    return unpacked.select(*documents.columns, status.alias("status"), content.alias("content"))
+    return status, content
 
 
-def _idle_cores(documents: DataFrame) -> int | None:
-    """The number of cores if an input is so small that most would sit idle: JSON compresses well, and parses slowly."""
+def _on_all_cores(documents: DataFrame) -> DataFrame:
+    """Spread an input so small that most cores would sit idle: JSON compresses well, and parsing it is slow."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return None if documents.isStreaming or 2 * documents.rdd.getNumPartitions() > cores else cores
+    if documents.isStreaming or 2 * documents.rdd.getNumPartitions() > cores:
+        return documents
+    return documents.repartition(cores)
 
 
 def _has_bad_id(entries: Column) -> Column:
