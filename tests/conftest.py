@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.awkward import write_awkward_source
 from tests.support.rows import write_source
@@ -50,6 +50,12 @@ def source(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a report on a source folder that holds just the given rows."""
+    return lambda report, **tables: report(spark, write_source(tmp_path, **tables))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Change session settings for the length of one test."""

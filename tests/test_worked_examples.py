@@ -3,15 +3,11 @@
 import json
 from datetime import date
 
-import pytest
-
 from tests.support.compare import tuples
 from tests.support.rows import (
     COACH,
-    DEFENDER,
-    FORWARD,
+    FIFTEEN,
     GOALKEEPER,
-    MIDFIELDER,
     at,
     document,
     kickoff_at,
@@ -28,13 +24,6 @@ from touchline.jobs.warehouse import fixture_table
 from touchline.plans import budgets, entrants, feeds, fixtures, history, squads
 from touchline.streaming.players import stream_market_windows
 
-FIFTEEN = [GOALKEEPER] * 2 + [DEFENDER] * 5 + [MIDFIELDER] * 5 + [FORWARD] * 3
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda report, **tables: report(spark, write_source(tmp_path, **tables))
-
 
 def test_requests_are_refused_for_their_first_fault_or_answered_from_their_pool(run):
     asked = {
