@@ -5,6 +5,9 @@ but the last return rows with the columns that they were given, whatever those a
 fails on nulls or an empty table; a null text is treated as an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from touchline.llm.packing import packed_sequences
 from touchline.llm.quality import ACCEPTED_SCORE, fit_quality_model
 from touchline.llm.queries import QUALITY_METADATA, read_table
 from touchline.llm.staging import scratch, stored
+from touchline.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), arguments.source).write.parquet(arguments.target)
+
+
+if __name__ == "__main__":
+    main()
