@@ -3,7 +3,6 @@ import random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_survive, documents, odd_documents, prose
 from tests.support.compare import tuples
@@ -72,7 +71,7 @@ def test_odd_texts_have_fingerprints_that_do_not_depend_on_their_neighbours(spar
 
 def test_edited_copies_are_grouped_and_texts_beyond_the_limit_are_not(spark):
     rows = [(10 * n, prose(n, 300)) for n in range(40)]
-    rows += [(10 * n + 1, edited(prose(n, 300), 1 + n % 6, n)) for n in range(40)]
+    rows += [(10 * n + 1, edited(prose(n, 300), 1 + n % 12, n)) for n in range(40)]
     rows += [(10 * n + 2, prose(n, 300) + "#" * 45) for n in range(40)]
     marked = mark_edited_copies(documents(spark, rows + odd_documents()))
     found = tuples(marked, "doc_id", "component_id")

@@ -7,6 +7,7 @@ fingerprint samples bits from the output of several walks. Bands of those bits p
 which their true edit distance then confirms.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -63,9 +64,10 @@ def as_hex(bitmap: Column) -> Column:
 
 def mark_edited_copies(
     docs: DataFrame,
-    max_edits: int = 32,
+    max_edits: int = 16,
     max_share: float = 0.05,
     *,
+    bands: int = 128,
     seed: int = 0,
     block_size: int = 256,
     id_column: str = "doc_id",
@@ -75,18 +77,18 @@ def mark_edited_copies(
 
     An edit inserts, deletes or replaces one code point. Adds ``component_id``, the least id that
     links reach, and ``kept``, whether that is the row's own. No link is false and equal texts are
-    always linked; other links can be missed, the more often the denser the edits are. Null and
-    empty texts link with nothing. Rows that share an id are linked only by their texts, repeated
-    rows get the same result, and ``component_id`` is null only where no row of the group has an id.
+    always linked. Other links can be missed, one in twenty at 16 edits; more edits need more ``bands``.
+
+    Null and empty texts link with nothing. Rows that share an id are linked only by their texts,
+    repeated rows get the same result, and ``component_id`` is null only where no row of the group has an id.
     """
 
-    def band(first_bit: int) -> Column:
-        bits = F.shiftright(F.col("bitmap")[first_bit // 64], first_bit % 64).bitwiseAND(2**_BAND_BITS - 1)
-        return F.xxhash64(F.lit(first_bit), bits)
+    def band(masks: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.zip_with("bitmap", masks, lambda word, mask: word.bitwiseAND(mask)))
 
     def sketch(texts: DataFrame) -> DataFrame:
-        bands = F.array(*map(band, range(0, FINGERPRINT_BITS, _BAND_BITS)))
-        keys = F.when(F.col("text") != "", bands).otherwise(F.array())
+        all_masks = F.from_json(F.lit(json.dumps(band_masks(bands, seed).tolist())), "array<array<long>>")
+        keys = F.when(F.col("text") != "", F.transform(all_masks, band)).otherwise(F.array())
         return texts.withColumn("bitmap", fingerprint("text", seed)).withColumn("bands", keys).drop("text")
 
     exact_test = partial(_edit_test, max_edits=max_edits, max_share=max_share)
@@ -94,6 +96,15 @@ def mark_edited_copies(
     return with_near_copy_groups(docs, recognition, id_column, whole_text(text_column))
 
 
+def band_masks(bands: int, seed: int) -> np.ndarray:
+    """For each band, a fingerprint in which its sampled bits are set. They come from one walk, each walk in turn."""
+    per_walk = FINGERPRINT_BITS // _WALKS
+    draws = mixed(mixed(np.array([seed])) + np.arange(bands * per_walk, dtype=np.uint64)).reshape(bands, per_walk)
+    masks, numbers = np.zeros((bands, FINGERPRINT_BITS), bool), np.arange(bands)[:, None]
+    masks[numbers, numbers % _WALKS * per_walk + np.argsort(draws, axis=1)[:, :_BAND_BITS]] = True
+    return np.packbits(masks, axis=1).view(np.int64)
+
+
 def within_edits(first: str, second: str, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``, by the furthest reach on each diagonal (Ukkonen, 1985)."""
     goal = len(second) - len(first)
