@@ -17,7 +17,6 @@ from tests.support.rows import (
     result,
     snapshot_body,
     team,
-    write_source,
 )
 from touchline.jobs.upserts import price_history
 from touchline.jobs.warehouse import fixture_table

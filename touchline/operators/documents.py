@@ -71,7 +71,7 @@ def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """
     # Behind a generator, the parse is not repeated in each filter that is pushed towards the scan.
     unpacked = _on_all_cores(documents).withColumn("_parsed", F.explode(F.array(_parsed(F.col("body"), feed))))
-    status, content = _verdict(F.col("body"), F.col("_parsed"), feed)
+    status, content = _assessed(F.col("body"), F.col("_parsed"), feed)
     return unpacked.select(*documents.columns, status.alias("status"), content.alias("content"))
 
 
@@ -128,7 +128,7 @@ def _first_valid(documents: DataFrame, feed: Feed) -> DataFrame:
 
     def keep_or_try(found: Column, document: Column) -> Column:
         def if_valid(parsed: Column) -> Column:
-            status, content = _verdict(document["body"], parsed, feed)
+            status, content = _assessed(document["body"], parsed, feed)
             return F.when(status == VALID, document.dropFields("body").withField("content", content))
 
         return F.coalesce(found, F.transform(F.array(_parsed(document["body"], feed)), if_valid)[0])
@@ -145,7 +145,7 @@ def _parsed(body: Column, feed: Feed) -> Column:
     return F.from_json(wrapped, record(_values=ArrayType(feed.body_type), _unparsed=TEXT), _STRICT_JSON)
 
 
-def _verdict(body: Column, parsed: Column, feed: Feed) -> tuple[Column, Column]:
+def _assessed(body: Column, parsed: Column, feed: Feed) -> tuple[Column, Column]:
     """The status and the content of a body."""
     content = F.get(parsed["_values"], 0)
     ends_at_marker = F.get(feed.records(F.get(parsed["_values"], 1)), 0)["id"].eqNullSafe(_END_ID)
