@@ -17,6 +17,10 @@ ship_with_tasks(__name__)
 
 TERMINATOR = 0
 
+_ROW_BITS = 27
+_ROW_MASK = (1 << _ROW_BITS) - 1
+_FIRST_LETTER = 1 << 2 * _ROW_BITS
+
 
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The transform of non-empty terminated strings, and the numbers of the strings that end in its first rows."""
@@ -30,6 +34,8 @@ class Shards:
 
     def __init__(self, transforms: Sequence[np.ndarray]) -> None:
         self._before = np.concatenate(transforms)
+        if len(self._before) > _ROW_MASK:
+            raise ValueError(f"{len(self._before)} symbols are too many for one merge")
         # The last-to-first mapping: from a suffix's row to that of the suffix that is one symbol longer.
         self._longer = np.empty(len(self._before), np.int32)
         for shard, first in zip(transforms, offsets_of([len(shard) for shard in transforms])):
@@ -42,29 +48,32 @@ class Shards:
         the symbol before them, which orders the longer suffixes by one more symbol. Only the rows
         of blocks that split in one pass can split another block in the next.
         """
-        by_symbol = np.argsort(self._before, kind="stable")
-        interleave, initial = self._longer[by_symbol], self._before[by_symbol]
-        opens = changes(initial) | (initial == TERMINATOR)
-        common = np.where(opens, 0, depth)
-        moved, moved_block = interleave.copy(), np.maximum.accumulate(opens * np.arange(len(opens), dtype=np.int32))
-        block = np.empty_like(moved_block)
+        rows = np.arange(len(self._before))
+        # A ticket packs a row's symbol, its block and its longer suffix, so one pass deals out all three.
+        tickets = self._before.astype(np.int64) << 2 * _ROW_BITS | self._longer
+        dealt = _by_symbol(tickets)
+        opens = changes(dealt >> _ROW_BITS) | (dealt < _FIRST_LETTER)
+        common, block = np.where(opens, 0, depth), np.empty_like(rows)
+        moved, moved_block = dealt & _ROW_MASK, np.maximum.accumulate(opens * rows)
         block[moved] = moved_block
         for shared in range(1, depth):
-            before = self._before.take(moved)
-            dealt = np.argsort(before, kind="stable")[np.count_nonzero(before == TERMINATOR) :]
+            dealt = _by_symbol(tickets.take(moved) | moved_block << _ROW_BITS)
+            dealt = dealt[dealt.searchsorted(_FIRST_LETTER) :]
             if not len(dealt):
                 break
-            rows = self._longer.take(moved).take(dealt)
-            old_block = block.take(rows)
-            parts = np.flatnonzero(changes(old_block) | changes(moved_block.take(dealt)))
-            sizes, leads = np.diff(parts, append=len(rows)), changes(old_block[parts])
-            places = old_block[parts] + parts - np.maximum.accumulate(leads * parts)
-            common[places[~leads]] = shared
-            splits = ~(leads & np.roll(leads, -1))
-            moved, places, sizes = rows[np.repeat(splits, sizes)], places[splits], sizes[splits]
-            block[moved] = moved_block = np.repeat(places.astype(np.int32), sizes)
-            interleave[np.repeat(places - offsets_of(sizes)[:-1], sizes) + np.arange(len(moved))] = moved
-        return interleave, common
+            # Rows from one block with one symbol form a part. An old block splits if it gets several parts.
+            edges = np.append(changes(dealt >> _ROW_BITS), True).nonzero()[0]
+            old_block = block.take(dealt.take(edges[:-1]) & _ROW_MASK)
+            leads = np.append(changes(old_block), True)
+            splits, sizes = ~(leads[:-1] & leads[1:]), edges[1:] - edges[:-1]
+            parts = splits.nonzero()[0]
+            starts, is_lead = edges.take(parts), leads.take(parts)
+            places = old_block.take(parts) + starts - np.maximum.accumulate(is_lead * starts)
+            common[places.compress(~is_lead)] = shared
+            moved, moved_block = dealt.compress(splits.repeat(sizes)) & _ROW_MASK, places.repeat(sizes.take(parts))
+            block[moved] = moved_block
+        # Each shard's blocks ascend already, so this only merges one run per shard.
+        return np.argsort(block, kind="stable"), common
 
     def positions(self, ends: np.ndarray) -> np.ndarray:
         """Where each row's suffix starts, given where the strings end in the order of their terminators' rows."""
@@ -77,6 +86,11 @@ class Shards:
         return positions
 
 
+def _by_symbol(tickets: np.ndarray) -> np.ndarray:
+    """Deal tickets into one pile per symbol, keeping their order. On bytes, NumPy does that by counting."""
+    return tickets.take(np.argsort((tickets >> 2 * _ROW_BITS).astype(np.uint8), kind="stable"))
+
+
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     """The suffix array, by prefix doubling over the suffixes that still tie. Ranks and position share a sort key."""
     size = len(symbols)

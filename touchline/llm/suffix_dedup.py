@@ -8,12 +8,12 @@ common prefixes of neighbours in the merged order.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import spans
 from touchline.llm.anchors import MATCHES, RepeatSearch, matches_table, with_repeats
-from touchline.llm.arrays import byte_view, expanded, list_array, offsets_of
+from touchline.llm.arrays import byte_view, list_array, offsets_of
 from touchline.llm.burrows_wheeler import TERMINATOR, Shards, transform
 from touchline.llm.columns import whole_text
 from touchline.operators.skew import spread_by
@@ -21,9 +21,9 @@ from touchline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SHARDS_PER_BUCKET = 24
+_SHARDS_PER_BUCKET = 8
 # A shard of about this size is sorted within the processor's cache.
-_SHARD_BYTES = 40_000
+_SHARD_BYTES = 80_000
 _TRANSFORMS = "bucket long, transform binary, strings array<struct<anchor:long,segment:long,copies:long,length:long>>"
 
 
@@ -47,7 +47,9 @@ def remove_repeated_bytes(
     """
 
     def match(segments: DataFrame, _gram: int) -> DataFrame:
-        return _merged_repeats(_shard_transforms(segments), min_bytes)
+        whole = F.array(spans.span(F.lit(0), F.length("body"))).alias("spans")
+        copied = segments.where(F.col("copies") > 1).select("anchor", "segment", whole)
+        return _merged_repeats(_shard_transforms(segments), min_bytes).unionByName(copied)
 
     def outcome(runs: Column) -> dict[str, Column]:
         kept = spans.replaced(whole_text(text_column), runs)
@@ -66,7 +68,11 @@ def remove_repeated_bytes(
 
 
 def _shard_transforms(segments: DataFrame) -> DataFrame:
-    """One row per shard: its transform, and its strings in the order of their terminators."""
+    """One row per shard: its transform, and its strings in the order of their terminators.
+
+    A segment that stands for several copies is repeated throughout, so it is needed only as the
+    partner of one that does not.
+    """
 
     def build(shard: pa.Table) -> pa.Table:
         content, borders = byte_view(shard["body"])
@@ -77,8 +83,10 @@ def _shard_transforms(segments: DataFrame) -> DataFrame:
         return pa.table({"bucket": shard["bucket"][:1], "transform": [symbols.tobytes()], "strings": listed})
 
     shard = F.pmod("segment", F.lit(_SHARDS_PER_BUCKET)).alias("shard")
-    sharded = spread_by(segments.select("bucket", shard, "anchor", "segment", "copies", "body"), ["bucket", "shard"])
-    return sharded.groupBy("bucket", "shard").applyInArrow(build, _TRANSFORMS)
+    sharded = spread_by(segments.select("bucket", shard, "anchor", "segment", "copies", "body"), ["bucket"])
+    is_needed = F.min("copies").over(Window.partitionBy("bucket", "anchor")) == 1
+    needed = sharded.withColumn("is_needed", is_needed).where("is_needed")
+    return needed.groupBy("bucket", "shard").applyInArrow(build, _TRANSFORMS)
 
 
 def _merged_repeats(transforms: DataFrame, min_bytes: int) -> DataFrame:
@@ -94,9 +102,7 @@ def _merged_repeats(transforms: DataFrame, min_bytes: int) -> DataFrame:
         like_previous = common == min_bytes
         repeated = np.zeros(offsets[-1], bool)
         repeated[shards.positions(offsets[1:] - 1)[interleave[like_previous | np.roll(like_previous, -1)]]] = True
-        # A string that stands for several copies is its own neighbour.
-        string, start = expanded((strings["copies"].to_numpy() > 1) * (lengths - min_bytes + 1))
-        repeated[offsets[string] + start] = True
+        repeated &= np.repeat(strings["copies"].to_numpy() == 1, lengths + 1)
         return matches_table(strings, offsets, np.flatnonzero(repeated), min_bytes)
 
     return spread_by(transforms, ["bucket"]).groupBy("bucket").applyInArrow(merge, MATCHES)
