@@ -36,6 +36,8 @@ _CUTS = "owner long, digest long, anchor long, start int, units int, offset int,
 _BYTES_PER_PORTION = 1 << 16
 # Each further search leaves a gram this many times less room to move within its window.
 _NARROWING = 8
+# Lists of spans take some twenty times their stored size in memory, so that size is no guide to broadcasting them.
+_NEVER_BROADCAST = "merge"
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def with_repeats(docs: DataFrame, search: RepeatSearch, id_column: str, text_col
         runs = _repeated_runs(store, texts, search, search.gram)
         runs = stored(runs.select(row_key("owner", F.col("digest")).alias("key"), "spans"))
     key = row_key(id_column, F.xxhash64(text))
-    return with_lookup(docs, key, runs, lambda found: derive(spans.or_none(found["spans"])))
+    return with_lookup(docs, key, runs.hint(_NEVER_BROADCAST), lambda found: derive(spans.or_none(found["spans"])))
 
 
 def matches_table(segments: pa.Table, offsets: np.ndarray, starts: np.ndarray, window: int) -> pa.Table:
@@ -121,7 +123,7 @@ def _shared_segments(store: Store, texts: DataFrame, search: RepeatSearch, gram:
     def pieces(body: Column) -> Column:
         return F.transform("cuts", lambda at: at.withField("body", body.substr(at["offset"] + 1, at["length"])))
 
-    segments = texts.join(wanted, _TEXT).select(
+    segments = texts.join(wanted.hint(_NEVER_BROADCAST), _TEXT).select(
         *_TEXT, "copies", "origin", F.inline(spans.bound(F.col("body"), pieces))
     )
     origin = _origin(F.col("origin.id"), F.col("origin.position") + F.col("start"))
