@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import assert_extras_survive, documents, odd_documents, prose
+from tests.llm.corpora import assert_extras_survive, documents, least_reachable_ids, odd_documents, prose
 from tests.support.compare import tuples
 from touchline.llm.edit_fingerprints import SharedWalks, as_hex, fingerprint, likeness, mark_edited_copies, within_edits
+from touchline.llm.queries import edited_copies, read_table
 
 
 def edit_distance(first, second):
@@ -81,5 +83,25 @@ def test_edited_copies_are_grouped_and_texts_beyond_the_limit_are_not(spark):
     assert_extras_survive(marked, "kept")
 
 
+def test_the_report_makes_no_false_link_and_finds_nine_in_ten_of_the_copies_that_all_pairs_show(spark, sample):
+    ids, texts = zip(*tuples(read_table(spark, sample, "documents").fillna({"text": ""}), "doc_id", "text"))
+
+    def linked(ours, theirs):
+        longer = max(len(texts[ours]), len(texts[theirs]))
+        return longer > 0 and within_edits(texts[ours], texts[theirs], min(16, longer // 20))
+
+    expected = dict(zip(ids, least_reachable_ids(ids, linked)))
+    found = tuples(edited_copies(spark, sample))
+    assert [doc_id for doc_id, _, _ in found] == list(ids)
+    assert all(expected[doc_id] == expected[component] for doc_id, component, _ in found)
+    assert sum(not kept for _, _, kept in found) >= 0.9 * (len(ids) - len(set(expected.values()))) > 0
+
+
+@pytest.mark.parametrize("arguments", [{"bands": 0}, {"max_edits": -1}, {"max_share": -0.1}])
+def test_limits_under_which_equal_texts_could_not_link_are_refused(spark, arguments):
+    with pytest.raises(ValueError, match="band"):
+        mark_edited_copies(documents(spark, []), **arguments)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mark_edited_copies(documents(spark, [])).isEmpty()

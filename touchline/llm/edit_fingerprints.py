@@ -82,6 +82,8 @@ def mark_edited_copies(
     Null and empty texts link with nothing. Rows that share an id are linked only by their texts,
     repeated rows get the same result, and ``component_id`` is null only where no row of the group has an id.
     """
+    if bands < 1 or min(max_edits, max_share) < 0:
+        raise ValueError("there must be a band, and neither limit may be negative")
 
     def band(masks: Column, number: Column) -> Column:
         return F.xxhash64(number, F.zip_with("bitmap", masks, lambda word, mask: word.bitwiseAND(mask)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import spans
 from touchline.llm.credentials import KINDS, find_credentials
+from touchline.llm.edit_fingerprints import mark_edited_copies
 from touchline.llm.embedding_dedup import mark_similar_vectors
 from touchline.llm.language import fit_language_model, identify_languages
 from touchline.llm.minhash import mark_near_duplicates
@@ -66,6 +67,11 @@ def credential_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def edited_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group when up to 16 edits in at most 5% of a text make a copy, and whether it stays."""
+    return mark_edited_copies(read_table(spark, source, "documents")).select("doc_id", "component_id", "kept")
+
+
 def similar_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one that stays."""
     marked = mark_similar_vectors(read_table(spark, source, "embeddings"))
