@@ -1,13 +1,23 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_extras_survive, documents, least_reachable_ids, odd_documents, prose
 from tests.support.compare import tuples
-from touchline.llm.edit_fingerprints import SharedWalks, as_hex, fingerprint, likeness, mark_edited_copies, within_edits
+from touchline.llm.edit_fingerprints import (
+    SharedWalks,
+    _edit_test,
+    as_hex,
+    fingerprint,
+    likeness,
+    mark_edited_copies,
+    within_edits,
+)
 from touchline.llm.queries import edited_copies, read_table
 
 
@@ -35,6 +45,13 @@ def test_the_bounded_edit_test_agrees_with_the_full_table(first, second, edits):
     assert within_edits(first, second, edits) == (edit_distance(first, second) <= edits)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("ab \0😀", max_size=20), min_size=2, max_size=6), st.floats(0, 1.5))
+def test_texts_that_are_tested_together_agree_with_the_full_table(texts, share):
+    expected = [edit_distance(texts[0], other) <= share * max(len(texts[0]), len(other)) for other in texts]
+    assert _edit_test(pa.array(texts), None, share)(0, np.arange(len(texts))).tolist() == expected
+
+
 def test_walks_that_advance_together_equal_walks_that_toss_one_coin_per_step():
     walks = SharedWalks(seed=3)
     strings = [walks.symbols(text) for text in (prose(1, 30), "", "😀", prose(2, 2000), prose(1, 30))]
@@ -75,20 +92,44 @@ def test_edited_copies_are_grouped_and_texts_beyond_the_limit_are_not(spark):
     rows = [(10 * n, prose(n, 300)) for n in range(40)]
     rows += [(10 * n + 1, edited(prose(n, 300), 1 + n % 12, n)) for n in range(40)]
     rows += [(10 * n + 2, prose(n, 300) + "#" * 45) for n in range(40)]
+    rows += [(10 * n + 3, prose(n, 300) + "%" * 120) for n in range(40)]
     marked = mark_edited_copies(documents(spark, rows + odd_documents()))
     found = tuples(marked, "doc_id", "component_id")
     moved = [(doc_id, component) for doc_id, component in found if doc_id != component]
     assert len(found) == len(rows) + len(odd_documents())
-    assert set(moved) <= {(None, 1008), *((10 * n + 1, 10 * n) for n in range(40))} and len(moved) >= 39
+    assert set(moved) == {(None, 1008), *((10 * n + copy, 10 * n) for n in range(40) for copy in (1, 2))}
     assert_extras_survive(marked, "kept")
 
 
+def test_the_allowed_edits_grow_with_the_text_up_to_exactly_the_share(spark):
+    # Made-up corruptions: every twentieth character replaced, a twentieth cut off, and one character too many added.
+    rows, expected = [], []
+    for n, text in enumerate([prose(0, 5), prose(1, 80), prose(2, 300), prose(3, 5000), "ab " * 900]):
+        edits = len(text) // 20
+        spread = "".join("#" if at % 20 == 19 else letter for at, letter in enumerate(text))
+        rows += enumerate([text, spread, text[edits:], text + "%" * (len(text) // 19 + 1)], 10 * n)
+        expected += enumerate([10 * n, 10 * n, 10 * n, 10 * n + 3], 10 * n)
+    assert tuples(mark_edited_copies(documents(spark, rows)), "doc_id", "component_id") == expected
+
+
+def test_a_caller_may_also_limit_the_number_of_edits(spark):
+    text = prose(1, 300)
+    marked = mark_edited_copies(documents(spark, [(1, text), (2, text[16:]), (3, text[:-17])]), max_edits=16)
+    assert tuples(marked, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_the_report_makes_no_false_link_and_finds_nine_in_ten_of_the_copies_that_all_pairs_show(spark, sample):
     ids, texts = zip(*tuples(read_table(spark, sample, "documents").fillna({"text": ""}), "doc_id", "text"))
+    trigrams = [Counter(text[at : at + 3] for at in range(len(text) - 2)) for text in texts]
 
     def linked(ours, theirs):
         longer = max(len(texts[ours]), len(texts[theirs]))
-        return longer > 0 and within_edits(texts[ours], texts[theirs], min(16, longer // 20))
+        if longer - min(len(texts[ours]), len(texts[theirs])) > longer // 20:
+            return False
+        # An edit spoils at most three trigrams.
+        if (trigrams[ours] - trigrams[theirs]).total() > 3 * (longer // 20):
+            return False
+        return longer > 0 and within_edits(texts[ours], texts[theirs], longer // 20)
 
     expected = dict(zip(ids, least_reachable_ids(ids, linked)))
     found = tuples(edited_copies(spark, sample))

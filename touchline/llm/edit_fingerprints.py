@@ -3,13 +3,16 @@
 A walk writes out a text's current character at every step, and a shared coin, chosen by the step
 and the character, tells it whether to move on (Chakraborty, Goldenberg and Koucký, 2016). After an
 edit, the walks over two texts drift until they fall into step again, and agree from there on. A
-fingerprint samples bits from the output of several walks. Bands of those bits propose near copies,
-which their true edit distance then confirms.
+fingerprint samples bits from the output of several walks.
+
+The drift grows with the square of the edits, so walks lose copies whose edits grow with their
+length. Copies are therefore proposed by bands of sampled grams, of which an edit spoils only those
+that it touches, and confirmed by their true edit distance.
 """
 
-import json
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import byte_view, matrix_rows, mixed, offsets_of, portions
+from touchline.llm.arrays import byte_view, changes, matrix_rows, mixed, offsets_of, portions, window_hashes
 from touchline.llm.banding import Likeness, with_near_copy_groups
 from touchline.llm.columns import differing_bits, whole_text
 from touchline.session import ship_with_tasks
@@ -31,9 +34,11 @@ _WALKS, _IN_EVERY_WALK = 4, 0x0001_0001_0001_0001
 _TAPE_LENGTH = 1 << 16
 _LONGEST_WALK = 1 << 36
 _BYTES_PER_PORTION = 12_000_000
-_BAND_BITS = 32
-# Fingerprints that differ in more bits than this are those of unrelated texts, or nearly.
-_MAX_DIFFERING_BITS = FINGERPRINT_BITS * 2 // 5
+_LONGEST_GRAM, _WIDEST_BAND = 10, 5
+# The chances that the bands, and that the bitmaps, lose a pair with the most and the worst placed edits allowed.
+_BAND_MISS, _BITMAP_MISS = 1e-3, 1e-5
+_COUNTED_GRAM, _COUNTERS = 3, 4096
+_COMPARED_AT_ONCE = 1 << 18
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -64,80 +69,164 @@ def as_hex(bitmap: Column) -> Column:
 
 def mark_edited_copies(
     docs: DataFrame,
-    max_edits: int = 16,
+    max_edits: int | None = None,
     max_share: float = 0.05,
     *,
-    bands: int = 128,
+    bands: int = 192,
     seed: int = 0,
     block_size: int = 256,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Group documents that differ by at most ``max_edits`` edits, and by at most ``max_share`` of the longer one.
+    """Group documents whose edits are at most ``max_share`` of the longer one, and at most ``max_edits`` if given.
 
     An edit inserts, deletes or replaces one code point. Adds ``component_id``, the least id that
     links reach, and ``kept``, whether that is the row's own. No link is false and equal texts are
-    always linked. Other links can be missed, one in twenty at 16 edits; more edits need more ``bands``.
+    always linked. At any length, about one link in a thousand can be missed where the edits use up
+    the share and lie evenly apart, and far fewer otherwise. Fewer ``bands`` propose more false pairs.
 
     Null and empty texts link with nothing. Rows that share an id are linked only by their texts,
     repeated rows get the same result, and ``component_id`` is null only where no row of the group has an id.
     """
-    if bands < 1 or min(max_edits, max_share) < 0:
+    if bands < 1 or min(max_edits or 0, max_share) < 0:
         raise ValueError("there must be a band, and neither limit may be negative")
+    sampler = GramSampler(max_share, bands, seed)
 
-    def band(masks: Column, number: Column) -> Column:
-        return F.xxhash64(number, F.zip_with("bitmap", masks, lambda word, mask: word.bitwiseAND(mask)))
+    @F.arrow_udf("bands array<long>, bitmap array<long>")
+    def gram_sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in portions(np.diff(byte_view(texts)[1]), _BYTES_PER_PORTION):
+                parts = zip(*map(sampler.sketch, texts[rows].to_pylist()))
+                yield pa.StructArray.from_arrays([matrix_rows(np.array(part)) for part in parts], ["bands", "bitmap"])
 
     def sketch(texts: DataFrame) -> DataFrame:
-        all_masks = F.from_json(F.lit(json.dumps(band_masks(bands, seed).tolist())), "array<array<long>>")
-        keys = F.when(F.col("text") != "", F.transform(all_masks, band)).otherwise(F.array())
-        return texts.withColumn("bitmap", fingerprint("text", seed)).withColumn("bands", keys).drop("text")
+        keys = F.when(F.col("text") != "", F.col("sketch.bands")).otherwise(F.array())
+        sketched = texts.withColumn("sketch", gram_sketches("text"))
+        return sketched.withColumns({"bands": keys, "bitmap": F.col("sketch.bitmap")}).drop("text", "sketch")
 
     exact_test = partial(_edit_test, max_edits=max_edits, max_share=max_share)
-    recognition = Likeness(sketch, _MAX_DIFFERING_BITS, exact_test, block_size)
+    recognition = Likeness(sketch, sampler.max_differing_bits, exact_test, block_size)
     return with_near_copy_groups(docs, recognition, id_column, whole_text(text_column))
 
 
-def band_masks(bands: int, seed: int) -> np.ndarray:
-    """For each band, a fingerprint in which its sampled bits are set. They come from one walk, each walk in turn."""
-    per_walk = FINGERPRINT_BITS // _WALKS
-    draws = mixed(mixed(np.array([seed])) + np.arange(bands * per_walk, dtype=np.uint64)).reshape(bands, per_walk)
-    masks, numbers = np.zeros((bands, FINGERPRINT_BITS), bool), np.arange(bands)[:, None]
-    masks[numbers, numbers % _WALKS * per_walk + np.argsort(draws, axis=1)[:, :_BAND_BITS]] = True
-    return np.packbits(masks, axis=1).view(np.int64)
+def within_edits(first: str, second: str, edits: int) -> bool:
+    """Whether the edit distance is at most ``edits``."""
+    return abs(len(second) - len(first)) <= edits and _each_within_edits(first, [second], np.array([edits])).item()
 
 
-def within_edits(first: str, second: str, edits: int) -> bool:
-    """Whether the edit distance is at most ``edits``, by the furthest reach on each diagonal (Ukkonen, 1985)."""
-    goal = len(second) - len(first)
-    if abs(goal) > edits:
-        return False
-
-    def slide(at: int, diagonal: int) -> int:
-        limit, stride = min(len(first), len(second) - diagonal), 1
-        while stride and at < limit:
-            agrees = first[at : at + stride] == second[at + diagonal : at + diagonal + stride]
-            at, stride = (at + stride, 2 * stride) if agrees else (at, stride // 2)
-        return min(at, limit)
-
-    reach = {0: slide(0, 0)}
-    for spent in range(1, edits + 1):
-        if reach.get(goal) == len(first):
+def _each_within_edits(text: str, others: list[str], edits: np.ndarray) -> np.ndarray:
+    """Whether each other text is within its ``edits``, by the furthest reach on each diagonal (Ukkonen, 1985).
+
+    No length may differ by more than those edits. All the others advance together, one in each row.
+    """
+    sizes, most = np.array([len(other) for other in others]), int(edits.max())
+    goals, starts = sizes - len(text), offsets_of(sizes + 1)
+    # Each text ends in a mark that equals nothing on the other side.
+    ours, theirs = _code_points(text + " ").copy(), _code_points(" ".join(others) + " ").copy()
+    ours[-1], theirs[starts[1:] - 1] = -1, -2
+
+    def slide(at: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        moving, stride = (ours.take(at, mode="clip") == theirs.take(at + shifts)).nonzero()[0], 4
+        while len(moving):
+            ahead = at[moving, None] + np.arange(1, stride + 1)
+            differs = ours.take(ahead, mode="clip") != theirs.take(ahead + shifts[moving, None], mode="clip")
+            stops = differs.any(axis=1)
+            at[moving] += np.where(stops, differs.argmax(axis=1) + 1, stride)
+            moving, stride = moving[~stops], min(16 * stride, 1 + _COMPARED_AT_ONCE // len(moving))
+        return at
+
+    middle, diagonals = most + 1, np.arange(-most - 1, most + 2)
+    ends, shifts = np.minimum(len(text), sizes[:, None] - diagonals), starts[:-1, None] + diagonals
+    reach, rows, found = np.full(ends.shape, -1), np.arange(len(others)), np.zeros(len(others), bool)
+    lowest, highest = int((goals - edits).min()), int((goals + edits).max())
+    for spent in range(most + 1):
+        # Only these diagonals can have been reached and can still lead to a goal.
+        low, high = middle + max(-spent, -len(text), lowest + spent), middle + min(spent, highest - spent) + 1
+        at = np.maximum(reach[:, low:high], reach[:, low + 1 : high + 1]) + 1
+        at = np.minimum(np.maximum(at, reach[:, low - 1 : high - 1]), ends[:, low:high])
+        reach[:, low:high] = slide(at.ravel(), shifts[:, low:high].ravel()).reshape(at.shape)
+        found |= (reach[rows, middle + goals] == len(text)) & (spent <= edits)
+        if found.all():
             break
-        reach = {
-            shift: slide(max(reach.get(shift, -1) + 1, reach.get(shift + 1, -1) + 1, reach.get(shift - 1, 0)), shift)
-            for shift in range(max(-spent, -len(first)), min(spent, len(second)) + 1)
-        }
-    return reach.get(goal) == len(first)
+    return found
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
-def _edit_test(texts: pa.Array, max_edits: int, max_share: float) -> Callable[[int, np.ndarray], np.ndarray]:
+def _grams(text: str, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive code points. The text is padded, so each lies in ``width`` grams."""
+    padding = "\0" * (width - 1)
+    return mixed(window_hashes(_code_points(padding + text + padding).astype(np.uint64), width))
+
+
+def _edit_test(texts: pa.Array, max_edits: int | None, max_share: float) -> Callable[[int, np.ndarray], np.ndarray]:
     strings = texts.to_pylist()
+    sizes = np.array([len(text) for text in strings])
+
+    @cache
+    def gram_counts(row: int) -> np.ndarray:
+        counters = (_grams(strings[row], _COUNTED_GRAM) % _COUNTERS).view(np.int64)
+        return np.bincount(counters, minlength=_COUNTERS).astype(np.int32)
+
+    def are_close(row: int, others: np.ndarray) -> np.ndarray:
+        longer = np.maximum(sizes[row], sizes[others])
+        edits = np.clip(min(max_share, 1.0) * longer, 0, max_edits).astype(np.int64)
+        close = np.abs(sizes[others] - sizes[row]) <= edits
+        # An edit takes away and adds only the grams that it lies in, so the counts rule out no true pair.
+        changed = [np.abs(gram_counts(row) - gram_counts(other)).sum() for other in others[close]]
+        close[close] = changed <= 2 * _COUNTED_GRAM * edits[close]
+        if close.any():
+            close[close] = _each_within_edits(strings[row], [strings[other] for other in others[close]], edits[close])
+        return close
+
+    return are_close
 
-    def is_close(first: str, second: str) -> bool:
-        return within_edits(first, second, min(max_edits, int(max_share * max(len(first), len(second)))))
 
-    return lambda row, others: np.array([is_close(strings[row], strings[other]) for other in others])
+class GramSampler:
+    """Band keys and bitmaps that are sized for texts whose edits are at most ``max_share`` of the longer one.
+
+    Such edits spoil at most the share ``gram * max_share`` of the grams, which bounds the Jaccard
+    similarity from below. Two texts agree in a sample with that chance, and a band holds as many
+    samples as still find such a pair. If that is none, all texts share one bucket.
+    """
+
+    def __init__(self, max_share: float, bands: int, seed: int) -> None:
+        self.gram = max((size for size in range(1, _LONGEST_GRAM + 1) if size * max_share <= 0.5), default=1)
+        spoilt = min(self.gram * max_share, 1)
+        similarity = (1 - spoilt) / (1 + spoilt)
+        self.width = max(size for size in range(_WIDEST_BAND + 1) if (1 - similarity**size) ** bands <= _BAND_MISS)
+        self.bands = bands if self.width else 1
+        # Half of the samples that differ give differing bits; the margin is from Hoeffding's inequality.
+        margin = math.sqrt(-math.log(_BITMAP_MISS) * FINGERPRINT_BITS / 2)
+        self.max_differing_bits = math.ceil(FINGERPRINT_BITS * (1 - similarity) / 2 + margin)
+        self._salt = mixed(np.array([seed]))
+
+    def sketch(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """A text's band keys and its bitmap, both as 64-bit words."""
+        samples = self._samples(text, max(FINGERPRINT_BITS, self.bands * self.width))
+        keys = samples[: self.bands * self.width].reshape(self.width, self.bands).sum(axis=0)
+        return keys.view(np.int64), np.packbits(samples[:FINGERPRINT_BITS] >= 2**63).view(np.int64)
+
+    def _samples(self, text: str, count: int) -> np.ndarray:
+        """Hashes of ``count`` grams, by fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017).
+
+        All grams are thrown into bins until none is empty. A bin keeps the least hash of the first throw that hits it.
+        """
+        grams = np.sort(_grams(text or "\0", self.gram))
+        # The repeats of a gram are numbered, so that the bound also holds for a text with few different ones.
+        places = np.arange(len(grams), dtype=np.uint64)
+        grams = mixed(grams + places - np.maximum.accumulate(places * changes(grams)) + self._salt)
+        empty = np.iinfo(np.uint64).max
+        bins = np.full(count, empty, np.uint64)
+        throws = np.arange(1 + 4 * count // len(grams), dtype=np.uint64)[:, None]
+        while bins.max() == empty:
+            hashes = mixed(grams + throws)
+            hit = (hashes & 0xFFFF_FFFF) * count >> 32
+            np.minimum.at(bins, hit.view(np.int64).ravel(), (throws << 44 | hashes >> 20).ravel())
+            throws += len(throws)
+        return mixed(bins)
 
 
 class SharedWalks:

@@ -68,7 +68,7 @@ def credential_findings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def edited_copies(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group when up to 16 edits in at most 5% of a text make a copy, and whether it stays."""
+    """Each document's group when edits in at most 5% of a text make a copy, and whether it stays."""
     return mark_edited_copies(read_table(spark, source, "documents")).select("doc_id", "component_id", "kept")
 
 
