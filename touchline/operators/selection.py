@@ -2,8 +2,9 @@
 
 Of the rows of one price, only the best ``quota`` can ever be chosen. Spark drops the others before
 it shuffles, which leaves at most ``quota`` rows per affordable price however large the group is.
-That shortlist is gathered into one array, and a vectorised dynamic program finds the exact optimum
-in it. The rows travel inside the shortlist, so the table is read once and never joined back.
+Nor can a row be chosen that ``quota`` rows of no higher price beat, and Spark drops those within ever
+wider ranges of prices. The rest is the shortlist, in which a vectorised dynamic program finds the exact
+optimum. The rows travel inside the shortlist, so the table is read once and never joined back.
 
 Ties go to the least cost, then to the choice whose ids, listed in descending order, come first.
 """
@@ -24,6 +25,8 @@ from touchline.session import ship_with_tasks
 
 # Spark's widest exact number. A squad whose summed score is beyond it stops the job.
 SUMMED_SCORE = pa.decimal128(38, 0)
+# A range of prices joins 64 narrower ones. This changes no result.
+_RANGE_BITS = 6
 
 ship_with_tasks(knapsack.__name__)
 
@@ -53,7 +56,7 @@ def select_under_budget(
         raise TypeError(f"{cost_column} must hold whole numbers")
     entries = as_entries(rows, group_by, F.col(id_column), F.col(cost_column), F.col(value_column))
     shortlisted = best_per_price(entries.where(is_candidate(F.lit(budget), fill_quota)), group_by, quota)
-    groups = shortlisted.groupBy(*group_by).agg(F.collect_list(entry()).alias("_shortlist"))
+    groups = _contenders_by_group(shortlisted, group_by, quota, budget)
 
     def solve(places: list[int], costs: np.ndarray, scores: np.ndarray) -> list[int] | None:
         best = knapsack.best_choice(costs, scores, quota, budget, fill_quota)
@@ -134,3 +137,34 @@ def solve_shortlists(shortlist: Column, fields: Sequence[str], solve: Callable,
     # The mark keeps Spark from solving again inside every filter that it pushes down.
     solver = F.arrow_udf(solve_batch, from_arrow_type(result)).asNondeterministic()
     return solver(*(shortlist[name] for name in ("_id", *fields)))
+
+
+def _contenders_by_group(entries: DataFrame, keys: Sequence[str], quota: int, budget: int) -> DataFrame:
+    """Each group's contenders as ``_shortlist``. A range of prices gathers only those of its narrower ranges."""
+    ranges = entries.select(*keys, F.col("_cost").alias("_range"), F.array(entry()).alias("_shortlist"))
+    wider, gathered = F.shiftright("_range", _RANGE_BITS).alias("_range"), F.flatten(F.collect_list("_shortlist"))
+    for _ in range(0, max(1, int(budget).bit_length()), _RANGE_BITS):
+        ranges = ranges.groupBy(*keys, wider).agg(_contenders(gathered, quota).alias("_shortlist"))
+    return ranges.drop("_range")
+
+
+def _contenders(shortlist: Column, quota: int) -> Column:
+    """The entries that fewer than ``quota`` others beat at no higher cost. Ties go to the lower cost, then id."""
+
+    def cheap_and_good_first(one: Column, other: Column) -> Column:
+        ours = F.struct(one["_cost"], other["_score"], one["_id"])
+        theirs = F.struct(other["_cost"], one["_score"], other["_id"])
+        return F.when(ours < theirs, -1).when(ours > theirs, 1).otherwise(0)
+
+    def state(kept: Column, leaders: Column) -> Column:
+        return F.struct(kept.alias("kept"), leaders.alias("leaders"))
+
+    def consider(seen: Column, offer: Column) -> Column:
+        leaders, score = seen["leaders"], offer["_score"]
+        has_room = F.size(leaders) < quota
+        staying = F.when(has_room, leaders).otherwise(F.slice(leaders, 2, F.size(leaders)))
+        taken = state(F.concat(seen["kept"], F.array(offer)), F.sort_array(F.concat(staying, F.array(score))))
+        return F.when(has_room | (score > F.get(leaders, 0)), taken).otherwise(seen)
+
+    nobody = F.slice(shortlist, 1, 0)
+    return F.aggregate(F.array_sort(shortlist, cheap_and_good_first), state(nobody, nobody["_score"]), consider)["kept"]
