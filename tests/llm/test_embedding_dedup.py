@@ -6,7 +6,9 @@ import pytest
 
 from tests.llm.corpora import assert_extras_survive, in_order, least_reachable_ids, with_clashing_columns
 from tests.support.compare import tuples
+from touchline.llm.columns import id_of_key
 from touchline.llm.embedding_dedup import CellIndex, mark_similar_vectors
+from touchline.llm.tiles import compare_in_tiles
 
 
 def vectors(spark, rows):
@@ -87,5 +89,26 @@ def test_recall_of_pairs_just_above_the_threshold(spark, max_centroids, levels):
     assert (found <= true).all() and found.sum() / true.sum() >= 0.99
 
 
+def test_every_close_pair_that_shares_a_cell_of_the_second_level_links_once(spark, monkeypatch):
+    dice = np.random.default_rng(3)
+    spread = unit(dice.normal(size=(600, 64)))
+    # At so wide an angle, the parts of a shared cell often separate a pair.
+    points = np.vstack([spread, turned(spread, 0.8001, dice)])
+    index = CellIndex(probes=2, cell_size=16, max_centroids=30)
+    assert len(index.centroids_by_level(len(points))) == 2
+    cells = {}
+
+    def note_cells(store, members, *others):
+        for row, cell in members.select(id_of_key(members["node"]), "group").collect():
+            cells.setdefault(row, set()).add(cell)
+        return compare_in_tiles(store, members, *others)
+
+    monkeypatch.setattr("touchline.llm.embedding_dedup.compare_in_tiles", note_cells)
+    marked = mark_similar_vectors(vectors(spark, list(enumerate(points.tolist()))), 0.8, index)
+    met = [bool(cells[row] & cells[row + 600]) for row in range(600)] * 2
+    expected = [(row, 1, row % 600) if met[row] else (row, 0, row) for row in range(1200)]
+    assert tuples(marked, "vec_id", "n_links", "component_id") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mark_similar_vectors(vectors(spark, [])).isEmpty()

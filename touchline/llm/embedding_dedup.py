@@ -3,8 +3,8 @@
 Each vector joins the cells of its few nearest centroids, so a close pair that one border divides
 still meets in another cell. Where one set of centroids would leave the cells too large, every cell
 is divided again by centroids of its own. A cell of any size is compared in tiles, by matrix
-products. A pair is counted only in the first cell that it shares: each vector carries its earlier
-cells, its *rivals*, and two vectors with a common rival have met there.
+products. A pair is counted only in the first cell of the last level that it shares: each vector
+carries its earlier cells of that level, its *rivals*, and two vectors with a common rival have met there.
 
 The vectors within half the linking angle of a centroid form its *ball*. They all link with each
 other by the triangle inequality, so a large group of near copies is counted and not compared.
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_matrix, list_array, matrix_rows, mixed
@@ -111,11 +111,13 @@ def _links(store: Store, nodes: DataFrame, index: CellIndex, min_cosine: float)
     """Rows of a ``node``, a ``root`` that it reaches, and a number of ``links``; those add up to all that it has."""
     start = {"component": F.col("node"), "group": F.size("vector").cast("long")}
     members = nodes.withColumns(start).withColumn("rivals", F.array().cast("array<long>"))
+    earlier = Window.partitionBy("node").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     ball_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
     for level, centroids in enumerate(index.centroids_by_level(nodes.count())):
         # Only at the first level is each vector seen once, so only there are balls formed.
         divided = _divide_cells(store, members, centroids, index, min_cosine, math.inf if level else ball_cosine)
-        members = store(divided)
+        # Two vectors may share a cell but none of its parts, so rivals are listed anew from the parts of all cells.
+        members = store(divided.withColumn("rivals", F.collect_list("group").over(earlier)) if level else divided)
     in_balls = members.where((F.col("component") != F.col("node")) & (F.size("rivals") == 0))
     balls = in_balls.groupBy("component").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
     others = (F.col("size") - F.col("copies")).alias("links")
@@ -197,13 +199,11 @@ def _assigned(members: pa.Table, codebook: np.ndarray, probes: int, ball_cosine:
     cosines = np.column_stack([(points * centroids[choice]).sum(axis=1) for choice in nearest.T])
     ball = pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=1)]).view(pa.binary(8)).cast(pa.binary())
     component = pc.if_else(cosines.max(axis=1) >= ball_cosine, ball, members["component"])
-    inherited = members["rivals"].combine_chunks()
-    sizes = inherited.value_lengths().to_numpy()
     unplaced, joined = members.select(["vector", "node", "copies"]).append_column("component", component), []
     for probe in range(cells.shape[1]):
-        rivals = np.insert(inherited.flatten().to_numpy(), np.repeat(np.cumsum(sizes), probe), cells[:, :probe].ravel())
+        rivals = list_array(cells[:, :probe].ravel(), np.full(len(cells), probe))
         placed = unplaced.append_column("group", pa.array(cells[:, probe]))
-        joined.append(placed.append_column("rivals", list_array(rivals, sizes + probe)))
+        joined.append(placed.append_column("rivals", rivals))
     return pa.concat_tables(joined)
 
 
