@@ -1,5 +1,7 @@
 """Reports on what a budget buys, how it is best divided, and the squads that callers ask for."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,23 +94,37 @@ def requested_squads(spark: SparkSession, source: str) -> DataFrame:
         .when(~_is_accepted_budget(), "bad_budget")
     )
     requests = _requests(spark, source).withColumn("refusal", refusal)
-    problem = ["league_id", "metric", "pool"]
-    asked = requests.where(F.col("refusal").isNull()).select(*problem, "budget").distinct()
-
-    metric = switch(F.col("metric"), {name: F.col(name).cast("double") for name in REQUEST_METRICS})
-    players = join_lookup(positioned_players(spark, source), asked.select(problem).distinct(), ["league_id"])
-    players = players.select(
-        *problem, "id", "position", "now_cost", F.when(switch(F.col("pool"), pools), metric).alias("value")
+    kinds = list(product(REQUEST_METRICS, pools))
+    metric, pool = (F.get(F.lit(list(names)), F.col("kind")) for names in zip(*kinds))
+    asked = _asked_by_league(requests.where(F.col("refusal").isNull()), kinds)
+
+    def enter(players: DataFrame) -> DataFrame:
+        figure = switch(metric, {name: F.col(name).cast("double") for name in REQUEST_METRICS})
+        rows = players.select("*", F.explode("asked").alias("kind", "budgets"))
+        return rows.select(*problem, "id", "position", "now_cost", F.when(switch(pool, pools), figure).alias("value"))
+
+    # The budgets travel with their problem, so that no solved pool, which is a wide row, is shuffled to meet them.
+    problem, question = ["league_id", "kind", "budgets"], ["league_id", "metric", "pool", "budget"]
+    shortlisted = shortlist_pools(
+        join_lookup(positioned_players(spark, source), asked, ["league_id"]),
+        "value",
+        problem,
+        REQUEST_RULES,
+        enter=enter,
+        pools_per_player=len(kinds),
+        sized_by=FeedTables(spark, source).players,
+        keep_empty=True,
     )
-    solved = solve_lines(shortlist_pools(players, "value", problem, REQUEST_RULES, keep_empty=True), REQUEST_RULES)
-    answers = with_best_split(solved.join(asked, problem), REQUEST_RULES, F.col("budget")).select(
-        *asked.columns,
+    solved = solve_lines(shortlisted, REQUEST_RULES).withColumns({"metric": metric, "pool": pool})
+    solved = solved.withColumn("budget", F.explode(_budgets_in(F.col("budgets"))))
+    answers = with_best_split(solved, REQUEST_RULES, F.col("budget")).select(
+        *question,
         F.sort_array(squad_of(REQUEST_RULES)["id"]).alias("player_ids"),
         in_units(cost_of(REQUEST_RULES)).alias("total_cost"),
         from_score(score_of(REQUEST_RULES)).alias("total_value"),
     )
     status = F.coalesce("refusal", F.when(F.col("player_ids").isNull(), "unknown_league").otherwise("ok"))
-    answered = join_lookup(requests, answers, asked.columns, "left")
+    answered = join_lookup(requests, answers, question, "left")
     return answered.select("request_id", "league_id", status.alias("status"), "player_ids", "total_cost", "total_value")
 
 
@@ -124,5 +140,23 @@ def _requests(spark: SparkSession, source: str) -> DataFrame:
     return FeedTables(spark, source).squad_requests.distinct().fillna(defaults)
 
 
+def _asked_by_league(requests: DataFrame, kinds: list[tuple[str, str]]) -> DataFrame:
+    """Per league the map ``asked``, from the number of a metric and pool among ``kinds`` to the budgets for it.
+
+    The few acceptable budgets are one bit each, counted from the least.
+    """
+    numbers = {f"{metric} {pool}": number for number, (metric, pool) in enumerate(kinds)}
+    kind = switch(F.concat_ws(" ", "metric", "pool"), numbers).alias("kind")
+    bit = F.expr(f"shiftleft(1L, int(budget) - {REQUEST_RULES.least_budget})")
+    problems = requests.groupBy("league_id", kind).agg(F.bit_or(bit).alias("budgets"))
+    asked = F.map_from_entries(F.collect_list(F.struct("kind", "budgets")))
+    return problems.groupBy("league_id").agg(asked.alias("asked"))
+
+
+def _budgets_in(bits: Column) -> Column:
+    least, most = (F.lit(budget).cast("long") for budget in (REQUEST_RULES.least_budget, REQUEST_RULES.budget))
+    return F.filter(F.sequence(least, most), lambda budget: F.bit_get(bits, (budget - least).cast("int")) == 1)
+
+
 def _is_accepted_budget() -> Column:
     return F.col("budget").between(REQUEST_RULES.least_budget, REQUEST_RULES.budget)
