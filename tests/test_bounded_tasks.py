@@ -56,3 +56,10 @@ def test_requests_are_dealt_out_before_players_are_multiplied_by_them(spark, con
     answers = budgets.requested_squads(spark, leagues)
     assert tasks_by(answers, "league_id") > SESSION_TASKS and tasks_by(answers, "id") > 1
     assert_matches_sql(answers, leagues, budgets_sql.REQUESTED_SQUADS)
+
+
+def test_peers_and_careers_take_more_tasks_as_pulls_grow(spark, configure, leagues):
+    configure({TASK_ROWS_SETTING: 100, MAX_GROUP_ROWS_SETTING: 8})
+    ranked = history.percentile_history(spark, leagues)
+    assert min(tasks_by(ranked, "league_id", "fetched_at", "position"), tasks_by(ranked, "id")) > SESSION_TASKS
+    assert_matches_sql(ranked, leagues, history_sql.PERCENTILE_HISTORY)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import split_by_group_size
+from touchline.operators.skew import group_sizes, in_bounded_tasks
 from touchline.session import materialize
 
 _SLICE = "_slice"
@@ -197,10 +197,12 @@ def ordered_groups(
     """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
     No two rows of a group may tie, except that with ``distinct`` copies of a row count once.
-    ``sized_by`` and ``row_weight`` are passed to :func:`split_by_group_size`.
+    ``sized_by`` and ``row_weight`` are as in :func:`touchline.operators.skew.split_by_group_size`.
     """
     order = [_column(item) for item in order]
-    ordinary, large = split_by_group_size(rows, keys, sized_by, row_weight)
+    sizes = group_sizes(rows if sized_by is None else sized_by, keys, row_weight)
+    ordinary, large = sizes.split(rows)
+    ordinary = in_bounded_tasks(ordinary, keys, sizes.ordinary_rows)
     if distinct:
         # Copies lie side by side in the order that the measures need anyway, which is cheaper than hashing them.
         is_copy = F.lag(F.struct(*order)).over(_Frames(keys, order).forward).eqNullSafe(F.struct(*order))
