@@ -63,3 +63,16 @@ def test_peers_and_careers_take_more_tasks_as_pulls_grow(spark, configure, leagu
     ranked = history.percentile_history(spark, leagues)
     assert min(tasks_by(ranked, "league_id", "fetched_at", "position"), tasks_by(ranked, "id")) > SESSION_TASKS
     assert_matches_sql(ranked, leagues, history_sql.PERCENTILE_HISTORY)
+
+
+def largest_file(rows: DataFrame) -> int:
+    """The most rows of a stored table that one task wrote."""
+    return max(size for _, size in tuples(rows.groupBy(F.input_file_name()).count()))
+
+
+def test_display_squads_are_ranked_and_solved_in_bounded_tasks(spark, configure, leagues, tmp_path):
+    configure({TASK_ROWS_SETTING: 130})
+    assert_matches_sql(warehouse.display_squads(spark, leagues, str(tmp_path)), leagues, jobs_sql.DISPLAY_SQUADS)
+    stored = warehouse.Warehouse(spark, str(tmp_path)).players.read()
+    assert largest_file(stored) < 60
+    assert tasks_by(warehouse.numbered_squads(stored, warehouse.SEASON_METRICS), "league_id") > SESSION_TASKS
