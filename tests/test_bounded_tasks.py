@@ -76,3 +76,10 @@ def test_display_squads_are_ranked_and_solved_in_bounded_tasks(spark, configure,
     stored = warehouse.Warehouse(spark, str(tmp_path)).players.read()
     assert largest_file(stored) < 60
     assert tasks_by(warehouse.numbered_squads(stored, warehouse.SEASON_METRICS), "league_id") > SESSION_TASKS
+
+
+def test_the_bodies_of_both_feeds_are_gathered_in_bounded_tasks(spark, configure, leagues):
+    configure({TASK_ROWS_SETTING: 1_500})
+    for current in (warehouse.current_snapshots, warehouse.current_fixture_lists):
+        assert current(spark, leagues).rdd.getNumPartitions() > SESSION_TASKS
+    assert_matches_sql(warehouse.player_fixtures(spark, leagues), leagues, jobs_sql.PLAYER_FIXTURES)

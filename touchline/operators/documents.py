@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from touchline.functions.logic import any_of
 from touchline.functions.text import is_bad_decimal, is_bad_kickoff
-from touchline.operators.skew import join_lookup, key_list, newest_rows
+from touchline.operators.skew import in_bounded_tasks, join_lookup, key_list, newest_rows
 from touchline.schemas import DOCUMENT, FIXTURE_BODY, NUMERIC_TEXTS, SNAPSHOT_BODY, TEXT, pick, record
 from touchline.session import materialize
 
@@ -18,6 +18,8 @@ VERSION = ("league_id", "fetched_at", "doc_id")
 
 _FEW_NEWEST = 4
 _BROADCAST_HEADERS = 200_000
+# A body takes about as much memory as this many rows of a table.
+_ROWS_PER_BODY = 1_000
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -95,7 +97,9 @@ def current_documents(documents: DataFrame, feed: Feed, after: DataFrame | None
     ranked = offered(documents.select(*VERSION)).withColumn("_age", age).where(F.col("_age") <= _FEW_NEWEST + 1)
     if (headers := key_list(ranked.distinct(), _BROADCAST_HEADERS)) is None:
         return _first_valid(documents.limit(0), feed)
-    newest = join_lookup(documents, headers.where(F.col("_age") <= _FEW_NEWEST), VERSION, "left_semi")
+    wanted = headers.where(F.col("_age") <= _FEW_NEWEST)
+    newest = join_lookup(documents, wanted, VERSION, "left_semi")
+    newest = in_bounded_tasks(newest, ["league_id"], wanted.count() * _ROWS_PER_BODY)
     tried = materialize(_first_valid(newest, feed))
     found, failed = tried.where(F.isnotnull("content")), tried.where(F.isnull("content")).select("league_id")
     with_more = join_lookup(failed, headers.where(F.col("_age") > _FEW_NEWEST), ["league_id"], "left_semi")
