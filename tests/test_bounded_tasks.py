@@ -83,3 +83,10 @@ def test_the_bodies_of_both_feeds_are_gathered_in_bounded_tasks(spark, configure
     for current in (warehouse.current_snapshots, warehouse.current_fixture_lists):
         assert current(spark, leagues).rdd.getNumPartitions() > SESSION_TASKS
     assert_matches_sql(warehouse.player_fixtures(spark, leagues), leagues, jobs_sql.PLAYER_FIXTURES)
+
+
+def test_the_player_table_is_the_same_from_many_small_tasks(spark, configure, leagues):
+    configure({TASK_ROWS_SETTING: 250})
+    stored = warehouse.player_table(spark, leagues)
+    assert largest_file(stored) < 60
+    assert_matches_sql(stored, leagues, jobs_sql.PLAYER_TABLE)
