@@ -90,3 +90,9 @@ def test_the_player_table_is_the_same_from_many_small_tasks(spark, configure, le
     stored = warehouse.player_table(spark, leagues)
     assert largest_file(stored) < 60
     assert_matches_sql(stored, leagues, jobs_sql.PLAYER_TABLE)
+
+
+def test_a_full_refresh_is_the_same_from_many_small_tasks(spark, configure, leagues, tmp_path):
+    configure({TASK_ROWS_SETTING: 250})
+    assert_matches_sql(refresh.refresh_all(spark, leagues, str(tmp_path)), leagues, jobs_sql.REFRESH_ALL)
+    assert largest_file(warehouse.Warehouse(spark, str(tmp_path)).players.read()) < 60
