@@ -96,3 +96,11 @@ def test_a_full_refresh_is_the_same_from_many_small_tasks(spark, configure, leag
     configure({TASK_ROWS_SETTING: 250})
     assert_matches_sql(refresh.refresh_all(spark, leagues, str(tmp_path)), leagues, jobs_sql.REFRESH_ALL)
     assert largest_file(warehouse.Warehouse(spark, str(tmp_path)).players.read()) < 60
+
+
+def test_past_squads_are_solved_in_more_tasks_as_pulls_grow(spark, configure, leagues, monkeypatch):
+    configure({TASK_ROWS_SETTING: 90, MAX_GROUP_ROWS_SETTING: 20})
+    solved, materialize = [], history.materialize
+    monkeypatch.setattr(history, "materialize", lambda squads: solved.append(squads) or materialize(squads))
+    assert_matches_sql(history.squad_turnover(spark, leagues), leagues, history_sql.SQUAD_TURNOVER)
+    assert tasks_by(solved[0], "league_id", "fetched_at") > SESSION_TASKS and tasks_by(solved[0], "id") > 1
