@@ -96,3 +96,19 @@ def test_the_stored_tables_equal_those_of_the_batch_jobs(spark, awkward, tmp_pat
     assert_matches_sql(job.player_fixtures.read(), awkward, jobs_sql.PLAYER_FIXTURES)
     assert_matches_sql(job.squads.read(), awkward, jobs_sql.SQUAD_TABLES)
     assert len(list(tmp_path.glob("inbox_refresh/_checkpoints/*/commits/[0-9]"))) == 3
+
+
+def test_a_task_of_the_inbox_reads_many_files_whatever_the_session_says(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    for doc_id in range(640):
+        land(tmp_path / "snapshots", doc_id, "{}")
+    batches = []
+
+    def note(_, batch):
+        batches.append((batch.count(), batch.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(inbox.InboxRefresh, "apply", note)
+    inbox.follow_feeds(spark, *(str(tmp_path / name) for name in ("snapshots", "fixtures", "out")), once=True)
+    [(files, tasks)] = batches
+    assert files == 640 and tasks <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
