@@ -104,3 +104,10 @@ def test_past_squads_are_solved_in_more_tasks_as_pulls_grow(spark, configure, le
     monkeypatch.setattr(history, "materialize", lambda squads: solved.append(squads) or materialize(squads))
     assert_matches_sql(history.squad_turnover(spark, leagues), leagues, history_sql.SQUAD_TURNOVER)
     assert tasks_by(solved[0], "league_id", "fetched_at") > SESSION_TASKS and tasks_by(solved[0], "id") > 1
+
+
+def test_careers_and_club_timelines_take_more_tasks_as_pulls_grow(spark, configure, leagues):
+    configure({TASK_ROWS_SETTING: 100, MAX_GROUP_ROWS_SETTING: 100})
+    points = history.match_points(spark, leagues)
+    assert min(tasks_by(points, "id"), tasks_by(points, "league_id", "team")) > SESSION_TASKS
+    assert_matches_sql(points, leagues, history_sql.MATCH_POINTS)
