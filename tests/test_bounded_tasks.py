@@ -111,3 +111,19 @@ def test_careers_and_club_timelines_take_more_tasks_as_pulls_grow(spark, configu
     points = history.match_points(spark, leagues)
     assert min(tasks_by(points, "id"), tasks_by(points, "league_id", "team")) > SESSION_TASKS
     assert_matches_sql(points, leagues, history_sql.MATCH_POINTS)
+
+
+def test_transfer_plans_are_the_same_from_many_small_tasks(spark, configure):
+    positions = [made.POSITIONS[kind - 1]["singular_name"] for kind in made.FIFTEEN]
+    rows = [
+        (league, 100 * league + n, position, 40 + n % 4, [n * 7 % 11, n * 5 % 13])
+        for league in range(1, 5)
+        for n, position in enumerate(positions * (4 if league == 1 else 2))
+    ]
+    columns = "league_id long, id long, position string, now_cost long, scores array<long>"
+    forecasts = spark.createDataFrame(rows, columns)
+    expected = tuples(transfers.plan_transfers(forecasts, 2))
+    configure({TASK_ROWS_SETTING: 25, MAX_GROUP_ROWS_SETTING: 100})
+    plan = transfers.plan_transfers(forecasts, 2)
+    assert tasks_by(plan, "league_id") > SESSION_TASKS and tasks_by(plan, "id") > 1
+    assert tuples(plan) == expected and len(expected) == 4 * 2 * 15

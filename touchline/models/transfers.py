@@ -17,7 +17,7 @@ from touchline.operators.fixtures import HOME, match_sides, typed_fixtures
 from touchline.operators.history import single_match_intervals, successive_pulls
 from touchline.operators.players import typed_players, with_club
 from touchline.operators.pooled_squads import one_budget_squads
-from touchline.operators.skew import first_rows, join_lookup, spread_by, with_key_in
+from touchline.operators.skew import first_rows, join_lookup, reduce_groups, spread_by, with_key_in
 from touchline.plans.inputs import positioned_players
 from touchline.rules import NEUTRAL_DIFFICULTY, STANDARD_RULES, TENTHS, SquadRules
 from touchline.session import materialize, ship_with_tasks
@@ -120,10 +120,16 @@ def plan_transfers(
         raise ValueError("a plan with transfers needs at least two weeks")
     budget = rules.budget * TENTHS
     outlook = F.floor(add_up(F.col("scores")[week] * F.col("discount") ** week for week in range(weeks)))
-    trials = forecasts.withColumn("discount", F.explode(F.lit(list(discounts))))
-    starters = one_budget_squads(trials, outlook, ["league_id", "discount"], rules)
-    pool = starters.unionByName(_market(forecasts, weeks, rules), allowMissingColumns=True)
-    pool = spread_by(pool, ["league_id"]).groupBy(*_PLAYER).agg(F.collect_set("discount").alias("discounts"))
+    size, runs = forecasts.count(), weeks * (weeks + 1) // 2
+
+    def shortlisted(leagues: DataFrame) -> DataFrame:
+        trials = leagues.withColumn("discount", F.explode(F.lit(list(discounts))))
+        starters = one_budget_squads(trials, outlook, ["league_id", "discount"], rules, size * len(discounts))
+        return starters.unionByName(_market(leagues, weeks, rules), allowMissingColumns=True)
+
+    # A player is ranked once for each run of weeks, so the players are dealt out before they are multiplied.
+    pool = spread_by(reduce_groups(forecasts, ["league_id"], shortlisted, row_weight=runs), ["league_id"], size * runs)
+    pool = pool.groupBy(*_PLAYER).agg(F.collect_set("discount").alias("discounts"))
     return pool.groupBy("league_id").applyInArrow(lambda league: _planned(league, budget, beam), _PLAN)
 
 

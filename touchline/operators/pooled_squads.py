@@ -23,11 +23,16 @@ from touchline.rules import MAX_PER_CLUB, STANDARD_RULES, TENTHS, SquadRules
 
 
 def one_budget_squads(
-    players: DataFrame, value: Column | str, keys: Sequence[str] = BY_LEAGUE, rules: SquadRules = STANDARD_RULES
+    players: DataFrame,
+    value: Column | str,
+    keys: Sequence[str] = BY_LEAGUE,
+    rules: SquadRules = STANDARD_RULES,
+    size: int = 0,
 ) -> DataFrame:
     """The players of each pool's best squad that fills every quota; no rows if it cannot be afforded.
 
     Floors and shares play no part. Ties go to the least cost, then to the smallest descending id list.
+    Given ``size``, about how many rows ``players`` has, the tasks grow in number with it.
     """
     quotas, budget = [line.quota for line in rules.lines], rules.budget * TENTHS
 
@@ -36,7 +41,7 @@ def one_budget_squads(
         return best and [places[item] for item in best.picks]
 
     shortlisted = best_per_price(_candidates(players, value, keys, rules), [*keys, "_line"], max(quotas))
-    pools = spread_by(shortlisted, keys).groupBy(*keys).agg(F.collect_list(entry("_line")).alias("_shortlist"))
+    pools = spread_by(shortlisted, keys, size).groupBy(*keys).agg(F.collect_list(entry("_line")).alias("_shortlist"))
     picks = solve_shortlists(F.col("_shortlist"), ["_line", "_cost", "_score"], solve, pa.list_(pa.int32()))
     squad = picked_rows(F.col("_shortlist"), F.col("_picks"))
     return pools.withColumn("_picks", picks).select(*keys, F.inline(squad)).select(players.columns)
