@@ -9,11 +9,12 @@ import json
 import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.skew import join_lookup
+from touchline.functions.logic import all_known
+from touchline.operators.skew import in_bounded_tasks, join_lookup, task_rows
 from touchline.schemas import INT, TEXT, record
 from touchline.session import new_folder
 from touchline.sources.files import Location
@@ -22,6 +23,8 @@ DEFAULT_BUCKETS = 8
 
 _BUCKET_BYTES = 512 * 2**20
 _BROADCAST_KEYS = 1_000_000
+# Lots fall to tasks by their hash, which is even only if a task gets several.
+_LOTS_PER_TASK = 4
 
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:
@@ -73,13 +76,33 @@ class PartitionedTable:
         """Add the rows whose key is not stored yet, and return the partitions into which ``rows`` fall.
 
         Rows with one key must be copies. Only the keys of those partitions are read, and a call
-        that is repeated after a stop adds exactly what is still missing.
+        that is repeated after a stop adds exactly what is still missing. The rows are shuffled
+        once: the task that writes a file also finds the copies and the stored keys among its rows.
         """
-        partitions = self.partitions_of(rows)
-        stored = self.read(partitions).select(*key)
-        self.append(rows.select(self.schema.names).distinct().join(stored, list(key), "left_anti"))
+        if not (partitions := self.partitions_of(rows)):
+            return partitions
+        stored = self.read(partitions).select(*dict.fromkeys([self.partition_column, *key]), F.lit(True).alias("_old"))
+        offered = rows.to(self.schema).withColumn("_old", F.lit(False))
+        both = self._in_lots(offered.unionByName(stored, allowMissingColumns=True), key)
+        place = list(dict.fromkeys([self.partition_column, "_lot", *key]))
+        others = (name for name in self.schema.names if name not in place)
+        alike = Window.partitionBy(*place).orderBy(F.desc("_old"), *others)
+        is_stored = F.first("_old").over(alike.rowsBetween(Window.unboundedPreceding, 0)) & all_known(*key)
+        is_copy = F.row_number().over(alike) > F.rank().over(alike)
+        marked = both.withColumn("_known", F.col("_old") | is_stored | is_copy)
+        new = marked.where(~F.col("_known")).select(self.schema.names)
+        new.write.partitionBy(self.partition_column).mode("append").parquet(self.location.path)
         return partitions
 
+    def _in_lots(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Cut each partition by key into lots of bounded size, and bring each ``_lot`` together."""
+        sizes = dict(rows.groupBy(self.partition_column).count().collect())
+        lot_rows = task_rows(rows.sparkSession) / _LOTS_PER_TASK
+        counts = F.lit([math.ceil(size / lot_rows) for size in sizes.values()])
+        lots = F.map_from_arrays(F.lit(list(sizes)), counts)[F.col(self.partition_column)]
+        numbered = rows.withColumn("_lot", F.pmod(F.xxhash64(*key), lots))
+        return in_bounded_tasks(numbered, [self.partition_column, "_lot"], sum(sizes.values()), always=True)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.to(self.schema)
         spread = rows.hint("rebalance", self.partition_column) if self.rebalance else rows
