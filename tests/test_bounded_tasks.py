@@ -127,3 +127,10 @@ def test_transfer_plans_are_the_same_from_many_small_tasks(spark, configure):
     plan = transfers.plan_transfers(forecasts, 2)
     assert tasks_by(plan, "league_id") > SESSION_TASKS and tasks_by(plan, "id") > 1
     assert tuples(plan) == expected and len(expected) == 4 * 2 * 15
+
+
+def test_percentiles_take_more_tasks_the_more_metrics_are_sorted(spark, configure, leagues):
+    configure({TASK_ROWS_SETTING: 200, MAX_GROUP_ROWS_SETTING: 100})
+    ranked = players.position_percentiles(spark, leagues)
+    assert tasks_by(ranked, "league_id", "position") > SESSION_TASKS
+    assert_matches_sql(ranked, leagues, players_sql.POSITION_PERCENTILES)
