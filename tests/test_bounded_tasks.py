@@ -11,6 +11,7 @@ from tests.support import rows as made
 from tests.support.compare import assert_matches_sql, physical_plan, tuples
 from touchline.jobs import jobs_sql, refresh, warehouse
 from touchline.models import transfers
+from touchline.operators import documents
 from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.plans import budgets, budgets_sql, history, history_sql, players, players_sql
 
@@ -92,6 +93,15 @@ def test_the_player_table_is_the_same_from_many_small_tasks(spark, configure, le
     assert_matches_sql(stored, leagues, jobs_sql.PLAYER_TABLE)
 
 
+def test_bodies_are_not_sorted_when_their_headers_are_too_many_to_broadcast(spark, configure, leagues, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    parsed, materialize = [], documents.materialize
+    monkeypatch.setattr(documents, "_BROADCAST_HEADERS", 3)
+    monkeypatch.setattr(documents, "materialize", lambda rows: parsed.append(rows) or materialize(rows))
+    assert_matches_sql(warehouse.player_table(spark, leagues), leagues, jobs_sql.PLAYER_TABLE)
+    assert "ShuffledHashJoin" in physical_plan(parsed[0]) and "SortMergeJoin" not in physical_plan(parsed[0])
+
+
 def test_a_full_refresh_is_the_same_from_many_small_tasks(spark, configure, leagues, tmp_path):
     configure({TASK_ROWS_SETTING: 250})
     assert_matches_sql(refresh.refresh_all(spark, leagues, str(tmp_path)), leagues, jobs_sql.REFRESH_ALL)
