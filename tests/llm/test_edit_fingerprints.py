@@ -19,6 +19,8 @@ from touchline.llm.edit_fingerprints import (
     within_edits,
 )
 from touchline.llm.queries import edited_copies, read_table
+from touchline.llm.tiles import compare_in_tiles
+from touchline.operators.skew import MAX_GROUP_ROWS_SETTING
 
 
 def edit_distance(first, second):
@@ -112,6 +114,23 @@ def test_the_allowed_edits_grow_with_the_text_up_to_exactly_the_share(spark):
     assert tuples(mark_edited_copies(documents(spark, rows)), "doc_id", "component_id") == expected
 
 
+@pytest.mark.parametrize("most_rows", [1_000, 1], ids=["ordinary buckets", "oversized buckets"])
+def test_copies_that_meet_in_many_bands_are_carried_on_in_one_bucket(spark, configure, monkeypatch, most_rows):
+    configure({MAX_GROUP_ROWS_SETTING: most_rows})
+    carried = []
+
+    def note_rows(store, members, *others):
+        carried.append(members.count())
+        return compare_in_tiles(store, members, *others)
+
+    monkeypatch.setattr("touchline.llm.banding.compare_in_tiles", note_rows)
+    # Made-up texts, each with a copy that has one more character.
+    rows = [(2 * n + copy, prose(n, 300) + "#" * copy) for n in range(20) for copy in (0, 1)]
+    found = tuples(mark_edited_copies(documents(spark, rows)), "doc_id", "component_id")
+    assert found == [(doc_id, doc_id - doc_id % 2) for doc_id, _ in rows]
+    assert carried == [len(rows)]
+
+
 def test_a_caller_may_also_limit_the_number_of_edits(spark):
     text = prose(1, 300)
     marked = mark_edited_copies(documents(spark, [(1, text), (2, text[16:]), (3, text[:-17])]), max_edits=16)

@@ -2,7 +2,7 @@
 
 The groups are those that testing every pair in every bucket would give, but pairs are never listed:
 
-1. Equal texts become one node.
+1. Equal texts become one node, and buckets that hold the same nodes become one bucket.
 2. Each node is tested against one other, the most alike of its buckets' leaders. That connects
    nearly all of a large group of near copies at linear cost.
 3. In buckets that still hold several components, nodes of different components are screened by
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_matrix, changes, small_batches
@@ -24,6 +24,7 @@ from touchline.llm.columns import differing_bits, id_of_key, row_key, text_diges
 from touchline.llm.components import connected_components, local_roots
 from touchline.llm.staging import Store, scratch, stored
 from touchline.llm.tiles import compare_in_tiles, pairs_in_tile
+from touchline.operators.skew import group_sizes, in_bounded_tasks, join_lookup
 from touchline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -64,7 +65,8 @@ def near_copy_classes(docs: DataFrame, likeness: Likeness, id_column: str, text:
     )
     with scratch(docs.sparkSession) as store:
         alike = (F.first(name).alias(name) for name in ("bands", "bitmap", *likeness.reported))
-        nodes = store(likeness.sketch(texts).groupBy("key").agg(F.min("node").alias("node"), *alike))
+        nodes = likeness.sketch(texts).groupBy("key").agg(F.min("node").alias("node"), *alike)
+        nodes = store(nodes.withColumn("number", F.monotonically_increasing_id()))
         grouped = nodes.join(_components(store, nodes, texts.drop("key"), likeness), "node", "left")
         root = F.when(F.size("bands") > 0, F.coalesce("component", "node"))
         return stored(grouped.select("key", "node", root.alias("root"), *likeness.reported))
@@ -81,10 +83,28 @@ def with_near_copy_groups(docs: DataFrame, likeness: Likeness, id_column: str, t
     return with_lookup(docs, text_digest(text), near_copy_classes(docs, likeness, id_column, text), outcome)
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of the buckets that hold several, with the bucket as ``group`` and its size as ``count``.
+
+    Near copies meet in most of their bands, so buckets with the same nodes become one, whose ``count``
+    sums their sizes. The band keys are shuffled once, each with just the short ``number`` of its node.
+    """
+    entries = nodes.select("number", F.explode(F.array_distinct("bands")).alias("band"))
+    sizes = group_sizes(entries, ["band"])
+    ordinary, large = sizes.split(entries)
+    # A bucket is named by a hash of its nodes. A collision would only merge two buckets, which loses no pair.
+    summary = {"group": F.bit_xor(F.xxhash64("number")), "count": F.count("*")}
+    ordinary = in_bounded_tasks(ordinary, ["band"], sizes.ordinary_rows)
+    named = ordinary.withColumns({name: each.over(Window.partitionBy("band")) for name, each in summary.items()})
+    if large is not None:
+        summaries = large.groupBy("band").agg(*(each.alias(name) for name, each in summary.items()))
+        named = named.unionByName(join_lookup(large, summaries, ["band"]))
+    merged = named.where(F.col("count") > 1).groupBy("number", "group").agg(F.sum("count").alias("count"))
+    return merged.join(nodes.select("number", "node"), "number").drop("number")
+
+
 def _components(store: Store, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    entries = nodes.select("node", F.explode("bands").alias("group"))
-    shared = store(entries.groupBy("group").count().where(F.col("count") > 1))
-    members = store(entries.join(shared, "group"))
+    members = store(_shared_buckets(nodes))
     # The text from which others were copied lies in the fullest buckets, which makes it the best leader.
     pull = members.groupBy("node").agg(F.sum("count").alias("pull"))
     described = store(nodes.select("node", "bitmap").join(pull, "node"))
