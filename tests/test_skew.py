@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.support.compare import physical_plan, tuples
 from touchline.operators import ordered
 from touchline.operators.percentiles import exact_percentiles
-from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, join_lookup, join_salted, oversized_groups
+from touchline.operators.skew import (
+    MAX_GROUP_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+    join_lookup,
+    join_salted,
+    oversized_groups,
+)
 
 
 @pytest.fixture(params=[1_000_000, 12], ids=["whole groups", "sliced groups"])
@@ -91,6 +97,15 @@ def test_an_oversized_group_is_spread_over_tasks(spark, configure):
     assert max(task.right for task in tasks) < 45_000
 
 
+def test_a_growing_group_takes_more_slices_instead_of_larger_ones(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 1_000, TASK_ROWS_SETTING: 1_000})
+    rows = spark.range(80_000).withColumn("key", F.lit(1))
+    numbered = ordered.ordered_groups(rows, ["key"], ["id"]).add(before=ordered.rows_before()).rows
+    right = F.count_if(F.col("before") == F.col("id"))
+    tasks = [size for _, size in tuples(numbered.groupBy(F.spark_partition_id()).agg(right))]
+    assert sum(tasks) == 80_000 and max(tasks) < 8_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_spark_can_split_a_hot_key_against_an_aggregated_lookup(spark, configure, how):
     configure(

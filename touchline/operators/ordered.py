@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import group_sizes, in_bounded_tasks
+from touchline.operators.skew import group_sizes, in_bounded_tasks, task_rows, tasks_for
 from touchline.session import materialize
 
 _SLICE = "_slice"
@@ -146,6 +146,7 @@ class OrderedGroups:
     _sliced: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[Column]
+    _sliced_rows: int
 
     @property
     def rows(self) -> DataFrame:
@@ -182,6 +183,7 @@ class OrderedGroups:
         # There is one carry per slice, and it is joined in the shuffle that the window needs anyway.
         carries = summaries.select(_SLICE, carried.alias("_carried")).hint("shuffle_hash")
         columns = {name: each.over(within, F.col("_carried")[name]) for name, each in measures.items()}
+        sliced = in_bounded_tasks(sliced, [_SLICE], self._sliced_rows)
         return sliced.join(carries, _SLICE).withColumns(columns).drop("_carried")
 
 
@@ -208,9 +210,17 @@ def ordered_groups(
         is_copy = F.lag(F.struct(*order)).over(_Frames(keys, order).forward).eqNullSafe(F.struct(*order))
         ordinary = ordinary.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
     if large is not None:
-        ranges = (large.distinct() if distinct else large).repartitionByRange(*keys, *order)
+        ranges = _in_ranges(large.distinct() if distinct else large, [*keys, *order], sizes.oversized_rows)
         large = ranges.withColumn(_SLICE, F.struct(*keys, F.spark_partition_id().alias("_range")))
-    return OrderedGroups(ordinary, large, list(keys), order)
+    return OrderedGroups(ordinary, large, list(keys), order, sizes.oversized_rows)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """Cut about ``size`` rows into consecutive ranges, so many that a range does not grow with them."""
+    spark = rows.sparkSession
+    if size <= task_rows(spark):
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(tasks_for(spark, size), *order)
 
 
 def _column(value: Column | str) -> Column:
