@@ -82,19 +82,23 @@ def valid_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     return check_documents(documents, feed).where(F.col("status") == VALID).drop("body", "status")
 
 
-def current_documents(documents: DataFrame, feed: Feed, after: DataFrame | None = None) -> DataFrame:
+def current_documents(
+    documents: DataFrame, feed: Feed, after: DataFrame | None = None, listed: DataFrame | None = None
+) -> DataFrame:
     """Each league's valid document with the greatest ``fetched_at``, then ``doc_id``, whenever it landed.
 
     Headers are ranked without their bodies. A league's few newest bodies are then gathered, and
     parsed in turn only until one is valid. Where none is, all of that league's older ones are tried.
     With ``after``, one :data:`VERSION` per league, documents that are no newer are passed over.
+    A caller that has ``listed`` the :data:`VERSION` of every row spares the documents a pass.
     """
 
     def offered(rows: DataFrame) -> DataFrame:
         return rows if after is None else newer_than(rows, after)
 
     age = F.dense_rank().over(Window.partitionBy("league_id").orderBy(F.desc("fetched_at"), F.desc("doc_id")))
-    ranked = offered(documents.select(*VERSION)).withColumn("_age", age).where(F.col("_age") <= _FEW_NEWEST + 1)
+    versions = (documents if listed is None else listed).select(*VERSION)
+    ranked = offered(versions).withColumn("_age", age).where(F.col("_age") <= _FEW_NEWEST + 1)
     if (headers := key_list(ranked.distinct(), _BROADCAST_HEADERS)) is None:
         return _first_valid(documents.limit(0), feed)
     wanted = headers.where(F.col("_age") <= _FEW_NEWEST)

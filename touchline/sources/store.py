@@ -219,7 +219,10 @@ class KeyedTable:
         return rows.withColumn("slot", F.from_json(F.lit(json.dumps(slots)), "array<int>")[self._bucket(len(slots))])
 
     def _touched(self, keys: DataFrame, buckets: int) -> tuple[list[int], DataFrame]:
-        """The buckets of ``keys``, and each key once. Few keys are broadcast, which spares the table a shuffle."""
+        """The buckets of ``keys``, and the keys to join on. Few are broadcast, which spares the table a shuffle."""
+        if keys.isLocal() and len(placed := keys.select(self._bucket(buckets)).collect()) <= _BROADCAST_KEYS:
+            # Rows that the driver holds are placed without a job.
+            return sorted({bucket for (bucket,) in placed}), F.broadcast(keys.select(self.key))
         sizes = dict(keys.groupBy(self._bucket(buckets)).count().collect())
         distinct = keys.select(self.key).distinct()
         return sorted(sizes), F.broadcast(distinct) if sum(sizes.values()) <= _BROADCAST_KEYS else distinct

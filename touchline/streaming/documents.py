@@ -19,7 +19,7 @@ from touchline.operators.documents import (
 )
 from touchline.operators.ordered import last_known, next_known, ordered_groups
 from touchline.operators.players import is_available, ranked_snapshot_players, snapshot_players
-from touchline.operators.skew import newest_rows
+from touchline.operators.skew import local_if_few, newest_rows
 from touchline.operators.squads import snapshot_squads
 from touchline.rules import SQUAD_METRICS
 from touchline.schemas import DATE, DOCUMENT, DOUBLE, LONG, RANKED_PLAYER, SQUAD_MEMBER, TEXT, TIME, pick, record
@@ -29,6 +29,7 @@ from touchline.streaming.runner import BATCHES, backfill
 # Two responses belong to the same run if they were requested at most this far apart.
 SAME_RUN = timedelta(minutes=10)
 
+_LOCAL_HEADERS = 200_000
 _ORIGIN = pick(DOCUMENT, "doc_id", "fetched_at")
 REFRESHED_SQUAD = record(record(league_id=LONG, metric=TEXT, id=LONG), _ORIGIN, SQUAD_MEMBER[1:], value=DOUBLE)
 DOCUMENT_HEADER = record(pick(DOCUMENT, "doc_id", "league_id", "fetched_at", "landed_at"), feed=TEXT, fetch_week=DATE)
@@ -58,14 +59,19 @@ class SnapshotRefresh(IncrementalJob):
         return self.keyed_table("versions", pick(DOCUMENT, *VERSION), "league_id")
 
     def apply(self, batch: DataFrame) -> None:
-        snapshots = current_documents(batch, SNAPSHOT_FEED, after=self.versions.lookup(batch))
-        if snapshots.isEmpty():
+        # Documents are large, raw or parsed, so keys and counts come from lists of their headers.
+        if (landed := local_if_few(batch.select(*VERSION), _LOCAL_HEADERS)) is None:
             return
-        self.players.replace(snapshots, ranked_snapshot_players(snapshots))
+        snapshots = current_documents(batch, SNAPSHOT_FEED, after=self.versions.lookup(landed), listed=landed)
+        size = F.size(SNAPSHOT_FEED.records(F.col("content"))).alias("players")
+        if (chosen := local_if_few(snapshots.select(*VERSION, size), _LOCAL_HEADERS)) is None:
+            return
+        (player_count,) = chosen.agg(F.sum("players")).first()
+        self.players.replace(chosen, ranked_snapshot_players(snapshots, player_count))
         available = snapshot_players(snapshots).where(is_available())
-        self.squads.replace(snapshots, snapshot_squads(available, SQUAD_METRICS, keep=_ORIGIN.names))
+        self.squads.replace(chosen, snapshot_squads(available, SQUAD_METRICS, _ORIGIN.names, player_count))
         # The versions are stored last, so a batch that stopped before this point is taken again.
-        self.versions.merge(snapshots, newest_documents)
+        self.versions.merge(chosen, newest_documents)
 
     def read(self) -> DataFrame:
         return self.squads.read()
