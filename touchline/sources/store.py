@@ -7,7 +7,8 @@ old rows readable. Each table has one writer at a time.
 
 import json
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from touchline.functions.logic import all_known
 from touchline.operators.skew import in_bounded_tasks, join_lookup, task_rows
 from touchline.schemas import INT, TEXT, record
-from touchline.session import new_folder
+from touchline.session import new_folder, temporary_setting
 from touchline.sources.files import Location
 
 DEFAULT_BUCKETS = 8
@@ -54,9 +55,9 @@ class PartitionedTable:
         rows = spark.read.schema(self.schema).parquet(self.location.path).select(self.schema.names)
         return rows if partitions is None else rows.where(F.col(self.partition_column).isin(list(partitions)))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions into which ``rows`` fall."""
-        return sorted(value for (value,) in rows.select(self.partition_column).distinct().collect())
+    def partitions_of(self, rows: DataFrame) -> Counter:
+        """The partitions into which ``rows`` fall, in order, each with the number of its rows."""
+        return Counter(dict(sorted(rows.groupBy(self.partition_column).count().collect())))
 
     def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
         """Replace the partitions into which ``rows`` fall; those of ``partitions`` that get none are emptied."""
@@ -79,11 +80,13 @@ class PartitionedTable:
         that is repeated after a stop adds exactly what is still missing. The rows are shuffled
         once: the task that writes a file also finds the copies and the stored keys among its rows.
         """
-        if not (partitions := self.partitions_of(rows)):
+        sizes = self.partitions_of(rows)
+        if not (partitions := list(sizes)):
             return partitions
+        sizes += self._stored_sizes(partitions)
         stored = self.read(partitions).select(*dict.fromkeys([self.partition_column, *key]), F.lit(True).alias("_old"))
         offered = rows.to(self.schema).withColumn("_old", F.lit(False))
-        both = self._in_lots(offered.unionByName(stored, allowMissingColumns=True), key)
+        both = self._in_lots(offered.unionByName(stored, allowMissingColumns=True), key, sizes)
         place = list(dict.fromkeys([self.partition_column, "_lot", *key]))
         others = (name for name in self.schema.names if name not in place)
         alike = Window.partitionBy(*place).orderBy(F.desc("_old"), *others)
@@ -94,9 +97,21 @@ class PartitionedTable:
         new.write.partitionBy(self.partition_column).mode("append").parquet(self.location.path)
         return partitions
 
-    def _in_lots(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Cut each partition by key into lots of bounded size, and bring each ``_lot`` together."""
-        sizes = dict(rows.groupBy(self.partition_column).count().collect())
+    def _stored_sizes(self, partitions: Iterable) -> Counter:
+        """How many rows these partitions hold. Spark's V2 Parquet reader takes that from the files' footers."""
+        spark = self.location.spark
+        folders = (self.location / f"{self.partition_column}={value}" for value in partitions)
+        if not (paths := [folder.path for folder in folders if folder.exists()]):
+            return Counter()
+        with (
+            temporary_setting(spark, "spark.sql.sources.useV1SourceList", ""),
+            temporary_setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        ):
+            reader = spark.read.schema(self.schema).option("basePath", self.location.path)
+            return self.partitions_of(reader.parquet(*paths))
+
+    def _in_lots(self, rows: DataFrame, key: Sequence[str], sizes: Mapping) -> DataFrame:
+        """Cut partitions of these ``sizes`` by key into lots of bounded size, and bring each ``_lot`` together."""
         lot_rows = task_rows(rows.sparkSession) / _LOTS_PER_TASK
         counts = F.lit([math.ceil(size / lot_rows) for size in sizes.values()])
         lots = F.map_from_arrays(F.lit(list(sizes)), counts)[F.col(self.partition_column)]
