player_fixtures: parse each league's newest body where it lies

Symptom: The job shuffled about five times the bytes of its input.
Evidence: Over 0.05 GB, 151 of the 247 MB shuffled were raw JSON: up to four bodies per league and feed were gathered, although the newest is usually valid and the others are then never parsed.
Fix: Parse the newest body in the scan, and gather bodies only for leagues whose newest is invalid or repeated. Only headers are broadcast, under the same limit of 200,000; with more leagues than that, all are gathered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 1039 s, shuffle 2.48 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.04 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 346 -> 346 MB; at 6 GB of input CPU 4658 -> 2932 s, shuffle 25.50 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 6.29 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 1 GB of input CPU 1050 -> 859 s, shuffle 2.16 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 346 -> 346 MB.

@@ -16,6 +16,7 @@ from touchline.session import materialize
 VALID = "valid"
 VERSION = ("league_id", "fetched_at", "doc_id")
 
+_CANDIDATE = ("fetched_at", "doc_id", "body")
 _FEW_NEWEST = 4
 _BROADCAST_HEADERS = 200_000
 # A body takes about as much memory as this many rows of a table.
@@ -83,12 +84,19 @@ def valid_documents(documents: DataFrame, feed: Feed) -> DataFrame:
 
 
 def current_documents(
-    documents: DataFrame, feed: Feed, after: DataFrame | None = None, listed: DataFrame | None = None
+    documents: DataFrame,
+    feed: Feed,
+    after: DataFrame | None = None,
+    listed: DataFrame | None = None,
+    in_place: bool = True,
 ) -> DataFrame:
     """Each league's valid document with the greatest ``fetched_at``, then ``doc_id``, whenever it landed.
 
-    Headers are ranked without their bodies. A league's few newest bodies are then gathered, and
-    parsed in turn only until one is valid. Where none is, all of that league's older ones are tried.
+    Headers are ranked without their bodies, and a league's newest body is parsed where it lies. If it
+    is invalid or repeated, the league's few newest are gathered, and parsed in turn only until one is
+    valid. Where none is, all of that league's older ones are tried. Without ``in_place`` the bodies
+    of every league are gathered, which shuffles more and reads them once less.
+
     With ``after``, one :data:`VERSION` per league, documents that are no newer are passed over.
     A caller that has ``listed`` the :data:`VERSION` of every row spares the documents a pass.
     """
@@ -96,21 +104,27 @@ def current_documents(
     def offered(rows: DataFrame) -> DataFrame:
         return rows if after is None else newer_than(rows, after)
 
+    def gathered(headers: DataFrame) -> DataFrame:
+        wanted = headers.where(F.col("_age") <= _FEW_NEWEST)
+        newest = join_lookup(documents, wanted, VERSION, "left_semi")
+        newest = in_bounded_tasks(newest, ["league_id"], wanted.count() * _ROWS_PER_BODY)
+        found, failed = _found_and_failed(_first_valid(newest, feed))
+        with_more = join_lookup(failed, headers.where(F.col("_age") > _FEW_NEWEST), ["league_id"], "left_semi")
+        if (leagues := key_list(with_more, _BROADCAST_HEADERS)) is None:
+            return found
+        history = offered(join_lookup(documents, leagues, ["league_id"], "left_semi"))
+        return found.unionByName(materialize(newest_documents(valid_documents(history, feed)).select(found.columns)))
+
     age = F.dense_rank().over(Window.partitionBy("league_id").orderBy(F.desc("fetched_at"), F.desc("doc_id")))
     versions = (documents if listed is None else listed).select(*VERSION)
     ranked = offered(versions).withColumn("_age", age).where(F.col("_age") <= _FEW_NEWEST + 1)
-    if (headers := key_list(ranked.distinct(), _BROADCAST_HEADERS)) is None:
+    counted = ranked.groupBy(*VERSION, "_age").agg(F.count("*").alias("_copies"))
+    if (headers := key_list(counted, _BROADCAST_HEADERS)) is None:
         return _first_valid(documents.limit(0), feed)
-    wanted = headers.where(F.col("_age") <= _FEW_NEWEST)
-    newest = join_lookup(documents, wanted, VERSION, "left_semi")
-    newest = in_bounded_tasks(newest, ["league_id"], wanted.count() * _ROWS_PER_BODY)
-    tried = materialize(_first_valid(newest, feed))
-    found, failed = tried.where(F.isnotnull("content")), tried.where(F.isnull("content")).select("league_id")
-    with_more = join_lookup(failed, headers.where(F.col("_age") > _FEW_NEWEST), ["league_id"], "left_semi")
-    if (leagues := key_list(with_more, _BROADCAST_HEADERS)) is None:
-        return found
-    history = offered(join_lookup(documents, leagues, ["league_id"], "left_semi"))
-    return found.unionByName(materialize(newest_documents(valid_documents(history, feed)).select(found.columns)))
+    found, untried = _newest_in_place(documents, headers, feed) if in_place else (None, headers)
+    if found is None:
+        return gathered(untried)
+    return found if untried is None else found.unionByName(gathered(untried))
 
 
 def newest_documents(documents: DataFrame) -> DataFrame:
@@ -130,8 +144,39 @@ def by_id(entries: Column) -> Column:
     return F.map_from_arrays(entries["id"], entries)
 
 
+def _newest_in_place(documents: DataFrame, headers: DataFrame, feed: Feed) -> tuple[DataFrame | None, DataFrame | None]:
+    """The newest documents that are valid and have no copy, and the ``headers`` left to try in the other leagues.
+
+    Nothing is tried if there are too many leagues to broadcast, since picking the bodies would shuffle them all.
+    """
+    is_newest, is_single = F.col("_age") == 1, F.col("_copies") == 1
+    wanted = headers.where(is_newest & is_single)
+    if not 0 < (count := wanted.count()) <= _BROADCAST_HEADERS:
+        return None, headers
+    newest = join_lookup(documents, F.broadcast(wanted), VERSION, "left_semi")
+    if _leaves_cores_idle(documents):
+        newest = in_bounded_tasks(newest, ["league_id"], count * _ROWS_PER_BODY, always=True)
+    leagues = newest.select("league_id", F.array(F.struct(*_CANDIDATE)).alias("_documents"))
+    found, failed = _found_and_failed(_parsed_in_turn(leagues, feed))
+    unsettled = failed.union(headers.where(is_newest & ~is_single).select("league_id"))
+    untried = join_lookup(unsettled, headers.where(~(is_newest & is_single)), ["league_id"])
+    return found, key_list(untried, _BROADCAST_HEADERS)
+
+
+def _found_and_failed(tried: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse once, and give the valid documents and the leagues that have none."""
+    tried = materialize(tried)
+    return tried.where(F.isnotnull("content")), tried.where(F.isnull("content")).select("league_id")
+
+
 def _first_valid(documents: DataFrame, feed: Feed) -> DataFrame:
     """For each league of a few documents the newest valid one, or nulls. The older ones are not parsed."""
+    newest_first = F.sort_array(F.collect_set(F.struct(*_CANDIDATE)), asc=False)
+    return _parsed_in_turn(documents.groupBy("league_id").agg(newest_first.alias("_documents")), feed)
+
+
+def _parsed_in_turn(leagues: DataFrame, feed: Feed) -> DataFrame:
+    """The first valid one of each league's array of ``_documents``, or nulls."""
     nothing = F.lit(None).cast(record(pick(DOCUMENT, "fetched_at", "doc_id"), content=feed.body_type))
 
     def keep_or_try(found: Column, document: Column) -> Column:
@@ -141,8 +186,6 @@ def _first_valid(documents: DataFrame, feed: Feed) -> DataFrame:
 
         return F.coalesce(found, F.transform(F.array(_parsed(document["body"], feed)), if_valid)[0])
 
-    newest_first = F.sort_array(F.collect_set(F.struct("fetched_at", "doc_id", "body")), asc=False)
-    leagues = documents.groupBy("league_id").agg(newest_first.alias("_documents"))
     return leagues.select("league_id", F.inline(F.array(F.aggregate("_documents", nothing, keep_or_try))))
 
 
@@ -172,9 +215,12 @@ def _assessed(body: Column, parsed: Column, feed: Feed) -> tuple[Column, Column]
 def _on_all_cores(documents: DataFrame) -> DataFrame:
     """Spread an input so small that most cores would sit idle: JSON compresses well, and parsing it is slow."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or 2 * documents.rdd.getNumPartitions() > cores:
-        return documents
-    return documents.repartition(cores)
+    return documents.repartition(cores) if _leaves_cores_idle(documents) else documents
+
+
+def _leaves_cores_idle(documents: DataFrame) -> bool:
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return not documents.isStreaming and 2 * documents.rdd.getNumPartitions() <= cores
 
 
 def _has_bad_id(entries: Column) -> Column:

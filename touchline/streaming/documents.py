@@ -62,7 +62,8 @@ class SnapshotRefresh(IncrementalJob):
         # Documents are large, raw or parsed, so keys and counts come from lists of their headers.
         if (landed := local_if_few(batch.select(*VERSION), _LOCAL_HEADERS)) is None:
             return
-        snapshots = current_documents(batch, SNAPSHOT_FEED, after=self.versions.lookup(landed), listed=landed)
+        known = self.versions.lookup(landed)
+        snapshots = current_documents(batch, SNAPSHOT_FEED, after=known, listed=landed, in_place=False)
         size = F.size(SNAPSHOT_FEED.records(F.col("content"))).alias("players")
         if (chosen := local_if_few(snapshots.select(*VERSION, size), _LOCAL_HEADERS)) is None:
             return
